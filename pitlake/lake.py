@@ -80,9 +80,19 @@ class Lake:
             )
         return self._tables[table]
 
-    def after_batch(self, table: str, file_date: date) -> DataFrame:
-        """A table as it stood right after a batch, even if later batches have been loaded since."""
+    def register_tables(self) -> None:
+        """Bring the catalog in line with the stored tables, as after a crash or in a new catalog."""
+        for table in map(self.table, TABLES):
+            if table.head:
+                table.register()
+
+    def batch_commit(self, table: str, file_date: date) -> Commit:
+        """The commit that last applied a batch to a table."""
         commits = self.table(table).commits_of(str(file_date))
         if not commits:
             raise VersionUnavailable(f"the batch of {file_date} has not been loaded into {table}")
-        return self.table(table).read(commits[-1].version)
+        return commits[-1]
+
+    def after_batch(self, table: str, file_date: date) -> DataFrame:
+        """A table as it stood right after a batch, even if later batches have been loaded since."""
+        return self.table(table).read(self.batch_commit(table, file_date).version)

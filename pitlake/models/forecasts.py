@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +15,13 @@ from pitlake.sources.exports import ENTRY, Exports
 PRIOR_STARTS = 10
 MIN_LAPS = 5
 
+_PODIUM_FEATURES = (
+    "ln(grid)",
+    "1 / grid",
+    "nvl(driver_id_record, 0)",
+    "nvl(constructor_id_record, 0)",
+)
+
 
 def _by_season(examples: DataFrame) -> Checkpoint:
     """Checkpoint the examples, noting the ``newest`` season and whether any is ``earlier``."""
@@ -48,14 +55,18 @@ def podium_chances(results: DataFrame) -> DataFrame:
     for competitor in ("driver_id", "constructor_id"):
         record = lookup(_podium_record(starts.frame, competitor))
         examples = examples.join(record, [competitor, "race_year"], "left")
-    features = "array(ln(grid), 1 / grid, nvl(driver_id_record, 0), nvl(constructor_id_record, 0))"
-    examples = examples.withColumns(
-        {"features": array_to_vector(F.expr(features)), "label": F.col("podium").cast("double")}
-    )
     newest = F.col("race_year") == starts.figures["newest"]
-    learner = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    scored = learner.fit(examples.where(~newest)).transform(examples.where(newest))
-    return scored.select(*ENTRY, "podium", vector_to_array("probability")[1].alias("probability"))
+    training = examples.where(~newest).select(
+        array_to_vector(F.array(*map(F.expr, _PODIUM_FEATURES))).alias("features"),
+        F.col("podium").cast("double").alias("label"),
+    )
+    model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
+
+    # Scoring as a column expression stays in generated code and ships only five numbers.
+    weighted = zip(model.coefficients.toArray().tolist(), _PODIUM_FEATURES)
+    log_odds = sum((weight * F.expr(feature) for weight, feature in weighted), model.intercept)
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return examples.where(newest).select(*ENTRY, "podium", probability)
 
 
 def race_pace_forecast(examples: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Reliable checkpoints that know their size, and broadcasts that are decided by it."""
+"""Checkpoints that know their size, and broadcasts that are decided by it.
+
+A checkpoint is a Parquet table in the shared folder, so it survives the loss of any executor.
+``DataFrame.checkpoint`` would too, but it passes on the size estimate of the plan it replaces, and
+in a loop of joins that estimate grows until planning takes longer than the work.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pitlake.session import shared_folder
+from pitlake.files import Files
+from pitlake.session import scratch_folder
 
-BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 _FIELD_BYTES = 8
@@ -24,10 +30,11 @@ def fits_broadcast(rows: int, columns: int, text_bytes: int = 0) -> bool:
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """Rows saved in the shared folder, with the figures measured while they were written."""
+    """Saved rows, with the figures that were measured while they were written."""
 
     frame: DataFrame
     figures: dict[str, Any]
+    folder: str
 
     @property
     def rows(self) -> int:
@@ -42,23 +49,28 @@ class Checkpoint:
         """The rows, to be broadcast if they are few and to be shuffled otherwise."""
         return self.frame.hint("broadcast" if self.is_small else "merge")
 
+    def discard(self) -> None:
+        """Free the storage, once everything that reads these rows has been computed."""
+        Files(self.frame.sparkSession, self.folder).discard(self.folder)
+
 
 def checkpoint(frame: DataFrame, **figures: Column) -> Checkpoint:
     """Compute ``frame`` once, cut its lineage, and evaluate the given aggregates on the way."""
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
     lengths = [
         f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0L)"
         for field in frame.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     observation = Observation()
-    observed = frame.observe(
+    folder = scratch_folder(spark)
+    frame.observe(
         observation,
         F.expr("count(*) AS rows"),
         F.expr(f"sum({' + '.join(lengths) or 0}) AS text_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
-    )
-    return Checkpoint(observed.checkpoint(), observation.get)
+    ).write.parquet(folder)
+    return Checkpoint(spark.read.schema(frame.schema).parquet(folder), observation.get, folder)
 
 
 def lookup(summary: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """Connected components, shortest paths and PageRank as loops of joins.
 
-Every step ends in a reliable checkpoint, and only its row count or a few aggregates return to
+Every step ends in a checkpoint, and only its row count or a few aggregates return to
 Python. The loops run until the answer is complete; none has a limit on its steps.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
 from pitlake.operators.frames import union
 
 MAX_FAN_OUT = 8
+_HOPS_PER_PASS = 3
 _LEVELS_PER_UNION = 32
 
 
@@ -71,39 +73,48 @@ class Links:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after its lowest node, and that one's ``size``.
 
-    ``edges`` holds undirected ``(a, b)``. In every pass each node joins the neighbour that comes
-    first in a fresh random order, which shrinks the graph by a constant factor whatever its shape
-    (Boegeholz et al., "In-database connected component analysis", ICDE 2020).
+    ``edges`` holds undirected ``(a, b)``. In every pass each node merges into the nearby node that
+    comes first in a fresh random order, which shrinks the graph by a constant factor whatever its
+    shape (Boegeholz et al., "In-database connected component analysis", ICDE 2020).
     """
 
     def both_ways(pairs: DataFrame) -> Checkpoint:
         proper = pairs.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
         return checkpoint(proper.distinct())
 
-    merges = []
+    merges = [nodes.selectExpr("node", "node AS label")]
     remaining = both_ways(edges)
     while remaining.rows:
-        closed = remaining.frame.selectExpr("a AS node", "explode(array(a, b)) AS near")
-        first = F.expr(f"min_by(near, xxhash64(near, {len(merges)})) AS label")
-        merged = checkpoint(closed.groupBy("node").agg(first))
-        merges.append(merged)
-        remaining = both_ways(
+        merged = checkpoint(_first_nearby(remaining.frame, seed=len(merges)))
+        merges.append(merged.frame)
+        contracted = both_ways(
             remaining.frame.join(merged.join_side.toDF("a", "new_a"), "a")
             .join(merged.join_side.toDF("b", "new_b"), "b")
             .selectExpr("new_a AS a", "new_b AS b")
         )
+        remaining.discard()
+        remaining = contracted
 
-    def relabel(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    def relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("label", "final"), "label", "left")
         return joined.selectExpr("node", "coalesce(final, label) AS label")
 
     # From the last pass backwards, so that the large early tables are joined only once.
-    labels = None
-    for earlier in [*(merged.frame for merged in reversed(merges)), nodes.selectExpr("node", "node AS label")]:
-        labels = earlier if labels is None else relabel(earlier, labels)
-    labels = checkpoint(labels).frame
-    groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(lookup(groups), "label").drop("label")
+    labels = checkpoint(reduce(relabel, reversed(merges))).frame
+    groups = labels.groupBy("label").agg(F.min("node"), F.count("*"))
+    return labels.join(lookup(groups.toDF("label", "component", "size")), "label").drop("label")
+
+
+def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of the node within a few hops whose hash is lowest."""
+    first = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
+    around = edges.selectExpr("a AS node", "explode(array(a, b)) AS label")
+    labels = around.groupBy("node").agg(first)
+    for _ in range(_HOPS_PER_PASS - 1):
+        # The rebalance lets adaptive execution split a node with very many edges.
+        heard = edges.join(labels.hint("rebalance").toDF("b", "label"), "b")
+        labels = heard.groupBy(F.col("a").alias("node")).agg(first)
+    return labels
 
 
 def shortest_paths(links: Links, origins: DataFrame) -> DataFrame:
@@ -157,10 +168,9 @@ def pagerank(nodes: DataFrame, links: Links, damping: float, tolerance: float) -
             )
         )
         needed = f"score - next + {base}D"
-        state = checkpoint(
-            step,
-            settled=F.expr(f"coalesce(max({needed}) <= min({needed}) * {1 + tolerance}D, true)"),
-            mean=F.avg("score"),
-        )
+        settled = F.expr(f"coalesce(max({needed}) <= min({needed}) * {1 + tolerance}D, true)")
+        previous, state = state, checkpoint(step, settled=settled, mean=F.avg("score"))
+        previous.discard()
         if state.figures["settled"]:
-            return state.frame.select("node", (F.col("score") / state.figures["mean"]).alias("score"))
+            score = F.col("score") / state.figures["mean"]
+            return state.frame.select("node", score.alias("score"))

@@ -16,38 +16,42 @@ def solve(unknowns: DataFrame, couplings: DataFrame, max_residual: float) -> Dat
     scaling, arranged so that a step needs one join and yields both its inner products at once
     (Chronopoulos and Gear, 1989). It stops when no equation is off by more than ``max_residual``.
     """
-    couplings = checkpoint(couplings).frame
-
-    def multiplied(vectors: DataFrame, join_side: DataFrame) -> Checkpoint:
-        """Add ``image``, the matrix times the scaled residual, and measure the inner products."""
-        scaled = join_side.selectExpr("node AS other", "residual / diagonal AS scaled")
-        terms = couplings.join(scaled, "other").selectExpr("node", "weight * scaled AS term")
-        carried = [F.expr(f"max({name}) AS {name}") for name in vectors.columns[1:]]
-        image = F.expr("max(residual) + coalesce(sum(term), 0) AS image")
-        return checkpoint(
-            vectors.unionByName(terms, allowMissingColumns=True).groupBy("node").agg(*carried, image),
-            norm=F.expr("sum(residual * residual / diagonal)"),
-            curvature=F.expr("sum(image * residual / diagonal)"),
-            worst=F.expr("coalesce(max(abs(residual)), 0)"),
-        )
-
-    update = ["0D AS x", "double(b) AS residual", "0D AS direction", "0D AS direction_image"]
-    state, last = checkpoint(unknowns), None
+    zeros = [f"0D AS {vector}" for vector in ("x", "image", "direction", "direction_image")]
+    state = checkpoint(unknowns.selectExpr("node", "diagonal", "double(b) AS residual", *zeros))
+    length = momentum = last_norm = 0.0
     while True:
-        columns = ["node", "diagonal", *update]
-        state = multiplied(state.frame.selectExpr(*columns), state.join_side.selectExpr(*columns))
+        state = _advance(state, couplings, length, momentum)
         if state.figures["worst"] <= max_residual:
             return state.frame.select("node", "diagonal", "x")
-
         norm, curvature = state.figures["norm"], state.figures["curvature"]
-        momentum = norm / last[0] if last else 0.0
-        step = norm / (curvature - momentum * norm / last[1]) if last else norm / curvature
-        last = norm, step
-        direction = f"(residual / diagonal + {momentum}D * direction)"
-        direction_image = f"(image + {momentum}D * direction_image)"
-        update = [
-            f"x + {step}D * {direction} AS x",
-            f"residual - {step}D * {direction_image} AS residual",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
-        ]
+        if last_norm:
+            momentum = norm / last_norm
+            curvature -= momentum * norm / length
+        length, last_norm = norm / curvature, norm
+
+
+def _advance(state: Checkpoint, couplings: DataFrame, length: float, momentum: float) -> Checkpoint:
+    """Take one step, then find the new ``image``: the matrix times the scaled residual."""
+    direction = f"(residual / diagonal + {momentum}D * direction)"
+    direction_image = f"(image + {momentum}D * direction_image)"
+    residual = f"(residual - {length}D * {direction_image})"
+    moved = state.frame.selectExpr(
+        "node",
+        "diagonal",
+        f"x + {length}D * {direction} AS x",
+        f"{residual} AS residual",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
+    )
+    scaled = state.join_side.selectExpr("node AS other", f"{residual} / diagonal AS scaled")
+    terms = couplings.join(scaled, "other").selectExpr("node", "weight * scaled AS term")
+    carried = [F.expr(f"max({name}) AS {name}") for name in moved.columns[1:]]
+    image = F.expr("max(residual) + coalesce(sum(term), 0) AS image")
+    advanced = checkpoint(
+        moved.unionByName(terms, allowMissingColumns=True).groupBy("node").agg(*carried, image),
+        norm=F.expr("sum(residual * residual / diagonal)"),
+        curvature=F.expr("sum(image * residual / diagonal)"),
+        worst=F.expr("coalesce(max(abs(residual)), 0)"),
+    )
+    state.discard()
+    return advanced

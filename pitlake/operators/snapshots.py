@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 MAX_CALENDAR_VALUES = 100_000
 
 
-def calendar_values(frame: DataFrame, column: str) -> list[Any]:
+def calendar_values(frame: DataFrame, column: str) -> list:
     """The sorted distinct non-null values of a column of days or years, as a Python list.
 
     Any column with more values than a calendar could have is refused, not truncated.
     """
     values = frame.select(column).where(F.isnotnull(column)).distinct()
-    rows = values.orderBy(column).limit(MAX_CALENDAR_VALUES + 1).collect()
+    rows = values.orderBy(column).take(MAX_CALENDAR_VALUES + 1)
     if len(rows) > MAX_CALENDAR_VALUES:
         raise ValueError(f"{column} has over {MAX_CALENDAR_VALUES} values; use a join instead")
     return [row[0] for row in rows]

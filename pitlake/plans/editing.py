@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.lake import BY_RACE
 from pitlake.session import scratch_folder
 from pitlake.sources.exports import Exports
 from pitlake.tables.versioned import VersionedTable
@@ -23,7 +22,7 @@ def rescore_and_prune(results: VersionedTable) -> None:
 
 
 def _edited_results(spark: SparkSession, sf_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, scratch_folder(spark), BY_RACE)
+    table = VersionedTable(spark, scratch_folder(spark))
     table.overwrite(Exports(spark, sf_dir).table("raw_results"))
     rescore_and_prune(table)
     return table

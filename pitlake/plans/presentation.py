@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 from typing import NamedTuple
 
@@ -116,11 +115,10 @@ def update_calculated_results(lake: Lake, file_date: date, star: Star | None = N
     return MergeReport(done.inserted + done.updated, done.inserted, done.updated, done.row_count)
 
 
-def exported_batches(exports: Exports) -> Iterator[tuple[date, Star]]:
+def exported_batches(exports: Exports) -> dict[date, Star]:
     """Each exported batch of results with its snapshots, oldest first."""
     star = Star.of_exports(exports)
-    for file_date in batch_dates(exports.table("raw_results")):
-        yield file_date, star.on(file_date)
+    return {day: star.on(day) for day in batch_dates(exports.table("raw_results"))}
 
 
 def race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,7 +126,7 @@ def race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     table = lake.table("race_results")
     table.create(_RACE_RESULTS_SCHEMA)
-    for file_date, star in exported_batches(Exports(spark, sf_dir)):
+    for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
         update_race_results(lake, file_date, star)
     return table.read()
 
@@ -138,7 +136,7 @@ def calculated_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     table = lake.table("calculated_race_results")
     table.create(_CALCULATED_SCHEMA)
-    for file_date, star in exported_batches(Exports(spark, sf_dir)):
+    for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
         update_calculated_results(lake, file_date, star)
     return table.read()
 
@@ -147,7 +145,7 @@ def reconcile_calculated_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per batch, the rescored rows it offered against a count of the table after its merge."""
     lake = Lake.scratch(spark)
     counts = []
-    for file_date, star in exported_batches(Exports(spark, sf_dir)):
+    for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
         report = update_calculated_results(lake, file_date, star)
         stored = lake.table("calculated_race_results").read()
         counts.append(

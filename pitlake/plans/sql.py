@@ -73,7 +73,9 @@ FROM {_upserted("kept", "result_id, race_id")}"""
 
 _STAMPED = "SELECT * EXCLUDE (file_date), 'weekly_export' AS data_source, file_date FROM "
 PROCESSED_PIT_STOPS = _STAMPED + _upserted("raw_pit_stops", "race_id, driver_id, stop")
-PROCESSED_LAP_TIMES = _STAMPED + _upserted("raw_lap_times", "race_id, driver_id, lap")
+PROCESSED_LAP_TIMES = _STAMPED + _upserted(
+    "(SELECT * REPLACE (nullif(time, '') AS time) FROM raw_lap_times)", "race_id, driver_id, lap"
+)
 PROCESSED_QUALIFYING = _STAMPED + _upserted("raw_qualifying", "qualify_id, race_id")
 
 RACE_RESULTS = f"WITH {WRITTEN_RESULTS} SELECT * FROM stored"

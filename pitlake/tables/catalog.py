@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,19 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 def save_managed(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace a table whose files the catalog owns."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
-    rows.write.saveAsTable(name, format="parquet", mode="overwrite", partitionBy=list(partition_by))
+    if not partition_by:
+        rows.write.saveAsTable(name, format="parquet", mode="overwrite")
+        return
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    with _many_folders(rows.sparkSession):
+        writer.saveAsTable(name, format="parquet", mode="overwrite")
+
+
+def read_partitioned(spark: SparkSession, name: str) -> DataFrame:
+    """Read the whole of a table with very many partitions, listing its folders in bulk."""
+    with _many_folders(spark):
+        spark.table(name).inputFiles()
+    return spark.table(name)
 
 
 def register_folder(
@@ -68,7 +79,8 @@ def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]
         save_managed(rows, name, partition_by)
         return
     arranged = rows.select(*spark.table(name).columns).hint("rebalance", *partition_by)
-    with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    only_those_written = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    with temporary_settings(spark, only_those_written), _many_folders(spark):
         arranged.write.insertInto(name, overwrite=True)
 
 
@@ -100,6 +112,20 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {name}").collect()))
 
 
+def _many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for work whose cost is in the number of folders, not in bytes.
+
+    By default Spark would write them all in one task if they are small, and list each in its own.
+    """
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+            2 * spark.sparkContext.defaultParallelism
+        ),
+    }
+    return temporary_settings(spark, settings)
+
+
 def _release_name(spark: SparkSession, name: str) -> None:
     """Drop a view or external table. Dropping a managed table would delete its files."""
     kind = table_type(spark, name)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pitlake.files import fresh_folder
+from pitlake.files import Files, fresh_folder
 from pitlake.operators.checkpoints import fits_broadcast
 from pitlake.operators.frames import empty, union
 from pitlake.tables.commits import Layout, Segment
@@ -54,12 +54,21 @@ class SegmentStore:
     def folder(self, segment: Segment) -> str:
         return self.path if segment.name == ADOPTED else f"{self.root}/{_PREFIX}{segment.name}"
 
+    def partitions(self, segments: Sequence[Segment]) -> tuple[str, ...]:
+        """The values, as in folder names, of the first partition column in these segments."""
+        if not self.layout.partition_by:
+            return ()
+        files = Files(self.spark, self.path)
+        names = {name for segment in segments for name in files.children(self.folder(segment))}
+        return tuple(sorted(name.partition("=")[2] for name in names if "=" in name))
+
     def write(self, rows: DataFrame) -> Segment:
         """Store new rows. Rebalancing sizes the files and splits a hot race or season."""
-        together = self.layout.partition_by or self.layout.cluster_by[:1]
-        arranged = rows.to(self._stored_schema).hint("rebalance", *together)
-        order = [*self.layout.partition_by, *self.layout.cluster_by]
-        return self._save(arranged.sortWithinPartitions(*order) if order else arranged, "count(*)")
+        rows = rows.to(self._stored_schema)
+        if order := [*self.layout.partition_by, *self.layout.cluster_by]:
+            together = self.layout.partition_by or order[:1]
+            rows = rows.hint("rebalance", *together).sortWithinPartitions(*order)
+        return self._save(rows, "count(*)")
 
     def write_removal(self, live: DataFrame) -> Segment:
         """Store the ids of live rows that are to go, and none of their values."""

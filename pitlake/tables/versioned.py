@@ -323,6 +323,7 @@ class VersionedTable:
             inserted=sum(segment.rows - segment.retired for segment in added if segment.rows),
             updated=sum(segment.retired for segment in added if segment.rows),
             deleted=sum(segment.retired for segment in added if not segment.rows),
+            partitions=store.partitions(added),
             schema=store.schema,
             layout=store.layout,
             segments=tuple(s for s in (*kept, *added) if s.rows or s.retired),
