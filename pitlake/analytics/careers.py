@@ -1,8 +1,11 @@
-"""Drivers' careers, and how teammates compare."""
+"""Drivers' careers: their records, their moves between teams, and how teammates compare.
+
+``results`` here are one row per entry, with the race's ``race_year`` and ``round``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.ordering import ordered_window, previous_value, running_sum
@@ -10,19 +13,16 @@ from pitlake.operators.pairs import pairs_within
 from pitlake.sources.exports import Exports
 
 
-def driver_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every driver's career in one row, with team changes and the longest run of scoring races."""
-    exports = Exports(spark, sf_dir)
+def career_records(results: DataFrame) -> DataFrame:
+    """One row per driver, with totals and the figures that depend on the order of their races."""
     chronology = ["race_year", "round", "race_id"]
-    results = exports.on_calendar(exports.results()).selectExpr(
-        "driver_id", *chronology, "constructor_id", "position", "points", "IF(points > 0, 0, 1) AS blank"
-    )
+    starts = results.select("driver_id", *chronology, "constructor_id", "position", "points")
     # The races of one scoring run have the same number of pointless races before them.
     ordered = ordered_window(
-        results,
+        starts.withColumn("pointless", F.expr("IF(points > 0, 0, 1)")),
         ["driver_id"],
         chronology,
-        run=running_sum("blank"),
+        run=running_sum("pointless"),
         last_team=previous_value("constructor_id"),
     )
     runs = ordered.groupBy("driver_id", "run").agg(
@@ -33,7 +33,7 @@ def driver_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.expr("count_if(position BETWEEN 1 AND 3) AS podiums"),
         F.expr("coalesce(sum(points), 0) AS total_points"),
         F.expr("count_if(constructor_id != last_team) AS team_changes"),
-        F.expr("count_if(blank = 0) AS scoring"),
+        F.expr("count_if(pointless = 0) AS scoring"),
     )
     totals = ["entries", "wins", "podiums", "total_points", "team_changes"]
     return runs.groupBy("driver_id").agg(
@@ -44,14 +44,35 @@ def driver_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def teammate_head_to_head(spark: SparkSession, sf_dir: str) -> DataFrame:
+def team_moves(results: DataFrame) -> DataFrame:
+    """The seasons in which a driver's main team is not that of their previous season."""
+    spells = (
+        results.where("constructor_id IS NOT NULL")
+        .groupBy("driver_id", "race_year", "constructor_id")
+        .agg(F.count("*").alias("starts"), F.expr("coalesce(sum(points), 0) AS points"))
+    )
+    seasons = spells.groupBy("driver_id", "race_year").agg(
+        F.expr("min_by(constructor_id, struct(-starts, constructor_id)) AS team"),
+        F.expr("sum(points) / sum(starts) AS points_per_race"),
+    )
+    career = Window.partitionBy("driver_id").orderBy("race_year")
+    return seasons.select(
+        "driver_id",
+        "race_year",
+        F.lag("race_year").over(career).alias("previous_year"),
+        F.lag("team").over(career).alias("from_constructor_id"),
+        F.col("team").alias("to_constructor_id"),
+        F.lag("points_per_race").over(career).alias("points_per_race_before"),
+        F.col("points_per_race").alias("points_per_race_after"),
+    ).where("from_constructor_id != to_constructor_id")
+
+
+def head_to_head(results: DataFrame) -> DataFrame:
     """Per season, team and two of its drivers: their races together, who led, and their points."""
-    exports = Exports(spark, sf_dir)
     crew = ["race_year", "constructor_id", "race_id"]
-    results = exports.on_calendar(exports.results()).where("constructor_id IS NOT NULL")
     members = results.select(*crew, "driver_id", "position_order", "points")
     return (
-        pairs_within(members, crew, "driver_id")
+        pairs_within(members.where("constructor_id IS NOT NULL"), crew, "driver_id")
         .groupBy(
             "race_year",
             "constructor_id",
@@ -66,3 +87,30 @@ def teammate_head_to_head(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.expr("coalesce(sum(b.points), 0) AS b_points"),
         )
     )
+
+
+def driver_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every driver's career in one row, with team changes and the longest run of scoring races.
+
+    Races are ordered by season, round and id. A race without points ends a run, but a new season
+    does not; a race without a known team is no team change.
+    """
+    return career_records(Exports(spark, sf_dir).season_results())
+
+
+def driver_transfers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every move of a driver between seasons, with points per race before and after it.
+
+    A season counts for the team with most of the driver's starts, the lowest id on a tie, so a
+    guest drive is no transfer.
+    """
+    return team_moves(Exports(spark, sf_dir).season_results())
+
+
+def teammate_head_to_head(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each two teammates compared in each season: the one duel fought in equal cars.
+
+    Only races that both drove for that team count. An equal or unknown finishing order counts for
+    neither driver.
+    """
+    return head_to_head(Exports(spark, sf_dir).season_results())

@@ -1,4 +1,4 @@
-"""What the laps say about a race.
+"""What the laps say about a race. ``laps`` here are one row per race, driver and lap number.
 
 One driver's laps in one race are no more than the race's distance, so they share a plain window.
 The field of a race has no such bound and goes through ``pitlake.operators.ordering``.
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitlake.functions.times import quickest_lap
+from pitlake.operators.dedup import keep_first
 from pitlake.operators.ordering import (
     exact_median,
     first_value,
@@ -16,28 +18,22 @@ from pitlake.operators.ordering import (
     previous_value,
     rank,
 )
-from pitlake.sources.exports import ENTRY, LAP, Exports
+from pitlake.sources.exports import Exports, on_calendar, timed
+from pitlake.sources.feeds import ENTRY, LAP
 
 CAUTION_RATIO = 1.25
 
 
-def circuit_lap_records(spark: SparkSession, sf_dir: str, places: int = 10) -> DataFrame:
-    """The fastest drivers ever at each circuit, each with their record lap.
+def lap_records(laps: DataFrame, races: DataFrame, places: int) -> DataFrame:
+    """The fastest ``places`` drivers at each circuit, each with their quickest lap there.
 
-    Spark keeps only the leading rows of each circuit before it shuffles them to the window.
+    Spark keeps only the leading rows of each circuit before it shuffles them to the last window.
     """
-    exports = Exports(spark, sf_dir)
-    # Time and lap number packed into one number, so that the largest aggregate is a hash aggregate.
-    quickest = F.expr("min_by(lap, shiftleft(bigint(milliseconds), 32) + lap) AS lap")
-    entries = exports.timed_laps().groupBy(*ENTRY)
-    best_in_race = entries.agg(F.min("milliseconds").alias("milliseconds"), quickest)
+    time = F.col("milliseconds")
+    entries = timed(laps).groupBy(*ENTRY)
+    best_in_race = entries.agg(F.min(time).alias("milliseconds"), quickest_lap(time).alias("lap"))
     order = ["milliseconds", *LAP]
-    personal = (
-        exports.on_calendar(best_in_race)
-        .groupBy("circuit_id", F.col("driver_id").alias("holder"))
-        .agg(F.min(F.struct(*order, "race_year")).alias("record"))
-        .select("circuit_id", "record.*")
-    )
+    personal = keep_first(on_calendar(best_in_race, races), ["circuit_id", "driver_id"], *order)
     place = F.row_number().over(Window.partitionBy("circuit_id").orderBy(*order))
     return (
         personal.withColumn("place", place)
@@ -46,15 +42,13 @@ def circuit_lap_records(spark: SparkSession, sf_dir: str, places: int = 10) -> D
     )
 
 
-def gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The race trace: elapsed time, running order, gap and interval after every lap.
-
-    A driver's trace ends at their first missing or untimed lap.
-    """
-    laps = Exports(spark, sf_dir).timed_laps().where("lap >= 1")
+def race_trace(laps: DataFrame) -> DataFrame:
+    """Elapsed time, running order, gap and interval after each lap of an unbroken run from lap 1."""
     so_far = Window.partitionBy(*ENTRY).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
-    trace = (
-        laps.select(
+    elapsed = (
+        timed(laps)
+        .where("lap >= 1")
+        .select(
             *LAP,
             F.sum("milliseconds").over(so_far).alias("elapsed_ms"),
             F.row_number().over(so_far).alias("counted"),
@@ -63,7 +57,7 @@ def gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
         .drop("counted")
     )
     field = ordered_window(
-        trace,
+        elapsed,
         ["race_id", "lap"],
         ["elapsed_ms", "driver_id"],
         place=rank(),
@@ -71,21 +65,21 @@ def gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
         ahead_ms=previous_value("elapsed_ms"),
     )
     return field.selectExpr(
-        *trace.columns,
+        *elapsed.columns,
         "int(place) AS running_order",
         "elapsed_ms - leader_ms AS gap_ms",
         "elapsed_ms - ahead_ms AS interval_ms",
     )
 
 
-def position_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def places_won_and_lost(laps: DataFrame) -> DataFrame:
     """Per entry: laps led, best position, and places won and lost between consecutive laps."""
-    laps = Exports(spark, sf_dir).laps().where("position IS NOT NULL")
     race = Window.partitionBy(*ENTRY).orderBy("lap")
     consecutive = F.lag("lap").over(race) + 1 == F.col("lap")
     gain = F.lag("position").over(race).cast("bigint") - F.col("position")
     return (
-        laps.withColumn("gain", F.when(consecutive, gain))
+        laps.where("position IS NOT NULL")
+        .withColumn("gain", F.when(consecutive, gain))
         .groupBy(*ENTRY)
         .agg(
             F.expr("count_if(position = 1) AS laps_led"),
@@ -96,14 +90,15 @@ def position_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def caution_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The runs of laps in which the field's median time was over a quarter above the race's norm."""
-    laps = Exports(spark, sf_dir).timed_laps().select("race_id", "lap", "milliseconds")
-    field = exact_median(laps, ["race_id", "lap"], "milliseconds", "field_ms")
+def slow_periods(laps: DataFrame, ratio: float = CAUTION_RATIO) -> DataFrame:
+    """The runs of laps in which the field's median time exceeded ``ratio`` times the race's norm."""
+    times = timed(laps).select("race_id", "lap", "milliseconds")
+    field = exact_median(times, ["race_id", "lap"], "milliseconds", "field_ms")
     race = Window.partitionBy("race_id")
     slow = field.withColumn("normal_ms", F.median("field_ms").over(race)).where(
-        F.col("field_ms") > CAUTION_RATIO * F.col("normal_ms")
+        F.col("field_ms") > ratio * F.col("normal_ms")
     )
+    # Within a run, lap numbers and row numbers rise together.
     period = F.col("lap").cast("bigint") - F.row_number().over(race.orderBy("lap"))
     return (
         slow.withColumn("period", period)
@@ -115,3 +110,39 @@ def caution_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         .drop("period")
     )
+
+
+def circuit_lap_records(spark: SparkSession, sf_dir: str, places: int = 10) -> DataFrame:
+    """The ten fastest drivers ever at each circuit, each with their record lap.
+
+    A time that a later batch corrected sets no record. Equal times go to the lower race, driver
+    and lap, so no place is shared.
+    """
+    exports = Exports(spark, sf_dir)
+    return lap_records(exports.laps(), exports.races(), places)
+
+
+def gap_to_leader(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The race trace: elapsed time, gap to the leader and interval to the car ahead, lap by lap.
+
+    The running order follows the summed lap times, not the reported positions. A driver's trace
+    ends at their first missing or untimed lap, because every sum after it would be wrong.
+    """
+    return race_trace(Exports(spark, sf_dir).laps())
+
+
+def position_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The laps each driver led in each race, and the places they won and lost on track.
+
+    Positions are the reported ones, and nothing is compared across a missing lap.
+    """
+    return places_won_and_lost(Exports(spark, sf_dir).laps())
+
+
+def caution_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stretches in which the whole field ran slowly, as under a safety car.
+
+    The feeds carry no flags, so a caution is inferred where the field's median lap is over a
+    quarter slower than usual for the race. Medians keep one car's spin or stop from counting.
+    """
+    return slow_periods(Exports(spark, sf_dir).laps())

@@ -1,4 +1,7 @@
-"""Pit stops: the stints between them, what they cost, and which crews are quickest."""
+"""Pit stops: the stints between them, what they cost, and which crews are quickest.
+
+``laps``, ``stops`` and ``results`` here have one row per key, as ``Exports`` gives them.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.ordering import exact_median, with_rank
-from pitlake.sources.exports import ENTRY, LAP, STOP, Exports
+from pitlake.sources.exports import Exports, on_calendar, timed
+from pitlake.sources.feeds import ENTRY, LAP, STOP
 
 
 def with_stop_laps(laps: DataFrame, stops: DataFrame) -> DataFrame:
@@ -17,18 +21,15 @@ def with_stop_laps(laps: DataFrame, stops: DataFrame) -> DataFrame:
     return joined.withColumn("stop_laps", F.coalesce("stop_laps", F.array()))
 
 
-def stint_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each stint's laps, mean time, and decay per lap.
-
-    The decay is a least-squares slope without the stint's first and last lap, which hold the stops.
-    """
-    exports = Exports(spark, sf_dir)
+def stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each stint's laps, mean time, and slope of time over lap number."""
     stint = F.expr("1 + size(filter(stop_laps, stop_lap -> stop_lap < lap))")
-    laps = with_stop_laps(exports.timed_laps(), exports.stops()).withColumn("stint", stint)
     race = Window.partitionBy(*ENTRY).orderBy("lap")
     inside = F.lag("stint").over(race) == F.lead("stint").over(race)
     return (
-        laps.withColumn("inner_lap", F.when(inside, F.col("lap")))
+        with_stop_laps(timed(laps), stops)
+        .withColumn("stint", stint)
+        .withColumn("inner_lap", F.when(inside, F.col("lap")))
         .groupBy(*ENTRY, "stint")
         .agg(
             F.min("lap").alias("first_lap"),
@@ -40,13 +41,13 @@ def stint_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def pit_stop_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The time each stop cost against two of the driver's median laps, and the places it cost."""
-    exports = Exports(spark, sf_dir)
+def stop_costs(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """The time and places lost by each stop whose in-lap and out-lap are both timed."""
     race = Window.partitionBy(*ENTRY).orderBy("lap")
-    laps = exports.timed_laps().withColumns(
+    whole_race = race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    neighboured = timed(laps).withColumns(
         {
-            "median_ms": F.median("milliseconds").over(Window.partitionBy(*ENTRY)),
+            "median_ms": F.percentile("milliseconds", 0.5).over(whole_race),
             "previous_lap": F.lag("lap").over(race),
             "previous_position": F.lag("position").over(race),
             "next_lap": F.lead("lap").over(race),
@@ -54,31 +55,58 @@ def pit_stop_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
             "next_ms": F.lead("milliseconds").over(race),
         }
     )
-    costs = laps.where("next_lap - 1 = lap").selectExpr(
+    costs = neighboured.where("next_lap - 1 = lap").selectExpr(
         *LAP,
         "double(milliseconds) + next_ms - 2 * median_ms AS time_lost_ms",
         "IF(previous_lap + 1 = lap, next_position - previous_position, NULL) AS places_lost",
     )
-    stops = exports.stops().select(*STOP, "lap")
     return stops.join(costs, LAP).select(*STOP, "lap", "time_lost_ms", "places_lost")
 
 
-def pit_crew_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+def crew_ranking(stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Teams ranked per season by how far their median stop is from the quickest of its race."""
-    exports = Exports(spark, sf_dir)
-    timed = exports.stops().where("milliseconds > 0").select(*ENTRY, "milliseconds")
-    stops = checkpoint(timed).frame
-    quickest = stops.groupBy("race_id").agg(F.min("milliseconds").alias("quickest_ms"))
-    races = lookup(exports.on_calendar(quickest).select("race_id", "race_year", "quickest_ms"))
-    crews = exports.results().where("constructor_id IS NOT NULL").select(*ENTRY, "constructor_id")
+    durations = checkpoint(timed(stops).select(*ENTRY, "milliseconds")).frame
+    quickest = durations.groupBy("race_id").agg(F.min("milliseconds").alias("quickest_ms"))
+    benchmarks = lookup(on_calendar(quickest, races).select("race_id", "race_year", "quickest_ms"))
+    crews = results.where("constructor_id IS NOT NULL").select(*ENTRY, "constructor_id")
 
     team = ["race_year", "constructor_id"]
     excesses = (
-        stops.join(crews, ENTRY)
-        .join(races, "race_id")
+        durations.join(crews, ENTRY)
+        .join(benchmarks, "race_id")
         .selectExpr(*team, "milliseconds", "milliseconds - quickest_ms AS excess_ms")
     )
     figures = F.count("*").alias("stops"), F.min("milliseconds").alias("best_ms")
     seasons = exact_median(excesses, team, "excess_ms", "median_excess_ms", *figures)
     summary = seasons.select(*team, "stops", "best_ms", "median_excess_ms")
     return with_rank(summary, ["race_year"], ["median_excess_ms"])
+
+
+def stint_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every driver's stints between pit stops, with their pace and how it decayed per lap.
+
+    The decay shows tyre wear. It is a least-squares slope without the stint's first and last lap,
+    which hold the stops, and null if fewer than two laps remain.
+    """
+    exports = Exports(spark, sf_dir)
+    return stints(exports.laps(), exports.stops())
+
+
+def pit_stop_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stop cost on track, which is more than the time the car stood still.
+
+    The laps into and out of the pits are set against two of the driver's median laps in that race,
+    and the position after them against the position before them.
+    """
+    exports = Exports(spark, sf_dir)
+    return stop_costs(exports.laps(), exports.stops())
+
+
+def pit_crew_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The teams of each season, ranked by how quick their pit stops are.
+
+    Pit lanes differ in length, so a stop is measured against the quickest of its own race. The
+    exact median of those excesses keeps a long repair from deciding a team's rank.
+    """
+    exports = Exports(spark, sf_dir)
+    return crew_ranking(exports.stops(), exports.results(), exports.races())

@@ -5,63 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlake.operators import ordering
 from pitlake.operators.checkpoints import checkpoint, lookup
-from pitlake.operators.dedup import with_complete_key
-from pitlake.operators.ordering import descending, ordered_window, with_rank
+from pitlake.operators.dedup import latest_per_key, with_complete_key
+from pitlake.operators.ordering import descending, first_value, ordered_window, rank, with_rank
 from pitlake.operators.snapshots import batch_dates, date_array, snapshot_changes
 from pitlake.plans.ingest import clean_results
 from pitlake.plans.presentation import rescored_results
 from pitlake.plans.star import Star
-from pitlake.sources.exports import ENTRY, Exports, latest_per_key
+from pitlake.sources.exports import Exports, on_calendar
+from pitlake.sources.feeds import ENTRY
 
 
-def _points_and_wins() -> list[Column]:
-    return [
-        F.expr("coalesce(sum(points), 0) AS total_points"),
-        F.expr("count_if(position = 1) AS wins"),
-    ]
-
-
-def _latest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return latest_per_key(rescored_results(Star.of_exports(Exports(spark, sf_dir))), ENTRY)
-
-
-def dominant_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All drivers ranked by rescored points, which compare across eras; fewer races break ties."""
-    careers = (
-        _latest_scores(spark, sf_dir)
-        .groupBy("driver_id")
-        .agg(
-            F.count("*").alias("total_races"),
-            F.sum("calculated_points").alias("total_points"),
-            F.avg("calculated_points").alias("avg_points"),
-        )
+def rank_careers(scores: DataFrame) -> DataFrame:
+    """All drivers ranked by their ``calculated_points``; fewer races break ties."""
+    careers = scores.groupBy("driver_id").agg(
+        F.count("*").alias("total_races"),
+        F.sum("calculated_points").alias("total_points"),
+        F.avg("calculated_points").alias("avg_points"),
     )
     return with_rank(careers, [], [-F.col("total_points"), "total_races"])
 
 
-def dominant_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each team's rescored points per season, ranked by their sum over three calendar years."""
-    seasons = (
-        _latest_scores(spark, sf_dir)
-        .groupBy("race_year", "constructor_id")
-        .agg(F.sum("calculated_points").alias("total_points"))
+def rank_team_form(scores: DataFrame) -> DataFrame:
+    """Each team's ``calculated_points`` per season, ranked by their sum over three years."""
+    seasons = scores.groupBy("race_year", "constructor_id").agg(
+        F.sum("calculated_points").alias("total_points")
     )
     three_years = Window.partitionBy("constructor_id").orderBy("race_year").rangeBetween(-2, 0)
     form = seasons.withColumn("three_year_points", F.sum("total_points").over(three_years))
     return with_rank(form, ["race_year"], [-F.col("three_year_points")])
 
 
-def standings_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The driver standings after every round, including drivers who sat that round out."""
-    exports = Exports(spark, sf_dir)
-    results = exports.on_calendar(exports.results())
-    scores = checkpoint(results.groupBy("race_year", "round", "driver_id").agg(*_points_and_wins()))
-    calendar = scores.frame.groupBy("race_year").agg(F.collect_set("round").alias("rounds"))
+def running_standings(results: DataFrame) -> DataFrame:
+    """The ranked totals of every driver after each round from their first of the season on."""
+    per_round = results.groupBy("race_year", "round", "driver_id").agg(*_points_and_wins())
+    scores = checkpoint(per_round).frame
+    calendar = scores.groupBy("race_year").agg(F.collect_set("round").alias("rounds"))
 
     season = Window.partitionBy("race_year", "driver_id").orderBy("round")
-    totals = scores.frame.withColumns(
+    totals = scores.withColumns(
         {
             "total_points": F.sum("total_points").over(season),
             "wins": F.sum("wins").over(season),
@@ -80,29 +62,26 @@ def standings_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
         tables,
         ["race_year", "round"],
         descending("total_points", "wins"),
-        rank=ordering.rank(),
-        lead=ordering.first_value("total_points"),
+        place=rank(),
+        lead=first_value("total_points"),
     )
     return ranked.selectExpr(
-        *tables.columns, "int(rank) AS rank", "lead - total_points AS points_behind"
+        *tables.columns, "int(place) AS rank", "lead - total_points AS points_behind"
     )
 
 
-def standings_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The teams whose points or rank each batch changed, with the figures before and after.
+def team_movements(batches: DataFrame, races: DataFrame) -> DataFrame:
+    """For raw result batches, the teams whose points or rank each batch changed.
 
     Results are summed per span of batches in which they stand, and only those sums are repeated
     for each batch.
     """
-    exports = Exports(spark, sf_dir)
-    raw = exports.table("raw_results")
-    dates = batch_dates(raw)
+    dates = batch_dates(batches)
     team = ["race_year", "constructor_id"]
-
     replaced_on = F.lead("file_date").over(Window.partitionBy(*ENTRY).orderBy("file_date"))
-    versions = clean_results(with_complete_key(raw, ENTRY)).withColumn("until", replaced_on)
+    versions = clean_results(with_complete_key(batches, ENTRY)).withColumn("until", replaced_on)
     spans = (
-        exports.on_calendar(versions.where("constructor_id IS NOT NULL"))
+        on_calendar(versions.where("constructor_id IS NOT NULL"), races)
         .groupBy(*team, F.col("file_date").alias("since"), "until")
         .agg(*_points_and_wins())
     )
@@ -123,14 +102,12 @@ def standings_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def points_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entries, races, points and wins by season, team and driver, with subtotals at each level."""
-    exports = Exports(spark, sf_dir)
+def subtotals(results: DataFrame) -> DataFrame:
+    """Entries, races, points and wins by season, team and driver, and at each level above."""
     hierarchy = ["race_year", "constructor_id", "driver_id"]
     level = F.get(F.lit(["driver", "team", "season", "all"]), F.bit_count(F.grouping_id()))
     return (
-        exports.on_calendar(exports.results())
-        .rollup(*hierarchy)
+        results.rollup(*hierarchy)
         .agg(
             level.alias("level"),
             F.count("*").alias("entries"),
@@ -139,3 +116,85 @@ def points_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
         .select("level", *hierarchy, "entries", "races", "total_points", "wins")
     )
+
+
+def retirement_rates(results: DataFrame) -> DataFrame:
+    """Per season and team: starts, retirements, and the most frequent status among these."""
+    team = ["race_year", "constructor_id"]
+    statuses = (
+        results.where("constructor_id IS NOT NULL AND NOT position_text <=> 'W'")
+        .groupBy(*team, "status_id")
+        .agg(F.count("*").alias("starts"), F.expr("count_if(position_text = 'R') AS retired"))
+    )
+    cause = "IF(retired > 0 AND status_id IS NOT NULL, struct(-retired, status_id), NULL)"
+    return statuses.groupBy(*team).agg(
+        F.sum("starts").alias("starts"),
+        F.sum("retired").alias("retirements"),
+        (F.sum("retired") / F.sum("starts")).alias("retirement_rate"),
+        F.min_by("status_id", F.expr(cause)).alias("main_status_id"),
+    )
+
+
+def _points_and_wins() -> list[Column]:
+    return [
+        F.expr("coalesce(sum(points), 0) AS total_points"),
+        F.expr("count_if(position = 1) AS wins"),
+    ]
+
+
+def _latest_scores(exports: Exports) -> DataFrame:
+    offers = rescored_results(Star.of_exports(exports))
+    return latest_per_key(offers.drop("team_name", "driver_name"), ENTRY)
+
+
+def dominant_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All drivers ranked across all seasons by rescored points.
+
+    Official points changed between eras, so every top-ten finish is scored from ten down to one.
+    Of drivers with equal totals, whoever needed fewer races ranks higher.
+    """
+    return rank_careers(_latest_scores(Exports(spark, sf_dir)))
+
+
+def dominant_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each team's rescored points per season, ranked by their sum over three calendar years.
+
+    The three years tell a lasting era from one good season; a year out counts as nothing.
+    """
+    return rank_team_form(_latest_scores(Exports(spark, sf_dir)))
+
+
+def standings_by_round(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The driver standings after every round, to chart how each title fight went.
+
+    All races with one year and round number form a round. A driver who sat one out stays in the
+    table with the points they had.
+    """
+    return running_standings(Exports(spark, sf_dir).season_results())
+
+
+def standings_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The teams whose points or rank each batch changed, with the figures before and after.
+
+    Late results and corrections reopen seasons long since published; this says whom to tell. The
+    figures are null on the side where a team was not in the standings.
+    """
+    exports = Exports(spark, sf_dir)
+    return team_movements(exports.table("raw_results"), exports.races())
+
+
+def points_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entries, races, points and wins by season, team and driver, for a drill-down report.
+
+    ``level`` tells a subtotal from the rows of an unknown team, whose id is null too.
+    """
+    return subtotals(Exports(spark, sf_dir).season_results())
+
+
+def team_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often each team's cars retired in each season, and mostly for which reason.
+
+    It tells a slow car from a fragile one, which points alone do not. A withdrawn entry is no
+    start, and the lowest status wins a tie.
+    """
+    return retirement_rates(Exports(spark, sf_dir).season_results())

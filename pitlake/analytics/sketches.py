@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.dedup import with_complete_key
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import LAP, Exports
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports, on_calendar, timed
+from pitlake.sources.feeds import LAP
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable
 
@@ -20,12 +21,11 @@ TRACKED_RACES = 4_096
 HEAVY_SHARE = 0.0075
 
 
-def approx_lap_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+def lap_time_spread(laps: DataFrame, races: DataFrame) -> DataFrame:
     """The number of laps at each circuit and season, and their median, 90th and 99th percentile."""
-    exports = Exports(spark, sf_dir)
     quantiles = F.percentile_approx("milliseconds", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        exports.on_calendar(exports.timed_laps())
+        on_calendar(timed(laps), races)
         .groupBy("circuit_id", "race_year")
         .agg(F.count("*").alias("laps"), quantiles.alias("ms"))
         .selectExpr("* EXCEPT (ms)", "ms[0] AS p50_ms", "ms[1] AS p90_ms", "ms[2] AS p99_ms")
@@ -58,22 +58,39 @@ def distinct_to_date(summaries: DataFrame) -> DataFrame:
     )
 
 
+def heavy_races(rows: DataFrame) -> DataFrame:
+    """The races with at least ``HEAVY_SHARE`` of the rows, by a frequent-items sketch."""
+    top = f"approx_top_k(race_id, {int(1 / HEAVY_SHARE)}, {TRACKED_RACES}) AS top"
+    return (
+        rows.selectExpr(top, "count(*) AS total_rows")
+        .selectExpr("inline(top) AS (race_id, est_rows)", "total_rows")
+        .where(F.col("est_rows") >= HEAVY_SHARE * F.col("total_rows"))
+    )
+
+
+def approx_lap_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The spread of lap times at each circuit and season, as a yardstick for any single lap.
+
+    The count is exact. Each percentile is a real lap time within 0.1 percent of its true rank.
+    """
+    exports = Exports(spark, sf_dir)
+    return lap_time_spread(exports.laps(), exports.races())
+
+
 def approx_distinct_lap_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimated distinct laps and drivers per batch and to date, for sizing each merge."""
+    """Estimated distinct laps and drivers per batch and to date, for sizing each merge.
+
+    Each batch leaves a summary of a few kilobytes, so no earlier batch is ever read again.
+    """
     summaries = VersionedTable(spark, scratch_folder(spark))
     summarise_batches(summaries, Exports(spark, sf_dir).table("raw_lap_times"))
     return distinct_to_date(summaries.read())
 
 
 def approx_heavy_races(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Races with about one percent of all lap rows or more, whose partitions dominate a load.
+    """The races that hold so many raw lap rows that they will dominate a load.
 
-    A frequent-items sketch finds them in one pass, without shuffling a count for every race.
+    Every race with one percent of the rows is reported and none with under half a percent. One
+    pass finds them, without shuffling a count for every race.
     """
-    laps = Exports(spark, sf_dir).table("raw_lap_times")
-    top = f"approx_top_k(race_id, {int(1 / HEAVY_SHARE)}, {TRACKED_RACES}) AS top"
-    return (
-        laps.selectExpr(top, "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (race_id, est_rows)", "total_rows")
-        .where(F.col("est_rows") >= HEAVY_SHARE * F.col("total_rows"))
-    )
+    return heavy_races(Exports(spark, sf_dir).table("raw_lap_times"))

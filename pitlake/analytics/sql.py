@@ -201,3 +201,57 @@ slow AS (
 SELECT race_id, min(lap) AS first_lap, max(lap) AS last_lap, max(field_ms / normal_ms) AS peak_ratio
 FROM (SELECT *, lap - row_number() OVER (PARTITION BY race_id ORDER BY lap) AS run FROM slow)
 GROUP BY race_id, run"""
+
+DRIVER_TRANSFERS = f"""
+WITH {SEASON_RESULTS}, seasons AS (
+    SELECT driver_id, race_year, first(constructor_id ORDER BY starts DESC, constructor_id) AS team,
+           avg(coalesce(points, 0)) AS per_race
+    FROM (SELECT *, count(*) OVER (PARTITION BY driver_id, race_year, constructor_id) AS starts
+          FROM season_results WHERE constructor_id IS NOT NULL)
+    GROUP BY driver_id, race_year)
+SELECT n.driver_id, n.race_year, o.race_year AS previous_year, o.team AS from_constructor_id,
+       n.team AS to_constructor_id, o.per_race AS points_per_race_before,
+       n.per_race AS points_per_race_after
+FROM seasons n JOIN seasons o ON o.driver_id = n.driver_id AND o.race_year < n.race_year
+QUALIFY o.race_year = max(o.race_year) OVER (PARTITION BY n.driver_id, n.race_year)
+    AND o.team != n.team"""
+
+TEAM_RELIABILITY = f"""
+WITH {SEASON_RESULTS}, starts AS (
+    SELECT *, position_text = 'R' AS retired,
+           count(*) FILTER (position_text = 'R')
+               OVER (PARTITION BY race_year, constructor_id, status_id) AS alike
+    FROM season_results WHERE constructor_id IS NOT NULL AND position_text IS DISTINCT FROM 'W')
+SELECT race_year, constructor_id, count(*) AS starts, count(*) FILTER (retired) AS retirements,
+       retirements / count(*) AS retirement_rate,
+       first(status_id ORDER BY alike DESC, status_id)
+           FILTER (retired AND status_id IS NOT NULL) AS main_status_id
+FROM starts GROUP BY race_year, constructor_id"""
+
+PIT_STRATEGIES = f"""
+WITH {SEASON_RESULTS}, {STOPS}, entries AS (
+    SELECT race_id, driver_id, circuit_id, grid, position, count(stop) AS stops, min(lap) AS lap
+    FROM season_results LEFT JOIN stops USING (race_id, driver_id)
+    WHERE grid >= 1 AND position IS NOT NULL AND race_id IN (SELECT race_id FROM stops)
+    GROUP BY ALL)
+SELECT circuit_id, stops, count(*) AS finishers, count(*) FILTER (position IN (1, 2, 3)) AS podiums,
+       avg(grid - position) AS avg_places_gained, avg(lap) AS avg_first_stop_lap
+FROM entries GROUP BY ALL"""
+
+UNDERCUTS = f"""
+WITH {LAPS}, {STOPS}, attempts AS (
+    SELECT s.race_id, s.driver_id, s.lap, min(r.driver_id) AS rival_id
+    FROM stops s
+    JOIN laps o ON o.race_id = s.race_id AND o.driver_id = s.driver_id AND o.lap = s.lap - 1
+    JOIN laps r ON r.race_id = s.race_id AND r.lap = o.lap AND r.position = o.position - 1
+    GROUP BY ALL),
+answered AS (
+    SELECT a.*, min(s.lap) AS rival_lap
+    FROM attempts a
+    JOIN stops s ON s.race_id = a.race_id AND s.driver_id = rival_id AND s.lap >= a.lap
+    GROUP BY ALL)
+SELECT a.*, o.position < r.position AS worked
+FROM answered a
+JOIN laps o ON o.race_id = a.race_id AND o.driver_id = a.driver_id AND o.lap = rival_lap + 1
+JOIN laps r ON r.race_id = a.race_id AND r.driver_id = rival_id AND r.lap = rival_lap + 1
+WHERE rival_lap - a.lap BETWEEN 1 AND 3 AND worked IS NOT NULL"""

@@ -7,28 +7,32 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.ordering import first_value, ordered_window, rank
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY
 
 _SESSIONS = ("q1", "q2", "q3")
 
 
-def qualifying_gap_to_fastest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each driver's best valid qualifying time, with its gap and rank within the race."""
-    times = Exports(spark, sf_dir).qualifying().withColumns({q: lap_time_ms(q) for q in _SESSIONS})
+def qualifying_pace(qualifying: DataFrame) -> DataFrame:
+    """Each entry's best valid session time, with its gap and rank within the race."""
+    times = qualifying.withColumns({session: lap_time_ms(session) for session in _SESSIONS})
     best = times.selectExpr(
         *ENTRY,
         "least(q1, q2, q3) AS best_ms",
         "CASE best_ms WHEN q1 THEN 'q1' WHEN q2 THEN 'q2' ELSE 'q3' END AS best_session",
     ).where("best_ms IS NOT NULL")
-    ranked = ordered_window(best, ["race_id"], ["best_ms"], pole=first_value("best_ms"), rank=rank())
-    return ranked.selectExpr(*best.columns, "best_ms - pole AS gap_ms", "int(rank) AS pace_rank")
+    ranked = ordered_window(
+        best, ["race_id"], ["best_ms"], pole_ms=first_value("best_ms"), place=rank()
+    )
+    return ranked.selectExpr(
+        *best.columns, "best_ms - pole_ms AS gap_ms", "int(place) AS pace_rank"
+    )
 
 
-def grid_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each starting place has been worth at each circuit; pit-lane starts are left out."""
-    exports = Exports(spark, sf_dir)
+def outcomes_by_grid(results: DataFrame) -> DataFrame:
+    """Per circuit and starting place, how the races from there ended."""
     return (
-        exports.on_calendar(exports.results().where("grid >= 1"))
+        results.where("grid >= 1")
         .groupBy("circuit_id", "grid")
         .agg(
             F.count("*").alias("starts"),
@@ -41,19 +45,20 @@ def grid_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def race_weekend_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Qualifying, result, laps and pit stops in one row for every entry that any of them knows.
+def weekends(
+    qualifying: DataFrame, results: DataFrame, laps: DataFrame, stops: DataFrame
+) -> DataFrame:
+    """One row for every entry that any of the four feeds knows.
 
-    The four feeds are stacked and folded by one aggregate; chained outer joins would shuffle the
+    The feeds are stacked and folded by one aggregate; chained outer joins would shuffle the
     growing row again for each feed.
     """
-    exports = Exports(spark, sf_dir)
-    timed = "IF(milliseconds > 0, milliseconds, NULL)"
-    rows = exports.results().select(*ENTRY, "grid", "position", "points")
+    time = "IF(milliseconds > 0, milliseconds, NULL)"
+    rows = results.select(*ENTRY, "grid", "position", "points")
     for feed in (
-        exports.qualifying().selectExpr(*ENTRY, "position AS qualifying_position"),
-        exports.laps().selectExpr(*ENTRY, "lap", f"{timed} AS lap_ms"),
-        exports.stops().selectExpr(*ENTRY, "stop", f"{timed} AS stop_ms"),
+        qualifying.selectExpr(*ENTRY, "position AS qualifying_position"),
+        laps.selectExpr(*ENTRY, "lap", f"{time} AS lap_ms"),
+        stops.selectExpr(*ENTRY, "stop", f"{time} AS stop_ms"),
     ):
         rows = rows.unionByName(feed, allowMissingColumns=True)
     single = ["qualifying_position", "grid", "position", "points"]
@@ -64,3 +69,29 @@ def race_weekend_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count("stop").alias("stops"),
         F.sum("stop_ms").alias("pit_ms"),
     )
+
+
+def qualifying_gap_to_fastest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each driver's best qualifying time as a number, with its gap to the fastest of the race.
+
+    Only texts of the exact form m:ss.SSS are times; 'DNS' and the like are ignored, and a driver
+    without any time is left out.
+    """
+    return qualifying_pace(Exports(spark, sf_dir).qualifying())
+
+
+def grid_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each starting place has been worth at each circuit, and so how hard overtaking is there.
+
+    Pit-lane starts, which the feed gives as place 0, are left out.
+    """
+    return outcomes_by_grid(Exports(spark, sf_dir).season_results())
+
+
+def race_weekend_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Qualifying, result, laps and pit stops in one row per driver and race.
+
+    The feeds cover different seasons and need not agree, so an entry in any of them gets a row.
+    """
+    exports = Exports(spark, sf_dir)
+    return weekends(exports.qualifying(), exports.results(), exports.laps(), exports.stops())

@@ -26,6 +26,14 @@ def lap_time_ms(column: str) -> Column:
     return F.when(text.rlike(_LAP_TIME), total)
 
 
+def quickest_lap(milliseconds: Column) -> Column:
+    """An aggregate for the ``lap`` with the least time, the earliest on a tie.
+
+    Time and lap number are packed into one number; a struct would rule out a hash aggregate.
+    """
+    return F.min_by("lap", F.shiftleft(milliseconds.cast("bigint"), 32) + F.col("lap"))
+
+
 def clock_seconds(column: str) -> Column:
     """Seconds since midnight of an ``HH:mm:ss`` text; null for any other text."""
     text = F.col(column)

@@ -6,8 +6,9 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitlake.session import scratch_folder
+from pitlake.scratch import scratch_folder
 from pitlake.sources.raw_zone import RawZone
 from pitlake.tables.catalog import create_database
 from pitlake.tables.commits import Commit, Layout
@@ -20,6 +21,7 @@ BY_RACE = Layout(cluster_by=("race_id", "driver_id"))
 BY_RACE_AND_LAP = Layout(cluster_by=("race_id", "driver_id", "lap"))
 BY_SEASON_AND_RACE = Layout(BY_SEASON.partition_by, BY_RACE.cluster_by)
 
+# Each table's layer and layout. Races are too many for a folder each, so facts cluster by them.
 TABLES = {
     "circuits": ("processed", Layout()),
     "races": ("processed", BY_SEASON),
@@ -69,6 +71,7 @@ class Lake:
         return cls(spark, root, name=root.rpartition("/")[2] if in_catalog else None)
 
     def table(self, table: str) -> VersionedTable:
+        """One of ``TABLES``, whether or not anything has been written to it yet."""
         if table not in self._tables:
             layer, layout = TABLES[table]
             self._tables[table] = VersionedTable(
@@ -81,7 +84,7 @@ class Lake:
         return self._tables[table]
 
     def register_tables(self) -> None:
-        """Bring the catalog in line with the stored tables, as after a crash or in a new catalog."""
+        """Bring the catalog in line with the stored tables, after a crash or in a new catalog."""
         for table in map(self.table, TABLES):
             if table.head:
                 table.register()
@@ -96,3 +99,10 @@ class Lake:
     def after_batch(self, table: str, file_date: date) -> DataFrame:
         """A table as it stood right after a batch, even if later batches have been loaded since."""
         return self.table(table).read(self.batch_commit(table, file_date).version)
+
+    def batch_rows(self, table: str, file_date: date) -> DataFrame:
+        """The rows that a batch wrote to a fact table, at the cost of the batch, not the table."""
+        try:
+            return self.table(table).written_by(self.batch_commit(table, file_date).version)
+        except VersionUnavailable:
+            return self.after_batch(table, file_date).where(F.col("file_date") == file_date)

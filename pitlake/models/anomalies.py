@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pitlake.analytics.pit_stops import with_stop_laps
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.checkpoints import checkpoint, lookup
+from pitlake.operators.dedup import latest_per_key
 from pitlake.operators.ordering import exact_median
-from pitlake.sources.exports import ENTRY, LAP, Exports, latest_per_key
+from pitlake.sources.exports import Exports, timed
+from pitlake.sources.feeds import ENTRY, LAP
 
 # With fewer cars on a lap, one car's trouble cannot be told from a caution.
 MIN_CARS = 3
@@ -58,7 +60,8 @@ def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFr
     noise = f"nvl(nullif(noise, 0), {ORDINARY_SHARE / MIN_DEVIATIONS}D)"
     return (
         compared.join(lookup(circuits), F.expr("circuit_id <=> circuit"), "left")
-        .selectExpr("*", "deficit - nvl(wear, 0) * extra_age AS excess", f"excess / {noise} AS score")
+        .withColumn("excess", F.expr("deficit - nvl(wear, 0) * extra_age"))
+        .withColumn("score", F.expr(f"excess / {noise}"))
         .where(f"abs(deficit) > {ORDINARY_SHARE} AND abs(score) > {MIN_DEVIATIONS}")
         .selectExpr(
             *LAP,
@@ -72,8 +75,12 @@ def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFr
 
 
 def detect_lap_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Likely incidents and timing faults: laps that stops, cautions and tyre wear don't explain."""
+    """Likely incidents and timing faults: laps that stops, cautions and tyre wear don't explain.
+
+    Wear and the usual scatter are learned per circuit from the laps themselves. Each flagged lap
+    comes with the time that was expected, so that a steward can judge it.
+    """
     exports = Exports(spark, sf_dir)
     readings = exports.table("raw_lap_times").withColumn("text_ms", lap_time_ms("time"))
-    laps = latest_per_key(readings, LAP).where("milliseconds > 0")
+    laps = timed(latest_per_key(readings.drop("time"), LAP))
     return lap_anomalies(laps, exports.stops(), exports.races())

@@ -41,6 +41,10 @@ def fit_effects(results: DataFrame) -> DataFrame:
 
 
 def driver_team_effects(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A rating for every driver and team: 100 plus the points per race that they add."""
+    """A rating for every driver and team: 100 plus the points per race that they add.
+
+    Drivers who change teams are what lets the two be told apart. The penalty pulls anyone with few
+    races towards 100, so one lucky win makes no star.
+    """
     effects = fit_effects(Exports(spark, sf_dir).results())
     return effects.selectExpr("kind", "id", "entries", "100 + effect AS rating")

@@ -62,15 +62,11 @@ def elo_ratings(results: DataFrame) -> DataFrame:
         if large.rows:
             crowd = _rated(mass_entries.frame.where(season), known)
             outcomes = outcomes.unionByName(_outcomes_against_crew(crowd))
+        adjusted = f"nvl(max(rating), {START_RATING}) + {K_FACTOR} * nvl(sum(surplus), 0)"
         closing = checkpoint(
             outcomes.unionByName(ratings, allowMissingColumns=True)
             .groupBy("driver_id")
-            .agg(
-                F.sum("duels").alias("duels"),
-                F.expr(
-                    f"nvl(max(rating), {START_RATING}) + {K_FACTOR} * nvl(sum(surplus), 0) AS rating"
-                ),
-            )
+            .agg(F.sum("duels").alias("duels"), F.expr(adjusted).alias("rating"))
         )
         ratings, known = closing.frame.drop("duels"), closing.join_side.drop("duels")
         closings.append(closing.frame.where("duels > 0").withColumn("race_year", F.lit(year)))
@@ -99,9 +95,8 @@ def _scored_by_rank(entries: DataFrame) -> DataFrame:
     """Each entry's duels and score in a crew of ``count``, from its rank at either end."""
     ahead = with_rank(entries, _CREW, ["position_order"], "from_front")
     both = with_rank(ahead, _CREW, [-F.col("from_front")], "from_back")
-    return both.selectExpr(
-        *_CREW, "driver_id", "count - 1 AS duels", "(count - 1 + from_back - from_front) / 2 AS score"
-    )
+    score = "(count - 1 + from_back - from_front) / 2 AS score"
+    return both.selectExpr(*_CREW, "driver_id", "count - 1 AS duels", score)
 
 
 def _outcomes_against_crew(entries: DataFrame) -> DataFrame:
@@ -138,6 +133,9 @@ def _outcomes_against_crew(entries: DataFrame) -> DataFrame:
 
 
 def driver_elo_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every driver's Elo rating at the end of each season with teammate duels."""
-    exports = Exports(spark, sf_dir)
-    return elo_ratings(exports.on_calendar(exports.results()))
+    """Every driver's Elo rating at the end of each season in which they duelled a teammate.
+
+    Finishing ahead wins a duel. Since both have the same car, the rating measures the driver alone.
+    Everyone starts at 1500, and a rating rests through seasons without duels.
+    """
+    return elo_ratings(Exports(spark, sf_dir).season_results())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.sources.exports import Exports, on_calendar, timed
+from pitlake.sources.feeds import ENTRY
 
 # A driver, team or circuit is pulled towards the average as if by this many average starts.
 PRIOR_STARTS = 10
@@ -41,7 +42,7 @@ def _podium_record(starts: DataFrame, competitor: str) -> DataFrame:
 
 
 def podium_chances(results: DataFrame) -> DataFrame:
-    """For each start of the newest season, whether it ended on the ``podium`` and how likely it was.
+    """Each start of the newest season: whether it ended on the ``podium``, and how likely that was.
 
     A logistic regression weighs the starting place against the driver's and the team's record.
     """
@@ -69,8 +70,20 @@ def podium_chances(results: DataFrame) -> DataFrame:
     return examples.where(newest).select(*ENTRY, "podium", probability)
 
 
+def pace_examples(laps: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
+    """The entries with enough timed laps and a first qualifying time, and their median lap."""
+    pace = (
+        timed(laps)
+        .groupBy(*ENTRY)
+        .agg(F.count("*").alias("laps"), F.median("milliseconds").alias("median_ms"))
+        .where(F.col("laps") >= MIN_LAPS)
+    )
+    first_session = qualifying.select(*ENTRY, lap_time_ms("q1").alias("q1_ms"))
+    return on_calendar(pace.join(first_session.where("q1_ms IS NOT NULL"), ENTRY), races)
+
+
 def race_pace_forecast(examples: DataFrame) -> DataFrame:
-    """For each entry of the newest season, its ``median_ms`` and the ``predicted_ms`` from ``q1_ms``.
+    """Each entry of the newest season with its ``median_ms`` and a ``predicted_ms`` from ``q1_ms``.
 
     Race pace is a multiple of qualifying pace. The multiple is learned per circuit as a median, so
     that races spent behind a safety car don't distort it, and shrunk towards that of all circuits.
@@ -80,7 +93,7 @@ def race_pace_forecast(examples: DataFrame) -> DataFrame:
         return examples.frame.selectExpr(*ENTRY, "median_ms", "0D AS predicted_ms").limit(0)
 
     newest = F.col("race_year") == examples.figures["newest"]
-    training = examples.frame.where(~newest).selectExpr("*", "try_divide(median_ms, q1_ms) AS ratio")
+    training = examples.frame.where(~newest).withColumn("ratio", F.try_divide("median_ms", "q1_ms"))
     overall = training.selectExpr(
         "nvl(percentile_approx(ratio, 0.5), 1) AS ratio", "percentile_approx(median_ms, 0.5) AS pace"
     ).first()
@@ -94,20 +107,17 @@ def race_pace_forecast(examples: DataFrame) -> DataFrame:
 
 
 def predict_podium(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every starter's chance of a podium in the newest season, learned from the earlier ones."""
-    exports = Exports(spark, sf_dir)
-    return podium_chances(exports.on_calendar(exports.results()))
+    """Every starter's chance of a podium in the newest season, learned from the earlier ones.
+
+    No outcome of the newest season informs its forecasts, so ``podium`` is a fair test of them.
+    """
+    return podium_chances(Exports(spark, sf_dir).season_results())
 
 
 def predict_race_pace(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every driver's median race lap in the newest season, and its forecast from qualifying."""
+    """Every driver's median race lap in the newest season, and its forecast from qualifying.
+
+    The forecast uses no lap of that season, so it is what a team could know on the eve of a race.
+    """
     exports = Exports(spark, sf_dir)
-    pace = (
-        exports.timed_laps()
-        .groupBy(*ENTRY)
-        .agg(F.count("*").alias("laps"), F.median("milliseconds").alias("median_ms"))
-        .where(F.col("laps") >= MIN_LAPS)
-    )
-    first_session = exports.qualifying().select(*ENTRY, lap_time_ms("q1").alias("q1_ms"))
-    examples = pace.join(first_session.where("q1_ms IS NOT NULL"), ENTRY)
-    return race_pace_forecast(exports.on_calendar(examples))
+    return race_pace_forecast(pace_examples(exports.laps(), exports.qualifying(), exports.races()))

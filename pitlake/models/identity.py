@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.functions.names import folded_name, full_name
@@ -10,7 +10,8 @@ from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.frames import union
 from pitlake.operators.graph import connected_components
 from pitlake.operators.similarity import near_spellings
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY
 
 # A name may have one typing error for every this many letters.
 LETTERS_PER_EDIT = 6
@@ -30,18 +31,20 @@ def resolve_identities(records: DataFrame, results: DataFrame) -> DataFrame:
     aliases = checkpoint(aliases).frame
 
     ids = records.selectExpr("driver_id AS node").distinct()
-    groups = connected_components(ids, _dated_matches(aliases).union(_undated_matches(aliases)))
+    matches = _dated_matches(aliases).union(_undated_matches(aliases))
+    groups = connected_components(ids, matches.toDF("source", "target"))
     groups = checkpoint(groups.withColumnRenamed("node", "driver_id")).frame
     people = groups.join(_met_on_track(groups, entries), "driver_id", "left").selectExpr(
-        "driver_id", "met IS NOT NULL AS kept_apart", "IF(kept_apart, driver_id, component) AS person_id"
+        "driver_id",
+        "met IS NOT NULL AS kept_apart",
+        "IF(kept_apart, driver_id, component) AS person_id",
     )
 
-    def newest(column: str) -> str:
-        return f"max_by({column}, IF({column} IS NULL, NULL, struct(file_date, {column}))) AS {column}"
-
     named = records.withColumn("name", full_name("name"))
-    details = named.groupBy("driver_id").agg(F.expr(newest("name")), F.expr(newest("dob")))
-    careers = entries.groupBy("driver_id").agg(F.count("*").alias("entries"), F.sum("points").alias("points"))
+    details = named.groupBy("driver_id").agg(_newest_known("name"), _newest_known("dob"))
+    careers = entries.groupBy("driver_id").agg(
+        F.count("*").alias("entries"), F.sum("points").alias("points")
+    )
     drivers = checkpoint(people.join(details, "driver_id").join(careers, "driver_id", "left")).frame
     totals = drivers.groupBy("person_id").agg(
         F.count("*").alias("person_ids"),
@@ -53,6 +56,11 @@ def resolve_identities(records: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _newest_known(column: str) -> Column:
+    """An aggregate for the latest non-null value of a column, the greatest on a tie."""
+    return F.max_by(column, F.when(F.isnotnull(column), F.struct("file_date", column))).alias(column)
+
+
 def _dated_matches(aliases: DataFrame) -> DataFrame:
     """Edges between ids of one birth date: to the first id of a spelling, and between spellings."""
     dated = aliases.where("block IS NOT NULL")
@@ -68,7 +76,7 @@ def _dated_matches(aliases: DataFrame) -> DataFrame:
 
 
 def _undated_matches(aliases: DataFrame) -> DataFrame:
-    """Edges from ids that never had a birth date to the one dated id that any of their names fits."""
+    """Edges from ids that never had a birth date to the one dated id that their names fit."""
     undated = aliases.groupBy("driver_id").agg(F.count("block").alias("dates")).where("dates = 0")
     bearers = (
         aliases.where("block IS NOT NULL")
@@ -94,7 +102,11 @@ def _met_on_track(groups: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def resolve_driver_identities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every driver id with its person, and that person's ids, entries and points taken together."""
+    """Every driver id with its person, and that person's ids, entries and points taken together.
+
+    A person is named after their lowest id. Joining results to this table reunites the careers that
+    a second registration has split.
+    """
     exports = Exports(spark, sf_dir)
     records = union(
         exports.table(table).select("driver_id", "name", "dob", "file_date")

@@ -6,51 +6,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
-from pitlake.operators.graph import Links, connected_components, pagerank, shortest_paths
+from pitlake.operators.graph import connected_components, pagerank, relay, shortest_paths, vertex
 from pitlake.operators.ordering import ordered_window, previous_value
 from pitlake.sources.exports import Exports
 
+DAMPING = 0.85
+PRESTIGE_TOLERANCE = 0.009
+
 # A crew is the drivers of one team in one race.
 _CREW = ["race_id", "constructor_id"]
 
 
-def _entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    results = Exports(spark, sf_dir).results()
-    return checkpoint(results.selectExpr("driver_id AS node", *_CREW, "position")).frame
+def comparable_groups(results: DataFrame) -> DataFrame:
+    """Each driver with the lowest id and the size of the group that teammates connect them to.
+
+    Linking every driver to the first of their crew connects the same groups as all pairs would.
+    """
+    entries = checkpoint(results.selectExpr("driver_id AS node", *_CREW)).frame
+    firsts = entries.groupBy(*_CREW).agg(F.min("node").alias("source"))
+    links = entries.join(lookup(firsts), _CREW).selectExpr("source", "node AS target")
+    groups = connected_components(entries.select("node").distinct(), links)
+    return groups.toDF("driver_id", "group_id", "group_size")
+
+
+def distances_to_top_winner(results: DataFrame) -> DataFrame:
+    """Each driver's ``hops`` to the driver with most wins, and the next driver on that way."""
+    entries = checkpoint(results.select("driver_id", *_CREW, "position")).frame
+    drivers = entries.groupBy("driver_id").agg(F.expr("count_if(position = 1) AS wins"))
+    origin = drivers.orderBy(F.desc("wins"), "driver_id").limit(1)
+
+    # The usual crew of two is linked directly, and a larger one through its relay.
+    members = entries.where("constructor_id IS NOT NULL")
+    crews = members.groupBy(*_CREW).agg(F.count("*").alias("size"), F.min("driver_id").alias("lead"))
+    centre = F.when(F.col("size") == 2, vertex("lead")).otherwise(relay(*_CREW))
+    teammates = members.join(lookup(crews.where("size > 1")), _CREW)
+    links = teammates.select(vertex("driver_id").alias("source"), centre.alias("target"))
+    paths = shortest_paths(links, origin.select(vertex("driver_id").alias("node")))
+    reached = paths.toDF("driver_id", "hops", "via_driver_id")
+    return drivers.select("driver_id").join(reached, "driver_id", "left")
+
+
+def prestige_scores(results: DataFrame) -> DataFrame:
+    """A PageRank of drivers, in which every finisher votes for whoever came in just ahead."""
+    place = ["race_id", "position"]
+    finishes = checkpoint(results.where("position IS NOT NULL").select("driver_id", *place)).frame
+    places = finishes.groupBy(*place).agg(
+        F.count("*").alias("holders"), F.min("driver_id").alias("lowest")
+    )
+    # A place that several drivers share receives its votes through a relay.
+    holder = F.when(F.col("holders") == 1, vertex("lowest")).otherwise(relay(*place))
+    places = places.select(*place, F.struct(holder.alias("node"), "holders").alias("own"))
+    ordered = ordered_window(places, ["race_id"], ["position"], ahead=previous_value("own"))
+    placed = checkpoint(
+        finishes.join(lookup(ordered), place).select(
+            vertex("driver_id").alias("driver"), "own", "ahead"
+        )
+    ).frame
+
+    votes = placed.where("ahead IS NOT NULL").select("driver", "ahead.node", "ahead.holders")
+    shared_out = placed.where("own.holders > 1").selectExpr("own.node", "driver", "1L")
+    links = votes.union(shared_out).toDF("source", "target", "votes")
+    nodes = placed.selectExpr("explode(array(driver, own.node)) AS node").distinct()
+    return pagerank(nodes, links, DAMPING, PRESTIGE_TOLERANCE).toDF("driver_id", "score")
 
 
 def teammate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The groups of drivers connected by chains of teammates, each named after its lowest id.
 
-    Linking every driver to the first of their crew connects the same groups as all pairs would.
+    Only teammates have the same car, so drivers can be compared fairly within a group but not
+    across groups. A driver who never had a teammate is a group alone.
     """
-    entries = _entries(spark, sf_dir)
-    firsts = entries.groupBy(*_CREW).agg(F.min("node").alias("a"))
-    edges = entries.join(lookup(firsts), _CREW).selectExpr("a", "node AS b")
-    groups = connected_components(entries.select("node").distinct(), edges)
-    return groups.toDF("driver_id", "group_id", "group_size")
+    return comparable_groups(Exports(spark, sf_dir).results())
 
 
 def teammate_distance(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each driver's fewest teammate links to the driver with most wins, and the next one on the way."""
-    entries = _entries(spark, sf_dir)
-    drivers = entries.groupBy("node").agg(F.expr("count_if(position = 1) AS wins"))
-    origin = drivers.orderBy(F.desc("wins"), "node").limit(1)
-    crews = entries.where("constructor_id IS NOT NULL").select("node", *_CREW)
-    paths = shortest_paths(Links.between(crews, crews), origin)
-    return drivers.join(paths, "node", "left").selectExpr(
-        "node AS driver_id", "hops", "via AS via_driver_id"
-    )
+    """Each driver's shortest chain of teammates to the driver with the most wins.
+
+    The shorter the chain, the more a comparison with that driver is worth. Ties go to the lowest
+    id, for the top winner and for the next driver on the way. Without a chain both are null.
+    """
+    return distances_to_top_winner(Exports(spark, sf_dir).results())
 
 
 def driver_prestige(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A PageRank of drivers, in which every finisher votes for whoever came in just ahead."""
-    finishes = _entries(spark, sf_dir).where("position IS NOT NULL").drop("constructor_id")
-    place = ["race_id", "position"]
-    places = ordered_window(
-        finishes.select(*place).distinct(), ["race_id"], ["position"], ahead=previous_value("position")
-    )
-    voters = finishes.join(lookup(places.where("ahead IS NOT NULL")), place)
-    votes = Links.between(voters.selectExpr("node", "race_id", "ahead AS position"), finishes)
-    scores = pagerank(finishes.select("node").distinct(), votes, damping=0.85, tolerance=0.009)
-    return scores.toDF("driver_id", "score")
+    """A score across all championships in which beating strong drivers counts for more.
+
+    In each race a classified driver casts one vote for every driver in the nearest better position.
+    Scores flow along the votes, average 1, and are within one percent of the exact solution.
+    """
+    return prestige_scores(Exports(spark, sf_dir).results())

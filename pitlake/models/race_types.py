@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.ordering import exact_median
 from pitlake.session import side_by_side
-from pitlake.sources.exports import Exports
+from pitlake.sources.exports import Exports, timed
 
 RACE_TYPES = 4
 # K-means can settle in a poor optimum, so the best of several starts is kept.
@@ -20,7 +20,7 @@ _TRAITS = ("median_ms", "stops_per_driver")
 
 def race_traits(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Each race's exact median lap, and its stops per driver with laps."""
-    times = laps.select("race_id", "driver_id", "milliseconds")
+    times = timed(laps).select("race_id", "driver_id", "milliseconds")
     drivers = F.count_distinct("driver_id").alias("drivers")
     races = exact_median(times, ["race_id"], "milliseconds", "median_ms", drivers)
     return races.join(stops.groupBy("race_id").count(), "race_id", "left").selectExpr(
@@ -51,6 +51,9 @@ def assign_race_types(traits: DataFrame) -> DataFrame:
 
 
 def cluster_races(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every race with laps, sorted into one of four types of comparable races."""
+    """Every race with laps, sorted into one of four types of comparable races.
+
+    Lap time and stops are standardised first, so that milliseconds do not outweigh stops.
+    """
     exports = Exports(spark, sf_dir)
-    return assign_race_types(race_traits(exports.timed_laps(), exports.stops()))
+    return assign_race_types(race_traits(exports.laps(), exports.stops()))

@@ -7,25 +7,31 @@ in a loop of joins that estimate grows until planning takes longer than the work
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitlake.files import Files
-from pitlake.session import scratch_folder
+from pitlake.scratch import scratch_folder
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+FIELD_BYTES = 8
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
-_FIELD_BYTES = 8
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
-def fits_broadcast(rows: int, columns: int, text_bytes: int = 0) -> bool:
-    """Whether a join side of this measured size may be sent to every executor."""
-    return rows * (columns + 1) * _FIELD_BYTES + text_bytes <= BROADCAST_BYTES
+def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether rows of this size in memory are within the session's broadcast threshold.
+
+    Spark's own test goes by compressed file size, which can understate ids a hundredfold.
+    """
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", threshold).groups()
+    return size_bytes <= int(number) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,7 @@ class Checkpoint:
 
     @property
     def is_small(self) -> bool:
-        return fits_broadcast(self.rows, len(self.frame.columns), self.figures["text_bytes"] or 0)
+        return fits_broadcast(self.frame.sparkSession, self.figures["size_bytes"])
 
     @property
     def join_side(self) -> DataFrame:
@@ -57,17 +63,12 @@ class Checkpoint:
 def checkpoint(frame: DataFrame, **figures: Column) -> Checkpoint:
     """Compute ``frame`` once, cut its lineage, and evaluate the given aggregates on the way."""
     spark = frame.sparkSession
-    lengths = [
-        f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0L)"
-        for field in frame.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH)
-    ]
     observation = Observation()
     folder = scratch_folder(spark)
     frame.observe(
         observation,
         F.expr("count(*) AS rows"),
-        F.expr(f"sum({' + '.join(lengths) or 0}) AS text_bytes"),
+        F.expr(f"coalesce(sum({_bytes_of_row(frame.schema)}), 0) AS size_bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
     ).write.parquet(folder)
     return Checkpoint(spark.read.schema(frame.schema).parquet(folder), observation.get, folder)
@@ -81,3 +82,15 @@ def lookup(summary: DataFrame) -> DataFrame:
     straight from an aggregate.
     """
     return checkpoint(summary).join_side
+
+
+def _bytes_of_row(schema: T.StructType, prefix: str = "") -> str:
+    """A SQL expression for about the memory that one row, or one struct in it, takes."""
+    terms = [f"{FIELD_BYTES * (len(schema) + 1)}L"]
+    for field in schema:
+        path = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, T.StructType):
+            terms.append(_bytes_of_row(field.dataType, f"{path}."))
+        elif not isinstance(field.dataType, _FIXED_WIDTH):
+            terms.append(f"coalesce(octet_length(CAST({path} AS string)), 0)")
+    return " + ".join(terms)

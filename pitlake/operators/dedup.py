@@ -4,27 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType
+
+
+def has_null(key: Sequence[str]) -> str:
+    """A SQL condition for rows whose key is incomplete."""
+    return " OR ".join(f"`{column}` IS NULL" for column in key)
 
 
 def with_complete_key(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows without a null in ``key``. Unlike ``dropna``, this filter reaches the scan."""
-    return frame.where(" AND ".join(f"`{column}` IS NOT NULL" for column in key))
+    return frame.where(f"NOT ({has_null(key)})")
+
+
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """A join condition between two aliased frames under which null equals null."""
+    return F.expr(" AND ".join(f"{left}.`{column}` <=> {right}.`{column}`" for column in key))
 
 
-def keep_greatest(frame: DataFrame, key: Sequence[str], precedence: str) -> DataFrame:
-    """Per key, nulls being equal, the row for which the SQL ``precedence`` is greatest.
+def keep_first(frame: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """Per key, nulls being equal, the row that comes first in ``order``.
 
-    Rows of a key with equal precedence must be copies. This is an aggregate, so copies collapse
-    before the shuffle, and columns that nobody uses afterwards are never read.
+    Rows that tie must be copies, or the choice would differ between runs. Spark drops all but each
+    task's first row of a key before it shuffles, so a key may be repeated any number of times.
     """
-    values = [
-        F.expr(f"max_by(`{column}`, {precedence}) AS `{column}`")
-        for column in frame.columns
-        if column not in key
-    ]
-    return frame.groupBy(*key).agg(*values).select(*frame.columns)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def latest_per_key(batches: DataFrame, key: Sequence[str], lowest: str | None = None) -> DataFrame:
+    """Per complete key, its row from the latest batch; the ``lowest`` id breaks ties there."""
+    rows = with_complete_key(batches, key)
+    if lowest:
+        return keep_first(rows, key, F.desc("file_date"), lowest)
+    values = [field for field in rows.schema if field.name not in key]
+    if not all(isinstance(field.dataType, NumericType | DateType) for field in values):
+        return keep_first(rows, key, F.desc("file_date"))
+    # Values of fixed width allow a hash aggregate, which spares the largest tables two sorts.
+    latest = [F.expr(f"max_by(`{field.name}`, file_date) AS `{field.name}`") for field in values]
+    return rows.groupBy(*key).agg(*latest).select(*rows.columns)
 
 
 def upserted(batches: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -33,11 +53,5 @@ def upserted(batches: DataFrame, key: Sequence[str]) -> DataFrame:
     A complete key keeps its latest row. A key with a null never matches, so it stays once per
     batch.
     """
-    incomplete = " OR ".join(f"`{column}` IS NULL" for column in key)
-    apart = batches.withColumn("_batch", F.expr(f"CASE WHEN {incomplete} THEN file_date END"))
-    return keep_greatest(apart, [*key, "_batch"], "file_date").drop("_batch")
-
-
-def same_key(left: str, right: str, key: Sequence[str]) -> Column:
-    """A join condition between two aliased frames under which null equals null."""
-    return F.expr(" AND ".join(f"{left}.`{column}` <=> {right}.`{column}`" for column in key))
+    apart = batches.withColumn("_batch", F.expr(f"CASE WHEN {has_null(key)} THEN file_date END"))
+    return keep_first(apart, [*key, "_batch"], F.desc("file_date")).drop("_batch")

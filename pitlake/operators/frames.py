@@ -34,6 +34,11 @@ def stack(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> Data
     return union([empty(spark, struct), *(frame.to(struct) for frame in frames)])
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for a shuffle that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Shuffle a scan over all cores if it has fewer splits than that; a large one is left alone."""
     cores = max(2, scan.sparkSession.sparkContext.defaultParallelism)

@@ -1,99 +1,61 @@
 """Connected components, shortest paths and PageRank as loops of joins.
 
-Every step ends in a checkpoint, and only its row count or a few aggregates return to
-Python. The loops run until the answer is complete; none has a limit on its steps.
+A step joins the nodes' state to their edges and aggregates by target. Several steps make a pass,
+which shuffles the edges once and ends in a checkpoint; only its row count or a few aggregates
+return to Python. The loops run until the answer is complete; none has a limit on its steps.
+
+Where every member of one group links to every member of another, the links go through a *relay*:
+an extra node that passes on whatever it gets. A group then costs its size, not its size squared.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
-from pitlake.operators.frames import union
 
-MAX_FAN_OUT = 8
-_HOPS_PER_PASS = 3
-_LEVELS_PER_UNION = 32
+STEPS_PER_PASS = 8
+_HOPS_PER_CONTRACTION = 5
 
 
-@dataclass(frozen=True)
-class Links:
-    """A directed multigraph in which every sender of a group links to every receiver of it.
+def vertex(id_column: str) -> Column:
+    """The node of a driver or other thing with an id."""
+    return F.expr(f"named_struct('id', bigint({id_column}), 'part', 0L, 'relay', false)")
+
+
+def relay(id_column: str, part_column: str) -> Column:
+    """The relay node of the group that two integer columns name."""
+    return F.expr(
+        f"named_struct('id', bigint({id_column}), 'part', bigint({part_column}), 'relay', true)"
+    )
 
-    Groups with few receivers are spelled out as weighted edges. Larger ones stay hubs that a
-    message passes through in two hops, so a group costs its size and never its size squared.
-    """
 
-    edges: DataFrame
-    into_hubs: DataFrame | None
-    out_of_hubs: DataFrame | None
-
-    @classmethod
-    def between(cls, senders: DataFrame, receivers: DataFrame) -> Links:
-        """Build the links from two frames that have ``node`` and the same group columns."""
-        group = [column for column in receivers.columns if column != "node"]
-        sources = senders.select(F.struct(*group).alias("hub"), F.col("node").alias("source"))
-        targets = receivers.select(F.struct(*group).alias("hub"), F.col("node").alias("target"))
-        hubs = checkpoint(targets.groupBy("hub").count().where(f"count > {MAX_FAN_OUT}"))
-        into_hubs = out_of_hubs = None
-        if hubs.rows:
-            into_hubs = checkpoint(sources.join(hubs.join_side, "hub")).frame
-            out_of_hubs = checkpoint(targets.join(hubs.join_side, "hub", "left_semi")).frame
-            targets = targets.join(hubs.join_side, "hub", "left_anti")
-        edges = sources.join(targets, "hub").groupBy("source", "target").count()
-        return cls(checkpoint(edges).frame, into_hubs, out_of_hubs)
-
-    def out_degrees(self) -> DataFrame:
-        """The number of links, as ``degree``, that leave each ``node`` that has any."""
-        leaving = [links for links in (self.edges, self.into_hubs) if links is not None]
-        counts = union(links.selectExpr("source AS node", "count") for links in leaving)
-        return counts.groupBy("node").agg(F.sum("count").alias("degree"))
-
-    def send(self, messages: DataFrame, gather: str) -> DataFrame:
-        """Pass each ``(node, value)`` along its links; one ``(node, value, count)`` per arrival.
-
-        ``count`` is the number of parallel links taken. A hub merges what it receives with the SQL
-        aggregate ``gather``, which must be the one the caller applies to the arrivals.
-        """
-        outgoing = messages.selectExpr("node AS source", "value")
-        direct = self.edges.join(outgoing, "source").selectExpr("target AS node", "value", "count")
-        if self.into_hubs is None:
-            return direct
-        at_hubs = self.into_hubs.join(outgoing, "source").groupBy("hub")
-        merged = lookup(at_hubs.agg(F.expr(f"{gather}(value) AS value")))
-        relayed = self.out_of_hubs.join(merged, "hub")
-        return direct.unionByName(relayed.selectExpr("target AS node", "value", "1L AS count"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after its lowest node, and that one's ``size``.
 
-    ``edges`` holds undirected ``(a, b)``. In every pass each node merges into the nearby node that
-    comes first in a fresh random order, which shrinks the graph by a constant factor whatever its
-    shape (Boegeholz et al., "In-database connected component analysis", ICDE 2020).
+    ``links`` holds undirected ``(source, target)``. In every pass each node merges into the nearby
+    node that comes first in a fresh hash order, which shrinks the graph by a constant factor
+    whatever its shape (Boegeholz et al., "In-database connected component analysis", ICDE 2020).
     """
 
     def both_ways(pairs: DataFrame) -> Checkpoint:
-        proper = pairs.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        return checkpoint(proper.distinct())
+        return checkpoint(_mirrored(pairs).distinct())
 
     merges = [nodes.selectExpr("node", "node AS label")]
-    remaining = both_ways(edges)
-    while remaining.rows:
-        merged = checkpoint(_first_nearby(remaining.frame, seed=len(merges)))
+    edges = both_ways(links)
+    while edges.rows:
+        merged = checkpoint(_first_nearby(edges, seed=len(merges)))
         merges.append(merged.frame)
         contracted = both_ways(
-            remaining.frame.join(merged.join_side.toDF("a", "new_a"), "a")
-            .join(merged.join_side.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
+            edges.frame.join(merged.join_side.toDF("source", "new_source"), "source")
+            .join(merged.join_side.toDF("target", "new_target"), "target")
+            .selectExpr("new_source AS source", "new_target AS target")
         )
-        remaining.discard()
-        remaining = contracted
+        edges.discard()
+        edges = contracted
 
     def relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:
         joined = earlier.join(later.toDF("label", "final"), "label", "left")
@@ -105,72 +67,114 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels.join(lookup(groups.toDF("label", "component", "size")), "label").drop("label")
 
 
-def _first_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with the ``label`` of the node within a few hops whose hash is lowest."""
-    first = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
-    around = edges.selectExpr("a AS node", "explode(array(a, b)) AS label")
-    labels = around.groupBy("node").agg(first)
-    for _ in range(_HOPS_PER_PASS - 1):
-        # The rebalance lets adaptive execution split a node with very many edges.
-        heard = edges.join(labels.hint("rebalance").toDF("b", "label"), "b")
-        labels = heard.groupBy(F.col("a").alias("node")).agg(first)
-    return labels
+def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each vertex ``id`` that the ``origins`` reach, its ``hops``, and the id it is reached ``via``.
 
-
-def shortest_paths(links: Links, origins: DataFrame) -> DataFrame:
-    """Each ``node`` reachable over symmetric links, its ``hops``, and its lowest predecessor ``via``.
-
-    A node's neighbours lie at most one level back, so each step compares with the last two levels
-    only and never with everything found so far.
+    ``links`` holds undirected ``(source, target)`` and ``origins`` holds ``node``. Passing a relay
+    costs no hop. Of several equally short ways, the one through the lowest id is given.
     """
-    frontier = checkpoint(origins.selectExpr("node", "0 AS hops", "IF(false, node, NULL) AS via"))
-    previous, found = frontier, [frontier.frame]
-    for hops in count(1):
-        arrivals = links.send(frontier.join_side.selectExpr("node", "node AS value"), "min")
-        known = [level.frame.selectExpr("node", "true AS known") for level in (previous, frontier)]
-        reached = (
-            arrivals.unionByName(union(known), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("value").alias("via"), F.count("known").alias("known"))
+    links = _mirrored(links)
+    loops = origins.select("node").union(links.select("target")).selectExpr("node", "node")
+    edges = checkpoint(links.union(loops).distinct())
+    offer = """IF(source = target OR source.relay, route,
+                  named_struct('hops', route.hops + 1, 'via', source.id))"""
+
+    def step(routes: DataFrame) -> DataFrame:
+        """Nodes whose route has just improved offer it on; a loop keeps every node's own."""
+        return (
+            _along(edges, routes)
+            .where("improved OR source = target")
+            .groupBy(F.col("target").alias("node"))
+            .agg(
+                F.expr(f"min({offer}) AS best"),
+                F.expr("min(route) FILTER (WHERE source = target) AS known"),
+            )
+            .selectExpr("node", "best AS route", "NOT best <=> known AS improved")
         )
-        level = reached.where("known = 0").selectExpr("node", f"{hops} AS hops", "via")
-        previous, frontier = frontier, checkpoint(level)
-        if not frontier.rows:
-            break
-        found.append(frontier.frame)
-        if len(found) > _LEVELS_PER_UNION:
-            found = [checkpoint(union(found)).frame]
-    return union(found)
+
+    start = "named_struct('hops', 0, 'via', bigint(NULL)) AS route"
+    state = checkpoint(origins.selectExpr("node", start, "true AS improved"))
+    while True:
+        routes = state.frame
+        for _ in range(STEPS_PER_PASS):
+            routes = step(routes)
+        earlier, state = state, checkpoint(routes, improved=F.count_if("improved"))
+        earlier.discard()
+        if not state.figures["improved"]:
+            return state.frame.where("NOT node.relay").select("node.id", "route.*")
 
 
-def pagerank(nodes: DataFrame, links: Links, damping: float, tolerance: float) -> DataFrame:
-    """Each ``node``'s PageRank ``score``, averaging 1, within a relative ``tolerance``.
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Each vertex ``id`` with its PageRank ``score``, averaging 1, within a relative ``tolerance``.
 
-    Nodes without links share their score with everyone. That only scales the solution, so it is
-    left out of the iteration and restored at the end.
+    ``nodes`` lists every ``node`` once, relays included, and ``links`` holds ``(source, target,
+    votes)``. A vertex that casts no vote shares its score with everyone; that only scales the
+    solution, so it is left out of the iteration and restored at the end.
 
-    The scores are exact for whatever base score each node would need to balance them. Once those
+    Any scores are exact for whatever base score each vertex would need to balance them. Once those
     bases agree within the tolerance, so do all scores with the true ones.
     """
     base = 1 - damping
-    start = nodes.join(links.out_degrees(), "node", "left")
-    state = checkpoint(start.selectExpr("node", "degree", "1D AS next"))
-    while True:
-        arrivals = links.send(state.join_side.selectExpr("node", "next / degree AS value"), "sum")
-        step = (
-            state.frame.select("node", "degree", "next")
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("node")
+    edges = _score_shares(nodes, links, damping)
+
+    def step(scores: DataFrame, relays_only: bool) -> DataFrame:
+        renewed = "previous" if relays_only else f"{base}D + received"
+        return (
+            _along(edges, scores)
+            .groupBy(F.col("target").alias("node"))
             .agg(
-                F.expr("max(degree) AS degree"),
-                F.expr("max(next) AS score"),
-                F.expr(f"{base}D + {damping}D * coalesce(sum(value * count), 0) AS next"),
+                F.expr("sum(score * share) AS received"),
+                F.expr("max(score) FILTER (WHERE source = target) AS previous"),
             )
+            .selectExpr("node", "previous", f"IF(node.relay, received, {renewed}) AS score")
         )
-        needed = f"score - next + {base}D"
-        settled = F.expr(f"coalesce(max({needed}) <= min({needed}) * {1 + tolerance}D, true)")
-        previous, state = state, checkpoint(step, settled=settled, mean=F.avg("score"))
-        previous.discard()
+
+    needed = f"IF(node.relay, NULL, previous - score + {base}D)"
+    settled = F.expr(f"coalesce(max({needed}) <= min({needed}) * {1 + tolerance}D, true)")
+    mean = F.expr("avg(IF(node.relay, NULL, previous))")
+    state = checkpoint(nodes.selectExpr("node", "1D AS score"))
+    while True:
+        scores = state.frame
+        for _ in range(STEPS_PER_PASS):
+            scores = step(scores, relays_only=False)
+        # Relays lag one step behind, and must catch up for the last step to be an exact test.
+        scores = step(step(scores, relays_only=True), relays_only=False)
+        earlier, state = state, checkpoint(scores, settled=settled, mean=mean)
+        earlier.discard()
         if state.figures["settled"]:
-            score = F.col("score") / state.figures["mean"]
-            return state.frame.select("node", score.alias("score"))
+            score = F.col("previous") / state.figures["mean"]
+            return state.frame.where("NOT node.relay").select("node.id", score.alias("score"))
+
+
+def _mirrored(links: DataFrame) -> DataFrame:
+    """Each link between two different nodes, once in either direction."""
+    both = "array(struct(source, target), struct(target AS source, source AS target))"
+    return links.where("source != target").selectExpr(f"inline({both})")
+
+
+def _along(edges: Checkpoint, state: DataFrame) -> DataFrame:
+    """Each edge with the state of its source."""
+    sources = state.withColumnRenamed("node", "source")
+    if not edges.is_small:
+        # Only after a shuffle of both sides can adaptive execution split a source with many edges.
+        sources = sources.hint("rebalance")
+    return sources.join(edges.join_side, "source")
+
+
+def _first_nearby(edges: Checkpoint, seed: int) -> DataFrame:
+    """Each ``node`` with the ``label`` of the node within a few hops whose hash is lowest."""
+    first = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
+    around = edges.frame.selectExpr("target AS node", "explode(array(source, target)) AS label")
+    labels = around.groupBy("node").agg(first)
+    for _ in range(_HOPS_PER_CONTRACTION - 1):
+        labels = _along(edges, labels).groupBy(F.col("target").alias("node")).agg(first)
+    return labels
+
+
+def _score_shares(nodes: DataFrame, links: DataFrame, damping: float) -> Checkpoint:
+    """The ``share`` of its source's score that each edge carries, and an empty loop per node."""
+    votes = checkpoint(links.groupBy("source", "target").agg(F.sum("votes").alias("votes"))).frame
+    cast = lookup(votes.groupBy("source").agg(F.sum("votes").alias("total")))
+    share = f"IF(source.relay, 1, {damping}D) * votes / total AS share"
+    shares = votes.join(cast, "source").selectExpr("source", "target", share)
+    return checkpoint(shares.union(nodes.selectExpr("node", "node", "0D")))

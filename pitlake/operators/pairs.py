@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.frames import shuffle_tasks
 
 TILE_ROWS = 1_000
 
@@ -29,7 +30,7 @@ def pairs_within(members: DataFrame, group: Sequence[str], member: str) -> DataF
     own, each = f"pmod(xxhash64({member}), _blocks)", "explode(sequence(0, _blocks - 1))"
     tile = [*group, "_row", "_column"]
     # A stated number of tasks, because adaptive execution would merge these small inputs.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(members.sparkSession)
     left = dealt.selectExpr("*", f"{own} AS _row", f"{each} AS _column").repartition(tasks, *tile)
     right = dealt.selectExpr("*", f"{each} AS _row", f"{own} AS _column").repartition(tasks, *tile)
     return left.alias("a").join(right.alias("b"), tile).where(ordered)

@@ -62,7 +62,8 @@ def near_spellings(texts: DataFrame) -> DataFrame:
     longer = signed.selectExpr("block", "signature", "text AS text_b")
     return (
         longer.join(shorter.hint("merge"), ["signature", "block"])
-        .where("length(text_a) < length(text_b) OR (length(text_a) = length(text_b) AND text_a < text_b)")
+        .where("length(text_a) <= length(text_b)")
+        .where("length(text_a) < length(text_b) OR text_a < text_b")
         .select("block", "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance >= 0")

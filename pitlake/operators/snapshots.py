@@ -33,6 +33,15 @@ def date_array(dates: Sequence[date]) -> Column:
     return F.lit([day.isoformat() for day in dates]).cast("array<date>")
 
 
+def changed_columns(columns: Sequence[str]) -> Column:
+    """The names of those fields in which the structs ``before`` and ``after`` differ, as a text.
+
+    Names are in alphabetical order and separated by commas; null equals null.
+    """
+    names = ", ".join(f"IF(before.{c} <=> after.{c}, NULL, '{c}')" for c in sorted(columns))
+    return F.expr(f"IF(before IS NULL OR after IS NULL, NULL, concat_ws(',', {names}))")
+
+
 def snapshot_changes(snapshots: DataFrame, key: Sequence[str], dates: Sequence[date]) -> DataFrame:
     """What differs from each snapshot to the next, given all snapshot ``dates`` in order.
 

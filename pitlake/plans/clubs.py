@@ -1,4 +1,8 @@
-"""Loading the clubs' text files: good records into tables, all else into a quarantine."""
+"""Loading the clubs' text files: good records into tables, all else into a quarantine.
+
+No input fails a job. A record is rejected only if it cannot be parsed or lacks its id; any other
+value that does not fit its type becomes null. The quarantine keeps the rejected text with its file.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import lookup
-from pitlake.operators.dedup import keep_greatest
+from pitlake.operators.dedup import keep_first
 from pitlake.plans.standings import rank_competitors
-from pitlake.session import scratch_folder, side_by_side
+from pitlake.scratch import scratch_folder
+from pitlake.session import side_by_side
 from pitlake.sources.club_files import CLUB_FEEDS, ORIGIN, parse_records
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY
 from pitlake.tables.quarantine import Sorted, write_with_quarantine
 
-# Which of a club's results for one entry stands: the latest, then the lowest id, the most points
-# and the best position, with nulls last.
-_RESULT_PRECEDENCE = "struct(file_date, ~result_id, points, ~position)"
 _RACE_ID_AND_YEAR = r'\A"?[0-9]+"?,"?[0-9]+"?,'
 
 
@@ -41,8 +44,9 @@ def club_standings(files: DataFrame, folder: str) -> DataFrame:
     races, results = side_by_side(
         spark, lambda name: store_records(parsed[name], f"{folder}/{name}").accepted, parsed
     )
-    calendar = keep_greatest(races, ["provider", "race_id"], "struct(file_date, year)")
-    standing = keep_greatest(results, ["provider", *ENTRY], _RESULT_PRECEDENCE)
+    calendar = keep_first(races, ["provider", "race_id"], F.desc("file_date"), F.desc("year"))
+    precedence = F.desc("file_date"), "result_id", F.desc("points"), F.asc_nulls_last("position")
+    standing = keep_first(results, ["provider", *ENTRY], *precedence)
     seasons = lookup(calendar.selectExpr("provider", "race_id", "year AS race_year"))
     standings = rank_competitors(
         standing.join(seasons, ["provider", "race_id"]), ["driver_id"], ["provider", "race_year"]
@@ -74,38 +78,62 @@ def _accepted(spark: SparkSession, sf_dir: str, feed: str) -> DataFrame:
 
 
 def read_races_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The races in the clubs' calendars, which are CSV with a header and quoting."""
+    """The races in the clubs' calendars, which are CSV with a header and quoting.
+
+    A line needs exactly eight fields and an integer id. An impossible date is null.
+    """
     races = _accepted(spark, sf_dir, "races")
     return races.drop("provider", "file_date").withColumnRenamed("year", "race_year")
 
 
 def read_lap_times_csv_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The laps in the clubs' folders of headerless CSV files."""
+    """The laps in the clubs' folders of headerless CSV files.
+
+    A line needs exactly six fields and an integer race, which keeps stray headers out. Repeated
+    lines are kept; ``landed_file_audit`` tells which files came twice.
+    """
     return _accepted(spark, sf_dir, "lap_times").drop("provider")
 
 
 def read_results_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The results in the clubs' files of one JSON object per line."""
+    """The results in the clubs' files of one JSON object per line.
+
+    Integer columns take only JSON integers, so a position 'R' or 12.5 points is null.
+    """
     return _accepted(spark, sf_dir, "results").drop("provider", "file_date")
 
 
 def read_drivers_nested_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The drivers in the clubs' JSON lines files, with the nested name flattened."""
+    """The drivers in the clubs' JSON lines files, with the nested name flattened.
+
+    A name that is not an object leaves both its parts null.
+    """
     return _accepted(spark, sf_dir, "drivers").select(
         "file_id", "driver_id", "driver_ref", "number", "code", "name.*", "dob", "nationality"
     )
 
 
 def read_pit_stops_multiline_json(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pit stops in the clubs' multi-line JSON files; a cut-off file is rejected whole."""
+    """The pit stops in the clubs' multi-line JSON files, each one object or an array of them.
+
+    A file that is cut off is rejected whole, since nobody can tell how much of it is missing.
+    """
     return _accepted(spark, sf_dir, "pit_stops").drop("provider", "file_date")
 
 
 def read_qualifying_json_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The distinct qualifying rows of each club's folder of multi-line JSON files."""
+    """The qualifying rows of each club's folder of multi-line JSON files for a date.
+
+    The folder is one batch: a row counts once however many of its files hold it, and an unreadable
+    file does not spoil the others.
+    """
     return _accepted(spark, sf_dir, "qualifying").drop("file_id").distinct()
 
 
 def landed_files_to_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each club's ranked driver standings per season, straight from its text files."""
+    """Each club's ranked driver standings per season, straight from its text files.
+
+    Ids mean something only within a club. Of several results for one entry the latest stands, then
+    the lowest id, the most points and the best position. A result without a known race is left out.
+    """
     return club_standings(Exports(spark, sf_dir).table("landed_files"), scratch_folder(spark))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.session import scratch_folder
+from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
 from pitlake.tables.versioned import VersionedTable
 
@@ -29,13 +29,20 @@ def _edited_results(spark: SparkSession, sf_dir: str) -> VersionedTable:
 
 
 def results_update_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All raw results, repeats included, after two updates and two deletes."""
+    """A stored copy of all raw results after ``rescore_and_prune``.
+
+    The table has no key, and identical rows stay as many as they were.
+    """
     columns = ["result_id", "race_id", "driver_id", "constructor_id", "position", "points"]
     return _edited_results(spark, sf_dir).read().select(*columns, "file_date")
 
 
 def results_change_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each update and delete did: the rows it affected, and the table's size and points."""
+    """What each step of ``rescore_and_prune`` did: rows affected, and the table's size and points.
+
+    The first figure comes from the history and the others from reading each version back, so a
+    manual correction can be audited after the fact.
+    """
     table = _edited_results(spark, sf_dir)
     commits = table.history().selectExpr(
         "version", "operation", "inserted + updated + deleted AS affected_rows"
@@ -51,7 +58,8 @@ def results_change_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def convert_parquet_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Adopt a folder of laps as a versioned table and delete impossible times from it.
 
-    Returns each race's rows and total time before and after the delete.
+    Adoption rewrites no file, so it suits a folder of any size. Returns each race's rows and total
+    time in version 0, which is the folder as it was, and in version 1, after the delete.
     """
     folder = scratch_folder(spark)
     Exports(spark, sf_dir).table("raw_lap_times").write.parquet(folder, mode="errorifexists")

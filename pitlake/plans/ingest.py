@@ -1,7 +1,11 @@
 """From raw files to processed tables.
 
 Circuits, races, constructors and drivers come as full snapshots, and each batch replaces its table.
-Results, pit stops, laps and qualifying come as new and corrected rows, and each batch is upserted.
+Results, pit stops, laps and qualifying come as new and corrected rows, and each batch is upserted:
+a matched row takes all new values, a row with a null in its key never matches, and nothing is
+deleted.
+
+``Ingestion.run`` loads one date into a lake. The ``ingest_*`` functions replay a whole export.
 """
 
 from __future__ import annotations
@@ -13,18 +17,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.functions.csv_text import strict_cast
 from pitlake.functions.names import full_name
 from pitlake.functions.times import clock_seconds, utc_timestamp
 from pitlake.lake import Lake
-from pitlake.operators.dedup import keep_greatest
+from pitlake.operators.dedup import keep_first
 from pitlake.sources import feeds
-from pitlake.sources.exports import ENTRY, LAP, STOP, Exports
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY, LAP, STOP
 from pitlake.tables.commits import Commit
 from pitlake.tables.merge import Merge
 
 WEEKLY_EXPORT = "weekly_export"
-_PROVENANCE = ["data_source", "file_date", "ingestion_date"]
+_PROVENANCE = ("data_source", "file_date", "ingestion_date")
 
 
 def clean_circuits(raw: DataFrame) -> DataFrame:
@@ -52,13 +56,12 @@ def clean_drivers(raw: DataFrame) -> DataFrame:
 def clean_results(raw: DataFrame) -> DataFrame:
     """One result per batch and entry, that with the lowest id, and a numeric ``position_text``."""
     text = F.col("position_text")
-    place = F.when(text.rlike(r"\A[0-9]{1,9}\z"), strict_cast(text, "int"))
-    single = keep_greatest(raw, [*ENTRY, "file_date"], "~result_id")
-    return single.withColumn("position_text", place)
+    place = F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
+    return keep_first(raw, [*ENTRY, "file_date"], "result_id").withColumn("position_text", place)
 
 
 def drop_repeats(raw: DataFrame) -> DataFrame:
-    """Each distinct row once; within a batch, rows with the same source key are copies."""
+    """Each distinct row once; the source may write a row several times in one batch."""
     return raw.distinct()
 
 
@@ -77,45 +80,64 @@ class Ingestion:
         return self.clean(raw).withColumns(stamps).select(*self.columns)
 
     def run(self, lake: Lake, file_date: date, data_source: str = WEEKLY_EXPORT) -> Commit:
-        """Load the feed's raw files of one date into its table, as one commit."""
+        """Load the feed's raw files of one date into its table, as one commit.
+
+        A batch with two different corrections of one stored row raises ``AmbiguousMerge``.
+        """
         rows = self.processed(lake.raw.read(self.feed, file_date), data_source)
         table = lake.table(self.feed.name)
         if self.key is None:
             return table.overwrite(rows, batch=str(file_date))
-        return table.upsert(rows, Merge(self.key, unique_source=True), batch=str(file_date))
+        return table.upsert(rows, Merge(self.key), batch=str(file_date))
 
 
 CIRCUITS = Ingestion(
     feeds.CIRCUITS,
     clean_circuits,
-    ["id", "circuit_ref", "name", "location", "latitude", "longitude", "altitude", "url"]
+    columns=("id", "circuit_ref", "name", "location", "latitude", "longitude", "altitude", "url")
     + _PROVENANCE,
 )
 RACES = Ingestion(
     feeds.RACES,
     clean_races,
-    ["race_id", "race_year", "round", "circuit_id", "name", "ingestion_date", "race_time_stamp"],
+    columns=("race_id", "race_year", "round", "circuit_id", "name")
+    + ("ingestion_date", "race_time_stamp"),
 )
 CONSTRUCTORS = Ingestion(
     feeds.CONSTRUCTORS,
     clean_constructors,
-    ["constructor_id", "constructor_ref", "name", "nationality", "data_source", "file_date"],
+    columns=("constructor_id", "constructor_ref", "name", "nationality")
+    + ("data_source", "file_date"),
 )
 DRIVERS = Ingestion(
     feeds.DRIVERS,
     clean_drivers,
-    ["driver_id", "driver_ref", "number", "code", "name", "dob", "nationality", "ingestion_date"],
+    columns=("driver_id", "driver_ref", "number", "code", "name", "dob", "nationality")
+    + ("ingestion_date",),
 )
 RESULTS = Ingestion(
-    feeds.RESULTS, clean_results, [*feeds.RESULTS.columns, *_PROVENANCE], ["result_id", "race_id"]
+    feeds.RESULTS,
+    clean_results,
+    columns=(*feeds.RESULTS.columns, *_PROVENANCE),
+    key=["result_id", "race_id"],
+)
+PIT_STOPS = Ingestion(
+    feeds.PIT_STOPS,
+    drop_repeats,
+    columns=(*feeds.PIT_STOPS.columns, *_PROVENANCE),
+    key=STOP,
+)
+LAP_TIMES = Ingestion(
+    feeds.LAP_TIMES,
+    drop_repeats,
+    columns=(*feeds.LAP_TIMES.columns, *_PROVENANCE),
+    key=LAP,
 )
-PIT_STOPS = Ingestion(feeds.PIT_STOPS, drop_repeats, [*feeds.PIT_STOPS.columns, *_PROVENANCE], STOP)
-LAP_TIMES = Ingestion(feeds.LAP_TIMES, drop_repeats, [*feeds.LAP_TIMES.columns, *_PROVENANCE], LAP)
 QUALIFYING = Ingestion(
     feeds.QUALIFYING,
     drop_repeats,
-    [*feeds.QUALIFYING.columns, *_PROVENANCE],
-    ["qualify_id", "race_id"],
+    columns=(*feeds.QUALIFYING.columns, *_PROVENANCE),
+    key=["qualify_id", "race_id"],
 )
 
 INGESTIONS = {
@@ -125,7 +147,7 @@ INGESTIONS = {
 
 
 def load_export(lake: Lake, exports: Exports, ingestion: Ingestion) -> DataFrame:
-    """Land every exported batch of a feed as raw files, ingest them in order, and read the table."""
+    """Land every exported batch of a feed as raw files, load them in order, and read the table."""
     raw = exports.table(f"raw_{ingestion.feed.name}")
     for file_date in lake.raw.land(ingestion.feed, raw):
         ingestion.run(lake, file_date)
@@ -136,42 +158,68 @@ def load_export(lake: Lake, exports: Exports, ingestion: Ingestion) -> DataFrame
 
 
 def ingest_circuits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The circuits table after each weekly CSV file has replaced the one before."""
+    """The circuits table after each weekly CSV file has replaced the one before.
+
+    Text is stored as sent, except that CSV cannot tell empty text from null.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), CIRCUITS)
 
 
 def ingest_races(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The external races table, partitioned by season and read by name, after all CSV files."""
+    """The races table after each weekly CSV file has replaced the one before.
+
+    It is an external table, partitioned by season and read here by its catalog name. A start time
+    such as 'TBC' or '25:00:00' leaves ``race_time_stamp`` null and never fails the load.
+    """
     lake = Lake.scratch(spark, in_catalog=True)
     load_export(lake, Exports(spark, sf_dir), RACES)
     return spark.table(lake.table("races").name).select(*RACES.columns)
 
 
 def ingest_constructors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The teams table after each weekly JSON lines file has replaced the one before."""
+    """The teams table after each weekly JSON lines file has replaced the one before.
+
+    It carries no load time, so loading a batch again changes nothing at all.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), CONSTRUCTORS)
 
 
 def ingest_drivers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The drivers table after each weekly nested JSON file has replaced the one before."""
+    """The drivers table after each weekly nested JSON file has replaced the one before.
+
+    ``name`` is forename and surname as sent, and null if either is missing.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), DRIVERS)
 
 
 def ingest_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The results table after upserting every weekly JSON lines file, duplicate entries removed."""
+    """The results table after upserting every weekly JSON lines file by result id and race.
+
+    A driver listed twice for a race in one batch keeps the lowest result id, so that a rerun picks
+    the same row. A result reissued later under a new id stands beside the old one.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), RESULTS)
 
 
 def ingest_pit_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pit stops table after upserting every weekly multi-line JSON batch."""
+    """The pit stops table after upserting every weekly multi-line JSON batch.
+
+    A stop is known by race, driver and its number, which is compared as text.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), PIT_STOPS)
 
 
 def ingest_lap_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lap table after upserting every weekly folder of headerless CSV files."""
+    """The lap table after upserting every weekly folder of headerless CSV files.
+
+    This is the lake's largest table. A batch writes its own rows and rewrites none of the others.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), LAP_TIMES)
 
 
 def ingest_qualifying(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The qualifying table after upserting every weekly folder of multi-line JSON files."""
+    """The qualifying table after upserting every weekly folder of multi-line JSON files.
+
+    Rows are known by their id and race, and the session times stay text.
+    """
     return load_export(Lake.scratch(spark), Exports(spark, sf_dir), QUALIFYING)

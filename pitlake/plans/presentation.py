@@ -6,25 +6,28 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitlake.functions.times import utc_midnight
 from pitlake.lake import Lake
 from pitlake.operators.frames import stack
-from pitlake.operators.snapshots import batch_dates
+from pitlake.operators.snapshots import batch_dates, changed_columns
 from pitlake.plans.star import DIMENSIONS, Star
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY
 from pitlake.tables.commits import Commit
-from pitlake.tables.merge import Merge
+from pitlake.tables.merge import Merge, differs_in
+from pitlake.tables.versioned import VersionedTable
 
 LAST_SCORING_PLACE = 10
 
-_RACE_RESULTS_SCHEMA = """
+RACE_RESULTS_SCHEMA = """
     race_id bigint, race_year int, race_name string, race_date timestamp, circuit_location string,
     driver_name string, driver_id bigint, driver_number int, driver_nationality string, team string,
     grid int, fastest_lap_time string, race_time string, points int, position int, file_date date,
     created_date timestamp
 """
-_CALCULATED_SCHEMA = """
+CALCULATED_RESULTS_SCHEMA = """
     race_year int, team_name string, driver_id bigint, driver_name string, race_id bigint,
     position int, points int, calculated_points int, created_date timestamp, updated_date timestamp
 """
@@ -69,7 +72,7 @@ def rescored_results(star: Star) -> DataFrame:
     """Top-ten finishes with ``calculated_points``: ten for a win, down to one for tenth place."""
     return (
         star.results_with("races", "drivers", "constructors")
-        .where(f"position <= {LAST_SCORING_PLACE}")
+        .where(F.col("position") <= LAST_SCORING_PLACE)
         .selectExpr(
             "race_year",
             "constructor_id",
@@ -88,11 +91,18 @@ def rescored_results(star: Star) -> DataFrame:
 def update_race_results(lake: Lake, file_date: date, star: Star | None = None) -> Commit:
     """Upsert one batch's enriched results, by default from the lake's processed tables."""
     rows = enriched_results(star or Star.of_batch(lake, file_date))
-    stamped = rows.selectExpr("*", "current_timestamp() AS created_date")
+    stamped = rows.withColumn("created_date", F.current_timestamp())
     how = Merge(ENTRY, unique_source=True)
     return lake.table("race_results").upsert(stamped, how, batch=str(file_date))
 
 
+def refresh_race_results(table: VersionedTable, star: Star) -> Commit:
+    """Insert the star's results that the table lacks, and rewrite those it has otherwise."""
+    rows = enriched_results(star)
+    how = Merge(ENTRY, update_if=differs_in(*rows.columns), unique_source=True)
+    return table.merge(rows.withColumn("created_date", F.current_timestamp()), how)
+
+
 def update_calculated_results(lake: Lake, file_date: date, star: Star | None = None) -> MergeReport:
     """Merge one batch's rescored results, by default from the lake's processed tables.
 
@@ -100,7 +110,7 @@ def update_calculated_results(lake: Lake, file_date: date, star: Star | None = N
     audit columns carry the batch's date, so that a rerun reproduces them.
     """
     table = lake.table("calculated_race_results")
-    columns = table.create(_CALCULATED_SCHEMA).schema.names
+    columns = table.create(CALCULATED_RESULTS_SCHEMA).schema.names
     offers = rescored_results(star or Star.of_batch(lake, file_date))
     clock = f"TIMESTAMP '{utc_midnight(file_date).isoformat()}'"
     offered = {column: f"source.{column}" for column in columns if column in offers.columns}
@@ -121,41 +131,75 @@ def exported_batches(exports: Exports) -> dict[date, Star]:
     return {day: star.on(day) for day in batch_dates(exports.table("raw_results"))}
 
 
-def race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The presentation table of race results, built batch by batch."""
-    lake = Lake.scratch(spark)
-    table = lake.table("race_results")
-    table.create(_RACE_RESULTS_SCHEMA)
-    for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
+def build_race_results(lake: Lake, exports: Exports) -> VersionedTable:
+    """Apply every exported batch to the lake's race results."""
+    for file_date, star in exported_batches(exports).items():
         update_race_results(lake, file_date, star)
-    return table.read()
+    table = lake.table("race_results")
+    table.create(RACE_RESULTS_SCHEMA)
+    return table
+
+
+def race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The presentation table of race results, one row per race and driver, built batch by batch.
+
+    A batch handles only its own results and describes them by its own snapshots, so its cost does
+    not grow with history. A result whose race, circuit, driver or team is unknown then is left out.
+    """
+    return build_race_results(Lake.scratch(spark), Exports(spark, sf_dir)).read()
+
+
+def repair_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bring the stored race results in line with the newest dimensions, and list what changed.
+
+    Weekly loads never revisit old results, so they miss drivers registered late and teams renamed
+    since. One commit repairs both. A row whose driver or team has vanished is kept.
+    """
+    exports = Exports(spark, sf_dir)
+    table = build_race_results(Lake.scratch(spark), exports)
+    repair = refresh_race_results(table, Star.of_newest(exports))
+    described = [column for column in repair.schema.names if column != "created_date"]
+    return table.changes(since=repair.version - 1).select(
+        "after.race_id",
+        "after.driver_id",
+        F.expr("IF(before IS NULL, 'insert', 'update') AS repair"),
+        changed_columns(described).alias("changed_columns"),
+    )
 
 
 def calculated_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The table of rescored top-ten finishes, with created and updated times, after all batches."""
+    """The table of top-ten finishes rescored from ten down to one, so that all seasons compare.
+
+    ``created_date`` is the batch that first offered an entry and ``updated_date`` the last one that
+    offered it again. An entry that a correction drops out of the top ten keeps its row.
+    """
     lake = Lake.scratch(spark)
     table = lake.table("calculated_race_results")
-    table.create(_CALCULATED_SCHEMA)
+    table.create(CALCULATED_RESULTS_SCHEMA)
     for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
         update_calculated_results(lake, file_date, star)
     return table.read()
 
 
 def reconcile_calculated_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per batch, the rescored rows it offered against a count of the table after its merge."""
+    """Per batch, the rescored rows it offered against a count of the table after its merge.
+
+    The count is taken from the stored rows, not from the commit record, so a merge that lost or
+    doubled a row would show as a table that did not grow by exactly its inserts.
+    """
     lake = Lake.scratch(spark)
     counts = []
     for file_date, star in exported_batches(Exports(spark, sf_dir)).items():
         report = update_calculated_results(lake, file_date, star)
         stored = lake.table("calculated_race_results").read()
         counts.append(
-            stored.selectExpr(
-                f"DATE '{file_date}' AS file_date",
-                f"{report.offered} AS source_rows",
-                f"{report.inserted} AS inserted",
-                f"{report.updated} AS updated",
-                "count(*) AS table_rows",
-                f"count(*) = {report.offered} AS counts_equal",
+            stored.select(
+                F.lit(file_date).alias("file_date"),
+                F.lit(report.offered).alias("source_rows"),
+                F.lit(report.inserted).alias("inserted"),
+                F.lit(report.updated).alias("updated"),
+                F.count("*").alias("table_rows"),
+                (F.count("*") == report.offered).alias("counts_equal"),
             )
         )
     return stack(spark, counts, _RECONCILIATION_SCHEMA)

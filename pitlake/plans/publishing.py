@@ -34,7 +34,11 @@ def publish_results(results: DataFrame, database: str, location: str) -> str:
 
 
 def publish_results_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the raw results three ways, and count each team partition's rows in every copy."""
+    """Publish the raw results three ways, and count each team partition's rows in every copy.
+
+    The tables are read back by name and the external one also by path. All four counts of a team
+    are equal if publishing lost nothing.
+    """
     lake = Lake.scratch(spark, in_catalog=True)
     database = f"{lake.name}_published"
     results = Exports(spark, sf_dir).table("raw_results")
@@ -44,21 +48,27 @@ def publish_results_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         "managed_rows": spark.table(f"{database}.results_managed"),
         "external_rows": spark.table(f"{database}.results_external"),
         "folder_rows": spark.read.schema(results.schema).parquet(folder),
-        "partitioned_rows": spark.table(f"{database}.results_by_team"),
+        "partitioned_rows": catalog.read_partitioned(spark, f"{database}.results_by_team"),
     }
-    rows = union(copy.selectExpr("constructor_id", f"'{name}' AS copy") for name, copy in copies.items())
-    counts = rows.groupBy(F.col("constructor_id").alias("team")).agg(
-        *(F.expr(f"count_if(copy = '{name}') AS {name}") for name in copies)
+    rows = union(
+        copy.selectExpr("constructor_id AS team", f"'{name}' AS copy")
+        for name, copy in copies.items()
     )
+    per_copy = [F.count_if(F.col("copy") == name).alias(name) for name in copies]
+    counts = rows.groupBy("team").agg(*per_copy)
     partitions = catalog.list_partitions(spark, f"{database}.results_by_team")
     return partitions.join(counts, F.expr("constructor_id <=> team"), "left").drop("team")
 
 
 def overwrite_race_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load pit stops without a key: each batch replaces all stored rows of the races it holds."""
+    """Load pit stops without a key: each batch replaces all stored rows of the races it holds.
+
+    This needs no join with the table, but is right only for a source that always resends whole
+    races: a batch that corrects one stop leaves that race with one stop.
+    """
     name = f"{Lake.scratch(spark, in_catalog=True).name}_processed.pit_stops_by_race"
     stops = Exports(spark, sf_dir).table("raw_pit_stops")
     batches = [stops.where(F.col("file_date") == day) for day in batch_dates(stops)]
     for batch in batches or [stops]:
         catalog.overwrite_partitions(batch, name, ["race_id"])
-    return spark.table(name)
+    return catalog.read_partitioned(spark, name)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.lake import Lake
-from pitlake.operators.dedup import keep_greatest
+from pitlake.operators.dedup import keep_first
 from pitlake.operators.snapshots import batch_dates
-from pitlake.session import scratch_folder
+from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
 from pitlake.tables import catalog
 from pitlake.tables.commits import Commit, Layout
@@ -40,7 +40,7 @@ def merge_day(register: VersionedTable, updates: DataFrame, day: date) -> Commit
     records = updates.where(F.col("file_date") == day).select(
         "update_id", "driver_id", "dob", "name.forename", "name.surname", "file_date"
     )
-    newest = keep_greatest(records, ["driver_id"], "update_id")
+    newest = keep_first(records, ["driver_id"], F.desc("update_id"))
     if not first_day:
         newest = newest.withColumns({part: F.upper(part) for part in ("forename", "surname")})
     return register.merge(newest, _DAILY_MERGE, batch=str(day))
@@ -73,18 +73,29 @@ def _delete_and_undo(register: VersionedTable) -> Commit:
 
 
 def driver_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The register after all daily merges, with the days each driver was created and updated."""
+    """The register after all daily merges, with the days each driver was created and updated.
+
+    A known driver takes the day's values, nulls too, and is stamped even if nothing differs, so
+    ``updated_date`` tells when the record was last confirmed.
+    """
     return _scratch_register(spark, sf_dir).read()
 
 
 def driver_register_as_of_version(spark: SparkSession, sf_dir: str, version: int = 2) -> DataFrame:
-    """The register as of a version, read after all later days; the newest if there are fewer."""
+    """The register as of a version, to reproduce what a reader saw before the later days came.
+
+    Version 0 is empty and each day adds one. If there are too few days, the newest is read.
+    """
     register = _scratch_register(spark, sf_dir)
     return register.read(min(version, register.commit().version))
 
 
 def driver_delete_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The register after a mistaken delete was undone; ``restored`` marks who had been missing."""
+    """Rehearse undoing a mistaken delete; ``restored`` marks the drivers who had been missing.
+
+    They are merged back from the version before the delete, with their old audit dates. Unlike a
+    rollback, that would keep any good commit made in between.
+    """
     register = _scratch_register(spark, sf_dir)
     mistake = _delete_and_undo(register)
     survivors = register.read(mistake.version).selectExpr("driver_id", "false AS restored")
@@ -92,14 +103,22 @@ def driver_delete_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def driver_register_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every commit of the register: its creation, daily merges, a delete and that delete's undo."""
+    """Every commit of the register, with its time and the rows it inserted, updated and deleted.
+
+    This is where the version to go back to is found. The commits here are the register's creation,
+    the daily merges, a mistaken delete and its undo.
+    """
     register = _scratch_register(spark, sf_dir)
     _delete_and_undo(register)
     return register.history().drop("batch")
 
 
 def convert_parquet_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Copy the register into a plain Parquet table, then make that table versioned in place."""
+    """Copy the register into a plain Parquet table, then make that table versioned in place.
+
+    The table keeps its name and its files, so its readers notice nothing. Its own history starts
+    at version 0.
+    """
     lake = Lake.scratch(spark, in_catalog=True)
     name, folder = f"{lake.name}_processed.driver_list", f"{lake.root}/processed/driver_list"
     catalog.register_folder(spark, name, folder, StructType.fromDDL(REGISTER_SCHEMA))

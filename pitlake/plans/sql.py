@@ -1,7 +1,15 @@
 """The results of the batch jobs, stated in DuckDB SQL over the exported tables."""
 
 from pitlake.sources.feeds import snake_case
-from pitlake.sources.sql import CSV_LINES, JSON_DOCUMENTS, JSON_LINES, clock_time, newest
+from pitlake.sources.sql import (
+    CSV_LINES,
+    JSON_DOCUMENTS,
+    JSON_LINES,
+    RESULTS,
+    clock_time,
+    differing_columns,
+    newest,
+)
 
 
 def _upserted(rows: str, key: str) -> str:
@@ -15,12 +23,15 @@ KEPT_RESULTS = """kept AS (
     SELECT * FROM raw_results
     QUALIFY row_number() OVER (PARTITION BY file_date, race_id, driver_id ORDER BY result_id) = 1)"""
 
+_DESCRIBED = f"""
+    race_id, r.year AS race_year, nullif(r.name, '') AS race_name,
+    r.date + {clock_time("r.time")} AS race_date, nullif(c.location, '') AS circuit_location,
+    d.name.forename || ' ' || d.name.surname AS driver_name, driver_id,
+    d.number AS driver_number, d.nationality AS driver_nationality, t.name AS team, grid,
+    fastest_lap_time, k.time AS race_time, points, position, k.file_date"""
+
 WRITTEN_RESULTS = f"""{KEPT_RESULTS}, written AS (
-    SELECT race_id, r.year AS race_year, nullif(r.name, '') AS race_name,
-           r.date + {clock_time("r.time")} AS race_date, nullif(c.location, '') AS circuit_location,
-           d.name.forename || ' ' || d.name.surname AS driver_name, driver_id,
-           d.number AS driver_number, d.nationality AS driver_nationality, t.name AS team, grid,
-           fastest_lap_time, k.time AS race_time, points, position, file_date
+    SELECT {_DESCRIBED}
     FROM kept k JOIN raw_races r USING (race_id, file_date)
     JOIN raw_circuits c USING (circuit_id, file_date)
     JOIN raw_drivers d USING (driver_id, file_date)
@@ -80,6 +91,22 @@ PROCESSED_QUALIFYING = _STAMPED + _upserted("raw_qualifying", "qualify_id, race_
 
 RACE_RESULTS = f"WITH {WRITTEN_RESULTS} SELECT * FROM stored"
 
+_REPAIRABLE = """
+    circuit_location driver_name driver_nationality driver_number fastest_lap_time file_date grid
+    points position race_date race_name race_time race_year team"""
+
+RACE_RESULT_REPAIRS = f"""
+WITH {WRITTEN_RESULTS}, {RESULTS}, rebuilt AS (
+    SELECT {_DESCRIBED}
+    FROM results k JOIN {newest("raw_races")} r USING (race_id)
+    JOIN {newest("raw_circuits")} c USING (circuit_id)
+    JOIN {newest("raw_drivers")} d USING (driver_id)
+    JOIN {newest("raw_constructors")} t USING (constructor_id))
+SELECT race_id, driver_id, IF(o.race_id IS NULL, 'insert', 'update') AS repair,
+       IF(repair = 'update', {differing_columns(_REPAIRABLE)}, NULL) AS changed_columns
+FROM rebuilt n LEFT JOIN stored o USING (race_id, driver_id)
+WHERE changed_columns IS DISTINCT FROM ''"""
+
 
 def _standings(competitor: str) -> str:
     return f"""
@@ -98,6 +125,17 @@ QUALIFY batch = max(batch) OVER (PARTITION BY race_year, {competitor})"""
 DRIVER_STANDINGS = _standings("driver_name, driver_nationality")
 CONSTRUCTOR_STANDINGS = _standings("team")
 
+SEASON_SUMMARY = f"""
+WITH drivers AS ({DRIVER_STANDINGS}), teams AS ({CONSTRUCTOR_STANDINGS}), seasons AS (
+    SELECT race_year, count(DISTINCT race_id) AS races, count(*) AS results
+    FROM ({RACE_RESULTS}) GROUP BY race_year)
+SELECT s.*, (SELECT count(*) FROM drivers WHERE race_year = s.race_year) AS drivers,
+       (SELECT min(driver_name) FROM drivers WHERE race_year = s.race_year AND rank = 1)
+           AS top_driver,
+       (SELECT count(*) FROM teams WHERE race_year = s.race_year) AS teams,
+       (SELECT min(team) FROM teams WHERE race_year = s.race_year AND rank = 1) AS top_team
+FROM seasons s"""
+
 CALCULATED_RACE_RESULTS = f"""
 WITH {KEPT_RESULTS}, {OFFERS}
 SELECT f.race_year, f.team_name, driver_id, f.driver_name, race_id, l.position, l.points,
@@ -392,15 +430,24 @@ SELECT provider, race_year, driver_id, sum(points)::BIGINT AS total_points,
                     ORDER BY total_points DESC NULLS LAST, wins DESC)::INT AS rank
 FROM results JOIN races USING (provider, race_id) GROUP BY provider, race_year, driver_id"""
 
-ERASED_ROWS = """
-WITH stored AS (
+_DRIVER_MENTIONS = """mentions AS (
     SELECT 'raw_drivers' AS table_name, file_date, driver_id FROM raw_drivers
     UNION ALL SELECT 'driver_updates', file_date, driver_id FROM driver_updates
     UNION ALL SELECT 'raw_results', file_date, driver_id FROM raw_results
     UNION ALL SELECT 'raw_qualifying', file_date, driver_id FROM raw_qualifying
     UNION ALL SELECT 'raw_pit_stops', file_date, driver_id FROM raw_pit_stops
-    UNION ALL SELECT 'raw_lap_times', file_date, driver_id FROM raw_lap_times)
+    UNION ALL SELECT 'raw_lap_times', file_date, driver_id FROM raw_lap_times)"""
+
+ERASURE_BACKLOG = f"""
+WITH {_DRIVER_MENTIONS}, deadlines AS (
+    SELECT driver_id, min(requested_at)::DATE + 30 AS due FROM erasure_requests GROUP BY driver_id)
+SELECT driver_id, due, due < DATE '2021-04-27' AS overdue, count(DISTINCT table_name) AS tables,
+       count(*) AS row_count
+FROM deadlines JOIN mentions USING (driver_id) GROUP BY driver_id, due"""
+
+ERASED_ROWS = f"""
+WITH {_DRIVER_MENTIONS}
 SELECT table_name, file_date, count(e.driver_id) AS deleted_rows,
        count(*) - count(e.driver_id) AS remaining_rows
-FROM stored LEFT JOIN (SELECT DISTINCT driver_id FROM erasure_requests) e USING (driver_id)
+FROM mentions LEFT JOIN (SELECT DISTINCT driver_id FROM erasure_requests) e USING (driver_id)
 GROUP BY ALL"""

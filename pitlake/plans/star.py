@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
 from pitlake.plans.ingest import INGESTIONS
-from pitlake.sources.exports import Exports
+from pitlake.sources.exports import Exports, newest_snapshot
 
 # What each dimension adds to a result, after the column that it is looked up by.
 DIMENSIONS = {
@@ -36,32 +36,48 @@ DIMENSIONS = {
 
 @dataclass(frozen=True)
 class Star:
-    """Gives the processed rows of a table by its name, each row with its batch's ``file_date``.
+    """The star schema around the results; ``rows`` gives each of its tables in processed form.
 
-    A result is always described by the snapshots of its own batch, so the same joins serve one
-    batch of a lake and all batches of an export at once.
+    With ``many_batches``, every table holds several batches, and a result is described by the
+    snapshots of its own ``file_date``.
     """
 
     rows: Callable[[str], DataFrame]
+    many_batches: bool = False
 
     @classmethod
     def of_batch(cls, lake: Lake, file_date: date) -> Star:
         """One batch, from the lake's processed tables as that batch left them."""
 
         def rows(table: str) -> DataFrame:
-            stored = lake.after_batch(table, file_date)
-            return stored.withColumn("file_date", F.lit(file_date)) if table in DIMENSIONS else stored
+            read = lake.after_batch if table in DIMENSIONS else lake.batch_rows
+            return read(table, file_date)
 
-        return cls(rows).on(file_date)
+        return cls(rows)
 
     @classmethod
     def of_exports(cls, exports: Exports) -> Star:
         """All batches, cleaned straight from the exports."""
-        return cls(cache(lambda table: INGESTIONS[table].clean(exports.table(f"raw_{table}"))))
+
+        @cache
+        def rows(table: str) -> DataFrame:
+            return INGESTIONS[table].clean(exports.table(f"raw_{table}"))
+
+        return cls(rows, many_batches=True)
+
+    @classmethod
+    def of_newest(cls, exports: Exports) -> Star:
+        """The results that stand after all corrections, with each dimension's newest snapshot."""
+        batches = cls.of_exports(exports)
+
+        def rows(table: str) -> DataFrame:
+            return exports.results() if table == "results" else newest_snapshot(batches.rows(table))
+
+        return cls(rows)
 
     def on(self, file_date: date) -> Star:
-        """Only the batch of one date."""
-        return Star(lambda table: self.rows(table).where(f"file_date = DATE '{file_date}'"))
+        """Of many batches, only that of one date."""
+        return Star(lambda table: self.rows(table).where(F.col("file_date") == file_date))
 
     def describe(self, results: DataFrame, *dimensions: str, how: str = "inner") -> DataFrame:
         """Join dimensions to results; ``has_<dimension>`` is null where an outer join finds none.
@@ -69,10 +85,10 @@ class Star:
         Drivers, teams and races grow with the data, so nothing is forced into a broadcast. Spark
         decides by their real size, and splits a hot race when it shuffles.
         """
+        batch = ["file_date"] if self.many_batches else []
         for name in dimensions:
-            columns = [*DIMENSIONS[name], "file_date", f"true AS has_{name}"]
-            dimension = self.rows(name).selectExpr(*columns)
-            results = results.join(dimension, [dimension.columns[0], "file_date"], how)
+            dimension = self.rows(name).selectExpr(*DIMENSIONS[name], *batch, f"true AS has_{name}")
+            results = results.join(dimension, [dimension.columns[0], *batch], how)
         return results
 
     def results_with(self, *dimensions: str) -> DataFrame:

@@ -15,8 +15,9 @@ from pitlake.operators.dedup import with_complete_key
 from pitlake.operators.frames import stack
 from pitlake.operators.snapshots import batch_dates
 from pitlake.plans.ingest import QUALIFYING
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import LAP, STOP, Exports
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import LAP, STOP
 from pitlake.tables.maintenance import vacuum
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable, VersionUnavailable
@@ -47,7 +48,10 @@ def backfill(table: VersionedTable, batches: DataFrame, key: Sequence[str]) -> N
 def pit_stops_as_of_time(
     spark: SparkSession, sf_dir: str, instants: Sequence[datetime] = REPORT_INSTANTS
 ) -> DataFrame:
-    """The pit stop table as it stood at each instant; one before its first commit adds no rows."""
+    """The pit stop table as it stood at each instant, to reproduce the reports made then.
+
+    An instant sees the newest commit at or before it; one before the first commit adds no rows.
+    """
     table = VersionedTable(spark, scratch_folder(spark), BY_RACE)
     backfill(table, Exports(spark, sf_dir).table("raw_pit_stops"), STOP)
     states = []
@@ -58,7 +62,11 @@ def pit_stops_as_of_time(
 
 
 def vacuum_lap_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Clean up lap history seven days behind the last load, and read back what can still be read."""
+    """Clean up lap history seven days behind the last load, and read back the remaining versions.
+
+    A version stays if it was still current at some time in those seven days. Every version ever
+    committed is listed; the figures of an expired one are null.
+    """
     table = VersionedTable(spark, scratch_folder(spark), BY_RACE_AND_LAP)
     backfill(table, Exports(spark, sf_dir).table("raw_lap_times"), LAP)
     if table.head is None:
@@ -84,7 +92,10 @@ def vacuum_lap_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def lap_changes_between_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The laps that each batch after the first inserted, or changed in position or time."""
+    """The laps that each batch after the first inserted, or changed in position or time.
+
+    Consumers can follow the lap table by these rows alone. A lap merely sent again gives none.
+    """
     laps = Exports(spark, sf_dir).table("raw_lap_times")
     table = VersionedTable(spark, scratch_folder(spark), BY_RACE_AND_LAP)
     backfill(table, laps, LAP)
@@ -102,7 +113,11 @@ def lap_changes_between_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rollback_last_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The qualifying table after taking back its last load; ``reverted`` marks rows it had hit."""
+    """The qualifying table after taking back its last load; ``reverted`` marks rows it had hit.
+
+    The rollback is a new commit that copies no data, and the bad version stays readable for the
+    inquiry.
+    """
     qualifying = Exports(spark, sf_dir).table("raw_qualifying")
     table = VersionedTable(spark, scratch_folder(spark), BY_RACE)
     table.create(qualifying.schema, at=datetime.min.replace(tzinfo=timezone.utc))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.snapshots import batch_dates
-from pitlake.session import scratch_folder
+from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
 from pitlake.tables.commits import Commit, Layout
 from pitlake.tables.merge import Merge
@@ -42,7 +42,11 @@ def apply_snapshot(history: VersionedTable, drivers: DataFrame, day: date) -> Co
 
 
 def driver_validity_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each period in which a driver had one name, number and nationality; open ones have no end."""
+    """Each period in which a driver had one name, number and nationality.
+
+    ``valid_to`` is the first snapshot that says otherwise or lacks the driver, and null while the
+    period lasts. A driver who returns starts a new period, even with the old values.
+    """
     snapshots = Exports(spark, sf_dir).table("raw_drivers")
     history = VersionedTable(spark, scratch_folder(spark), Layout(cluster_by=("driver_id",)))
     history.create(HISTORY_SCHEMA)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.functions.names import comparison_name, full_name
 from pitlake.operators.frames import union
 from pitlake.operators.similarity import near_duplicates
-from pitlake.operators.snapshots import batch_dates, snapshot_changes
+from pitlake.operators.snapshots import batch_dates, changed_columns, snapshot_changes
 from pitlake.session import side_by_side
-from pitlake.sources.exports import Exports
+from pitlake.sources.exports import Exports, on_calendar
 
 _DIMENSION_TABLES = ("raw_circuits", "raw_races", "raw_constructors", "raw_drivers")
 _FACT_TABLES = ("raw_results", "raw_qualifying", "raw_pit_stops", "raw_lap_times")
@@ -21,87 +23,118 @@ _DIMENSION_OF = {
 }
 
 
-def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per fact table, id column and batch: rows whose id is null, known, late or unknown.
+def reference_fates(
+    facts: Mapping[str, DataFrame], dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Count the rows of each fact table and batch by what becomes of each id they carry.
 
-    Inner joins silently lose all but the known ones. Each fact table is scanned once and counted
-    per id before the join, so a hot race is one row there.
+    ``facts`` are given by table name and ``dimensions`` by id column. Each fact table is scanned
+    once and counted per id before the join, so a hot race is one row there.
     """
-    exports = Exports(spark, sf_dir)
 
     def used_ids(table: str) -> DataFrame:
-        facts = exports.table(table)
-        columns = [column for column in _DIMENSION_OF if column in facts.columns]
-        combinations = facts.groupBy("file_date", *columns).count()
+        columns = [column for column in dimensions if column in facts[table].columns]
+        combinations = facts[table].groupBy("file_date", *columns).count()
         ids = combinations.unpivot(["file_date", "count"], columns, "column_name", "id")
         return ids.withColumn("table_name", F.lit(table))
 
-    uses = (
-        union(map(used_ids, _FACT_TABLES))
-        .groupBy("table_name", "column_name", "file_date", "id")
-        .agg(F.sum("count").alias("rows"))
-    )
+    check = ["table_name", "column_name", "file_date"]
+    uses = union(map(used_ids, facts)).groupBy(*check, "id").agg(F.sum("count").alias("rows"))
     snapshots = union(
-        exports.table(table).selectExpr(f"'{column}' AS column_name", f"{column} AS id", "file_date")
-        for column, table in _DIMENSION_OF.items()
+        rows.selectExpr(f"'{column}' AS column_name", f"{column} AS id", "file_date")
+        for column, rows in dimensions.items()
     )
     known = snapshots.groupBy("column_name", "id").agg(F.collect_set("file_date").alias("known_on"))
     fate = """CASE WHEN id IS NULL THEN 'null'
                    WHEN array_contains(known_on, file_date) THEN 'matched'
                    WHEN array_max(known_on) > file_date THEN 'late' ELSE 'orphan' END"""
+    counts = [
+        F.expr(f"sum(IF(fate = '{name}', rows, 0)) AS {name}_rows")
+        for name in ("null", "matched", "late", "orphan")
+    ]
+    judged = uses.join(known, ["column_name", "id"], "left").withColumn("fate", F.expr(fate))
+    return judged.groupBy(*check).agg(*counts)
+
+
+def changes_between_snapshots(snapshots: DataFrame) -> DataFrame:
+    """What each snapshot of a dimension added, removed or changed; its first column is the id."""
+    key, *values = snapshots.drop("file_date").columns
+    change = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed")
+    return snapshot_changes(snapshots, [key], batch_dates(snapshots)).select(
+        "file_date",
+        F.col(key).alias("id"),
+        change.otherwise("changed").alias("change"),
+        changed_columns(values).alias("changed_columns"),
+    )
+
+
+def shared_names(results: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The full names under which several drivers have results in one season."""
+    names = drivers.select("driver_id", "nationality", full_name("name").alias("driver_name"))
     return (
-        uses.join(known, ["column_name", "id"], "left")
-        .withColumn("fate", F.expr(fate))
-        .groupBy("table_name", "column_name", "file_date")
-        .agg(
-            *(
-                F.expr(f"sum(IF(fate = '{name}', rows, 0)) AS {name}_rows")
-                for name in ("null", "matched", "late", "orphan")
-            )
-        )
+        results.select("race_year", "driver_id")
+        .distinct()
+        .join(names.where("driver_name IS NOT NULL"), "driver_id")
+        .groupBy("race_year", "driver_name", "nationality")
+        .count()
+        .groupBy("race_year", "driver_name")
+        .agg(F.sum("count").alias("drivers"), F.count("*").alias("nationalities"))
+        .where("drivers > 1")
+        .withColumn("splits_standings", F.col("nationalities") > 1)
+    )
+
+
+def likely_duplicates(drivers: DataFrame) -> DataFrame:
+    """Each two drivers born on the same day whose names are at most two edits apart."""
+    people = drivers.select("driver_id", "dob", comparison_name("name")).toDF("id", "block", "text")
+    pairs = near_duplicates(people.dropna())
+    return pairs.selectExpr("id_a AS driver_a", "id_b AS driver_b", "block AS dob", "distance")
+
+
+def orphan_references(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per fact table, id column and batch: the rows whose id is null, matched, late or unknown.
+
+    Enrichment joins a fact to the snapshots of its own batch, and silently loses all but the
+    matched rows. A late id appears in a later snapshot, so its rows can still be recovered.
+    """
+    exports = Exports(spark, sf_dir)
+    return reference_fates(
+        {table: exports.table(table) for table in _FACT_TABLES},
+        {column: exports.table(table) for column, table in _DIMENSION_OF.items()},
     )
 
 
 def dimension_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every row that a weekly snapshot added, removed or changed, with the changed columns."""
+    """Every row that a weekly snapshot added, removed or changed, with the changed columns.
+
+    Incremental loading assumes that dimensions only gain rows. Each row here that is not 'added'
+    breaks that assumption and may leave stale presentation rows behind.
+    """
     exports = Exports(spark, sf_dir)
 
     def changes_in(table: str) -> DataFrame:
-        snapshots = exports.table(table)
-        key, *values = snapshots.drop("file_date").columns
-        differing = ", ".join(f"IF(before.{c} <=> after.{c}, NULL, '{c}')" for c in sorted(values))
-        return snapshot_changes(snapshots, [key], batch_dates(snapshots)).selectExpr(
-            f"'{table}' AS table_name",
-            "file_date",
-            f"{key} AS id",
-            """CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed'
-                    ELSE 'changed' END AS change""",
-            f"IF(change = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns",
-        )
+        changes = changes_between_snapshots(exports.table(table))
+        return changes.select(F.lit(table).alias("table_name"), "*")
 
     return union(side_by_side(spark, changes_in, _DIMENSION_TABLES))
 
 
 def standings_name_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Names that several drivers share in a season, which standings keyed by name merge or split."""
+    """Names that several drivers share in a season.
+
+    The driver standings go by name and nationality. Namesakes of one nationality have their points
+    added together there, and a name with several nationalities has several rows.
+    """
     exports = Exports(spark, sf_dir)
-    starters = exports.on_calendar(exports.table("raw_results")).select("race_year", "driver_id")
-    names = exports.drivers().select("driver_id", "nationality", full_name("name").alias("name"))
-    return (
-        starters.distinct()
-        .join(names.where("name IS NOT NULL"), "driver_id")
-        .groupBy("race_year", F.col("name").alias("driver_name"), "nationality")
-        .count()
-        .groupBy("race_year", "driver_name")
-        .agg(F.sum("count").alias("drivers"), F.count("*").alias("nationalities"))
-        .where("drivers > 1")
-        .selectExpr("*", "nationalities > 1 AS splits_standings")
-    )
+    # Who raced in a season is the same before and after corrections, which go by race and driver.
+    results = on_calendar(exports.table("raw_results"), exports.races())
+    return shared_names(results, exports.drivers())
 
 
 def duplicate_driver_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pairs of drivers born on the same day whose names are at most two edits apart."""
-    drivers = Exports(spark, sf_dir).drivers()
-    people = drivers.select("driver_id", "dob", comparison_name("name")).toDF("id", "block", "text")
-    pairs = near_duplicates(people.dropna())
-    return pairs.selectExpr("id_a AS driver_a", "id_b AS driver_b", "block AS dob", "distance")
+    """Pairs of drivers who are probably one person registered twice, with their points split.
+
+    They share a birth date, and their names differ by at most two edits once case and spaces are
+    set aside. ``resolve_driver_identities`` goes on to decide such cases.
+    """
+    return likely_duplicates(Exports(spark, sf_dir).drivers())

@@ -1,43 +1,34 @@
-"""Checks on lap times."""
+"""Checks on lap times, alone and against the official results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.functions.times import lap_time_ms
+from pitlake.functions.times import lap_time_ms, quickest_lap
 from pitlake.operators.frames import union
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import ENTRY, Exports
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports, timed
+from pitlake.sources.feeds import ENTRY
 from pitlake.tables.quarantine import Sorted, write_with_quarantine
 
 
-def screen_laps(laps: DataFrame, folder: str) -> Sorted:
+def screen_laps(readings: DataFrame, folder: str) -> Sorted:
     """Give each raw lap the first ``verdict`` that applies, and quarantine all but 'ok'."""
     verdict = """CASE WHEN driver_id IS NULL OR lap IS NULL THEN 'null_key'
                       WHEN lap < 1 THEN 'bad_lap'
                       WHEN milliseconds IS NULL OR milliseconds <= 0 THEN 'no_time'
                       WHEN text_ms IS NULL THEN 'bad_text'
                       WHEN text_ms != milliseconds THEN 'mismatch' ELSE 'ok' END"""
-    judged = laps.withColumn("text_ms", lap_time_ms("time")).withColumn("verdict", F.expr(verdict))
-    return write_with_quarantine(judged.drop("text_ms"), F.col("verdict") == "ok", folder)
+    parsed = readings.withColumn("text_ms", lap_time_ms("time"))
+    judged = parsed.withColumn("verdict", F.expr(verdict)).drop("text_ms")
+    return write_with_quarantine(judged, F.col("verdict") == "ok", folder)
 
 
-def validate_lap_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Screen all raw laps, then count the stored rows and races per batch and verdict."""
-    stored = screen_laps(Exports(spark, sf_dir).table("raw_lap_times"), scratch_folder(spark))
-    return (
-        union(stored)
-        .groupBy("file_date", "verdict")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("race_id").alias("races"))
-    )
-
-
-def laps_against_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entries whose laps have no result, have holes, or do not add up to the official time."""
-    exports = Exports(spark, sf_dir)
+def unbalanced_entries(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """The entries whose laps have no result, have holes, or do not add up to the race time."""
     driven = (
-        exports.timed_laps()
+        timed(laps)
         .where("lap >= 1")
         .groupBy(*ENTRY)
         .agg(
@@ -46,9 +37,54 @@ def laps_against_results(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.sum("milliseconds").alias("laps_ms"),
         )
     )
-    official = exports.results().selectExpr(*ENTRY, "milliseconds AS result_ms", "true AS listed")
+    official = results.selectExpr(*ENTRY, "milliseconds AS result_ms", "true AS listed")
     finding = """CASE WHEN listed IS NULL THEN 'no_result'
                       WHEN missing_laps > 0 THEN 'missing_laps'
                       WHEN result_ms != laps_ms THEN 'time_mismatch' END"""
     checked = driven.join(official, ENTRY, "left").withColumn("finding", F.expr(finding))
     return checked.where("finding IS NOT NULL").drop("listed")
+
+
+def disputed_fastest_laps(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """The entries whose official fastest lap is not the quickest of their timed laps."""
+    time = F.col("milliseconds")
+    entries = timed(laps).groupBy(*ENTRY)
+    best = entries.agg(quickest_lap(time).alias("best_lap"), F.min(time).alias("best_lap_ms"))
+    official = results.select(*ENTRY, lap_time_ms("fastest_lap_time").alias("official_ms"))
+    finding = "IF(best_lap_ms < official_ms, 'quicker_lap_timed', 'official_lap_missing')"
+    disputed = best.join(official, ENTRY).where("best_lap_ms != official_ms")
+    return disputed.withColumn("finding", F.expr(finding))
+
+
+def validate_lap_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sort all raw laps into a clean table and a quarantine, and count both by batch and verdict.
+
+    A lap fails for a missing key, a number below 1, no positive time, a time text that is not
+    m:ss.SSS, or a text that contradicts its milliseconds.
+    """
+    stored = screen_laps(Exports(spark, sf_dir).table("raw_lap_times"), scratch_folder(spark))
+    return (
+        union(stored)
+        .groupBy("file_date", "verdict")
+        .agg(F.count("*").alias("row_count"), F.count_distinct("race_id").alias("races"))
+    )
+
+
+def laps_against_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entries whose laps have no result, have holes, or do not add up to the official time.
+
+    The two feeds come separately, so each is a check on the other. An entry gets the first of
+    those findings that applies.
+    """
+    exports = Exports(spark, sf_dir)
+    return unbalanced_entries(exports.laps(), exports.results())
+
+
+def fastest_lap_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Entries whose official fastest lap disagrees with their laps, to settle before any record.
+
+    A timed lap quicker than the official one points to a timing fault, and an official lap quicker
+    than all timed ones to a lap that is missing or was corrected.
+    """
+    exports = Exports(spark, sf_dir)
+    return disputed_fastest_laps(exports.laps(), exports.results())

@@ -1,4 +1,8 @@
-"""What loading the weekly batches does, worked out from the exports without writing a table."""
+"""Checks on what loading the weekly batches does.
+
+The checks take tables, so they run as well on a lake's stored ones. Their entry points derive those
+tables from the exports without writing anything, which previews a load before it is made.
+"""
 
 from __future__ import annotations
 
@@ -9,33 +13,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.times import utc_timestamp
-from pitlake.operators.dedup import upserted, with_complete_key
+from pitlake.operators.dedup import has_null, latest_per_key, upserted
 from pitlake.plans import ingest
 from pitlake.plans.presentation import enriched_results
 from pitlake.plans.star import Star
-from pitlake.sources.exports import ENTRY, LAP, STOP, Exports, latest_per_key, newest_snapshot
-
-REPORT_DAY = date(2021, 4, 27)
-
-
-def results_per_race(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The processed results of every race, newest race first, to spot short or swollen ones."""
-    results = ingest.clean_results(Exports(spark, sf_dir).table("raw_results"))
-    counts = upserted(results, ingest.RESULTS.key).groupBy("race_id").count()
-    return counts.toDF("race_id", "row_count").orderBy(F.desc_nulls_last("race_id"))
+from pitlake.sources.exports import REPORT_DAY, Exports
+from pitlake.sources.feeds import ENTRY, LAP, STOP
 
 
-def pit_stops_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The processed pit stops of each driver in each race."""
-    stops = upserted(Exports(spark, sf_dir).table("raw_pit_stops"), STOP)
-    return stops.groupBy(*ENTRY).agg(F.count("*").alias("stop_count"))
+def rows_per(table: DataFrame, *columns: str) -> DataFrame:
+    """The ``row_count`` of each combination of the columns, null being a value like any other."""
+    return table.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
-def duplicate_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entries listed more than once in a batch, and the result that loading keeps for each."""
-    results = Exports(spark, sf_dir).table("raw_results")
+def repeated_entries(batches: DataFrame) -> DataFrame:
+    """The entries that a batch of raw results lists more than once."""
     return (
-        results.groupBy("file_date", *ENTRY)
+        batches.groupBy("file_date", *ENTRY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("result_id").alias("result_ids"),
@@ -45,30 +39,97 @@ def duplicate_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def merge_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What merging each raw batch of results by entry would do if duplicates were left in."""
-    sent = Exports(spark, sf_dir).table("raw_results").groupBy(*ENTRY, "file_date").count()
-    seen_before = F.min("file_date").over(Window.partitionBy(*ENTRY)) < F.col("file_date")
-    fate = (
-        F.when(F.isnull("race_id") | F.isnull("driver_id"), "null_key")
-        .when(seen_before, "matched")
-        .otherwise("new")
-    )
+def preview_merges(batches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What merging each batch on ``key`` into all earlier ones would do, duplicates left in."""
+    seen_before = F.min("file_date").over(Window.partitionBy(*key)) < F.col("file_date")
+    fate = F.when(F.expr(has_null(key)), "null_key").when(seen_before, "matched").otherwise("new")
     return (
-        sent.withColumn("fate", fate)
+        rows_per(batches, *key, "file_date")
+        .withColumn("fate", fate)
         .groupBy("file_date")
         .agg(
-            F.expr("sum(count) AS source_rows"),
-            F.expr("sum(IF(fate = 'null_key', count, 0)) AS null_key_rows"),
-            F.expr("sum(IF(fate = 'matched', count, 0)) AS matched_rows"),
-            F.expr("sum(IF(fate = 'new', count, 0)) AS new_rows"),
-            F.expr("count_if(fate = 'matched' AND count > 1) AS ambiguous_keys"),
-            F.expr("count_if(fate = 'new' AND count > 1) AS doubled_keys"),
+            F.expr("sum(row_count) AS source_rows"),
+            F.expr("sum(IF(fate = 'null_key', row_count, 0)) AS null_key_rows"),
+            F.expr("sum(IF(fate = 'matched', row_count, 0)) AS matched_rows"),
+            F.expr("sum(IF(fate = 'new', row_count, 0)) AS new_rows"),
+            F.expr("count_if(fate = 'matched' AND row_count > 1) AS ambiguous_keys"),
+            F.expr("count_if(fate = 'new' AND row_count > 1) AS doubled_keys"),
         )
-        .selectExpr("*", "ambiguous_keys > 0 AS would_fail")
+        .withColumn("would_fail", F.col("ambiguous_keys") > 0)
     )
 
 
+def reopened_seasons(written: DataFrame) -> DataFrame:
+    """For the rows that all batches wrote: per batch and season, its rows and the season's size.
+
+    Every write adds a row to its season and takes the row it replaces from that row's season, so
+    season sizes are running totals and no state of the table has to be rebuilt.
+    """
+    replaced_year = F.lag("race_year").over(Window.partitionBy(*ENTRY).orderBy("file_date"))
+    moves = written.withColumn("replaced_year", replaced_year).selectExpr(
+        "file_date", "stack(2, race_year, 1, replaced_year, -1) AS (race_year, change)"
+    )
+    per_batch = moves.groupBy("file_date", "race_year").agg(
+        F.expr("count_if(change = 1) AS batch_rows"), F.sum("change").alias("growth")
+    )
+    size = F.sum("growth").over(Window.partitionBy("race_year").orderBy("file_date"))
+    return per_batch.withColumn("season_rows", size).where("batch_rows > 0").drop("growth")
+
+
+def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The entries whose presence, team or points differ between two sets of race results."""
+    return (
+        stored.selectExpr(*ENTRY, "struct(team, points) AS stored")
+        .join(rebuilt.selectExpr(*ENTRY, "struct(team, points) AS rebuilt"), ENTRY, "full")
+        .where("NOT stored <=> rebuilt")
+        .selectExpr(
+            *ENTRY,
+            """CASE WHEN stored IS NULL THEN 'missing' WHEN rebuilt IS NULL THEN 'extra'
+                    ELSE 'stale' END AS drift""",
+            "stored.team AS stored_team",
+            "rebuilt.team AS rebuilt_team",
+            "stored.points AS stored_points",
+            "rebuilt.points AS rebuilt_points",
+        )
+    )
+
+
+def results_per_race(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed results of every race, highest id first, to spot short or swollen races.
+
+    Unknown races are counted too, and results without any race come last.
+    """
+    batches = ingest.clean_results(Exports(spark, sf_dir).table("raw_results"))
+    counts = rows_per(upserted(batches, ingest.RESULTS.key), "race_id")
+    return counts.orderBy(F.desc_nulls_last("race_id"))
+
+
+def pit_stops_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The processed pit stops of each driver in each race, to spot stops that a load doubled.
+
+    Stops without a driver form one group per race.
+    """
+    stops = upserted(Exports(spark, sf_dir).table("raw_pit_stops"), STOP)
+    return rows_per(stops, *ENTRY).withColumnRenamed("row_count", "stop_count")
+
+
+def duplicate_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drivers listed more than once for a race in one batch, and the result that loading keeps.
+
+    With one result id the rows are harmless repeats; with more, loading discards a real row.
+    """
+    return repeated_entries(Exports(spark, sf_dir).table("raw_results"))
+
+
+def merge_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What merging each raw batch of results by race and driver would do, without doing it.
+
+    A merge fails if two rows match one stored row, and silently doubles a new key that comes twice.
+    This shows which batches need their duplicates removed first.
+    """
+    return preview_merges(Exports(spark, sf_dir).table("raw_results"), ENTRY)
+
+
 def recent_qualifying(
     spark: SparkSession,
     sf_dir: str,
@@ -91,76 +152,40 @@ def recent_qualifying(
 
 
 def preview_lap_times(spark: SparkSession, sf_dir: str, rows: int = 10) -> DataFrame:
-    """The first few laps of the processed table, with their corrections applied.
-
-    They all lie in the first few races, so only those races' readings are shuffled.
-    """
-    readings = with_complete_key(Exports(spark, sf_dir).table("raw_lap_times"), LAP)
-    races = readings.select("race_id").distinct().orderBy("race_id").limit(rows)
-    early = readings.where(F.col("race_id") <= races.select(F.max("race_id")).scalar())
-    return latest_per_key(early, LAP).orderBy(*LAP).limit(rows)
+    """A quick look at the lap table: its first ten laps by key, with all corrections applied."""
+    laps = latest_per_key(Exports(spark, sf_dir).table("raw_lap_times"), LAP)
+    return laps.orderBy(*LAP).limit(rows)
 
 
 def race_results_batch_counts(
     spark: SparkSession, sf_dir: str, after_year: int = 2019, races: Sequence[int] | None = None
 ) -> DataFrame:
-    """For recent seasons, how many presentation rows of each race each batch wrote last."""
+    """For recent seasons, how many presentation rows of each race each batch wrote last.
+
+    A race that appears under several batches has been completed or corrected since its first.
+    """
     written = enriched_results(Star.of_exports(Exports(spark, sf_dir)))
     if races is not None:
         written = written.where(F.col("race_id").isin(list(races)))
-    return (
-        latest_per_key(written, ENTRY)
-        .where(F.col("race_year") > after_year)
-        .groupBy("file_date", "race_year", "race_id")
-        .agg(F.count("*").alias("row_count"))
-    )
+    stored = latest_per_key(written.select(*ENTRY, "race_year", "file_date"), ENTRY)
+    recent = stored.where(F.col("race_year") > after_year)
+    return rows_per(recent, "file_date", "race_year", "race_id")
 
 
 def affected_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seasons each batch reopens: the rows it wrote there, and the rows that must be reread.
 
-    Every write adds a row to its season and takes the row it replaces from that row's season, so
-    season sizes are running totals and no state of the table has to be rebuilt.
+    One late result makes the standings jobs reread its whole season, so this is their cost.
     """
-    written = enriched_results(Star.of_exports(Exports(spark, sf_dir)))
-    replaced_year = F.lag("race_year").over(Window.partitionBy(*ENTRY).orderBy("file_date"))
-    moves = written.withColumn("replaced_year", replaced_year).selectExpr(
-        "file_date", "stack(2, race_year, 1, replaced_year, -1) AS (race_year, change)"
-    )
-    per_batch = moves.groupBy("file_date", "race_year").agg(
-        F.expr("count_if(change = 1) AS batch_rows"), F.sum("change").alias("growth")
-    )
-    size = F.sum("growth").over(Window.partitionBy("race_year").orderBy("file_date"))
-    return per_batch.withColumn("season_rows", size).where("batch_rows > 0").drop("growth")
+    return reopened_seasons(enriched_results(Star.of_exports(Exports(spark, sf_dir))))
 
 
 def race_results_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Presentation rows that differ from a rebuild on the newest dimensions, and how.
 
     A batch only rewrites its own results, so a renamed team or a late driver leaves older rows
-    'stale', 'missing' or 'extra'.
+    'stale', 'missing' or 'extra'. ``repair_race_results`` mends the first two kinds.
     """
     exports = Exports(spark, sf_dir)
-    batches = Star.of_exports(exports)
-
-    def newest(table: str) -> DataFrame:
-        rows = exports.results() if table == "results" else newest_snapshot(batches.rows(table))
-        return rows.withColumn("file_date", F.lit(date.max))
-
-    stored = latest_per_key(enriched_results(batches), ENTRY).selectExpr(
-        *ENTRY, "struct(team, points) AS stored"
-    )
-    rebuilt = enriched_results(Star(newest)).selectExpr(*ENTRY, "struct(team, points) AS rebuilt")
-    return (
-        stored.join(rebuilt, ENTRY, "full")
-        .where("NOT stored <=> rebuilt")
-        .selectExpr(
-            *ENTRY,
-            """CASE WHEN stored IS NULL THEN 'missing' WHEN rebuilt IS NULL THEN 'extra'
-                    ELSE 'stale' END AS drift""",
-            "stored.team AS stored_team",
-            "rebuilt.team AS rebuilt_team",
-            "stored.points AS stored_points",
-            "rebuilt.points AS rebuilt_points",
-        )
-    )
+    stored = latest_per_key(enriched_results(Star.of_exports(exports)), ENTRY)
+    return drift(stored, enriched_results(Star.of_newest(exports)))

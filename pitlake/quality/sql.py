@@ -1,6 +1,7 @@
 """The results of the checks, stated in DuckDB SQL over the exported tables."""
 
 from pitlake.plans.sql import PROCESSED_PIT_STOPS, PROCESSED_RESULTS, WRITTEN_RESULTS
+from pitlake.sources.feeds import FEEDS
 from pitlake.sources.sql import (
     CSV_LINES,
     JSON_DOCUMENTS,
@@ -9,6 +10,7 @@ from pitlake.sources.sql import (
     RESULTS,
     SEASON_RESULTS,
     TIMED_LAPS,
+    differing_columns,
     lap_time_ms,
     newest,
 )
@@ -98,7 +100,6 @@ GROUP BY file_date"""
 
 
 def _snapshot_changes(kind: str, columns: str) -> str:
-    differing = ", ".join(f"IF(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in columns.split())
     return f"""(
 WITH steps AS (
     SELECT file_date AS later, lag(file_date) OVER (ORDER BY file_date) AS earlier
@@ -106,7 +107,7 @@ WITH steps AS (
 SELECT 'raw_{kind}s' AS table_name, later AS file_date, {kind}_id AS id,
        CASE WHEN o.later IS NULL THEN 'added' WHEN n.later IS NULL THEN 'removed'
             ELSE 'changed' END AS change,
-       IF(change = 'changed', concat_ws(',', {differing}), NULL) AS changed_columns
+       IF(change = 'changed', {differing_columns(columns)}, NULL) AS changed_columns
 FROM (FROM raw_{kind}s JOIN steps ON file_date = earlier) o
 FULL JOIN (FROM raw_{kind}s JOIN steps ON file_date = later) n USING (later, {kind}_id)
 WHERE changed_columns IS DISTINCT FROM '')"""
@@ -209,3 +210,53 @@ SELECT file_date, field,
             WHEN bool_and(kind = 'ARRAY') THEN 'array' ELSE 'string' END AS inferred_type,
        count(*) AS present, count(kind) AS filled
 FROM typed GROUP BY file_date, field"""
+
+DISPUTED_FASTEST_LAPS = f"""
+WITH {TIMED_LAPS}, {RESULTS}, best AS (
+    SELECT race_id, driver_id, lap AS best_lap, milliseconds AS best_lap_ms FROM timed_laps
+    QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY milliseconds, lap) = 1)
+SELECT best.*, {lap_time_ms("fastest_lap_time")} AS official_ms,
+       IF(best_lap_ms < official_ms, 'quicker_lap_timed', 'official_lap_missing') AS finding
+FROM best JOIN results USING (race_id, driver_id) WHERE best_lap_ms != official_ms"""
+
+COLUMN_GAPS = " UNION ALL ".join(
+    rf"""
+SELECT 'raw_{name}' AS table_name, file_date, '{column}' AS column_name, count(*) AS row_count,
+       count(*) FILTER ({column} IS NULL) AS null_rows,
+       count(*) FILTER ({column}::VARCHAR = '\N') AS marked_rows,
+       count(*) FILTER (trim({column}::VARCHAR, ' ') = '') AS blank_rows
+FROM raw_{name} GROUP BY file_date"""
+    for name, feed in FEEDS.items()
+    for column in feed.columns
+)
+
+
+def _batch_composition(table: str, *key: str) -> str:
+    same_key = " AND ".join(f"o.{column} = n.{column}" for column in key)
+    incomplete = " OR ".join(f"n.{column} IS NULL" for column in key)
+    return f"""(
+WITH sent AS (
+    SELECT {", ".join(key)}, file_date, row(*COLUMNS(* EXCLUDE (file_date))) AS content,
+           count(*) AS times
+    FROM {table} GROUP BY ALL),
+compared AS (
+    SELECT n.*, {incomplete} AS keyless,
+           (SELECT arg_max(o.content, o.file_date) FROM sent o
+            WHERE {same_key} AND o.file_date < n.file_date) AS earlier
+    FROM sent n)
+SELECT '{table}' AS table_name, file_date, sum(times - 1)::BIGINT AS repeated_rows,
+       count(*) FILTER (keyless) AS keyless_rows,
+       count(*) FILTER (NOT keyless AND earlier IS NULL) AS new_rows,
+       count(earlier) FILTER (earlier IS DISTINCT FROM content) AS corrected_rows,
+       count(earlier) FILTER (earlier IS NOT DISTINCT FROM content) AS resent_rows
+FROM compared GROUP BY file_date)"""
+
+
+BATCH_COMPOSITION = " UNION ALL ".join(
+    [
+        _batch_composition("raw_results", "result_id"),
+        _batch_composition("raw_qualifying", "qualify_id"),
+        _batch_composition("raw_pit_stops", "race_id", "driver_id", "stop"),
+        _batch_composition("raw_lap_times", "race_id", "driver_id", "lap"),
+    ]
+)

@@ -1,18 +1,16 @@
-"""The Spark session, its shared working folder, and running several jobs on it at once."""
+"""The Spark session: recommended settings, and running several jobs on it at once."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from pitlake.files import fresh_folder
-
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
@@ -23,7 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load is hundreds of short, similar jobs, so what each costs to prepare adds up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -33,39 +35,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pitlake").config(map=chosen).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pitlake-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new path in the shared folder, for the tables of one run."""
-    return fresh_folder(shared_folder(spark), "run_")
-
-
 @contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the caller's back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings for the length of a block, except those the caller has chosen."""
+    open_choices = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in open_choices:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in open_choices:
+            spark.conf.unset(key)
 
 
 def side_by_side(
@@ -73,5 +53,8 @@ def side_by_side(
 ) -> list[Outcome]:
     """Run independent Spark jobs at once, so one job's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]

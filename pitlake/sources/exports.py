@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.dedup import keep_greatest, with_complete_key
-from pitlake.sources.feeds import FEEDS
+from pitlake.operators.dedup import latest_per_key
+from pitlake.sources.feeds import ENTRY, FEEDS, LAP, STOP
 
-# An entry is one driver in one race.
-ENTRY = ["race_id", "driver_id"]
-LAP = [*ENTRY, "lap"]
-STOP = [*ENTRY, "stop"]
+# The day from which reports on an export look back, unless they are given another.
+REPORT_DAY = date(2021, 4, 27)
 
 SCHEMAS = {
     **{
@@ -33,15 +32,23 @@ def newest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("file_date") == snapshots.select(F.max("file_date")).scalar())
 
 
-def latest_per_key(batches: DataFrame, key: list[str], lowest: str | None = None) -> DataFrame:
-    """Per complete key, its row from the latest batch; the ``lowest`` id breaks ties there."""
-    precedence = f"struct(file_date, ~{lowest})" if lowest else "file_date"
-    return keep_greatest(with_complete_key(batches, key), key, precedence)
+def on_calendar(facts: DataFrame, races: DataFrame) -> DataFrame:
+    """The facts of known races, with their ``race_year``, ``round`` and ``circuit_id``."""
+    return facts.join(races.select("race_id", "race_year", "round", "circuit_id"), "race_id")
+
+
+def timed(readings: DataFrame) -> DataFrame:
+    """The laps or stops with a positive time; timing systems write 0 or -1 for a missed one."""
+    return readings.where("milliseconds > 0")
 
 
 @dataclass(frozen=True)
 class Exports:
-    """A folder of exported tables, as they came and as they stand after all corrections."""
+    """A folder of exported tables, as they came and as they stand after all corrections.
+
+    A dimension stands as its newest snapshot gives it. A fact stands as the latest batch that sent
+    its key gives it; facts with a null in their key belong to nobody and are left out.
+    """
 
     spark: SparkSession
     folder: str
@@ -65,23 +72,18 @@ class Exports:
         """The result that stands for each entry."""
         return latest_per_key(self.table("raw_results"), ENTRY, lowest="result_id")
 
+    def season_results(self) -> DataFrame:
+        """The results of the races in the newest calendar, with their season, round and circuit."""
+        return on_calendar(self.results(), self.races())
+
     def qualifying(self) -> DataFrame:
         """The qualifying row that stands for each entry."""
         return latest_per_key(self.table("raw_qualifying"), ENTRY, lowest="qualify_id")
 
     def stops(self) -> DataFrame:
-        """The latest reading of each pit stop."""
-        return latest_per_key(self.table("raw_pit_stops"), STOP)
+        """The latest reading of each pit stop, without its texts."""
+        return latest_per_key(self.table("raw_pit_stops").drop("time", "duration"), STOP)
 
     def laps(self) -> DataFrame:
-        """The latest reading of each lap."""
-        return latest_per_key(self.table("raw_lap_times"), LAP)
-
-    def timed_laps(self) -> DataFrame:
-        """The laps whose latest reading has a positive time."""
-        return self.laps().where("milliseconds > 0")
-
-    def on_calendar(self, facts: DataFrame) -> DataFrame:
-        """The facts of known races, with ``race_year``, ``round`` and ``circuit_id``."""
-        calendar = self.races().select("race_id", "race_year", "round", "circuit_id")
-        return facts.join(calendar, "race_id")
+        """The latest reading of each lap, without the text that repeats its milliseconds."""
+        return latest_per_key(self.table("raw_lap_times").drop("time"), LAP)

@@ -7,6 +7,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from enum import Enum
 
+# The keys of the facts. An entry is one driver in one race.
+ENTRY = ["race_id", "driver_id"]
+LAP = [*ENTRY, "lap"]
+STOP = [*ENTRY, "stop"]
+
 
 class Format(Enum):
     CSV = "CSV"
@@ -47,6 +52,7 @@ class Feed:
         return replace(self, fields={**self.fields, **sql_types})
 
 
+# The source's file names, and its field names in the order in which it writes them.
 CIRCUITS = Feed(
     "circuits",
     "circuits.csv",

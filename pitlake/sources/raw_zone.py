@@ -5,6 +5,7 @@ A feed's entry may be a single file or a folder of files; both read alike.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,38 +46,65 @@ class RawZone:
         """
         reader = self.spark.read.schema(feed.schema)
         path = self.path(feed, file_date)
-        if feed.format is Format.CSV:
-            rows = reader.options(**_CSV_DIALECT).csv(path, header=feed.header)
-        else:
+        if feed.format is not Format.CSV:
             rows = reader.json(path, multiLine=feed.format is Format.JSON_DOCUMENT)
-        return rows.toDF(*feed.columns).selectExpr("*", f"DATE '{file_date}' AS file_date")
+        elif feed.header:
+            rows = reader.options(**_CSV_DIALECT).csv(path, header=True)
+        else:
+            rows = _read_headerless_csv(self.spark, feed, path)
+        return rows.toDF(*feed.columns).withColumn("file_date", F.lit(file_date))
+
+    def read_inferred(self, feed: Feed, file_date: date) -> DataFrame:
+        """One JSON batch with every field it has, under its own name and in the type Spark infers.
+
+        Inference costs a pass over the files, so this is for inspecting a delivery, not for loads.
+        """
+        if feed.format is Format.CSV:
+            raise ValueError(f"{feed.name} is not a JSON feed")
+        whole_files = feed.format is Format.JSON_DOCUMENT
+        return self.spark.read.json(self.path(feed, file_date), multiLine=whole_files)
 
     def land(self, feed: Feed, batches: DataFrame) -> list[date]:
         """Write every batch of an exported table in the feed's format, and return their dates.
 
         One pass writes all batches aside; each then moves whole into its dated folder. A batch
-        that has landed before is refused.
+        that has landed before stays as it is, so a growing export can be landed every week.
         """
         files = Files(self.spark, self.root)
         staging = fresh_folder(self.root, "_landing_")
+        landed = self.dates(feed)
         try:
             records = batches.select(*feed.columns, "file_date").toDF(*feed.fields, "file_date")
-            _write(feed, records, staging)
-            staged = {
-                date.fromisoformat(name.removeprefix("file_date=")): f"{staging}/{name}"
-                for name in files.children(staging)
-                if name.startswith("file_date=")
-            }
-            for file_date, folder in staged.items():
-                files.move(folder, self.path(feed, file_date))
+            _write(feed, records.where(~F.col("file_date").isin(landed)), staging)
+            for name in files.children(staging):
+                if name.startswith("file_date="):
+                    landed.append(date.fromisoformat(name.removeprefix("file_date=")))
+                    files.move(f"{staging}/{name}", self.path(feed, landed[-1]))
         finally:
             files.discard(staging)
-        return sorted(staged)
+        return sorted(landed)
 
     def land_empty(self, feed: Feed, file_date: date) -> None:
         """Record that a feed had no rows on a date, which differs from not being delivered."""
         Files(self.spark, self.root).make_folder(self.path(feed, file_date))
 
+    def dates(self, feed: Feed) -> list[date]:
+        """The dates for which a feed has been delivered, oldest first."""
+        files = Files(self.spark, self.root)
+        names = [name for name in files.children(self.root) if re.fullmatch("[0-9-]{10}", name)]
+        return [day for day in map(date.fromisoformat, names) if files.exists(self.path(feed, day))]
+
+
+def _read_headerless_csv(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """Spark guesses a file's line ending from its first line break, even from a quoted one.
+
+    So lines end at LF here, and the cast of the last field, a number, drops the CR of a CRLF.
+    """
+    *_, last = feed.fields
+    reader = spark.read.schema(feed.with_types(**{last: "string"}).schema).options(**_CSV_DIALECT)
+    rows = reader.csv(path, lineSep="\n")
+    return rows.withColumn(last, F.col(last).try_cast(feed.fields[last])).dropna(how="all")
+
 
 def _write(feed: Feed, records: DataFrame, folder: str) -> None:
     if feed.format is Format.JSON_DOCUMENT:
@@ -101,7 +129,7 @@ def _json_documents(feed: Feed, records: DataFrame) -> DataFrame:
     numbered = records.select(
         "file_date",
         F.monotonically_increasing_id().alias("place"),
-        F.to_json(F.struct(*feed.fields), {"pretty": "true"}).alias("record"),
+        F.to_json(F.struct(*feed.fields)).alias("record"),
     )
     document = F.expr(f"place DIV {2 * OBJECTS_PER_DOCUMENT} * 2 + place % 2").alias("document")
     text = F.concat(F.lit("[\n"), F.array_join(F.collect_list("record"), ",\n"), F.lit("\n]"))

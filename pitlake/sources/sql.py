@@ -30,6 +30,12 @@ def clock_time(text: str) -> str:
         THEN {text}::TIME END"""
 
 
+def differing_columns(columns: str) -> str:
+    """An expression that lists those of the columns in which the rows ``o`` and ``n`` differ."""
+    names = ", ".join(f"IF(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in columns.split())
+    return f"concat_ws(',', {names})"
+
+
 RESULTS = "results AS " + _latest("raw_results", "race_id, driver_id", ", result_id")
 QUALIFYING = "qualifying AS " + _latest("raw_qualifying", "race_id, driver_id", ", qualify_id")
 STOPS = "stops AS " + _latest("raw_pit_stops", "race_id, driver_id, stop")

@@ -7,10 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.functions.times import quickest_lap
 from pitlake.lake import BY_RACE, BY_RACE_AND_LAP
 from pitlake.operators.checkpoints import lookup
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import ENTRY, LAP, Exports, latest_per_key
+from pitlake.operators.dedup import has_null, latest_per_key
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY, LAP
 from pitlake.streaming.runner import Portion, for_each_portion, read_stream
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable
@@ -20,17 +23,6 @@ _LATER_READING_WINS = Merge(
 )
 
 
-def _lap_table(readings: DataFrame, folder: str) -> VersionedTable:
-    table = VersionedTable(readings.sparkSession, f"{folder}/laps", BY_RACE_AND_LAP)
-    table.create(readings.schema)
-    return table
-
-
-def _merge_laps(portion: Portion, laps: VersionedTable) -> None:
-    newest = latest_per_key(portion.rows, LAP)
-    portion.write_once(laps, partial(laps.merge, newest, _LATER_READING_WINS))
-
-
 def keep_laps_current(readings: DataFrame, folder: str) -> DataFrame:
     """Upsert streamed laps into ``<folder>/laps``; those without a key go to its ``quarantine``."""
     laps = _lap_table(readings, folder)
@@ -38,7 +30,7 @@ def keep_laps_current(readings: DataFrame, folder: str) -> DataFrame:
 
     def apply(portion: Portion) -> None:
         _merge_laps(portion, laps)
-        keyless = portion.rows.where("driver_id IS NULL OR lap IS NULL")
+        keyless = portion.rows.where(has_null(LAP))
         portion.write_once(quarantine, partial(quarantine.append, keyless))
 
     for_each_portion(readings, folder, apply)
@@ -47,14 +39,14 @@ def keep_laps_current(readings: DataFrame, folder: str) -> DataFrame:
 
 def board_lines(laps: DataFrame) -> DataFrame:
     """One line of the timing board per entry. The earlier lap holds a shared best time."""
-    timed = "IF(milliseconds > 0, milliseconds, NULL)"
+    time = F.when(F.col("milliseconds") > 0, F.col("milliseconds"))
     return laps.groupBy(*ENTRY).agg(
         F.count("*").alias("laps"),
         F.max("lap").alias("last_lap"),
         F.max_by("position", "lap").alias("last_position"),
-        F.expr(f"min({timed}) AS best_ms"),
-        F.expr(f"min_by(lap, shiftleft(bigint({timed}), 32) + lap) AS best_lap"),
-        F.expr(f"sum({timed}) AS total_ms"),
+        F.min(time).alias("best_ms"),
+        quickest_lap(time).alias("best_lap"),
+        F.sum(time).alias("total_ms"),
     )
 
 
@@ -71,7 +63,7 @@ def keep_timing_board(readings: DataFrame, folder: str) -> DataFrame:
 
     def refresh(portion: Portion, label: str) -> None:
         touched = lookup(portion.rows.select(*ENTRY).distinct())
-        lines = board_lines(laps.read().join(touched, ENTRY, "left_semi"))
+        lines = board_lines(laps.read_matching(touched))
         board.merge(lines, Merge(ENTRY, unique_source=True), label)
 
     def apply(portion: Portion) -> None:
@@ -82,13 +74,33 @@ def keep_timing_board(readings: DataFrame, folder: str) -> DataFrame:
     return board.read()
 
 
-def stream_lap_times_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The lap table when the stream ends; an old batch arriving late overwrites no correction."""
+def _lap_table(readings: DataFrame, folder: str) -> VersionedTable:
+    table = VersionedTable(readings.sparkSession, f"{folder}/laps", BY_RACE_AND_LAP)
+    table.create(readings.schema)
+    return table
+
+
+def _merge_laps(portion: Portion, laps: VersionedTable) -> None:
+    newest = latest_per_key(portion.rows, LAP)
+    portion.write_once(laps, partial(laps.merge, newest, _LATER_READING_WINS))
+
+
+def stream_lap_times_upsert(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The lap table when the stream of laps ends.
+
+    Only a later batch replaces a stored lap, so an old batch that arrives late overwrites no
+    correction, and the order of arrival does not matter.
+    """
     readings = read_stream(Exports(spark, sf_dir), "raw_lap_times")
-    return keep_laps_current(readings, scratch_folder(spark))
+    return keep_laps_current(readings, folder or scratch_folder(spark))
+
 
+def stream_timing_board(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The timing board when the stream ends: laps, last position, best lap and total per entry.
 
-def stream_timing_board(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The timing board when the stream ends: laps, last position, best lap and total per entry."""
+    A correction replaces the earlier reading, so a best lap can get slower.
+    """
     readings = read_stream(Exports(spark, sf_dir), "raw_lap_times")
-    return keep_timing_board(readings, scratch_folder(spark))
+    return keep_timing_board(readings, folder or scratch_folder(spark))

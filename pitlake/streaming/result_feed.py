@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.lake import BY_SEASON, BY_SEASON_AND_RACE
-from pitlake.operators.snapshots import calendar_values
+from pitlake.operators.dedup import latest_per_key
 from pitlake.plans.standings import rank_competitors
 from pitlake.plans.star import DIMENSIONS, Star
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import ENTRY, Exports, latest_per_key
-from pitlake.streaming.runner import Portion, append_to_table, for_each_portion, read_stream
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import ENTRY
+from pitlake.streaming.runner import Portion, for_each_portion, read_stream
+from pitlake.tables.commits import Layout
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable
 
@@ -24,23 +26,26 @@ _RESULTS_SCHEMA = """
 _STANDINGS_SCHEMA = """
     race_year int, constructor_id bigint, total_points bigint, wins bigint, rank int
 """
+_FIRST_SENDING_ONLY = Merge(["result_id", "file_date"], update=None)
 _STANDING_RESULT_WINS = Merge(
     ENTRY,
+    update={
+        column: f"source.{column}"
+        for column in ("result_id", "file_date", "constructor_id", "position", "points")
+    },
     update_if="""source.file_date > target.file_date
         OR (source.file_date = target.file_date AND source.result_id < target.result_id)""",
     unique_source=True,
 )
 
 
-def enrich_results(results: DataFrame, star: Star, folder: str) -> DataFrame:
-    """Append each streamed result once, with what the snapshots of its batch say about it."""
-    fresh = results.select("result_id", "file_date", *ENTRY, "constructor_id", "position", "points")
-    described = star.describe(fresh.dropDuplicates(["result_id", "file_date"]), *DIMENSIONS, how="left")
+def described_results(results: DataFrame, star: Star) -> DataFrame:
+    """Each result of each batch once, with whatever the snapshots of that batch say about it."""
+    own = ["result_id", "file_date", *ENTRY]
+    single = results.select(*own, "constructor_id", "position", "points").distinct()
     complete = " AND ".join(f"has_{name} IS NOT NULL" for name in DIMENSIONS)
-    rows = described.selectExpr(
-        "result_id",
-        "file_date",
-        *ENTRY,
+    return star.describe(single, *DIMENSIONS, how="left").selectExpr(
+        *own,
         "race_year",
         "circuit_location",
         "driver_name",
@@ -49,46 +54,72 @@ def enrich_results(results: DataFrame, star: Star, folder: str) -> DataFrame:
         "points",
         f"{complete} AS complete",
     )
-    return append_to_table(rows, folder)
+
+
+def enrich_results(results: DataFrame, star: Star, folder: str) -> DataFrame:
+    """Append each streamed result, described, to ``<folder>/results`` unless it is there already.
+
+    The table is partitioned by batch, so a portion is compared only with the batches it belongs to.
+    """
+    table = VersionedTable(results.sparkSession, f"{folder}/results", Layout(("file_date",)))
+    table.create(described_results(results, star).schema)
+
+    def apply(portion: Portion) -> None:
+        rows = described_results(portion.rows, star)
+        portion.write_once(table, partial(table.merge, rows, _FIRST_SENDING_ONLY))
+
+    for_each_portion(results, folder, apply)
+    return table.read()
 
 
 def keep_team_standings(results: DataFrame, races: DataFrame, folder: str) -> DataFrame:
     """Keep ``<folder>/standings`` current from streamed results.
 
-    The result that stands for each entry is stored, and the seasons a portion touches are ranked
-    again from there. A correction thereby takes its points back from the old team.
+    The result that stands for each entry is stored, and the seasons in which a portion changed one
+    are ranked again from there. A correction thereby takes its points back from the old team. An
+    entry keeps the season that ``races`` gave it when it first arrived.
     """
     spark = results.sparkSession
-    standing = VersionedTable(spark, f"{folder}/results", BY_SEASON_AND_RACE)
+    entries = VersionedTable(spark, f"{folder}/results", BY_SEASON_AND_RACE)
     standings = VersionedTable(spark, f"{folder}/standings", BY_SEASON)
-    standing.create(_RESULTS_SCHEMA)
+    entries.create(_RESULTS_SCHEMA)
     standings.create(_STANDINGS_SCHEMA)
     calendar = races.select("race_id", "race_year")
 
-    def refresh(portion: Portion, label: str) -> None:
-        touched = calendar.join(portion.rows.select("race_id").distinct(), "race_id")
-        reopened = F.col("race_year").isin(calendar_values(touched, "race_year"))
-        counted = standing.read().where(reopened).where("constructor_id IS NOT NULL")
+    def refresh(label: str) -> None:
+        seasons = entries.commits_of(label)[-1].partitions
+        reopened = F.col("race_year").isin([int(year) for year in seasons])
+        counted = entries.read().where(reopened).where("constructor_id IS NOT NULL")
         standings.replace_where(reopened, rank_competitors(counted, ["constructor_id"]), label)
 
     def apply(portion: Portion) -> None:
         newest = latest_per_key(portion.rows, ENTRY, lowest="result_id").join(calendar, "race_id")
-        portion.write_once(standing, partial(standing.merge, newest, _STANDING_RESULT_WINS))
-        portion.write_once(standings, partial(refresh, portion))
+        portion.write_once(entries, partial(entries.merge, newest, _STANDING_RESULT_WINS))
+        portion.write_once(standings, refresh)
 
-    for_each_portion(results, folder, apply)
+    needed = [column for column in entries.commit().schema.names if column in results.columns]
+    for_each_portion(results.select(*needed), folder, apply)
     return standings.read()
 
 
-def stream_race_results(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every result of every batch, enriched; ``complete`` tells whether all four lookups worked."""
+def stream_race_results(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Every result of every batch, enriched as it arrives.
+
+    Unlike the weekly job this drops nothing: a result whose race, circuit, driver or team is
+    unknown is passed on with ``complete`` false. A correction is a row of its own.
+    """
     exports = Exports(spark, sf_dir)
     results = read_stream(exports, "raw_results")
-    return enrich_results(results, Star.of_exports(exports), scratch_folder(spark))
+    return enrich_results(results, Star.of_exports(exports), folder or scratch_folder(spark))
+
 
+def stream_constructor_standings(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The ranked team standings of every season when the stream of results ends.
 
-def stream_constructor_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ranked team standings of every season when the stream of results ends."""
+    Teams are known by id, and one that corrections leave without any result drops out.
+    """
     exports = Exports(spark, sf_dir)
     results = read_stream(exports, "raw_results")
-    return keep_team_standings(results, exports.races(), scratch_folder(spark))
+    return keep_team_standings(results, exports.races(), folder or scratch_folder(spark))

@@ -1,8 +1,11 @@
 """Reading exports as streams, and running streams into tables exactly once.
 
 No job here has a watermark, because a correction may come any time later and must still count.
-What they have to remember is therefore kept on disk, in RocksDB or in a table, and never only in
-executor memory.
+What the jobs have to remember is therefore kept on disk and never only in executor memory: in
+RocksDB for the small pit stop feed, and in Parquet tables for laps and results.
+
+Every job keeps its tables and its progress in one folder. Given that folder again, it takes up the
+files that have arrived since and then stops, so it can be started as often as is wanted.
 """
 
 from __future__ import annotations
@@ -10,10 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from pitlake.session import temporary_settings
+from pitlake.operators.checkpoints import checkpoint
+from pitlake.scratch import scratch_scope
+from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS, Exports
 from pitlake.tables.maintenance import compact_if_fragmented
 from pitlake.tables.versioned import VersionedTable
@@ -25,18 +31,10 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_stream(exports: Exports, table: str) -> DataFrame:
-    """The files of an exported table as they appear, in portions that suit the cluster's size."""
-    portion = PORTION_BYTES_PER_CORE * exports.spark.sparkContext.defaultParallelism
-    reader = exports.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", portion)
-    # As a pattern, the path may name a single file as well as a folder.
-    folder, _, name = exports.path(table).rpartition("/")
-    return reader.parquet(f"{folder}/{{{name}}}")
-
-
 @dataclass(frozen=True)
 class Portion:
     """The rows of one micro-batch. After a stop, Spark hands the last portion over again."""
@@ -51,27 +49,52 @@ class Portion:
             compact_if_fragmented(table)
 
 
+def follow(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet files under a path as they appear, in portions that suit the cluster's size."""
+    portion = PORTION_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", portion).parquet(path)
+
+
+def read_stream(exports: Exports, table: str) -> DataFrame:
+    """An exported table as a stream, with its declared schema."""
+    # As a pattern, the path may name a single file as well as a folder.
+    folder, _, name = exports.path(table).rpartition("/")
+    return follow(exports.spark, f"{folder}/{{{name}}}", SCHEMAS[table])
+
+
 def for_each_portion(
-    stream: DataFrame, folder: str, apply: Callable[[Portion], None], mode: str = "append"
+    stream: DataFrame, folder: str, apply: Callable[[Portion], None], stateful: bool = False
 ) -> None:
-    """Apply everything that arrived since the last run on ``folder``, portion by portion."""
-    writer = stream.writeStream.outputMode(mode)
-    _drain(stream, writer.foreachBatch(lambda rows, n: apply(Portion(rows, f"portion-{n}"))), folder)
+    """Apply everything that arrived since the last run on ``folder``, portion by portion.
+
+    A ``stateful`` stream hands over the rows it has updated. These are saved first, because Spark
+    stores its state only when a portion is read in full, even one that the table already has.
+    """
+    spark = stream.sparkSession
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with scratch_scope(spark):
+            if stateful:
+                rows = spark.read.schema(rows.schema).parquet(checkpoint(rows).folder)
+            apply(Portion(rows, f"portion-{number}"))
+
+    writer = stream.writeStream.outputMode("update" if stateful else "append")
+    _drain(spark, writer.foreachBatch(handle), folder)
 
 
-def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
-    """Append what the stream emits since the last run on ``folder``, and read all of it back.
+def append_to_table(stream: DataFrame, folder: str) -> str:
+    """Append what the stream emits since the last run on ``folder``, and return the table's path.
 
     The file sink lists each portion's files in a log of its own, which readers follow.
     """
     path = f"{folder}/rows"
-    _drain(stream, stream.writeStream.format("parquet").option("path", path), folder)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), folder)
+    return path
 
 
-def _drain(stream: DataFrame, writer: DataStreamWriter, folder: str) -> None:
+def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
     resumable = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(spark, _STATE_ON_DISK):
         query = resumable.start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,78 +10,144 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.times import SECONDS_PER_DAY, clock_seconds, utc_timestamp
 from pitlake.operators.dedup import with_complete_key
-from pitlake.session import scratch_folder
-from pitlake.sources.exports import LAP, STOP, Exports
-from pitlake.streaming.runner import Portion, append_to_table, for_each_portion, read_stream
+from pitlake.scratch import scratch_folder
+from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import LAP, STOP
+from pitlake.streaming.runner import Portion, append_to_table, follow, for_each_portion, read_stream
 from pitlake.tables.commits import Layout
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable
 
-_WINDOW_KEY = ("race_id", "window_start")
+_WINDOW = ("race_id", "window_start")
+_STOP_READING = [*STOP, "file_date"]
+_LAP_READING = [*LAP, "file_date"]
+_MATCHES_SCHEMA = """
+    race_id bigint, driver_id bigint, stop string, file_date date, lap int,
+    stop_ms int, lap_ms int, position int
+"""
 
 
 def pass_on_once(stops: DataFrame, folder: str) -> DataFrame:
     """Append each distinct reading the first time it comes, whichever batch brings it."""
-    return append_to_table(stops.drop("file_date").dropDuplicates(), folder)
+    readings = stops.drop("file_date").dropDuplicates()
+    path = append_to_table(readings, folder)
+    return stops.sparkSession.read.schema(readings.schema).parquet(path)
+
+
+def stop_events(stops: DataFrame, races: DataFrame) -> DataFrame:
+    """The stops with a valid time of day in races with a date, and the instant each ``happened``.
+
+    A stop more than twelve hours before its race's start belongs to the next day.
+    """
+    starts = races.select("race_id", "date", clock_seconds("time").alias("start"))
+    clocked = with_complete_key(stops, STOP).select(*STOP, clock_seconds("time").alias("second"))
+    past_midnight = f"IF(start - second > {SECONDS_PER_DAY // 2}, {SECONDS_PER_DAY}, 0)"
+    happened = utc_timestamp("date", F.expr(f"second + {past_midnight}"))
+    events = clocked.join(starts, "race_id").select(*STOP, happened.alias("happened"))
+    return events.where("happened IS NOT NULL")
 
 
 def count_pit_lane_traffic(stops: DataFrame, races: DataFrame, folder: str) -> DataFrame:
     """Keep ``<folder>/traffic``: stops and drivers per race in ten-minute windows, every five.
 
+    The stops are dated by a first stream without state, because only there can adaptive execution
+    split a hot race in the join. A second stream counts them.
+
     A stream cannot count distinct values. So each stop also leaves a mark that names only its
     driver; once repeats are dropped, plain counts of the two kinds give both figures.
     """
-    starts = races.where("date IS NOT NULL").select("race_id", "date", clock_seconds("time").alias("start"))
-    timed = with_complete_key(stops, STOP).select(*STOP, clock_seconds("time").alias("second"))
-    past_midnight = f"IF(start - second > {SECONDS_PER_DAY // 2}, {SECONDS_PER_DAY}, 0)"
-    happened = utc_timestamp("date", F.expr(f"second + {past_midnight}"))
-    marks = (
-        timed.where("second IS NOT NULL")
-        .join(starts, "race_id")
-        .withColumn("window_start", F.window(happened, "10 minutes", "5 minutes")["start"])
-        .selectExpr(*_WINDOW_KEY, "driver_id", "stack(2, stop, second, NULL, NULL) AS (stop, second)")
-    )
+    spark = stops.sparkSession
+    dated = stop_events(stops, races)
+    events = follow(spark, append_to_table(dated, f"{folder}/events"), dated.schema)
+    window = F.window("happened", "10 minutes", "5 minutes")
     counts = (
-        marks.dropDuplicates()
-        .groupBy(*_WINDOW_KEY)
-        .agg(F.count("stop").alias("stops"), F.expr("count_if(stop IS NULL) AS drivers"))
+        events.withColumn("window_start", window["start"])
+        .selectExpr(*_WINDOW, "driver_id", "stack(2, stop, happened, NULL, NULL) AS (stop, time)")
+        .dropDuplicates()
+        .groupBy(*_WINDOW)
+        .agg(F.count("stop").alias("stops"), F.count_if(F.isnull("stop")).alias("drivers"))
     )
-    traffic = VersionedTable(stops.sparkSession, f"{folder}/traffic", Layout(cluster_by=_WINDOW_KEY))
+    traffic = VersionedTable(spark, f"{folder}/traffic", Layout(cluster_by=_WINDOW))
     traffic.create(counts.schema)
 
     def store(changed: Portion) -> None:
-        how = Merge(_WINDOW_KEY, unique_source=True)
+        how = Merge(_WINDOW, unique_source=True)
         changed.write_once(traffic, partial(traffic.merge, changed.rows, how))
 
-    for_each_portion(counts, folder, store, mode="update")
+    for_each_portion(counts, folder, store, stateful=True)
     return traffic.read()
 
 
 def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataFrame:
-    """Append each stop together with its lap of the same batch, whichever of the two comes first."""
-    stop_key, lap_key = [*STOP, "file_date"], [*LAP, "file_date"]
+    """Append each stop to ``<folder>/matches`` once its lap of the same batch has come too.
+
+    Either may wait for the other indefinitely, and a stream-stream join would hold every lap ever
+    driven in executor state. Both wait in a table instead, partitioned by batch, and a portion is
+    matched against the batches it adds to.
+    """
+    spark = stops.sparkSession
     stops = with_complete_key(stops, [*STOP, "lap"]).selectExpr(
-        *stop_key, "lap", "milliseconds AS stop_ms"
+        *_STOP_READING, "lap", "milliseconds", "'stops' AS feed"
+    )
+    laps = with_complete_key(laps, LAP).selectExpr(
+        *_LAP_READING, "milliseconds", "position", "'laps' AS feed"
     )
-    laps = with_complete_key(laps, LAP).selectExpr(*lap_key, "milliseconds AS lap_ms", "position")
-    matches = stops.dropDuplicates(stop_key).join(laps.dropDuplicates(lap_key), lap_key)
-    return append_to_table(matches.select(*stops.columns, "lap_ms", "position"), folder)
+    both = stops.unionByName(laps, allowMissingColumns=True)
+    arrived = VersionedTable(spark, f"{folder}/arrived", Layout(("file_date", "feed")))
+    matches = VersionedTable(spark, f"{folder}/matches", Layout(("file_date",)))
+    matches.create(_MATCHES_SCHEMA)
+
+    def add_matches(label: str) -> None:
+        batches = map(date.fromisoformat, arrived.commits_of(label)[-1].partitions)
+        touched = F.col("file_date").isin(list(batches))
+        found = _stops_with_laps(arrived.read().where(touched))
+        matches.append(found.join(matches.read().where(touched), _STOP_READING, "left_anti"), label)
+
+    def apply(portion: Portion) -> None:
+        portion.write_once(arrived, partial(arrived.append, portion.rows))
+        portion.write_once(matches, add_matches)
+
+    for_each_portion(both, folder, apply)
+    return matches.read()
+
+
+def _stops_with_laps(readings: DataFrame) -> DataFrame:
+    stops = readings.where("feed = 'stops'").withColumnRenamed("milliseconds", "stop_ms")
+    laps = readings.where("feed = 'laps'").withColumnRenamed("milliseconds", "lap_ms")
+    return (
+        stops.select(*_STOP_READING, "lap", "stop_ms")
+        .distinct()
+        .join(laps.select(*_LAP_READING, "lap_ms", "position").distinct(), _LAP_READING)
+    )
+
 
+def stream_dedup_pit_stops(
+    spark: SparkSession, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Every distinct pit stop reading once, for consumers that must not see a stop twice.
+
+    Repeats and unchanged resends vanish, while a correction passes as a further reading.
+    """
+    stops = read_stream(Exports(spark, sf_dir), "raw_pit_stops")
+    return pass_on_once(stops, folder or scratch_folder(spark))
 
-def stream_dedup_pit_stops(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every distinct pit stop reading once; a correction counts as a further reading."""
-    return pass_on_once(read_stream(Exports(spark, sf_dir), "raw_pit_stops"), scratch_folder(spark))
 
+def stream_pit_lane_load(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """How busy each race's pit lane was: stops and drivers in sliding windows of event time.
 
-def stream_pit_lane_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The final pit lane traffic of every race in sliding windows of event time."""
+    Windows last ten minutes and start every five, so each stop is in two. A stop counts however
+    late it is reported, and once however often.
+    """
     exports = Exports(spark, sf_dir)
     stops = read_stream(exports, "raw_pit_stops")
-    return count_pit_lane_traffic(stops, exports.races(), scratch_folder(spark))
+    return count_pit_lane_traffic(stops, exports.races(), folder or scratch_folder(spark))
 
 
-def stream_pit_lap_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every pit stop that found its lap, with the driver's place and time on that lap."""
+def stream_pit_lap_match(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Every pit stop that found its lap, with the driver's place and time on that lap.
+
+    Both must come from the same batch, so that a corrected stop is never paired with a stale lap.
+    """
     exports = Exports(spark, sf_dir)
     stops, laps = read_stream(exports, "raw_pit_stops"), read_stream(exports, "raw_lap_times")
-    return match_stops_to_laps(stops, laps, scratch_folder(spark))
+    return match_stops_to_laps(stops, laps, folder or scratch_folder(spark))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.session import temporary_settings
+from pitlake.operators.frames import shuffle_tasks
+from pitlake.session import default_settings
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -20,18 +21,18 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def save_managed(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a table whose files the catalog owns."""
+    """Create or replace a table whose files the catalog owns. Partition columns come last."""
     if not partition_by:
         rows.write.saveAsTable(name, format="parquet", mode="overwrite")
         return
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    with _many_folders(rows.sparkSession):
+    writer = _by_partition(rows, partition_by).write.partitionBy(*partition_by)
+    with _listing_in_bulk(rows.sparkSession):
         writer.saveAsTable(name, format="parquet", mode="overwrite")
 
 
 def read_partitioned(spark: SparkSession, name: str) -> DataFrame:
-    """Read the whole of a table with very many partitions, listing its folders in bulk."""
-    with _many_folders(spark):
+    """Read the whole of a table with very many partitions; Spark caches the listing made here."""
+    with _listing_in_bulk(spark):
         spark.table(name).inputFiles()
     return spark.table(name)
 
@@ -72,16 +73,18 @@ def append(rows: DataFrame, name: str) -> None:
 def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that occur in ``rows`` and keep all others.
 
-    An absent table is created, with the partition columns last. Columns match by name.
+    An absent table is created, with the partition columns last. Columns match by name. The
+    overwrite mode is an option of this one statement, so other jobs of the session keep theirs.
     """
     spark = rows.sparkSession
     if not spark.catalog.tableExists(name):
         save_managed(rows, name, partition_by)
         return
-    arranged = rows.select(*spark.table(name).columns).hint("rebalance", *partition_by)
-    only_those_written = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-    with temporary_settings(spark, only_those_written), _many_folders(spark):
-        arranged.write.insertInto(name, overwrite=True)
+    spark.sql(
+        f"INSERT OVERWRITE {name} WITH ('partitionOverwriteMode' = 'dynamic') BY NAME "
+        "SELECT * FROM {rows}",
+        rows=_by_partition(rows, partition_by),
+    )
 
 
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
@@ -112,18 +115,21 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {name}").collect()))
 
 
-def _many_folders(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for work whose cost is in the number of folders, not in bytes.
+def _by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal partitions evenly to the writers: one file for a small one, many for a hot one.
 
-    By default Spark would write them all in one task if they are small, and list each in its own.
+    A rebalance would go by bytes alone and leave thousands of tiny folders to a single task.
     """
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            2 * spark.sparkContext.defaultParallelism
-        ),
-    }
-    return temporary_settings(spark, settings)
+    tasks = shuffle_tasks(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.spark_partition_id())
+    return salted.repartitionByRange(tasks, *partition_by, "_salt").drop("_salt")
+
+
+def _listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders in a few tasks per core; by default each folder gets a task of its own."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return default_settings(spark, {setting: tasks})
 
 
 def _release_name(spark: SparkSession, name: str) -> None:

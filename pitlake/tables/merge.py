@@ -60,6 +60,12 @@ class Merge:
         )
 
 
+def differs_in(*columns: str) -> str:
+    """An ``update_if`` that leaves a matched row alone unless one of these columns would change."""
+    same = " AND ".join(f"source.`{column}` <=> target.`{column}`" for column in columns)
+    return f"NOT ({same})"
+
+
 def spelled_out(assignments: Assignments, columns: Sequence[str]) -> Mapping[str, str]:
     """Assignments as a mapping from column to expression, checked against the table's columns."""
     if assignments == ALL_COLUMNS:

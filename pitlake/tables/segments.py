@@ -8,7 +8,7 @@ joined with the names they retire.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitlake.files import Files, fresh_folder
-from pitlake.operators.checkpoints import fits_broadcast
+from pitlake.operators.checkpoints import FIELD_BYTES, fits_broadcast
 from pitlake.operators.frames import empty, union
 from pitlake.tables.commits import Layout, Segment
 
@@ -87,16 +87,35 @@ class SegmentStore:
         ]
         return union(scans) if scans else empty(self.spark, schema)
 
+    def few_retired(self, segments: Sequence[Segment]) -> bool:
+        """Whether the ids that the segments retire can be broadcast, so reads need no shuffle."""
+        count = sum(segment.retired for segment in segments)
+        return fits_broadcast(self.spark, count * FIELD_BYTES * (len(ROW_ID) + 1))
+
     def retired_ids(self, segments: Sequence[Segment]) -> DataFrame:
         """The ids that the segments retire, as a join side sized by their recorded counts."""
         stored = self.scan([segment for segment in segments if segment.retired])
         ids = stored.where("_retired_file IS NOT NULL").select(*RETIRED_ID).toDF(*ROW_ID)
-        few = fits_broadcast(sum(segment.retired for segment in segments), len(ROW_ID))
-        return ids.hint("broadcast" if few else "merge")
-
-    def live(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of the version that consists of these segments, with their ids."""
+        return ids.hint("broadcast" if self.few_retired(segments) else "merge")
+
+    def retires_a_row_twice(self, segment: Segment) -> bool:
+        """Whether two rows of a segment replace the same row. Only their ids are read."""
+        if segment.retired < 2:
+            return False
+        replacements = self.scan([segment]).where("_retired_file IS NOT NULL")
+        return not replacements.groupBy(*RETIRED_ID).count().where("count > 1").isEmpty()
+
+    def live(
+        self, segments: Sequence[Segment], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows of the version that consists of these segments, with their ids.
+
+        Filters on the result reach the scan by themselves, but joins do not. A join that only
+        removes rows can be passed as ``narrow``, to run before retired rows are sorted out.
+        """
         rows = self.scan([segment for segment in segments if segment.rows])
+        if narrow:
+            rows = narrow(rows)
         if any(segment.retired for segment in segments):
             rows = rows.join(self.retired_ids(segments), ROW_ID, "left_anti")
         return rows.selectExpr(*self.columns, *ROW_ID)

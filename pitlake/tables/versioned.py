@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
-from itertools import chain, pairwise
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from pitlake.files import Files
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.frames import union
+from pitlake.scratch import scratch_scope
 from pitlake.tables import catalog
 from pitlake.tables.commits import Commit, CommitLog, Layout, Segment
 from pitlake.tables.merge import Merge, spelled_out, within_reach
@@ -120,6 +122,11 @@ class VersionedTable:
         commit = self.commit(version)
         return self.store(commit).live(commit.segments).drop(*ROW_ID)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows of the newest version that equal some row of ``keys`` in all of its columns."""
+        head = self.commit()
+        return self.store(head).live(head.segments, _matching(keys)).drop(*ROW_ID)
+
     def read_as_of(self, instant: datetime) -> DataFrame:
         """The rows of the newest version committed at or before a time-zone-aware instant."""
         earlier = [commit for commit in self.log.commits() if commit.commit_time <= instant]
@@ -132,6 +139,19 @@ class VersionedTable:
         versions = [commit.version for commit in self.log.readable()]
         return union(self.read(number).withColumn("version", F.lit(number)) for number in versions)
 
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that one commit inserted or updated, read from its own files alone."""
+        commit = self.commit(version)
+        if not set(commit.written) <= set(commit.segments):
+            raise VersionUnavailable(f"a clean-up has merged the files of version {version}")
+        store = self.store(commit)
+        return store.scan([s for s in commit.written if s.rows]).selectExpr(*store.columns)
+
+    def partitions(self) -> DataFrame:
+        """The partitions of the newest version that hold rows, each with its ``row_count``."""
+        columns = self.commit().layout.partition_by
+        return self.read().groupBy(*columns).agg(F.count("*").alias("row_count"))
+
     def history(self) -> DataFrame:
         """One row per commit, expired ones too: its time, operation, batch and row counts."""
         return self.log.history(self.spark)
@@ -145,11 +165,10 @@ class VersionedTable:
         first = self.commit(since)
         commits = self.log.commits()[since:]
         written: dict[Segment, int] = {}
-        for previous, commit in pairwise(commits):
+        for commit in commits[1:]:
             if commit.operation in ("WRITE", "RESTORE"):
                 raise ValueError(f"version {commit.version} replaced the whole table")
-            if commit.operation != "COMPACT":
-                written |= dict.fromkeys(commit.segments[len(previous.segments) :], commit.version)
+            written |= dict.fromkeys(commit.written, commit.version)
 
         store = self.store(first)
         row = F.struct(*store.columns)
@@ -212,25 +231,29 @@ class VersionedTable:
     def merge(
         self, source: DataFrame, how: Merge, batch: str | None = None, at: datetime | None = None
     ) -> Commit:
-        """Update matched rows and insert the others. No stored file is rewritten."""
+        """Update matched rows and insert the others. No stored file is rewritten.
+
+        Of a large table, only the races or seasons that occur in the source enter the join.
+        """
         head = self.commit()
         store = self.store(head)
-        target = store.live(head.segments)
         leading = (*head.layout.cluster_by[:1], *head.layout.partition_by[:1])
-        narrowing = [column for column in leading if column in how.on]
-        if narrowing and head.row_count > NARROW_TARGET_ABOVE_ROWS:
-            source = checkpoint(source).frame
-            target = within_reach(target, source, narrowing[0])
-
-        added = store.write(how.rows_to_write(source, target, head.schema.names))
-        if added.retired > 1 and not how.unique_source:
-            if store.scan([added]).select(*RETIRED_ID).dropna().distinct().count() < added.retired:
-                self.files.discard(store.folder(added))
-                raise AmbiguousMerge(f"several source rows match one row on {', '.join(how.on)}")
+        in_key = [column for column in leading if column in how.on]
+        with scratch_scope(self.spark):
+            narrow = None
+            if in_key and head.row_count > NARROW_TARGET_ABOVE_ROWS:
+                source = checkpoint(source).frame
+                narrow = partial(within_reach, source=source, column=in_key[0])
+            target = store.live(head.segments, narrow)
+            added = store.write(how.rows_to_write(source, target, head.schema.names))
+
+        if not how.unique_source and store.retires_a_row_twice(added):
+            self.files.discard(store.folder(added))
+            raise AmbiguousMerge(f"several source rows match one row on {', '.join(how.on)}")
         return self._publish(head, "MERGE", store, head.segments, [added], batch, at)
 
     def update(self, condition: Column | str, assignments: Mapping[str, str]) -> Commit:
-        """Set columns to SQL expressions in the rows for which the condition is true."""
+        """Set columns to SQL expressions where the condition is true; null counts as false."""
         head = self.commit()
         store = self.store(head)
         values = spelled_out(assignments, head.schema.names)
@@ -239,12 +262,12 @@ class VersionedTable:
         return self._publish(head, "UPDATE", store, head.segments, [store.write(changed)])
 
     def delete(self, condition: Column | str) -> Commit:
-        """Delete the rows for which the condition is true."""
+        """Delete the rows for which the condition is true; those for which it is null stay."""
         return self._delete(lambda rows: rows.where(condition))
 
     def delete_matching(self, keys: DataFrame) -> Commit:
         """Delete the rows that equal some row of ``keys`` in all of its columns."""
-        return self._delete(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        return self._delete(_matching(keys))
 
     def replace_where(
         self, condition: Column | str, rows: DataFrame, batch: str | None = None
@@ -268,7 +291,8 @@ class VersionedTable:
         """Rewrite the newest version as one segment, so that reading it is a plain scan again."""
         head = self.commit()
         store = self.store(head)
-        return self._publish(head, "COMPACT", store, [store.write(self.read(head.version))])
+        whole = store.write(self.read(head.version))
+        return self._publish(head, "COMPACT", store, [whole] if whole.rows else [])
 
     def register(self) -> None:
         """Show the newest version under the table's catalog name, if it has one.
@@ -292,7 +316,7 @@ class VersionedTable:
     def _delete(self, choose: Callable[[DataFrame], DataFrame]) -> Commit:
         head = self.commit()
         store = self.store(head)
-        removal = store.write_removal(choose(store.live(head.segments)))
+        removal = store.write_removal(store.live(head.segments, choose))
         return self._publish(head, "DELETE", store, head.segments, [removal])
 
     def _new_store(self, schema: StructType, head: Commit | None) -> SegmentStore:
@@ -309,24 +333,23 @@ class VersionedTable:
         batch: str | None = None,
         at: datetime | None = None,
     ) -> Commit:
-        """Commit the version after ``parent``. Its row counts describe the ``added`` segments."""
+        """Commit the version after ``parent``, made of the ``kept`` and the ``added`` segments."""
         commit_time = at or datetime.now(timezone.utc)
         if parent and commit_time < parent.commit_time:
             if at:
                 raise ValueError(f"{at} is before the commit of version {parent.version}")
             commit_time = parent.commit_time
+        written = tuple(segment for segment in added if segment.rows or segment.retired)
         commit = Commit(
             version=parent.version + 1 if parent else 0,
             commit_time=commit_time,
             operation=operation,
             batch=batch,
-            inserted=sum(segment.rows - segment.retired for segment in added if segment.rows),
-            updated=sum(segment.retired for segment in added if segment.rows),
-            deleted=sum(segment.retired for segment in added if not segment.rows),
-            partitions=store.partitions(added),
             schema=store.schema,
             layout=store.layout,
-            segments=tuple(s for s in (*kept, *added) if s.rows or s.retired),
+            segments=(*kept, *written),
+            written=written,
+            partitions=store.partitions(written),
         )
         if self._before_commit:
             self._before_commit(self, commit)
@@ -335,6 +358,10 @@ class VersionedTable:
         return commit
 
 
+def _matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+
+
 def _partition_columns(files: Files, folder: str) -> tuple[str, ...]:
     """The column names of the ``name=value`` folder levels below a folder."""
     for child in files.children(folder):
