@@ -1,8 +1,9 @@
-"""The ``pitlake`` command: load a lake, look after its tables, and run reports."""
+"""The ``pitlake`` command: load a lake, look after its tables, and run reports and streams."""
 
 from __future__ import annotations
 
 import inspect
+import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,13 +16,17 @@ import pitlake
 from pitlake.lake import Lake
 from pitlake.plans.ingest import WEEKLY_EXPORT
 from pitlake.plans.weekly import land_exports, run_weekly, weekly_jobs
+from pitlake.scratch import scratch_scope
 from pitlake.session import start_session
 from pitlake.sources.exports import Exports
+from pitlake.sources.feeds import FEEDS, Format
 from pitlake.tables import maintenance
 from pitlake.tables.versioned import VersionedTable
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+SHOWN_ROWS = 100
+
 
 def reports() -> dict[str, Report]:
     """Every public function of the library that takes a session and a folder of exports."""
@@ -36,12 +41,17 @@ def reports() -> dict[str, Report]:
 
 
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Write exported tables into the lake's dated raw folders."""
+    """Write the new batches of exported tables into the lake's dated raw folders."""
     landed = land_exports(Lake(spark, options.lake), Exports(spark, options.exports))
     for feed, file_dates in landed.items():
         print(feed, *file_dates)
 
 
+def schema(spark: SparkSession, options: Namespace) -> None:
+    """Show the fields and types that a JSON delivery really has, declared or not."""
+    Lake(spark, options.lake).raw.read_inferred(FEEDS[options.feed], options.date).printSchema()
+
+
 def weekly(spark: SparkSession, options: Namespace) -> None:
     """Load batches from raw files through to the standings, skipping what is already done."""
     log = run_weekly(spark, options.lake, options.source, options.dates, options.name)
@@ -54,6 +64,12 @@ def rerun(spark: SparkSession, options: Namespace) -> None:
     job.apply(Lake(spark, options.lake, options.name), options.date)
 
 
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a SQL query over the lake's tables, such as racing_presentation.driver_standings."""
+    Lake(spark, options.lake, options.name).register_tables()
+    _deliver(spark.sql(options.query), options.output)
+
+
 def history(spark: SparkSession, options: Namespace) -> None:
     """Show a table's commits, newest first."""
     _show(VersionedTable(spark, options.table).history().orderBy("version", ascending=False))
@@ -82,58 +98,70 @@ def vacuum(spark: SparkSession, options: Namespace) -> None:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a report, check or model over a folder of exports."""
-    rows = reports()[options.report](spark, options.exports)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
+    _deliver(reports()[options.report](spark, options.exports), options.output)
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Take up the exported files that have arrived since a stream last ran in its folder."""
+    _show(reports()[options.stream](spark, options.exports, folder=options.folder))
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(100, truncate=False)
+    rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pitlake", description=pitlake.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name every report and say what it returns.")
-
-    def command(action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        arguments = commands.add_parser(action.__name__, help=action.__doc__)
-        arguments.set_defaults(action=action)
-        return arguments
-
-    def lake_command(action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        arguments = command(action)
-        arguments.add_argument("lake", help="the lake's root folder")
-        arguments.add_argument("--name", default="racing", help="prefix of the lake's databases")
-        arguments.add_argument("--source", default=WEEKLY_EXPORT, help="stamped on loaded rows")
-        return arguments
-
-    def table_command(action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        arguments = command(action)
-        arguments.add_argument("table", help="the table's folder")
-        return arguments
-
-    landing = command(land)
-    landing.add_argument("lake", help="the lake's root folder")
-    landing.add_argument("exports", help="the folder of exported tables")
-
-    lake_command(weekly).add_argument("dates", nargs="+", type=date.fromisoformat)
-    rerunning = lake_command(rerun)
-    rerunning.add_argument("job", choices=[job.name for job in weekly_jobs(WEEKLY_EXPORT)])
-    rerunning.add_argument("date", type=date.fromisoformat)
-
-    for action in (history, convert, compact):
-        table_command(action)
-    table_command(restore).add_argument("version", type=int)
-    hours = maintenance.DEFAULT_RETENTION / timedelta(hours=1)
-    table_command(vacuum).add_argument("--retain-hours", type=float, default=hours)
-
-    reporting = command(report)
-    reporting.add_argument("report", choices=reports(), metavar="report", help="see 'list'")
-    reporting.add_argument("exports", help="the folder of exported tables")
-    reporting.add_argument("--output", help="a new Parquet folder; without it rows are printed")
+    names = sorted(reports())
+    arguments = {
+        "lake": {"help": "the lake's root folder"},
+        "exports": {"help": "the folder of exported tables"},
+        "table": {"help": "the table's folder"},
+        "folder": {"help": "where the stream keeps its tables and its progress"},
+        "date": {"type": date.fromisoformat, "help": "the batch's file date"},
+        "dates": {"type": date.fromisoformat, "nargs": "+", "help": "the batches' file dates"},
+        "version": {"type": int, "help": "as 'history' shows it"},
+        "feed": {"choices": [name for name in FEEDS if FEEDS[name].format is not Format.CSV]},
+        "job": {"choices": [job.name for job in weekly_jobs(WEEKLY_EXPORT)]},
+        "report": {"choices": names, "metavar": "report", "help": "as 'list' shows it"},
+        "stream": {"choices": [name for name in names if name.startswith("stream_")]},
+        "--name": {"default": "racing", "help": "prefix of the lake's databases"},
+        "--source": {"default": WEEKLY_EXPORT, "help": "stamped on loaded rows"},
+        "--output": {"help": "a new Parquet folder; without it the first rows are printed"},
+        "--retain-hours": {
+            "type": float,
+            "default": maintenance.DEFAULT_RETENTION / timedelta(hours=1),
+            "help": "how long a version stays readable after the next one was committed",
+        },
+    }
+    usages = {
+        land: "lake exports",
+        schema: "lake feed date",
+        weekly: "lake dates --name --source",
+        rerun: "lake job date --name --source",
+        sql: "lake query --name --output",
+        history: "table",
+        restore: "table version",
+        convert: "table",
+        compact: "table",
+        vacuum: "table --retain-hours",
+        report: "report exports --output",
+        stream: "stream exports folder",
+    }
+    for action, usage in usages.items():
+        command = commands.add_parser(action.__name__, help=action.__doc__)
+        command.set_defaults(action=action)
+        for argument in usage.split():
+            command.add_argument(argument, **arguments.get(argument, {}))
     return parser
 
 
@@ -144,4 +172,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, function in sorted(reports().items()):
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
-    options.action(start_session(), options)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("pitlake").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session()
+    with scratch_scope(spark):
+        options.action(spark, options)

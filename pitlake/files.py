@@ -6,15 +6,15 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Folders this process has made, by their unique last name. Nothing else is ever deleted.
-_OWN_FOLDERS: dict[str, str] = {}
+# The folders that this process has made. Nothing else is ever deleted.
+_OWN_FOLDERS: set[str] = set()
 
 
 def fresh_folder(parent: str, prefix: str) -> str:
     """Name a new folder under ``parent`` that this run may later discard."""
-    name = f"{prefix}{uuid4().hex}"
-    _OWN_FOLDERS[name] = f"{parent}/{name}"
-    return _OWN_FOLDERS[name]
+    folder = f"{parent}/{prefix}{uuid4().hex}"
+    _OWN_FOLDERS.add(folder)
+    return folder
 
 
 class Files:
@@ -65,5 +65,7 @@ class Files:
 
     def discard(self, folder: str) -> bool:
         """Delete a folder if this run named it with ``fresh_folder``, and tell whether it did."""
-        own = _OWN_FOLDERS.pop(folder.rsplit("/", 1)[-1], None)
-        return own is not None and self._system.delete(self._path(own), True)
+        if folder not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(folder)
+        return self._system.delete(self._path(folder), True)

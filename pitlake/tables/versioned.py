@@ -54,9 +54,9 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.name = name
         self.files = Files(spark, self.path)
         self.log = CommitLog(self.files, self.path)
+        self._name = name
         self._first_layout = layout
         self._before_commit = before_commit
 
@@ -95,6 +95,15 @@ class VersionedTable:
             spark.sql(f"ALTER TABLE {name} RENAME TO {owner}")
         return cls.convert_folder(spark, catalog.table_location(spark, owner), name)
 
+    @property
+    def name(self) -> str | None:
+        """The catalog name. A table opened by path alone keeps one that still points to it."""
+        if self._name is None and (head := self.head) and head.name:
+            if self.spark.catalog.tableExists(head.name):
+                shown = catalog.table_properties(self.spark, head.name).get(_PATH_PROPERTY)
+                self._name = head.name if shown == self.path else None
+        return self._name
+
     @property
     def head(self) -> Commit | None:
         """The newest commit, or None if the table does not exist yet."""
@@ -345,6 +354,7 @@ class VersionedTable:
             commit_time=commit_time,
             operation=operation,
             batch=batch,
+            name=self.name,
             schema=store.schema,
             layout=store.layout,
             segments=(*kept, *written),

@@ -1,6 +1,6 @@
 """Small exports full of odd rows. All names and damaged texts here are made up for the tests.
 
-Ids come from tiny ranges, so keys collide, get corrected, change season and go missing all the time.
+Ids come from tiny ranges, so keys keep colliding, being corrected, changing season and vanishing.
 """
 
 import json
@@ -11,9 +11,11 @@ from pitlake.sources.club_files import CLUB_FEEDS
 from pitlake.sources.feeds import Format
 
 BATCHES = [date(2021, 3, 21), date(2021, 3, 28), date(2021, 4, 1), date(2021, 4, 5)]
-TEXTS = ["Alba", "Alba", "alba ", " Ørn", "", "\\N", 'say "hi", ok', "two\nlines", "#1\\", "Straße"]
+TEXTS = ["Alba", "Alba", "alba ", " Ørn", "", "\\N"]
+TEXTS += ['say "hi", ok', "two\nlines", "#1\\", "Straße"]
 LAP_TEXTS = ["1:30.000", "1:30.000", "1:31.500", "0:00.000", "100:59.999", "1:60.000", "1:30.000\n"]
-CLOCKS = ["23:58:00", "23:58:00", "00:03:10", "11:58:00", "11:55:00", "25:00:00", "14:10", "", "\\N"]
+CLOCKS = ["23:58:00", "23:58:00", "00:03:10", "11:58:00", "11:55:00"]
+CLOCKS += ["25:00:00", "14:10", "", "\\N"]
 CSV_VALUES = ["1", "2", "2", "2020", "2021", '"2"', "-3", "+4", "", '""', "\\N", " 5", "99999999999"]
 CSV_VALUES += ["2021-02-28", "2021-02-30", "2021-2-3", '"a,""b"""', "é "]
 JSON_VALUES = [1, 1, 2, 2, -3, 2**40, 12.5, 3.0, "7", "\\N", "é", "", "1990-01-02", None, True]
@@ -74,7 +76,11 @@ def awkward_tables(seed):
         return {**details, "name": dice.name(), "nationality": maybe(TEXTS[:3])}
 
     def entry():
-        return {"race_id": maybe(races), "driver_id": maybe(drivers), "constructor_id": maybe(teams)}
+        return {
+            "race_id": maybe(races),
+            "driver_id": maybe(drivers),
+            "constructor_id": maybe(teams),
+        }
 
     def result():
         return {
@@ -82,12 +88,14 @@ def awkward_tables(seed):
             "result_id": dice.randrange(-20, 150),
             "grid": maybe(range(5)),
             "position": maybe([-1, 0, 1, 1, 1, 2, 3, 4, 10, 11]),
-            "position_text": maybe(["1", "007", "R", "-1", "1234567890", " 2", "٣", "4\n"]),
+            "position_text": maybe(["1", "007", "R", "R", "W", "-1", "1234567890", " 2", "٣", "4\n"]),
             "position_order": maybe(range(1, 5)),
             "points": maybe([None, -1, 0, 0, 1, 25]),
             "time": maybe(TEXTS),
             "milliseconds": maybe([90_000, 180_000]),
+            "fastest_lap_time": maybe([*LAP_TEXTS, "\\N"]),
             "fastest_lap_speed": maybe([201.125, 0.1]),
+            "status_id": maybe([1, 3, 4]),
         }
 
     def qualifying():
@@ -100,13 +108,18 @@ def awkward_tables(seed):
 
     def stop():
         timing = {"time": maybe(CLOCKS), "milliseconds": maybe([0, 20_000, 20_001, 24_500])}
-        return {**on_track(), **timing, "stop": maybe(["1", "01", "2", ""]), "duration": maybe(TEXTS)}
+        texts = {"stop": maybe(["1", "01", "2", ""]), "duration": maybe(TEXTS)}
+        return {**on_track(), **timing, **texts}
 
     def lap():
         key = on_track()
         times = [150_000, 150_001] if key["lap"] in (4, 5, 8) else [90_000] * 5 + [91_500, 89_999]
-        timing = {"time": maybe([*LAP_TEXTS, "\\N", ""]), "milliseconds": maybe([*times * 3, 0, -1])}
-        return {**key, **timing, "position": maybe(range(1, 6))}
+        return {
+            **key,
+            "position": maybe(range(1, 6)),
+            "time": maybe([*LAP_TEXTS, "\\N", ""]),
+            "milliseconds": maybe([*times * 3, 0, -1]),
+        }
 
     updates = [
         {"update_id": number, "driver_id": dice.choice(drivers), "dob": maybe(birthdays)}
@@ -140,7 +153,8 @@ def _club_files(dice):
         body = _body(dice, CLUB_FEEDS[feed.lower()])
         body = dice.choice([body] * 8 + [body[: len(body) // 2], "", None, "\n"])
         origin = {"provider": dice.choice(["ash", "Ash", "elm"]), "file_date": dice.choice(BATCHES)}
-        files += [{**origin, "feed": feed, "file_path": feed, "body": body}] * dice.choice([1, 1, 2])
+        file = {**origin, "feed": feed, "file_path": feed, "body": body}
+        files += [file] * dice.choice([1, 1, 2])
     dice.shuffle(files)
     return [{**file, "file_id": number} for number, file in enumerate(files)]
 

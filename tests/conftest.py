@@ -2,12 +2,9 @@ import os
 
 import pytest
 
-from pitlake.models import elo
-from pitlake.operators import checkpoints, graph, ordering, pairs
-from pitlake.session import start_session, temporary_settings
-from pitlake.tables import versioned
+from pitlake.session import start_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_exports
+from tests.support import plans_for_huge_inputs, write_exports
 
 
 @pytest.fixture(scope="session")
@@ -17,11 +14,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which compiling costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.sql.codegen.wholeStage": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "3",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any reliance on the session's time zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -45,8 +42,13 @@ def medium_exports():
 
 
 @pytest.fixture(scope="session")
-def awkward_exports(spark, tmp_path_factory):
-    return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
+def awkward_rows():
+    return awkward_tables(seed=7)
+
+
+@pytest.fixture(scope="session")
+def awkward_exports(spark, tmp_path_factory, awkward_rows):
+    return write_exports(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
 @pytest.fixture(scope="session")
@@ -55,14 +57,13 @@ def empty_exports(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Lower every size threshold, so that a few rows take the paths meant for very large inputs."""
-    monkeypatch.setattr(checkpoints, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(ordering, "SLICE_ROWS", 4)
-    monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(pairs, "TILE_ROWS", 2)
-    monkeypatch.setattr(graph, "MAX_FAN_OUT", 2)
-    monkeypatch.setattr(elo, "MAX_PAIRED_CREW", 2)
-    monkeypatch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_huge(spark):
+    with plans_for_huge_inputs(spark):
         yield
+
+
+@pytest.fixture(params=["ordinary", "as_if_huge"])
+def either_plan(request):
+    """Run a test twice: with the plans for small inputs and with those for very large ones."""
+    if request.param == "as_if_huge":
+        request.getfixturevalue("as_if_huge")

@@ -1,16 +1,51 @@
 """Writing small exports, and comparing Spark's results with SQL run by DuckDB."""
 
+import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pitlake.models import elo
+from pitlake.operators import ordering, pairs
+from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS
+from pitlake.tables import versioned
+
+
+@contextmanager
+def plans_for_huge_inputs(spark):
+    """Lower every size threshold, so that a few rows take the paths meant for very many."""
+    no_broadcasts = default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with pytest.MonkeyPatch.context() as patch, no_broadcasts:
+        patch.setattr(ordering, "SLICE_ROWS", 4)
+        patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
+        patch.setattr(pairs, "TILE_ROWS", 2)
+        patch.setattr(elo, "MAX_PAIRED_CREW", 2)
+        patch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
+        yield
+
+
+@contextmanager
+def started_together(request, check):
+    """Start ``check`` for the ``job`` of each selected test of a class; give the futures by job.
+
+    A job on a few rows spends its time on planning, so several fit side by side.
+    """
+    jobs = [test.callspec.params["job"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {job: pool.submit(check, job) for job in jobs}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def add_file(folder, table, rows):
@@ -43,6 +78,18 @@ def fetch(exports, sql):
     return connect(exports).execute(sql).fetchall()
 
 
+def plan(frame):
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder):
+    """The Parquet files under a folder, each with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def rows(frame):
     """A frame's rows as a multiset of tuples."""
     return Counter(map(tuple, frame.collect()))
