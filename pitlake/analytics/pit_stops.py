@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
@@ -14,21 +14,29 @@ from pitlake.sources.exports import Exports, on_calendar, timed
 from pitlake.sources.feeds import ENTRY, LAP, STOP
 
 
-def with_stop_laps(laps: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add ``stop_laps``: the distinct laps of that race at whose end the driver stopped."""
-    visits = stops.groupBy(*ENTRY).agg(F.collect_set("lap").alias("stop_laps"))
-    joined = laps.join(visits, ENTRY, "left")
-    return joined.withColumn("stop_laps", F.coalesce("stop_laps", F.array()))
+def with_stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Add each lap's ``stint`` and ``last_stop_lap``; the lap of a stop is the last of its stint.
+
+    The stops are sorted in among the laps, so one window does the work of a range join.
+    """
+    visits = stops.where("lap IS NOT NULL").select(*LAP).distinct()
+    so_far = Window.partitionBy(*ENTRY).orderBy("lap")
+    return (
+        laps.unionByName(visits.withColumn("stop_lap", F.col("lap")), allowMissingColumns=True)
+        .withColumn("stops_made", F.count("stop_lap").over(so_far))
+        .withColumn("last_stop_lap", F.max("stop_lap").over(so_far))
+        .where("stop_lap IS NULL")
+        .withColumn("stint", F.expr("int(stops_made) + IF(last_stop_lap = lap, 0, 1)"))
+        .drop("stop_lap", "stops_made")
+    )
 
 
 def stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Each stint's laps, mean time, and slope of time over lap number."""
-    stint = F.expr("1 + size(filter(stop_laps, stop_lap -> stop_lap < lap))")
     race = Window.partitionBy(*ENTRY).orderBy("lap")
     inside = F.lag("stint").over(race) == F.lead("stint").over(race)
     return (
-        with_stop_laps(timed(laps), stops)
-        .withColumn("stint", stint)
+        with_stints(timed(laps), stops)
         .withColumn("inner_lap", F.when(inside, F.col("lap")))
         .groupBy(*ENTRY, "stint")
         .agg(
@@ -42,25 +50,26 @@ def stints(laps: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def stop_costs(laps: DataFrame, stops: DataFrame) -> DataFrame:
-    """The time and places lost by each stop whose in-lap and out-lap are both timed."""
-    race = Window.partitionBy(*ENTRY).orderBy("lap")
+    """The time and places lost by each stop whose in-lap and out-lap are both timed.
+
+    The stops are sorted in among the laps and look at their neighbours, in place of three joins.
+    """
+    visits = stops.where("lap IS NOT NULL").select(*STOP, "lap")
+    rows = timed(laps).unionByName(visits, allowMissingColumns=True)
+    race = Window.partitionBy(*ENTRY).orderBy("number")
+
+    def on_lap(column: str, offset: int) -> Column:
+        return F.max(column).over(race.rangeBetween(offset, offset))
+
     whole_race = race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    neighboured = timed(laps).withColumns(
-        {
-            "median_ms": F.percentile("milliseconds", 0.5).over(whole_race),
-            "previous_lap": F.lag("lap").over(race),
-            "previous_position": F.lag("position").over(race),
-            "next_lap": F.lead("lap").over(race),
-            "next_position": F.lead("position").over(race),
-            "next_ms": F.lead("milliseconds").over(race),
-        }
-    )
-    costs = neighboured.where("next_lap - 1 = lap").selectExpr(
-        *LAP,
-        "double(milliseconds) + next_ms - 2 * median_ms AS time_lost_ms",
-        "IF(previous_lap + 1 = lap, next_position - previous_position, NULL) AS places_lost",
+    usual_ms = F.percentile("milliseconds", 0.5).over(whole_race)
+    time_lost = (on_lap("milliseconds", 0) - usual_ms) + (on_lap("milliseconds", 1) - usual_ms)
+    places_lost = on_lap("position", 1) - on_lap("position", -1)
+    return (
+        rows.withColumn("number", F.col("lap").cast("bigint"))
+        .select(*STOP, "lap", time_lost.alias("time_lost_ms"), places_lost.alias("places_lost"))
+        .where("stop IS NOT NULL AND time_lost_ms IS NOT NULL")
     )
-    return stops.join(costs, LAP).select(*STOP, "lap", "time_lost_ms", "places_lost")
 
 
 def crew_ranking(stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlake.analytics.pit_stops import with_stop_laps
+from pitlake.analytics.pit_stops import with_stints
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.dedup import latest_per_key
@@ -31,11 +31,11 @@ def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFr
     ``laps`` needs ``text_ms``, the time as printed. ``kind`` is 'timing_fault' if the lap is too
     fast or the printed time contradicts it, and 'incident' otherwise.
     """
-    last_stop = "array_max(filter(stop_laps, stop_lap -> stop_lap <= lap))"
+    timings = [*LAP, "milliseconds", "text_ms"]
     own_pace = F.median("milliseconds").over(Window.partitionBy(*ENTRY))
     racing = checkpoint(
-        with_stop_laps(laps.select(*LAP, "milliseconds", "text_ms"), stops)
-        .selectExpr("* EXCEPT (stop_laps)", f"bigint(lap) - nvl({last_stop}, 0) AS tyre_age")
+        with_stints(laps.select(*timings), stops)
+        .selectExpr(*timings, "bigint(lap) - nvl(last_stop_lap, 0) AS tyre_age")
         .where("tyre_age > 1")
         .withColumn("slowness", F.log(F.col("milliseconds") / own_pace))
     ).frame

@@ -72,8 +72,10 @@ def podium_chances(results: DataFrame) -> DataFrame:
 
 def pace_examples(laps: DataFrame, qualifying: DataFrame, races: DataFrame) -> DataFrame:
     """The entries with enough timed laps and a first qualifying time, and their median lap."""
+    # Partial medians hold every value, so shuffling the plain rows first is cheaper.
     pace = (
         timed(laps)
+        .repartition(*ENTRY)
         .groupBy(*ENTRY)
         .agg(F.count("*").alias("laps"), F.median("milliseconds").alias("median_ms"))
         .where(F.col("laps") >= MIN_LAPS)

@@ -50,23 +50,24 @@ def prestige_scores(results: DataFrame) -> DataFrame:
     """A PageRank of drivers, in which every finisher votes for whoever came in just ahead."""
     place = ["race_id", "position"]
     finishes = checkpoint(results.where("position IS NOT NULL").select("driver_id", *place)).frame
-    places = finishes.groupBy(*place).agg(
-        F.count("*").alias("holders"), F.min("driver_id").alias("lowest")
-    )
-    # A place that several drivers share receives its votes through a relay.
-    holder = F.when(F.col("holders") == 1, vertex("lowest")).otherwise(relay(*place))
-    places = places.select(*place, F.struct(holder.alias("node"), "holders").alias("own"))
+    holders = "struct(position, count(*) AS holders, min(driver_id) AS one, max(driver_id) AS other)"
+    places = finishes.groupBy(*place).agg(F.expr(holders).alias("own"))
     ordered = ordered_window(places, ["race_id"], ["position"], ahead=previous_value("own"))
-    placed = checkpoint(
-        finishes.join(lookup(ordered), place).select(
-            vertex("driver_id").alias("driver"), "own", "ahead"
-        )
-    ).frame
-
-    votes = placed.where("ahead IS NOT NULL").select("driver", "ahead.node", "ahead.holders")
-    shared_out = placed.where("own.holders > 1").selectExpr("own.node", "driver", "1L")
-    links = votes.union(shared_out).toDF("source", "target", "votes")
-    nodes = placed.selectExpr("explode(array(driver, own.node)) AS node").distinct()
+    placed = finishes.join(lookup(ordered), place)
+
+    # A place that more than two drivers share receives its votes through a relay.
+    direct = F.col("holders") <= 2
+    receivers = F.array_distinct(F.array(vertex("one"), vertex("other")))
+    voters = placed.where("ahead IS NOT NULL").select("driver_id", "race_id", "ahead.*")
+    votes = voters.select(
+        vertex("driver_id").alias("source"),
+        F.explode(F.when(direct, receivers).otherwise(F.array(relay(*place)))).alias("target"),
+        F.when(direct, 1).otherwise(F.col("holders")).alias("votes"),
+    )
+    crowded = placed.where("own.holders > 2")
+    links = votes.union(crowded.select(relay(*place), vertex("driver_id"), F.lit(1)))
+    drivers = finishes.select(vertex("driver_id").alias("node"))
+    nodes = drivers.union(crowded.select(relay(*place))).distinct()
     return pagerank(nodes, links, DAMPING, PRESTIGE_TOLERANCE).toDF("driver_id", "score")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 9
 _HOPS_PER_CONTRACTION = 5
 
 
@@ -155,10 +155,11 @@ def _mirrored(links: DataFrame) -> DataFrame:
 def _along(edges: Checkpoint, state: DataFrame) -> DataFrame:
     """Each edge with the state of its source."""
     sources = state.withColumnRenamed("node", "source")
-    if not edges.is_small:
-        # Only after a shuffle of both sides can adaptive execution split a source with many edges.
-        sources = sources.hint("rebalance")
-    return sources.join(edges.join_side, "source")
+    if edges.is_small:
+        return sources.join(edges.join_side, "source")
+    # Only after a shuffle of both sides can adaptive execution split a source with many edges.
+    # Hashing the state, which has one row per node, saves sorting the edges at every step.
+    return edges.frame.join(sources.hint("rebalance").hint("shuffle_hash"), "source")
 
 
 def _first_nearby(edges: Checkpoint, seed: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.frames import shuffle_tasks
 from pitlake.operators.pairs import pairs_within
 
 MAX_EDITS = 2
@@ -45,9 +46,11 @@ def near_spellings(texts: DataFrame) -> DataFrame:
     head = pieces("0", "first", "0")
     middle = pieces("first + 1", "second", "shift")
     tail = pieces("second + 1", str(_PIECES), "longer")
+    # Each text grows into dozens of rows, so the tasks must not be sized by their input.
     signed = (
         texts.select("block", "text")
         .distinct()
+        .repartition(shuffle_tasks(texts.sparkSession))
         .selectExpr("*", f"inline(array({patterns})) AS (first, second, longer, shift)")
         .withColumn("short_length", F.expr("length(text) - longer"))
         .where("short_length >= 0")

@@ -114,10 +114,12 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
 def _stops_with_laps(readings: DataFrame) -> DataFrame:
     stops = readings.where("feed = 'stops'").withColumnRenamed("milliseconds", "stop_ms")
     laps = readings.where("feed = 'laps'").withColumnRenamed("milliseconds", "lap_ms")
+    # Few laps have a stop, so their repeats are dropped after the join and not before it.
     return (
         stops.select(*_STOP_READING, "lap", "stop_ms")
         .distinct()
-        .join(laps.select(*_LAP_READING, "lap_ms", "position").distinct(), _LAP_READING)
+        .join(laps.select(*_LAP_READING, "lap_ms", "position"), _LAP_READING)
+        .distinct()
     )
 
 

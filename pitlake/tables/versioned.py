@@ -21,7 +21,7 @@ from pitlake.tables.merge import Merge, spelled_out, within_reach
 from pitlake.tables.segments import ADOPTED, RETIRED_ID, ROW_ID, SegmentStore, retiring
 
 # Below this size, joining a whole table costs less than looking at the source a second time.
-NARROW_TARGET_ABOVE_ROWS = 2_000_000
+NARROW_TARGET_ABOVE_ROWS = 20_000_000
 _PATH_PROPERTY = "pitlake.path"
 
 
