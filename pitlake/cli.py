@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 import pitlake
 from pitlake.lake import Lake
 from pitlake.plans.ingest import WEEKLY_EXPORT
-from pitlake.plans.weekly import land_exports, run_weekly, weekly_jobs
+from pitlake.plans.weekly import export_raw_files, land_exports, run_weekly, weekly_jobs
 from pitlake.scratch import scratch_scope
 from pitlake.session import start_session
 from pitlake.sources.exports import Exports
@@ -47,6 +47,13 @@ def land(spark: SparkSession, options: Namespace) -> None:
         print(feed, *file_dates)
 
 
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Append the lake's new raw batches to the exported tables that reports and streams read."""
+    exported = export_raw_files(Lake(spark, options.lake), Exports(spark, options.exports))
+    for feed, file_dates in exported.items():
+        print(feed, *file_dates)
+
+
 def schema(spark: SparkSession, options: Namespace) -> None:
     """Show the fields and types that a JSON delivery really has, declared or not."""
     Lake(spark, options.lake).raw.read_inferred(FEEDS[options.feed], options.date).printSchema()
@@ -65,8 +72,8 @@ def rerun(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL query over the lake's tables, such as racing_presentation.driver_standings."""
-    Lake(spark, options.lake, options.name).register_tables()
+    """Run a SQL query over the lake's tables, as they are or as they were at an instant."""
+    Lake(spark, options.lake).create_views(options.as_of)
     _deliver(spark.sql(options.query), options.output)
 
 
@@ -117,6 +124,11 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
         _show(rows)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pitlake", description=pitlake.__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -136,6 +148,7 @@ def _parser() -> ArgumentParser:
         "stream": {"choices": [name for name in names if name.startswith("stream_")]},
         "--name": {"default": "racing", "help": "prefix of the lake's databases"},
         "--source": {"default": WEEKLY_EXPORT, "help": "stamped on loaded rows"},
+        "--as-of": {"type": _instant, "help": "an ISO date and time, by default in UTC"},
         "--output": {"help": "a new Parquet folder; without it the first rows are printed"},
         "--retain-hours": {
             "type": float,
@@ -145,10 +158,11 @@ def _parser() -> ArgumentParser:
     }
     usages = {
         land: "lake exports",
+        export: "lake exports",
         schema: "lake feed date",
         weekly: "lake dates --name --source",
         rerun: "lake job date --name --source",
-        sql: "lake query --name --output",
+        sql: "lake query --as-of --output",
         history: "table",
         restore: "table version",
         convert: "table",

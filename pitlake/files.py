@@ -25,6 +25,15 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(path).getFileSystem(settings)
 
+    def absolute(self, path: str) -> str:
+        """The path without a last slash, and resolved if it is relative.
+
+        Readers and the catalog would resolve a relative path against different folders.
+        """
+        if self._path(path).isAbsolute():
+            return path.rstrip("/")
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

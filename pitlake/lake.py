@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,17 @@ class Lake:
             if table.head:
                 table.register()
 
+    def create_views(self, instant: datetime | None = None) -> None:
+        """Give this session a view of each table under its bare name, as of now or of an instant.
+
+        A table that has no readable version for that time gets no view.
+        """
+        for name in TABLES:
+            self.spark.catalog.dropTempView(name)
+            with suppress(VersionUnavailable):
+                table = self.table(name)
+                (table.read_as_of(instant) if instant else table.read()).createTempView(name)
+
     def batch_commit(self, table: str, file_date: date) -> Commit:
         """The commit that last applied a batch to a table."""
         commits = self.table(table).commits_of(str(file_date))

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from pitlake.operators.checkpoints import checkpoint
@@ -25,14 +24,9 @@ from pitlake.tables.maintenance import compact_if_fragmented
 from pitlake.tables.versioned import VersionedTable
 
 PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
+MIN_STATE_PARTITIONS = 8
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -78,25 +72,27 @@ def for_each_portion(
                 rows = spark.read.schema(rows.schema).parquet(checkpoint(rows).folder)
             apply(Portion(rows, f"portion-{number}"))
 
-    writer = stream.writeStream.outputMode("update" if stateful else "append")
-    _drain(spark, writer.foreachBatch(handle), folder)
-
-
-def append_to_table(stream: DataFrame, folder: str) -> str:
-    """Append what the stream emits since the last run on ``folder``, and return the table's path.
-
-    The file sink lists each portion's files in a log of its own, which readers follow.
-    """
-    path = f"{folder}/rows"
-    _drain(stream.sparkSession, stream.writeStream.format("parquet").option("path", path), folder)
-    return path
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    resumable = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
-    with default_settings(spark, _STATE_ON_DISK):
-        query = resumable.start()
+    writer = (
+        stream.writeStream.outputMode("update" if stateful else "append")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(availableNow=True)
+    )
+    with default_settings(spark, _state_settings(spark) if stateful else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State in RocksDB, in one partition per core; a stream keeps those of its first run."""
+    store = "spark.sql.streaming.stateStore"
+    partitions = max(MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return {
+        f"{store}.providerClass": _ROCKSDB,
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{store}.rocksdb.trackTotalNumberOfRows": "false",
+        "spark.sql.shuffle.partitions": str(partitions),
+    }

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.files import Files
 from pitlake.functions.times import SECONDS_PER_DAY, clock_seconds, utc_timestamp
 from pitlake.operators.dedup import with_complete_key
 from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
 from pitlake.sources.feeds import LAP, STOP
-from pitlake.streaming.runner import Portion, append_to_table, follow, for_each_portion, read_stream
+from pitlake.streaming.runner import Portion, follow, for_each_portion, read_stream
 from pitlake.tables.commits import Layout
 from pitlake.tables.merge import Merge
 from pitlake.tables.versioned import VersionedTable
@@ -28,10 +29,25 @@ _MATCHES_SCHEMA = """
 
 
 def pass_on_once(stops: DataFrame, folder: str) -> DataFrame:
-    """Append each distinct reading the first time it comes, whichever batch brings it."""
-    readings = stops.drop("file_date").dropDuplicates()
-    path = append_to_table(readings, folder)
-    return stops.sparkSession.read.schema(readings.schema).parquet(path)
+    """Append each distinct reading to ``<folder>/readings`` the first time it comes.
+
+    A streaming ``dropDuplicates`` sends every copy of a reading to one task. An aggregate folds
+    them before the shuffle, and a reading is new if it was first and last seen in the same portion.
+    """
+    readings = stops.drop("file_date")
+    table = VersionedTable(stops.sparkSession, f"{folder}/readings")
+    table.create(readings.schema)
+    sightings = (
+        readings.withColumn("portion_time", F.current_timestamp())
+        .groupBy(*readings.columns)
+        .agg((F.min("portion_time") == F.max("portion_time")).alias("is_new"))
+    )
+
+    def store(new: Portion) -> None:
+        new.write_once(table, partial(table.append, new.rows))
+
+    for_each_portion(sightings.where("is_new"), folder, store, stateful=True)
+    return table.read()
 
 
 def stop_events(stops: DataFrame, races: DataFrame) -> DataFrame:
@@ -50,18 +66,26 @@ def stop_events(stops: DataFrame, races: DataFrame) -> DataFrame:
 def count_pit_lane_traffic(stops: DataFrame, races: DataFrame, folder: str) -> DataFrame:
     """Keep ``<folder>/traffic``: stops and drivers per race in ten-minute windows, every five.
 
-    The stops are dated by a first stream without state, because only there can adaptive execution
-    split a hot race in the join. A second stream counts them.
+    A first stream, without state, dates the stops and folds each portion's copies; only there can
+    adaptive execution split a hot race in the join. A second stream drops the remaining repeats,
+    also those of a portion that the first wrote twice, and counts.
 
     A stream cannot count distinct values. So each stop also leaves a mark that names only its
     driver; once repeats are dropped, plain counts of the two kinds give both figures.
     """
     spark = stops.sparkSession
-    dated = stop_events(stops, races)
-    events = follow(spark, append_to_table(dated, f"{folder}/events"), dated.schema)
+    dated, path = stop_events(stops, races), f"{folder}/events/rows"
+    Files(spark, path).make_folder(path)
+
+    def hand_on(portion: Portion) -> None:
+        portion.rows.distinct().write.parquet(path, mode="append")
+
+    for_each_portion(dated, f"{folder}/events", hand_on)
+
     window = F.window("happened", "10 minutes", "5 minutes")
     counts = (
-        events.withColumn("window_start", window["start"])
+        follow(spark, path, dated.schema)
+        .withColumn("window_start", window["start"])
         .selectExpr(*_WINDOW, "driver_id", "stack(2, stop, happened, NULL, NULL) AS (stop, time)")
         .dropDuplicates()
         .groupBy(*_WINDOW)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake.files import Files
 from pitlake.operators.frames import shuffle_tasks
 from pitlake.session import default_settings
 
@@ -17,7 +18,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables lie under ``location``, unless it exists."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location!r}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {_location_clause(spark, location)}")
 
 
 def save_managed(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -33,7 +34,7 @@ def save_managed(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -
 def read_partitioned(spark: SparkSession, name: str) -> DataFrame:
     """Read the whole of a table with very many partitions; Spark caches the listing made here."""
     with _listing_in_bulk(spark):
-        spark.table(name).inputFiles()
+        spark.table(name).isEmpty()
     return spark.table(name)
 
 
@@ -50,7 +51,7 @@ def register_folder(
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} "
-        f"LOCATION {folder!r} {_properties_clause(properties)}"
+        f"{_location_clause(spark, folder)} {_properties_clause(properties)}"
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)
@@ -141,6 +142,10 @@ def _release_name(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
+def _location_clause(spark: SparkSession, folder: str) -> str:
+    return f"LOCATION {Files(spark, folder).absolute(folder)!r}"
+
+
 def _properties_clause(properties: Mapping[str, str] | None) -> str:
     entries = ", ".join(f"{key!r} = {value!r}" for key, value in (properties or {}).items())
     return f"TBLPROPERTIES ({entries})" if entries else ""

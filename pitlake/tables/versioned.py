@@ -53,8 +53,8 @@ class VersionedTable:
         before_commit: Callable[[VersionedTable, Commit], None] | None = None,
     ):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.files = Files(spark, self.path)
+        self.files = Files(spark, path)
+        self.path = self.files.absolute(path)
         self.log = CommitLog(self.files, self.path)
         self._name = name
         self._first_layout = layout

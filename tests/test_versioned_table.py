@@ -1,5 +1,6 @@
 """Merging, updating, deleting and travelling in time. The people in these tests are made up."""
 
+import os
 import random
 import shutil
 from datetime import date, datetime, timedelta, timezone
@@ -218,7 +219,7 @@ def test_sql_sees_each_new_version_under_the_tables_name(spark, tmp_path, frame,
     def by_name():
         return spark.sql(f"SELECT id, season, points FROM {name}")
 
-    table = VersionedTable(spark, str(tmp_path), Layout(("season",)), name)
+    table = VersionedTable(spark, os.path.relpath(tmp_path), Layout(("season",)), name)
     table.create(SCHEMA)
     assert_rows(by_name(), [])
     table.append(frame((1, 1, 1), (2, None, 2)))

@@ -1,6 +1,7 @@
 """A lake through two weeks, run from the command line. All names in the files are made up."""
 
 import json
+import os
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
@@ -13,7 +14,9 @@ from pitlake.lake import Lake
 from pitlake.plans import ingest
 from pitlake.plans.erasure import ErasureIncomplete, erase
 from pitlake.plans.runs import RunFailed
+from pitlake.quality.loads import results_per_race
 from pitlake.scratch import shared_folder
+from pitlake.sources.exports import Exports
 from pitlake.tables.maintenance import rows_on_disk, vacuum
 from pitlake.tables.versioned import AmbiguousMerge, VersionUnavailable
 from tests.support import assert_rows, rows
@@ -152,7 +155,6 @@ def test_erasure_names_the_files_of_earlier_runs_and_succeeds_once_they_are_gone
 
 def test_table_commands_roll_back_compact_and_expire(copied, capsys):
     table = copied.table("results")
-    copied.register_tables()
     run("restore", table.path, 0)
     run("compact", table.path)
     run("history", table.path)
@@ -160,11 +162,24 @@ def test_table_commands_roll_back_compact_and_expire(copied, capsys):
     run("vacuum", table.path, "--retain-hours", 0)
     assert capsys.readouterr().out.count(table.path) == 2
 
-    query = f"SELECT max(file_date) FROM {copied.name}_processed.results"
-    run("sql", copied.root, query, "--name", copied.name)
+    run("sql", copied.root, "SELECT max(file_date) FROM results")
     assert str(FIRST) in capsys.readouterr().out
 
 
+def test_sql_can_ask_for_the_lake_as_it_was(loaded, capsys):
+    before_penalty = loaded.batch_commit("driver_standings", FIRST).commit_time
+    leader = "SELECT driver_name FROM driver_standings WHERE race_year = 2021 AND rank = 1"
+    run("sql", os.path.relpath(loaded.root), leader, "--as-of", before_penalty)
+    assert ANN in capsys.readouterr().out
+
+
+def test_raw_files_are_exported_once_and_then_feed_the_reports(spark, loaded, tmp_path):
+    for _ in range(2):
+        run("export", loaded.root, tmp_path)
+    assert Exports(spark, str(tmp_path)).table("raw_results").count() == 5
+    assert_rows(results_per_race(spark, str(tmp_path)), [(2, 2), (1, 1)])
+
+
 def test_the_schema_command_shows_what_was_delivered(loaded, capsys):
     run("schema", loaded.root, "pit_stops", FIRST)
     assert "stop: long" in capsys.readouterr().out
