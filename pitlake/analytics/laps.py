@@ -43,7 +43,7 @@ def lap_records(laps: DataFrame, races: DataFrame, places: int) -> DataFrame:
 
 
 def race_trace(laps: DataFrame) -> DataFrame:
-    """Elapsed time, running order, gap and interval after each lap of an unbroken run from lap 1."""
+    """Elapsed time, running order, gap and interval for each lap of an unbroken run from lap 1."""
     so_far = Window.partitionBy(*ENTRY).orderBy("lap").rowsBetween(Window.unboundedPreceding, 0)
     elapsed = (
         timed(laps)
@@ -91,7 +91,7 @@ def places_won_and_lost(laps: DataFrame) -> DataFrame:
 
 
 def slow_periods(laps: DataFrame, ratio: float = CAUTION_RATIO) -> DataFrame:
-    """The runs of laps in which the field's median time exceeded ``ratio`` times the race's norm."""
+    """The runs of laps in which the field's median exceeded ``ratio`` times the race's norm."""
     times = timed(laps).select("race_id", "lap", "milliseconds")
     field = exact_median(times, ["race_id", "lap"], "milliseconds", "field_ms")
     race = Window.partitionBy("race_id")

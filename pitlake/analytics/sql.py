@@ -36,7 +36,8 @@ WITH {SEASON_RESULTS}, totals AS (
     FROM (SELECT DISTINCT race_year, round FROM season_results) r
     JOIN season_results s USING (race_year) WHERE s.round <= r.round GROUP BY ALL)
 SELECT *,
-       rank() OVER (PARTITION BY race_year, round ORDER BY total_points DESC, wins DESC)::INT AS rank,
+       rank() OVER (
+           PARTITION BY race_year, round ORDER BY total_points DESC, wins DESC)::INT AS rank,
        max(total_points) OVER (PARTITION BY race_year, round) - total_points AS points_behind
 FROM totals"""
 
@@ -73,7 +74,8 @@ DRIVER_CAREERS = f"""
 WITH {SEASON_RESULTS}, numbered AS (
     SELECT *, row_number() OVER career AS start_number,
            lag(constructor_id IGNORE NULLS) OVER career AS last_team
-    FROM season_results WINDOW career AS (PARTITION BY driver_id ORDER BY race_year, round, race_id)),
+    FROM season_results
+    WINDOW career AS (PARTITION BY driver_id ORDER BY race_year, round, race_id)),
 runs AS (
     SELECT *, start_number - max(IF(points > 0, 0, start_number))
                   OVER (PARTITION BY driver_id ORDER BY start_number) AS run
@@ -81,7 +83,8 @@ runs AS (
 SELECT driver_id, min(race_year) AS first_year, max(race_year) AS last_year, count(*) AS entries,
        count(*) FILTER (position = 1) AS wins, count(*) FILTER (position IN (1, 2, 3)) AS podiums,
        coalesce(sum(points), 0)::BIGINT AS total_points,
-       count(*) FILTER (constructor_id != last_team) AS team_changes, max(run) AS longest_scoring_run
+       count(*) FILTER (constructor_id != last_team) AS team_changes,
+       max(run) AS longest_scoring_run
 FROM runs GROUP BY driver_id"""
 
 TEAMMATE_HEAD_TO_HEAD = f"""
@@ -89,7 +92,8 @@ WITH {SEASON_RESULTS}
 SELECT race_year, constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
        count(*) AS races, count(*) FILTER (a.position_order < b.position_order) AS a_ahead,
        count(*) FILTER (b.position_order < a.position_order) AS b_ahead,
-       coalesce(sum(a.points), 0)::BIGINT AS a_points, coalesce(sum(b.points), 0)::BIGINT AS b_points
+       coalesce(sum(a.points), 0)::BIGINT AS a_points,
+       coalesce(sum(b.points), 0)::BIGINT AS b_points
 FROM season_results a JOIN season_results b USING (race_year, race_id, constructor_id)
 WHERE a.driver_id < b.driver_id GROUP BY ALL"""
 

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
-from pitlake.sources.exports import Exports
+from pitlake.sources.exports import Exports, on_calendar
 from pitlake.sources.feeds import ENTRY, LAP
 
 # A rival who stays out longer than this is on another strategy, not answering a stop.
 RESPONSE_LAPS = 3
 
 
-def strategy_outcomes(results: DataFrame, stops: DataFrame) -> DataFrame:
+def strategy_outcomes(results: DataFrame, stops: DataFrame, races: DataFrame) -> DataFrame:
     """Per circuit and number of stops, how the finishers from the grid fared."""
-    covered = lookup(stops.select("race_id").distinct())
+    covered = on_calendar(stops.select("race_id").distinct(), races).select("race_id", "circuit_id")
     visits = stops.groupBy(*ENTRY).agg(F.count("*").alias("stops"), F.min("lap").alias("first_lap"))
     return (
         results.where("grid >= 1 AND position IS NOT NULL")
-        .join(covered, "race_id", "left_semi")
+        .join(lookup(covered), "race_id")
         .join(visits, ENTRY, "left")
         .groupBy("circuit_id", F.zeroifnull("stops").alias("stops"))
         .agg(
@@ -70,7 +70,7 @@ def pit_strategies(spark: SparkSession, sf_dir: str) -> DataFrame:
     recorded stop are left out, so that a gap in the feed does not pass for a no-stop race.
     """
     exports = Exports(spark, sf_dir)
-    return strategy_outcomes(exports.season_results(), exports.stops())
+    return strategy_outcomes(exports.results(), exports.stops(), exports.races())
 
 
 def undercut_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def race_pace_forecast(examples: DataFrame) -> DataFrame:
     newest = F.col("race_year") == examples.figures["newest"]
     training = examples.frame.where(~newest).withColumn("ratio", F.try_divide("median_ms", "q1_ms"))
     overall = training.selectExpr(
-        "nvl(percentile_approx(ratio, 0.5), 1) AS ratio", "percentile_approx(median_ms, 0.5) AS pace"
+        "nvl(percentile_approx(ratio, 0.5), 1) AS ratio",
+        "percentile_approx(median_ms, 0.5) AS pace",
     ).first()
     trust = f"count(ratio) / (count(ratio) + {PRIOR_STARTS})"
     circuits = training.groupBy("circuit_id").agg(

@@ -58,7 +58,8 @@ def resolve_identities(records: DataFrame, results: DataFrame) -> DataFrame:
 
 def _newest_known(column: str) -> Column:
     """An aggregate for the latest non-null value of a column, the greatest on a tie."""
-    return F.max_by(column, F.when(F.isnotnull(column), F.struct("file_date", column))).alias(column)
+    recency = F.when(F.isnotnull(column), F.struct("file_date", column))
+    return F.max_by(column, recency).alias(column)
 
 
 def _dated_matches(aliases: DataFrame) -> DataFrame:

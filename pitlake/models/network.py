@@ -37,7 +37,9 @@ def distances_to_top_winner(results: DataFrame) -> DataFrame:
 
     # The usual crew of two is linked directly, and a larger one through its relay.
     members = entries.where("constructor_id IS NOT NULL")
-    crews = members.groupBy(*_CREW).agg(F.count("*").alias("size"), F.min("driver_id").alias("lead"))
+    crews = members.groupBy(*_CREW).agg(
+        F.count("*").alias("size"), F.min("driver_id").alias("lead")
+    )
     centre = F.when(F.col("size") == 2, vertex("lead")).otherwise(relay(*_CREW))
     teammates = members.join(lookup(crews.where("size > 1")), _CREW)
     links = teammates.select(vertex("driver_id").alias("source"), centre.alias("target"))
@@ -50,8 +52,13 @@ def prestige_scores(results: DataFrame) -> DataFrame:
     """A PageRank of drivers, in which every finisher votes for whoever came in just ahead."""
     place = ["race_id", "position"]
     finishes = checkpoint(results.where("position IS NOT NULL").select("driver_id", *place)).frame
-    holders = "struct(position, count(*) AS holders, min(driver_id) AS one, max(driver_id) AS other)"
-    places = finishes.groupBy(*place).agg(F.expr(holders).alias("own"))
+    holders = F.struct(
+        "position",
+        F.count("*").alias("holders"),
+        F.min("driver_id").alias("one"),
+        F.max("driver_id").alias("other"),
+    )
+    places = finishes.groupBy(*place).agg(holders.alias("own"))
     ordered = ordered_window(places, ["race_id"], ["position"], ahead=previous_value("own"))
     placed = finishes.join(lookup(ordered), place)
 

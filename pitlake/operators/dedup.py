@@ -50,8 +50,8 @@ def latest_per_key(batches: DataFrame, key: Sequence[str], lowest: str | None =
 def upserted(batches: DataFrame, key: Sequence[str]) -> DataFrame:
     """What a table would hold after upserting every batch on ``key``, without storing it.
 
-    A complete key keeps its latest row. A key with a null never matches, so it stays once per
-    batch.
+    A complete key keeps its latest row. A key with a null never matches, so each batch's distinct
+    rows of that kind all stay.
     """
-    apart = batches.withColumn("_batch", F.expr(f"CASE WHEN {has_null(key)} THEN file_date END"))
-    return keep_first(apart, [*key, "_batch"], F.desc("file_date")).drop("_batch")
+    apart = batches.withColumn("_row", F.when(F.expr(has_null(key)), F.struct(*batches.columns)))
+    return keep_first(apart, [*key, "_row"], F.desc("file_date")).drop("_row")

@@ -68,7 +68,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each vertex ``id`` that the ``origins`` reach, its ``hops``, and the id it is reached ``via``.
+    """Each vertex ``id`` that the origins reach, its ``hops``, and the id it is reached ``via``.
 
     ``links`` holds undirected ``(source, target)`` and ``origins`` holds ``node``. Passing a relay
     costs no hop. Of several equally short ways, the one through the lowest id is given.

@@ -91,7 +91,7 @@ def previous_value(column: str) -> Measure:
 
 
 def running_sum(column: str) -> Measure:
-    """The sum of a column without nulls up to and including the row. The order must have no ties."""
+    """The sum of a column without nulls through this row. The order must have no ties."""
     return Measure(
         within=lambda window: F.sum(column).over(_so_far(window)),
         summary=F.sum(column),

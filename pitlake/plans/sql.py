@@ -21,7 +21,8 @@ def _upserted(rows: str, key: str) -> str:
 
 KEPT_RESULTS = """kept AS (
     SELECT * FROM raw_results
-    QUALIFY row_number() OVER (PARTITION BY file_date, race_id, driver_id ORDER BY result_id) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY file_date, race_id, driver_id ORDER BY result_id) = 1)"""
 
 _DESCRIBED = f"""
     race_id, r.year AS race_year, nullif(r.name, '') AS race_name,
@@ -162,6 +163,8 @@ def _arrivals(job: str, rows: str, key: str, nulls_match: bool = False) -> str:
     return f"SELECT '{job}', min(file_date), DATE '9999-12-31' FROM {rows} GROUP BY {key}{apart}"
 
 
+_DRIVER_SEASON = "race_year, driver_name, driver_nationality"
+
 TABLE_SIZES_PER_BATCH = f"""
 WITH {WRITTEN_RESULTS}, {OFFERS}, presence(job, since, until) AS (
     SELECT 'ingest_circuits', file_date, file_date FROM raw_circuits
@@ -173,8 +176,8 @@ WITH {WRITTEN_RESULTS}, {OFFERS}, presence(job, since, until) AS (
     UNION ALL {_arrivals("ingest_lap_times", "raw_lap_times", "race_id, driver_id, lap")}
     UNION ALL {_arrivals("ingest_qualifying", "raw_qualifying", "qualify_id, race_id")}
     UNION ALL {_arrivals("race_results", "written", "race_id, driver_id")}
-    UNION ALL {_arrivals("driver_standings", "written", "race_year, driver_name, driver_nationality", True)}
-    UNION ALL {_arrivals("constructor_standings", "written", "race_year, team", True)}
+    UNION ALL {_arrivals("driver_standings", "written", _DRIVER_SEASON, nulls_match=True)}
+    UNION ALL {_arrivals("constructor_standings", "written", "race_year, team", nulls_match=True)}
     UNION ALL {_arrivals("calculated_race_results", "offers", "race_id, driver_id")}),
 batches AS (
     SELECT file_date FROM raw_circuits UNION SELECT file_date FROM raw_races
@@ -195,7 +198,8 @@ PROGRESS_PER_BATCH = f"""
 WITH {WRITTEN_RESULTS}, {OFFERS}, writes AS (
     SELECT 'ingest_results' AS job, points, file_date AS since,
            CASE WHEN race_id IS NOT NULL THEN
-               lead(file_date) OVER (PARTITION BY result_id, race_id ORDER BY file_date) END AS until
+               lead(file_date) OVER (PARTITION BY result_id, race_id ORDER BY file_date)
+           END AS until
     FROM kept
     UNION ALL SELECT 'race_results', points, file_date,
            lead(file_date) OVER (PARTITION BY race_id, driver_id ORDER BY file_date) FROM written
@@ -335,14 +339,15 @@ runs AS (
                PARTITION BY driver_id, name.forename, name.surname, number, nationality
                ORDER BY file_date) AS run
     FROM raw_drivers JOIN snapshots USING (file_date))
-SELECT driver_id, min(file_date) AS valid_from, nullif(max(following), DATE '9999-12-31') AS valid_to,
+SELECT driver_id, min(file_date) AS valid_from,
+       nullif(max(following), DATE '9999-12-31') AS valid_to,
        forename, surname, number, nationality
 FROM runs GROUP BY driver_id, forename, surname, number, nationality, run"""
 
 
 def _csv_number(place: int, name: str, sql_type: str = "INT") -> str:
-    field = f"f[{place}]"
-    return f"IF(regexp_full_match({field}, '-?[0-9]+'), try_cast({field} AS {sql_type}), NULL) AS {name}"
+    plain = f"regexp_full_match(f[{place}], '-?[0-9]+')"
+    return f"IF({plain}, try_cast(f[{place}] AS {sql_type}), NULL) AS {name}"
 
 
 def _json_numbers(sql_type: str, *fields: str) -> str:
@@ -390,7 +395,8 @@ CLUB_DRIVERS = f"""
 WITH {CSV_LINES}, {JSON_LINES}
 SELECT file_id, {_json_numbers("BIGINT", "driverId")}, {_json_texts("driverRef")},
        {_json_numbers("INT", "number")}, {_json_texts("code")}, o ->> '$.name.forename' AS forename,
-       o ->> '$.name.surname' AS surname, {_date("o ->> 'dob'")} AS dob, {_json_texts("nationality")}
+       o ->> '$.name.surname' AS surname, {_date("o ->> 'dob'")} AS dob,
+       {_json_texts("nationality")}
 FROM json_lines WHERE feed = 'drivers' AND driver_id IS NOT NULL"""
 
 CLUB_PIT_STOPS = f"""

@@ -206,7 +206,8 @@ typed AS (
 SELECT file_date, field,
        CASE WHEN bool_and(whole) FILTER (kind IS NOT NULL) THEN 'bigint'
             WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' WHEN bool_and(kind = 'OBJECT') THEN 'struct'
+            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+            WHEN bool_and(kind = 'OBJECT') THEN 'struct'
             WHEN bool_and(kind = 'ARRAY') THEN 'array' ELSE 'string' END AS inferred_type,
        count(*) AS present, count(kind) AS filled
 FROM typed GROUP BY file_date, field"""

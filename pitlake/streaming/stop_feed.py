@@ -128,7 +128,7 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
         matches.append(found.join(matches.read().where(touched), _STOP_READING, "left_anti"), label)
 
     def apply(portion: Portion) -> None:
-        portion.write_once(arrived, partial(arrived.append, portion.rows))
+        portion.write_once(arrived, partial(arrived.append, portion.rows.distinct()))
         portion.write_once(matches, add_matches)
 
     for_each_portion(both, folder, apply)
@@ -138,7 +138,7 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
 def _stops_with_laps(readings: DataFrame) -> DataFrame:
     stops = readings.where("feed = 'stops'").withColumnRenamed("milliseconds", "stop_ms")
     laps = readings.where("feed = 'laps'").withColumnRenamed("milliseconds", "lap_ms")
-    # Few laps have a stop, so their repeats are dropped after the join and not before it.
+    # Few laps have a stop, so a lap that came in several portions is made single after the join.
     return (
         stops.select(*_STOP_READING, "lap", "stop_ms")
         .distinct()

@@ -14,10 +14,11 @@ BATCHES = [date(2021, 3, 21), date(2021, 3, 28), date(2021, 4, 1), date(2021, 4,
 TEXTS = ["Alba", "Alba", "alba ", " Ørn", "", "\\N"]
 TEXTS += ['say "hi", ok', "two\nlines", "#1\\", "Straße"]
 LAP_TEXTS = ["1:30.000", "1:30.000", "1:31.500", "0:00.000", "100:59.999", "1:60.000", "1:30.000\n"]
+POSITION_TEXTS = ["1", "007", "R", "R", "W", "-1", "1234567890", " 2", "٣", "4\n"]
 CLOCKS = ["23:58:00", "23:58:00", "00:03:10", "11:58:00", "11:55:00"]
 CLOCKS += ["25:00:00", "14:10", "", "\\N"]
-CSV_VALUES = ["1", "2", "2", "2020", "2021", '"2"', "-3", "+4", "", '""', "\\N", " 5", "99999999999"]
-CSV_VALUES += ["2021-02-28", "2021-02-30", "2021-2-3", '"a,""b"""', "é "]
+CSV_VALUES = ["1", "2", "2", "2020", "2021", '"2"', "-3", "+4", "", '""', "\\N", " 5"]
+CSV_VALUES += ["99999999999", "2021-02-28", "2021-02-30", "2021-2-3", '"a,""b"""', "é "]
 JSON_VALUES = [1, 1, 2, 2, -3, 2**40, 12.5, 3.0, "7", "\\N", "é", "", "1990-01-02", None, True]
 
 
@@ -88,7 +89,7 @@ def awkward_tables(seed):
             "result_id": dice.randrange(-20, 150),
             "grid": maybe(range(5)),
             "position": maybe([-1, 0, 1, 1, 1, 2, 3, 4, 10, 11]),
-            "position_text": maybe(["1", "007", "R", "R", "W", "-1", "1234567890", " 2", "٣", "4\n"]),
+            "position_text": maybe(POSITION_TEXTS),
             "position_order": maybe(range(1, 5)),
             "points": maybe([None, -1, 0, 0, 1, 25]),
             "time": maybe(TEXTS),

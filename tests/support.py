@@ -40,7 +40,8 @@ def started_together(request, check):
 
     A job on a few rows spends its time on planning, so several fit side by side.
     """
-    jobs = [test.callspec.params["job"] for test in request.session.items if test.cls is request.cls]
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    jobs = [test.callspec.params["job"] for test in selected]
     pool = ThreadPoolExecutor(6)
     try:
         yield {job: pool.submit(check, job) for job in jobs}

@@ -104,15 +104,15 @@ def test_only_planted_faults_are_flagged_among_stops_cautions_and_tyre_wear(spar
             laps.append((1, driver, lap, round(time), round(time)))
     laps[-1] = (*laps[-1][:3], 2 * laps[-1][3], laps[-1][4])
 
+    key = "race_id int, driver_id int, lap int"
     found = anomalies.lap_anomalies(
-        from_records(spark, laps, "race_id int, driver_id int, lap int, milliseconds int, text_ms int"),
-        from_records(spark, stops, "race_id int, driver_id int, lap int"),
+        from_records(spark, laps, f"{key}, milliseconds int, text_ms int"),
+        from_records(spark, stops, key),
         from_records(spark, [], "race_id int, circuit_id int"),
     )
-    assert_rows(
-        found.select("driver_id", "lap", "kind"),
-        [(3, 6, "incident"), (5, 15, "incident"), (7, 25, "timing_fault"), (11, 30, "timing_fault")],
-    )
+    incidents = [(3, 6, "incident"), (5, 15, "incident")]
+    faults = [(7, 25, "timing_fault"), (11, 30, "timing_fault")]
+    assert_rows(found.select("driver_id", "lap", "kind"), incidents + faults)
 
 
 def test_few_realistic_laps_are_flagged_and_each_only_once(spark, medium_exports):
@@ -138,13 +138,14 @@ def test_identities_join_respellings_but_not_namesakes_or_twins(spark):
     ]
     records = from_records(
         spark,
-        [(key, {"forename": first, "surname": last}, dob, sent) for key, first, last, dob, _ in people],
+        [(key, (forename, surname), dob, sent) for key, forename, surname, dob, _ in people],
         "driver_id bigint, name struct<forename:string,surname:string>, dob date, file_date date",
     )
     starts = [(1, 1, 25), (2, 3, 18), (3, 6, 10), (3, 7, 8)]
     results = from_records(spark, starts, "race_id bigint, driver_id bigint, points int")
 
-    resolved = {row.driver_id: row for row in identity.resolve_identities(records, results).collect()}
+    identities = identity.resolve_identities(records, results)
+    resolved = {row.driver_id: row for row in identities.collect()}
     assert {key: row.person_id for key, row in resolved.items()} == {p[0]: p[4] for p in people}
     assert [key for key, row in resolved.items() if row.kept_apart] == [7]
     assert resolved[2][-3:] == (3, 2, 43)

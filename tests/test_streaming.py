@@ -80,5 +80,6 @@ def test_a_stop_between_the_two_tables_of_a_portion_loses_nothing(
     laps = VersionedTable(spark, str(tmp_path / "laps"))
     assert [commit.batch for commit in laps.log.commits()] == [None, "portion-0"]
     assert_matches_sql(laps.read(), sql.CURRENT_LAPS, awkward_exports)
-    keyless = [lap for lap in awkward_rows["raw_lap_times"] if None in (lap["driver_id"], lap["lap"])]
+    readings = awkward_rows["raw_lap_times"]
+    keyless = [lap for lap in readings if None in (lap["driver_id"], lap["lap"])]
     assert VersionedTable(spark, str(tmp_path / "quarantine")).read().count() == len(keyless) > 0
