@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to have no rows."""
-    return spark.range(0).limit(0).select().to(schema)
+    return spark.range(0).select().to(schema).limit(0)
 
 
 def from_records(spark: SparkSession, records: Sequence[Sequence], schema: str) -> DataFrame:

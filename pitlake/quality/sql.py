@@ -261,3 +261,19 @@ BATCH_COMPOSITION = " UNION ALL ".join(
         _batch_composition("raw_lap_times", "race_id", "driver_id", "lap"),
     ]
 )
+
+RACE_FEED_COVERAGE = f"""
+SELECT race_id, year AS race_year, date,
+       (SELECT min(file_date) FROM raw_results WHERE race_id = r.race_id) AS results_since,
+       (SELECT min(file_date) FROM raw_qualifying WHERE race_id = r.race_id) AS qualifying_since,
+       (SELECT min(file_date) FROM raw_lap_times WHERE race_id = r.race_id) AS lap_times_since,
+       (SELECT min(file_date) FROM raw_pit_stops WHERE race_id = r.race_id) AS pit_stops_since
+FROM {newest("raw_races")} r WHERE date < DATE '2021-04-27'"""
+
+CLASSIFICATION_CONFLICTS = f"""
+WITH {RESULTS}, placed AS (
+    SELECT *, count(*) OVER (PARTITION BY race_id, position) AS holders FROM results)
+SELECT race_id, count(*) AS entrants, count(*) FILTER (position = 1) AS winners,
+       count(DISTINCT position) FILTER (position >= 1 AND holders > 1) AS shared_places,
+       greatest(max(position), 0) - count(DISTINCT position) FILTER (position >= 1) AS vacant_places
+FROM placed GROUP BY race_id HAVING winners != 1 OR shared_places > 0 OR vacant_places > 0"""

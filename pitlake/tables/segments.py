@@ -122,10 +122,7 @@ class SegmentStore:
 
     def live_sql(self, segments: Sequence[Segment]) -> str:
         """``live`` as the text of a view, for readers that know only SQL and the catalog."""
-        typed = [
-            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
-        ]
+        typed = [f"{self._typed(name)} AS `{name}`" for name in self.schema.names]
         scans = []
         for base, folders in self._folders_by_base([s for s in segments if s.rows]).items():
             columns = ", ".join([*typed, *self._row_id(stored=base == self.root)])
@@ -143,14 +140,19 @@ class SegmentStore:
         ids = [StructField(name, LongType()) for name in (*ROW_ID, *RETIRED_ID)]
         return StructType([*self.schema, *ids])
 
+    def _typed(self, column: str) -> str:
+        """A column in its declared type; a view would otherwise guess that of a partition."""
+        return f"CAST(`{column}` AS {self.schema[column].dataType.simpleString()})"
+
     def _row_id(self, stored: bool = True) -> list[str]:
         """A row's id: where it lies, unless a clean-up moved it and stored its old id with it.
 
-        Only the end of the path is hashed, so a table keeps working when its folder is moved.
+        A file is known by its name and partition, so a table keeps working when it is moved.
         """
-        depth = len(self.layout.partition_by)
-        ending = f"substring_index(_metadata.file_path, '/', -{depth + 1})"
-        place = [f"xxhash64({ending if depth else '_metadata.file_name'})", "_metadata.row_index"]
+        file = ["_metadata.file_name"]
+        for column in self.layout.partition_by:
+            file += [f"`{column}` IS NULL", self._typed(column)]
+        place = [f"xxhash64({', '.join(file)})", "_metadata.row_index"]
         return [
             f"coalesce({name if stored else 'NULL'}, {value}) AS {name}"
             for name, value in zip(ROW_ID, place)

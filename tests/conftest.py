@@ -11,7 +11,8 @@ from tests.support import plans_for_huge_inputs, write_exports
 def spark(tmp_path_factory):
     session = start_session(
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, for which compiling costs more than it saves.
             "spark.driver.extraJavaOptions": (

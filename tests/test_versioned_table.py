@@ -8,6 +8,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pitlake.operators.frames import from_records
@@ -208,6 +209,24 @@ def test_of_two_writers_the_later_fails_and_its_rows_stay_unseen(spark, table, f
     assert_rows(table.read(), [])
 
 
+def test_tasks_that_die_half_way_and_run_again_are_stored_and_counted_once(spark, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped by the test")
+
+    rows = spark.range(30_000, numPartitions=2).mapInArrow(dying_once, "id bigint")
+    table = VersionedTable(spark, str(tmp_path))
+    assert table.overwrite(rows).row_count == table.read().count() == 30_000
+
+
+def test_equally_named_files_of_different_partitions_keep_their_rows_apart(spark, tmp_path, frame):
+    table = VersionedTable(spark, str(tmp_path), Layout(("season", "points")))
+    table.overwrite(frame((1, 5, None), (2, None, 5), (3, None, None)))
+    table.delete("id = 1")
+    assert_rows(table.read(), [(2, None, 5), (3, None, None)])
+
+
 def test_a_copy_of_the_folder_is_the_same_table(spark, table, frame, tmp_path):
     table.overwrite(frame((1, 1, 1), (2, 1, 2)))
     table.delete("id = 1")
