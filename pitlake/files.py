@@ -37,6 +37,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is absent."""
         if not self.exists(folder):

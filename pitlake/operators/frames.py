@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A cluster that grows on demand may start with fewer cores than this.
+MIN_TASKS = 8
+
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to have no rows."""
@@ -35,8 +38,9 @@ def stack(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> Data
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, for a shuffle that must not be coalesced."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of a shuffle that must not be coalesced: as configured, or one task per core."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(configured or max(MIN_TASKS, spark.sparkContext.defaultParallelism))
 
 
 def spread(scan: DataFrame) -> DataFrame:

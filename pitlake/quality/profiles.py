@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.dedup import has_null
@@ -25,19 +26,19 @@ _SOURCE_KEYS = {
 
 def gaps_per_column(batches: DataFrame) -> DataFrame:
     """Per batch and column, the rows that are null, marked as having no value, or blank."""
-    profiles = []
-    for name, sql_type in batches.drop("file_date").dtypes:
-        text = F.col(name) if sql_type == "string" else F.lit(None).cast("string")
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(name)).alias("null_rows"),
-                F.count_if(text == NO_VALUE).alias("marked_rows"),
-                F.count_if(F.trim(text) == "").alias("blank_rows"),
-            )
+
+    def profile(column: str, sql_type: str) -> Column:
+        text = f"`{column}`" if sql_type == "string" else "string(NULL)"
+        return F.expr(
+            f"""struct('{column}' AS column_name,
+                       count(*) AS row_count,
+                       count_if(`{column}` IS NULL) AS null_rows,
+                       count_if({text} = r'{NO_VALUE}') AS marked_rows,
+                       count_if(trim({text}) = '') AS blank_rows)"""
         )
-    per_batch = batches.groupBy("file_date").agg(F.array(*profiles).alias("profiles"))
+
+    profiles = F.array(*starmap(profile, batches.drop("file_date").dtypes))
+    per_batch = batches.groupBy("file_date").agg(profiles.alias("profiles"))
     return per_batch.select("file_date", F.inline("profiles"))
 
 

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pitlake.files import Files
 from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.frames import shuffle_tasks
 from pitlake.scratch import scratch_scope
 from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS, Exports
@@ -24,7 +26,6 @@ from pitlake.tables.maintenance import compact_if_fragmented
 from pitlake.tables.versioned import VersionedTable
 
 PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
-MIN_STATE_PARTITIONS = 8
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -51,9 +52,12 @@ def follow(spark: SparkSession, path: str, schema: StructType | str) -> DataFram
 
 def read_stream(exports: Exports, table: str) -> DataFrame:
     """An exported table as a stream, with its declared schema."""
-    # As a pattern, the path may name a single file as well as a folder.
-    folder, _, name = exports.path(table).rpartition("/")
-    return follow(exports.spark, f"{folder}/{{{name}}}", SCHEMAS[table])
+    path = exports.path(table)
+    if Files(exports.spark, path).is_file(path):
+        # Spark follows a single file only if its name is given as a pattern.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder}/{{{name}}}"
+    return follow(exports.spark, path, SCHEMAS[table])
 
 
 def for_each_portion(
@@ -87,12 +91,11 @@ def for_each_portion(
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State in RocksDB, in one partition per core; a stream keeps those of its first run."""
+    """State in RocksDB, in as many partitions as suit the cluster of the stream's first run."""
     store = "spark.sql.streaming.stateStore"
-    partitions = max(MIN_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return {
         f"{store}.providerClass": _ROCKSDB,
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.shuffle.partitions": str(shuffle_tasks(spark)),
     }

@@ -176,5 +176,5 @@ class SegmentStore:
 
 def _files_sql(base: str, folders: Sequence[str]) -> str:
     names = ",".join(folder.removeprefix(f"{base}/") for folder in folders)
-    path = base if list(folders) == [base] else f"{base}/{{{names}}}"
+    path = folders[0] if len(folders) == 1 else f"{base}/{{{names}}}"
     return f"parquet.`{path}` WITH ('basePath' = {base!r})"

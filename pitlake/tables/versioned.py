@@ -119,8 +119,8 @@ class VersionedTable:
         raise VersionUnavailable(f"{self.path} has no readable {wanted}")
 
     def commits_of(self, batch: str) -> list[Commit]:
-        """The commits that applied a batch, oldest first."""
-        return [commit for commit in self.log.commits() if commit.batch == batch]
+        """The commits that applied a batch and were not rolled back, oldest first."""
+        return [commit for commit in self.log.in_force() if commit.batch == batch]
 
     def store(self, commit: Commit) -> SegmentStore:
         """Access to the files, with the schema and layout of a commit."""
@@ -292,9 +292,12 @@ class VersionedTable:
         return self._publish(head, "REPLACE", store, head.segments, added, batch)
 
     def restore(self, version: int) -> Commit:
-        """Commit a new version with the rows of an earlier one. No data is copied."""
-        earlier = self.commit(version)
-        return self._publish(self.commit(), "RESTORE", self.store(earlier), earlier.segments)
+        """Commit a new version with the rows of an earlier one. No data is copied.
+
+        The batches applied since then count as not loaded, so the next run applies them again.
+        """
+        head, old = self.commit(), self.commit(version)
+        return self._publish(head, "RESTORE", self.store(old), old.segments, restored=version)
 
     def compact(self) -> Commit:
         """Rewrite the newest version as one segment, so that reading it is a plain scan again."""
@@ -341,6 +344,7 @@ class VersionedTable:
         added: Sequence[Segment] = (),
         batch: str | None = None,
         at: datetime | None = None,
+        restored: int | None = None,
     ) -> Commit:
         """Commit the version after ``parent``, made of the ``kept`` and the ``added`` segments."""
         commit_time = at or datetime.now(timezone.utc)
@@ -360,6 +364,7 @@ class VersionedTable:
             segments=(*kept, *written),
             written=written,
             partitions=store.partitions(written),
+            restored=restored,
         )
         if self._before_commit:
             self._before_commit(self, commit)

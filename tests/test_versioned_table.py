@@ -279,6 +279,7 @@ def test_vacuum_removes_what_only_expired_versions_need(table, frame):
     table.overwrite(frame((1, 1, 10), (2, 1, 20)), at=day(1))
     table.merge(frame((1, 1, 11)), BY_ID, at=day(3))
     table.merge(frame((1, 1, 12)), BY_ID, at=day(4))
+    Path(table.path, "notes.txt").write_text("not the table's")
     report = vacuum(table, now=day(10))
 
     assert (report.oldest_version, report.left) == (1, ())

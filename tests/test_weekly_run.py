@@ -13,7 +13,8 @@ from pitlake.cli import main, reports
 from pitlake.lake import Lake
 from pitlake.plans import ingest
 from pitlake.plans.erasure import ErasureIncomplete, erase
-from pitlake.plans.runs import RunFailed
+from pitlake.plans.runs import RunFailed, run_jobs
+from pitlake.plans.weekly import weekly_jobs
 from pitlake.quality.loads import results_per_race
 from pitlake.scratch import shared_folder
 from pitlake.sources.exports import Exports
@@ -125,6 +126,19 @@ def test_loading_a_batch_again_changes_only_the_load_time(copied):
         assert rows(after.drop("ingestion_date")) == before
 
 
+def test_a_late_batch_is_refused_until_the_later_one_is_rolled_back(copied):
+    between = FIRST + timedelta(3)
+    deliver(copied.root, between, {"results.json": [result(2, 2, 1, 9, 2), result(4, 1, 2, 2, 18)]})
+    jobs = [job for job in weekly_jobs("courier") if job.table == "results"]
+    assert [step.status for step in run_jobs(copied, jobs, [between])] == ["failed"]
+
+    copied.table("results").restore(0)
+    outcomes = run_jobs(copied, jobs, [FIRST, between, SECOND])
+    assert [step.status for step in outcomes] == ["already_done", "done", "done"]
+    stored = copied.table("results").read().select("result_id", "points")
+    assert_rows(stored, [(1, 25), (2, 18), (3, 25), (4, 18)])
+
+
 def test_a_batch_with_contradicting_corrections_is_refused(copied):
     deliver(copied.root, SECOND, {"lap_times/part_2.csv": ["2,1,1,1,1:31.000,91000"]})
     with pytest.raises(AmbiguousMerge):
