@@ -42,7 +42,8 @@ class RawZone:
     def read(self, feed: Feed, file_date: date) -> DataFrame:
         """One batch by its declared schema, with snake_case columns and ``file_date``.
 
-        A value that does not fit its type becomes null. A missing delivery is an error.
+        A value that does not fit its type becomes null, and unreadable JSON a row of nulls. A
+        missing delivery is an error.
         """
         reader = self.spark.read.schema(feed.schema)
         path = self.path(feed, file_date)

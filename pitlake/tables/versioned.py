@@ -242,7 +242,7 @@ class VersionedTable:
     ) -> Commit:
         """Update matched rows and insert the others. No stored file is rewritten.
 
-        Of a large table, only the races or seasons that occur in the source enter the join.
+        A large table is narrowed to the races or seasons of the source before the join.
         """
         head = self.commit()
         store = self.store(head)

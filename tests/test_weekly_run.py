@@ -211,3 +211,8 @@ def test_every_report_is_listed_with_a_sentence(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(reports()) > 100
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_report_is_in_the_readme():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in reports() if f"`{name}`" not in readme] == []
