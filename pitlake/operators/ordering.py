@@ -22,6 +22,8 @@ SLICE_ROWS = 100_000
 # points and the slice summaries whatever the size of the input.
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 20
+# What the cut points or summaries of MAX_SLICES slices can take, unless the keys are long texts.
+MAX_SLICE_TABLE_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -132,7 +134,7 @@ def ordered_window(
         .withColumns({name: measure.across(name, slices) for name, measure in measures.items()})
     )
     joined = own.alias("own").join(
-        checkpoint(inherited).join_side.alias("inherited"),
+        _per_slice_side(checkpoint(inherited)).alias("inherited"),
         same_key("own", "inherited", [*group, "_slice"]),
         "left",
     )
@@ -168,6 +170,12 @@ def exact_median(
     return placed.groupBy(*group).agg(median.alias(name), *others)
 
 
+def _per_slice_side(table: Checkpoint) -> DataFrame:
+    """Cut points or slice summaries as a join side; a shuffle would reunite the group just cut."""
+    small = table.figures["size_bytes"] <= MAX_SLICE_TABLE_BYTES
+    return table.frame.hint("broadcast" if small else "merge")
+
+
 def _cut_points(rows: Checkpoint, group: Sequence[str], keys: Sequence[str]) -> Checkpoint | None:
     """The sorted cut points of every oversized group, or None if there is no such group."""
     if rows.rows <= SLICE_ROWS:
@@ -195,7 +203,7 @@ def _with_slice(
     """
     located = (
         rows.alias("rows")
-        .join(cuts.join_side.alias("cuts"), same_key("rows", "cuts", group), "left")
+        .join(_per_slice_side(cuts).alias("cuts"), same_key("rows", "cuts", group), "left")
         .select("rows.*", "_cuts", F.struct(*keys).alias("_key"), F.lit(0).alias("_below"))
     )
     for bit in reversed(range(cuts.figures["longest"].bit_length())):

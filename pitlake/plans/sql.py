@@ -159,7 +159,7 @@ FROM batches"""
 
 def _arrivals(job: str, rows: str, key: str, nulls_match: bool = False) -> str:
     incomplete = " OR ".join(f"{column} IS NULL" for column in key.split(", "))
-    apart = "" if nulls_match else f", CASE WHEN {incomplete} THEN file_date END"
+    apart = "" if nulls_match else f", CASE WHEN {incomplete} THEN {rows} END"
     return f"SELECT '{job}', min(file_date), DATE '9999-12-31' FROM {rows} GROUP BY {key}{apart}"
 
 

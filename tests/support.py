@@ -28,6 +28,7 @@ def plans_for_huge_inputs(spark):
     with pytest.MonkeyPatch.context() as patch, no_broadcasts:
         patch.setattr(ordering, "SLICE_ROWS", 4)
         patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
+        patch.setattr(ordering, "MAX_SLICE_TABLE_BYTES", -1)
         patch.setattr(pairs, "TILE_ROWS", 2)
         patch.setattr(elo, "MAX_PAIRED_CREW", 2)
         patch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
