@@ -46,33 +46,34 @@ def elo_ratings(results: DataFrame) -> DataFrame:
     )
     large = checkpoint(entries.frame.groupBy(*_CREW).count().where(f"count > {MAX_PAIRED_CREW}"))
     rivalries = checkpoint(_rivalries(entries.frame.join(large.join_side, _CREW, "left_anti")))
+    mass_entries = None
     if large.rows:
         mass_entries = checkpoint(_scored_by_rank(entries.frame.join(large.join_side, _CREW)))
 
     closings = []
-    ratings = known = stack(spark, [], "driver_id bigint, rating double")
+    ratings = lookups = stack(spark, [], "driver_id bigint, rating double")
     for year in sorted(entries.figures["seasons"]):
         season = F.col("race_year") == year
-        outcomes = _rated(_rated(rivalries.frame.where(season), known), known, "opponent_")
-        outcomes = outcomes.selectExpr(
-            "driver_id",
-            "duels",
-            f"score - duels * {_expected_score('rating', 'opponent_rating')} AS surplus",
-        )
-        if large.rows:
-            crowd = _rated(mass_entries.frame.where(season), known)
+        outcomes = _outcomes_against_rivals(rivalries.frame.where(season), lookups)
+        if mass_entries:
+            crowd = _rated(mass_entries.frame.where(season), lookups)
             outcomes = outcomes.unionByName(_outcomes_against_crew(crowd))
-        adjusted = f"nvl(max(rating), {START_RATING}) + {K_FACTOR} * nvl(sum(surplus), 0)"
-        closing = checkpoint(
-            outcomes.unionByName(ratings, allowMissingColumns=True)
-            .groupBy("driver_id")
-            .agg(F.sum("duels").alias("duels"), F.expr(adjusted).alias("rating"))
-        )
-        ratings, known = closing.frame.drop("duels"), closing.join_side.drop("duels")
+        closing = checkpoint(_adjusted(ratings, outcomes))
+        ratings, lookups = closing.frame.drop("duels"), closing.join_side.drop("duels")
         closings.append(closing.frame.where("duels > 0").withColumn("race_year", F.lit(year)))
     return stack(spark, closings, _RATINGS_SCHEMA)
 
 
+def _adjusted(ratings: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every driver's rating after a season's outcomes, with the number of their duels in it."""
+    rating = f"nvl(max(rating), {START_RATING}) + {K_FACTOR} * nvl(sum(surplus), 0)"
+    return (
+        outcomes.unionByName(ratings, allowMissingColumns=True)
+        .groupBy("driver_id")
+        .agg(F.sum("duels").alias("duels"), F.expr(rating).alias("rating"))
+    )
+
+
 def _rated(rows: DataFrame, ratings: DataFrame, prefix: str = "") -> DataFrame:
     """Add the current rating of the driver in column ``<prefix>driver_id``."""
     driver, rating = f"{prefix}driver_id", f"{prefix}rating"
@@ -91,6 +92,13 @@ def _rivalries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _outcomes_against_rivals(rivalries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each rivalry's ``surplus``: the driver's score minus the score their ratings promised."""
+    expected = _expected_score("rating", "opponent_rating")
+    rated = _rated(_rated(rivalries, ratings), ratings, "opponent_")
+    return rated.selectExpr("driver_id", "duels", f"score - duels * {expected} AS surplus")
+
+
 def _scored_by_rank(entries: DataFrame) -> DataFrame:
     """Each entry's duels and score in a crew of ``count``, from its rank at either end."""
     ahead = with_rank(entries, _CREW, ["position_order"], "from_front")
@@ -107,6 +115,7 @@ def _outcomes_against_crew(entries: DataFrame) -> DataFrame:
     """
     entries = checkpoint(entries.selectExpr("*", f"floor(rating / {SCALE}) AS band")).frame
     place = f"(rating / {SCALE} - band)"
+    # A driver's weight in each stand-in is that point's Lagrange polynomial at their rating.
     weights = [
         " * ".join(f"({place} - {other}D) / {own - other}D" for other in _STAND_INS if other != own)
         for own in _STAND_INS
@@ -122,6 +131,7 @@ def _outcomes_against_crew(entries: DataFrame) -> DataFrame:
         for index, point in enumerate(_STAND_INS)
     )
     in_reach = F.expr(f"explode(sequence(band - {_BANDS_IN_REACH}, band + {_BANDS_IN_REACH}))")
+    # Everyone below the bands in reach is a sure win, and the crew includes the driver.
     far_below, oneself = "max(up_to_band) - sum(members)", 0.5
     return (
         entries.withColumn("band", in_reach)
