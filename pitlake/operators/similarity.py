@@ -2,8 +2,8 @@
 
 Cut a text into six pieces: two edits can spoil only two of them, so the other four also occur, in
 order and almost in place, in every text that is near it (the pigeonhole filter of Li et al.,
-"Pass-Join", VLDB 2011). Texts are joined on a hash of those four pieces, so only texts that have two
-thirds in common are compared. No near pair is missed, however many texts share a block.
+"Pass-Join", VLDB 2011). Texts are joined on a hash of those four pieces, so only texts that have
+two thirds in common are compared. No near pair is missed, however many texts share a block.
 """
 
 from __future__ import annotations
