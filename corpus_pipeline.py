@@ -42,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack the documents: a row per piece, with its ids and its place in a sequence."""
+    """Tokenise and pack the documents: a row per piece, with its ids and its place."""
     return pieces_of(pack_documents(docs))
 
 

@@ -2,8 +2,8 @@
 
 Three kinds of address take part. A *block* holds a few megabytes of documents. An *owner* holds the
 words with one hash: their dishes in the root restaurant, and the totals of their own restaurants. A
-*shard* holds the word pairs with one hash, so even the restaurant of "the" is spread over all shards.
-A word's id is its owner's number plus its rank there times the number of owners.
+*shard* holds the word pairs with one hash, so even the restaurant of "the" is spread over all of
+them. A word's id is its owner's number plus its rank there times the number of owners.
 """
 
 from __future__ import annotations
@@ -92,7 +92,7 @@ def list_pairs(box: Mailbox, shards: int) -> None:
 def merge_pairs(box: Mailbox, shards: int) -> None:
     """Shard: seat each pair at one table, report that to the owners, and keep the repeated pairs.
 
-    A pair seen once has no other seating, so sweeps concern only the repeated pairs and their words.
+    A pair seen once has no other seating, so sweeps concern only repeated pairs and their words.
     """
     shard = _Shard(box, shards)
     seen, repeated = shard.customers > 0, shard.customers > 1
@@ -149,7 +149,8 @@ def seat_contexts(box: Mailbox, model: Model, sweep: int, root_customers: int) -
 def describe_words(box: Mailbox, samples: Sequence[int]) -> None:
     """Owner: give each shard the totals of its words in every sample."""
     if census := box.read("census"):
-        figures = np.concatenate([box.recall("counts"), *(box.recall(f"root {s}") for s in samples)])
+        seatings = [box.recall(f"root {sweep}") for sweep in samples]
+        figures = np.concatenate([box.recall("counts"), *seatings])
         for shard, (rank_gaps, *_) in census.items():
             box.send(shard, "totals", *figures[:, np.cumsum(rank_gaps)])
 

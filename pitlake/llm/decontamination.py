@@ -63,7 +63,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> Data
     """``overlap_with`` on a passing index of the documents; an empty input gives no rows."""
     spark = documents.sparkSession
     folder = scratch_folder(spark)
-    report = checkpoint(overlap_with(PositionalIndex.build(documents, folder), benchmark, **options))
+    index = PositionalIndex.build(documents, folder)
+    report = checkpoint(overlap_with(index, benchmark, **options))
     Files(spark, folder).discard(folder)
     return report.frame
 

@@ -29,7 +29,7 @@ _OUTPUT_BATCH_BYTES = 4 * 1024 * 1024
 # A member is a document; the smallest one of a terminal stays.
 _MEMBER = [("unnamed", pa.bool_()), ("rank", pa.int64()), ("text_hash", pa.int64())]
 # An *open* row has ``content`` and stands for ``copies`` documents. A *folded* row was merged, in
-# step ``folded_in``, into the open row of rank ``leader``. A *settled* row has its verdict ``kept``.
+# step ``folded_in``, into the open row of rank ``leader``. A *settled* row has ``kept``.
 _ROW = pa.schema(
     [
         *_MEMBER,
@@ -105,7 +105,8 @@ def _verdicts(passes: list[DataFrame]) -> DataFrame:
         folded = rows.where(F.col("folded_in") == step)
         if folded.isEmpty():
             return settled
-        leaders = settled.where("copies > 1").selectExpr("rank AS via", "digest", "leader", "copies")
+        shared = settled.where("copies > 1")
+        leaders = shared.selectExpr("rank AS via", "digest", "leader", "copies")
         followers = folded.selectExpr(*member, "digest", "leader AS via", "false AS kept")
         return settled.union(followers.join(leaders.distinct(), ["via", "digest"]).select(verdict))
 

@@ -62,11 +62,11 @@ def score_documents(
         store = _Store(cleanup)
         # Sorted, so that a task which is run again cuts the same blocks.
         ordered = rows.sortWithinPartitions("doc_id", "text", "training")
-        blocks, _ = store.hold(ordered.mapInArrow(partial(steps.split_blocks, shards=shards), PARCEL))
+        split = partial(steps.split_blocks, shards=shards)
+        blocks, _ = store.hold(ordered.mapInArrow(split, PARCEL))
         tokens = blocks.where(_AT_BLOCKS)
-        ranks, words = store.hold(
-            deliver(steps.number_words, blocks.where(_AT_SHARDS)), "tokens", "words", "once", "twice"
-        )
+        numbered = deliver(steps.number_words, blocks.where(_AT_SHARDS))
+        ranks, words = store.hold(numbered, "tokens", "words", "once", "twice")
         pairs, _ = store.hold(
             deliver(partial(steps.list_pairs, shards=shards), tokens, ranks.where(_AT_BLOCKS))
         )
@@ -91,7 +91,8 @@ def score_documents(
         predict = partial(steps.predict_pairs, model=model, roots=roots)
         predicted = deliver(predict, pairs, described.union(seatings.where("kind LIKE 'further%'")))
         answers = predicted.union(ranks.where(_AT_BLOCKS))
-        scores = checkpoint(deliver(partial(steps.sum_documents, model=model), tokens, answers, _SCORES))
+        add_up = partial(steps.sum_documents, model=model)
+        scores = checkpoint(deliver(add_up, tokens, answers, _SCORES))
 
     return scores.frame.withColumns(
         {
@@ -115,7 +116,7 @@ class _Store:
         return held, held.agg(F.count("*"), *totals(*figures).values()).first().asDict()
 
     def save(self, parcels: DataFrame, *figures: str) -> Checkpoint:
-        """Write a sweep's parcels to the shared folder, so that lineage does not grow with sweeps."""
+        """Write a sweep's parcels to the shared folder, which keeps the lineage short."""
         saved = checkpoint(parcels, **totals(*figures))
         self._cleanup.callback(saved.discard)
         return saved

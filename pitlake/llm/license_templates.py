@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``text`` that indicates the license ``label``. An ``exact`` one must stand word for word."""
+    """A ``text`` that indicates the license ``label``. An ``exact`` one allows no edits."""
 
     label: str
     text: str

@@ -172,8 +172,8 @@ def _pools(
     for block in blocks(batches, layout.pool_bytes):
         encoder = encoder or TokenEncoder(definition)
         ids, bounds = encoder.encode(block["text"])
-        pool = []
-        for doc_id, own in zip(block["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
+        doc_ids, pool = block["doc_id"].to_pylist(), []
+        for doc_id, own in zip(doc_ids, np.split(ids, bounds[1:-1]), strict=True):
             ended = np.append(own, layout.end_id).astype("<u4")
             starts = range(0, len(ended), longest)
             pool += [Piece(doc_id, ended, at, min(longest, len(ended) - at)) for at in starts]

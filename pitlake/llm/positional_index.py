@@ -138,7 +138,7 @@ def _search_segments(
             for phrase, first, last in segment.matches(phrases, slop):
                 holders = np.diff(phrases.query_bounds)[phrase]
                 query = phrases.queries[ranges(phrases.query_bounds[phrase], holders)]
-                query, first, last = segment.joined(query, *np.repeat([first, last], holders, 1))
+                query, first, last = _joined(query, *np.repeat([first, last], holders, 1))
                 document = segment.document_at(first)
                 yield pa.record_batch(
                     {
@@ -150,6 +150,16 @@ def _search_segments(
                 )
 
 
+def _joined(key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join the overlapping spans of each key."""
+    distinct, number = np.unique(key, return_inverse=True)
+    starts = np.sort(number << _POSITION_BITS | first)
+    ends = np.sort(number << _POSITION_BITS | last)
+    opens = starts > np.append(-1, ends)[:-1]
+    number, first = np.divmod(starts[opens], 1 << _POSITION_BITS)
+    return distinct[number], first, ends[np.roll(opens, -1)] % (1 << _POSITION_BITS)
+
+
 class _Segment:
     """One segment in memory. Positions run on through its documents, which have ``bounds``."""
 
@@ -176,16 +186,7 @@ class _Segment:
         terms = np.take_along_axis(terms[possible], offsets, axis=1).astype(np.int64)
         for part in portions(self._frequency[terms[:, 0]], _CANDIDATES_AT_ONCE):
             phrase, first, last = self._intersect(terms[part], offsets[part], slop)
-            yield self.joined(possible[part][phrase], first, last)
-
-    def joined(self, key: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Join the overlapping spans of each key."""
-        distinct, number = np.unique(key, return_inverse=True)
-        starts = np.sort(number << _POSITION_BITS | first)
-        ends = np.sort(number << _POSITION_BITS | last)
-        opens = starts > np.append(-1, ends)[:-1]
-        number, first = np.divmod(starts[opens], 1 << _POSITION_BITS)
-        return distinct[number], first, ends[np.roll(opens, -1)] % (1 << _POSITION_BITS)
+            yield _joined(possible[part][phrase], first, last)
 
     def _intersect(self, terms: np.ndarray, offsets: np.ndarray, slop: int) -> np.ndarray:
         """Start from the postings of each phrase's rarest term, and narrow them term by term."""

@@ -155,7 +155,7 @@ def _hashed(metadata: Sequence[Column]) -> list[Column]:
 
 
 def _structure(batch: pa.Array, words: Words, row: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Statistics from 0 to 1 for each text; ``shares`` are those of each ``row``'s distinct words."""
+    """Statistics from 0 to 1 for each text; ``shares`` are those of each ``row``'s words."""
     data, bounds = flat_bytes(batch)
     size, length = np.maximum(1, np.diff(bounds)), np.maximum(1, np.diff(words.bounds))
     kinds = np.zeros(256, np.uint8)

@@ -105,7 +105,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the packed sequences, with its checksum."""
     return pieces_of(pack_documents(read_table(spark, folder, "documents"))).select(
         *("doc_id", "start", "length"),
         F.crc32("token_ids").alias("ids_crc32"),

@@ -1,4 +1,4 @@
-"""Toxicity: a support vector machine on sentences, with a subsequence kernel and Nyström landmarks.
+"""Toxicity by a support vector machine with a subsequence kernel and Nyström landmarks.
 
 The kernel between two sentences sums the subsequence kernel over their distinct words. It is
 approximated in the span of a few hundred *landmark* words (Williams and Seeger, 2001). A document
@@ -44,7 +44,7 @@ _SCORE_SLOPE = 3.0
 
 
 class Sentences(NamedTuple):
-    """The distinct ``words`` of each sentence, and the sentences of each text, with their bounds."""
+    """The distinct ``words`` of each sentence, and the bounds of sentences and texts."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -107,7 +107,9 @@ def fit_toxicity(
     return ToxicityModel(byte_strings(data, bounds), coefficients, float(bias))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, that score below ``threshold``."""
     return documents.where(model.score() < F.lit(threshold))
 

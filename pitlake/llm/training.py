@@ -30,7 +30,7 @@ def fit_on_sample(
 
     ``labels`` holds ``doc_id`` and ``label``; labels other than 0 and 1, and null ids, are ignored.
     The sample holds whole texts: those of each class's first ``max_rows_per_class`` ids in hash
-    order, as far as they fit into ``max_bytes``. It does not depend on how the input is partitioned.
+    order, as far as they fit into ``max_bytes``. Partitioning has no influence on it.
     """
     draw = F.xxhash64("doc_id")
     known = labels.select("doc_id", "label").join(inputs.select("doc_id"), "doc_id", "left_semi")
