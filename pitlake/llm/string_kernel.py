@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from pitlake.llm.arrays import bounds_of, flat_bytes, owners_of, portions, ranges, run_starts
 
-SUBSEQUENCE_LENGTHS = (3, 4)
-MAX_SKIPPED = 2
+SUBSEQUENCE_LENGTHS = (4, 6)
+MAX_SKIPPED = 1
 DECAY = 0.7
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
@@ -60,8 +60,8 @@ def features_of(words: pa.Array) -> Features:
     for pattern in _PATTERNS:
         code = np.zeros(len(word), np.uint32)
         for offset in pattern:
-            code = code << 8 | letters[offset : offset + len(word)]
-        feature = (code * _GOLDEN_RATIO) >> (32 - FEATURE_BITS)
+            code = (code + letters[offset : offset + len(word)]) * _GOLDEN_RATIO
+        feature = code >> (32 - FEATURE_BITS)
         skipped = pattern[-1] + 1 - len(pattern)
         keys.append((of_word | (feature << _SKIP_BITS | skipped))[room > pattern[-1]])
     keys = np.sort(np.concatenate(keys))
@@ -100,6 +100,23 @@ def kernel_sums(words: pa.Array, landmarks: pa.Array, coefficients: np.ndarray)
     return sums
 
 
+def telling_odds(words: pa.Array, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    """For each word, the highest log odds of the positive class that any subsequence of it has.
+
+    The two arrays give how often each word occurs in either class.
+    """
+    counts = np.ones((2, FEATURES), np.float32)
+    for part, own in _in_portions(words, _BYTES_AT_ONCE):
+        for total, of_class in zip(counts, (positive, negative), strict=True):
+            np.add.at(total, own.feature, of_class[part].astype(np.float32)[own.word])
+    odds = np.log(counts[0] / counts[1])
+    suspects = np.flatnonzero(positive)
+    highest = np.full(len(words), odds.min())
+    for part, own in _in_portions(words.take(suspects), _BYTES_AT_ONCE):
+        np.maximum.at(highest, suspects[part][own.word], odds[own.feature])
+    return highest
+
+
 def _in_portions(words: pa.Array, size: int) -> Iterator[tuple[slice, Features]]:
     for part in portions(np.diff(flat_bytes(words)[1]), size):
         yield part, features_of(words[part])

@@ -2,15 +2,17 @@
 
 The kernel between two sentences sums the subsequence kernel over their distinct words. It is
 approximated in the span of a few hundred *landmark* words (Williams and Seeger, 2001). A document
-is as toxic as its worst sentence. Labels may be those of single sentences or of whole documents:
-all sentences of a clean text are clean, and training finds out which sentences of a toxic text
-are to blame (Andrews et al., "Support vector machines for multiple-instance learning", 2002).
+is toxic if one sentence clearly is, or if its worst few together are too many for its length.
+
+Labels may be those of single sentences or of whole documents. All sentences of a clean text are
+clean, and in a toxic text those are blamed whose subsequences hardly occur in clean ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.arrays import byte_strings, flat_bytes, owners_of, ranges, run_starts
 from pitlake.llm.corpus import texts, whole_text
-from pitlake.llm.string_kernel import kernel_matrix, kernel_sums
+from pitlake.llm.string_kernel import kernel_matrix, kernel_sums, telling_odds
 from pitlake.llm.training import (
     MAX_ROWS_PER_CLASS,
     MAX_SAMPLE_BYTES,
@@ -32,15 +34,23 @@ from pitlake.llm.words import AT_WHITE_SPACE, numbered, split_words
 
 THRESHOLD = 0.5
 LANDMARKS = 768
-# A longer sentence is read as several, so that one insult is never drowned out.
-SENTENCE_WORDS = 16
-PENALTY = 3.0
-
-_ROUNDS = 4
+# A longer sentence is read in parts, so that one insult is never drowned out.
+SENTENCE_WORDS = 6
+PENALTY = 1.0
+POOLED_SENTENCES = 3
+CLEAR_MARGIN = 0.5
+
+# This share of the toxic texts may be mislabelled or too subtle to set the bar for the others.
+_DOUBTFUL_SHARE = 0.15
+# Words with this much of the typical culprit's log odds are also learned in disguise.
+_PLAIN_SHARE = 0.8
+_DISGUISE_WEIGHT = 10
+_SENTENCE_ENDS = b".!?"
+_ROUNDS = 3
+_EXAMPLES_PER_ROUND = 4096
 _NEWTON_STEPS = 20
 _ROWS_AT_ONCE = 1024
-# A sentence on the margin of the toxic class scores 0.95.
-_SCORE_SLOPE = 3.0
+_ODDS_PER_MARGIN = 4.0
 
 
 class Sentences(NamedTuple):
@@ -54,14 +64,15 @@ class Sentences(NamedTuple):
     def sums(self, per_word: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_word[self.words], self.word_bounds[:-1])
 
-    def highest(self, per_sentence: np.ndarray) -> np.ndarray:
-        """The sentence with the highest value in each text that has any."""
-        ascending = np.lexsort((per_sentence, owners_of(self.text_bounds)))
-        return ascending[self.text_bounds[1:][np.diff(self.text_bounds) > 0] - 1]
+    def highest(self, per_sentence: np.ndarray, count: int) -> np.ndarray:
+        """For each text, its ``count`` sentences with the highest values; -1 where it has fewer."""
+        ascending = np.append(np.lexsort((per_sentence, owners_of(self.text_bounds))), -1)
+        places = self.text_bounds[1:, None] - 1 - np.arange(count)
+        return ascending[np.where(places >= self.text_bounds[:-1, None], places, -1)]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Machine:
     """A decision function: the ``bias`` plus a weighted sum of kernels with the ``landmarks``."""
 
     landmarks: pa.Array
@@ -72,13 +83,28 @@ class ToxicityModel:
         per_word = kernel_sums(sentences.vocabulary, self.landmarks, self.coefficients)
         return sentences.sums(per_word) + self.bias
 
+    def evidence(self, sentences: Sentences) -> np.ndarray:
+        """For each text, the margins of its worst sentences, the log of their number, and a 1."""
+        margins = self.margins(sentences)
+        worst = np.append(margins, self.bias)[sentences.highest(margins, POOLED_SENTENCES)]
+        length = np.log1p(np.diff(sentences.text_bounds))
+        return np.column_stack([np.maximum(worst, self.bias), length, np.ones(len(length))])
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A sentence ``machine``, and the ``pooling`` weights that turn its evidence into log odds."""
+
+    machine: Machine
+    pooling: np.ndarray
+
     def predict(self, batch: pa.Array) -> np.ndarray:
-        """Each text's score from 0 to 1, of which 0.5 is the machine's boundary."""
+        """Each text's score from 0 to 1. However long a text is, one clear insult is enough."""
         sentences = split_sentences(batch)
-        scores = np.zeros(len(batch))
-        per_sentence = sigmoid(_SCORE_SLOPE * self.margins(sentences))
-        np.maximum.at(scores, owners_of(sentences.text_bounds), per_sentence)
-        return scores
+        evidence = self.machine.evidence(sentences)
+        by_worst = _ODDS_PER_MARGIN * (evidence[:, 0] - CLEAR_MARGIN)
+        scores = sigmoid(np.maximum(evidence @ self.pooling, by_worst))
+        return np.where(np.diff(sentences.text_bounds) > 0, scores, 0.0)
 
     def score(self) -> Column:
         """The score of the whole ``text`` of each row, on its own and without a shuffle.
@@ -101,10 +127,10 @@ def fit_toxicity(
     the model finds nothing toxic.
     """
     fit = partial(_fit, landmark_count=landmarks)
-    data, bounds, coefficients, bias = fit_on_sample(
+    data, bounds, coefficients, bias, pooling = fit_on_sample(
         texts(documents), labels, fit, max_rows_per_class, max_bytes
     )
-    return ToxicityModel(byte_strings(data, bounds), coefficients, float(bias))
+    return ToxicityModel(Machine(byte_strings(data, bounds), coefficients, float(bias)), pooling)
 
 
 def drop_toxic(
@@ -118,7 +144,7 @@ def split_sentences(batch: pa.Array) -> Sentences:
     """Cut texts after each word that ends in ``.``, ``!`` or ``?``."""
     vocabulary, ids, bounds = numbered(*_join_spelled_out(*split_words(batch, AT_WHITE_SPACE)))
     data, ends = flat_bytes(vocabulary)
-    opens = np.roll(np.isin(data[ends[1:] - 1], list(b".!?"))[ids], 1)
+    opens = np.roll(np.isin(data[ends[1:] - 1], list(_SENTENCE_ENDS))[ids], 1)
     opens[bounds[bounds < len(ids)]] = True
     places = np.arange(len(ids))
     opens = (places - np.maximum.accumulate(places * opens)) % SENTENCE_WORDS == 0
@@ -143,90 +169,130 @@ def _join_spelled_out(words: pa.Array, text_bounds: np.ndarray) -> tuple[pa.Arra
 
 def _fit(sample: pa.Table, landmark_count: int) -> tuple[np.ndarray, ...]:
     sentences = split_sentences(sample["text"])
-    text_is_toxic = sample["label"].to_numpy() == 1
-    suspect = text_is_toxic[owners_of(sentences.text_bounds)]
-    if suspect.all() or not suspect.any():
-        return *flat_bytes(sentences.vocabulary[:0]), np.zeros(0), np.array(-1.0)
+    is_toxic = sample["label"].to_numpy() == 1
+    if len(set(is_toxic[np.diff(sentences.text_bounds) > 0])) == 2:
+        machine = _fit_machine(sentences, is_toxic, landmark_count)
+        pooling = _calibrate(machine.evidence(sentences), is_toxic)
+    else:
+        machine = Machine(sentences.vocabulary[:0], np.zeros(0), -1.0)
+        pooling = np.append(np.zeros(POOLED_SENTENCES + 1), -_ODDS_PER_MARGIN)
+    return *flat_bytes(machine.landmarks), machine.coefficients, np.array(machine.bias), pooling
+
 
+def _fit_machine(sentences: Sentences, text_is_toxic: np.ndarray, landmark_count: int) -> Machine:
+    vocabulary = sentences.vocabulary
+    suspect = text_is_toxic[owners_of(sentences.text_bounds)]
+    clean_words = sentences.words[~suspect[owners_of(sentences.word_bounds)]]
     association = _association(sentences, text_is_toxic)
-    landmarks = _choose_landmarks(sentences, suspect, association, landmark_count)
+    suspicion = np.maximum.reduceat(association[sentences.words], sentences.word_bounds[:-1])
+    worst = np.setdiff1d(sentences.highest(suspicion, 1)[text_is_toxic], -1)
+    bar, typical = np.quantile(suspicion[worst], [_DOUBTFUL_SHARE, 0.5])
+    blamed = np.flatnonzero(suspect & (suspicion >= bar))[:_EXAMPLES_PER_ROUND]
+    plain = np.flatnonzero(association >= _PLAIN_SHARE * typical)
+    insults = vocabulary.take(plain[np.argsort(-np.bincount(sentences.words)[plain], stable=True)])
+
+    # Landmarks and examples get different letters, of no alphabet, so only the gap can be learned.
+    gapped = pa.array(_disguises(insults, b"\xfe", landmark_count // 6), vocabulary.type)
+    whole = _choose_landmarks(vocabulary, clean_words, association, landmark_count - len(gapped))
+    landmarks = pa.concat_arrays([whole, gapped])
     spectrum, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
     whitening = axes[:, spectrum > 1e-3] / np.sqrt(spectrum[spectrum > 1e-3])
+    embed = partial(_embed, landmarks=landmarks, whitening=whitening)
+
+    fillers = vocabulary.take(clean_words[:_EXAMPLES_PER_ROUND])
+    disguised = _in_company(_disguises(insults, b"\xff", _ROWS_AT_ONCE), fillers)
+    toxic = embed(sentences, np.union1d(worst, blamed))
+    toxic += _DISGUISE_WEIGHT * embed(disguised, np.arange(disguised.text_bounds[-1]))
 
-    # Each round adds the worst sentence of every text: a culprit, or a clean one that looks bad.
-    margins = np.maximum.reduceat(association[sentences.words], sentences.word_bounds[:-1])
-    examples, embedded = np.zeros(0, np.int64), []
-    for finished in range(_ROUNDS):
-        chosen = sentences.highest(margins)
-        if finished:
-            mildest = sentences.highest(np.where(margins > 0, -margins, -np.inf))
-            chosen = np.union1d(chosen, mildest[margins[mildest] > 0])
-        new = np.setdiff1d(chosen, examples)
-        examples = np.append(examples, new)
-        embedded += [
-            _embed(sentences, new[start : start + _ROWS_AT_ONCE], landmarks, whitening)
-            for start in range(0, len(new), _ROWS_AT_ONCE)
-        ]
-        signs = np.where(suspect[examples], np.isin(examples, chosen), -1.0)
-        weights = _train_machine(embedded, signs)
-        model = ToxicityModel(landmarks, whitening @ weights[:-1], weights[-1])
-        margins = model.margins(sentences)
-    return *flat_bytes(landmarks), model.coefficients, np.array(model.bias)
+    # Each round adds the clean sentences that look worst so far.
+    clean, unused = [], np.flatnonzero(~suspect)
+    for _ in range(_ROUNDS):
+        ranked = unused[np.argsort(-suspicion[unused], stable=True)]
+        hardest, unused = np.split(ranked, [_EXAMPLES_PER_ROUND])
+        clean += embed(sentences, hardest)
+        weights = _separate(toxic, clean)
+        machine = Machine(landmarks, whitening @ weights[:-1], weights[-1])
+        suspicion = machine.margins(sentences)
+    return machine
 
 
 def _association(sentences: Sentences, text_is_toxic: np.ndarray) -> np.ndarray:
-    """A cautious estimate of each word's log odds of standing in a toxic and not a clean text."""
+    """How strongly each word, and its most telling subsequence, point to a toxic text."""
     text = owners_of(sentences.word_bounds[sentences.text_bounds])
     entries = np.sort(text << 32 | sentences.words)
-    entries = entries[run_starts(entries)]
-    odds, variance = 0.0, 0.0
-    for sign, of_class in ((1, text_is_toxic), (-1, ~text_is_toxic)):
-        seen = np.bincount(entries & 0xFFFFFFFF, of_class[entries >> 32]) + of_class.mean()
-        odds, variance = odds + sign * np.log(seen / of_class.sum()), variance + 1 / (seen + 1)
-    return odds - np.sqrt(variance)
+    text, word = np.divmod(entries[run_starts(entries)], 1 << 32)
+    toxic, clean = np.bincount(word, text_is_toxic[text]), np.bincount(word, ~text_is_toxic[text])
+    return telling_odds(sentences.vocabulary, toxic, clean) + np.log((toxic + 1) / (clean + 1)) / 2
+
+
+def _disguises(words: pa.Array, letter: bytes, count: int) -> list[bytes]:
+    """The first ``count`` ways to slip a letter into one of the words."""
+    spelled = words.to_pylist()
+    ways = (word[:at] + letter + word[at:] for word in spelled for at in range(1, len(word)))
+    return list(islice(ways, count))
+
+
+def _in_company(words: list[bytes], fillers: pa.Array) -> Sentences:
+    """A sentence for each word, filled up with the other words given."""
+    company = cycle(filler.rstrip(_SENTENCE_ENDS) for filler in fillers.to_pylist())
+    made = [b" ".join([*islice(company, SENTENCE_WORDS - 1), word]) for word in words]
+    return split_sentences(pa.array(made, pa.binary()))
 
 
 def _choose_landmarks(
-    sentences: Sentences, suspect: np.ndarray, association: np.ndarray, count: int
+    vocabulary: pa.Array, clean_words: np.ndarray, association: np.ndarray, count: int
 ) -> pa.Array:
     """The most toxic words, the clean words most like them, and the most common clean words."""
-    vocabulary = sentences.vocabulary
-    toxic = np.argsort(-association, kind="stable")[: count // 2]
-    in_clean = np.bincount(sentences.words, ~suspect[owners_of(sentences.word_bounds)])
-    common = np.argsort(-in_clean, kind="stable")[: count // 8]
+    toxic = np.argsort(-association, stable=True)[: count // 2]
+    in_clean = np.bincount(clean_words, minlength=len(vocabulary))
+    common = np.argsort(-in_clean, stable=True)[: count // 8]
     seeds = vocabulary.take(toxic)
     gram = kernel_matrix(seeds, seeds) + np.eye(len(seeds))
     likeness = kernel_sums(vocabulary, seeds, np.linalg.solve(gram, association[toxic]))
-    alike = np.argsort(-likeness * (in_clean > 0), kind="stable")[: count * 3 // 8]
+    alike = np.argsort(-likeness * (in_clean > 0), stable=True)[: count * 3 // 8]
     return vocabulary.take(np.unique(np.concatenate([toxic, alike, common])))
 
 
 def _embed(
     sentences: Sentences, chosen: np.ndarray, landmarks: pa.Array, whitening: np.ndarray
-) -> np.ndarray:
-    """The Nyström features of some sentences, followed by a 1 for the bias."""
-    lengths = np.diff(sentences.word_bounds)[chosen]
-    words = sentences.words[ranges(sentences.word_bounds[chosen], lengths)]
-    distinct, index = np.unique(words, return_inverse=True)
-    per_word = kernel_matrix(sentences.vocabulary.take(distinct), landmarks)
-    rows = np.split(index, np.cumsum(lengths)[:-1])
-    kernels = np.array([per_word[row].sum(axis=0) for row in rows])
-    return np.pad(kernels @ whitening.astype(np.float32), ((0, 0), (0, 1)), constant_values=1)
-
-
-def _train_machine(embedded: list[np.ndarray], signs: np.ndarray) -> np.ndarray:
-    """Minimise the squared hinge loss by Newton's method; rows whose sign is 0 do not count."""
-    targets = np.split(signs, np.cumsum([len(rows) for rows in embedded])[:-1])
-    weights = np.zeros(embedded[0].shape[1])
+) -> list[np.ndarray]:
+    """The Nyström features of some sentences, followed by a 1 for the bias, in blocks of rows."""
+    embedded = []
+    for start in range(0, len(chosen), _ROWS_AT_ONCE):
+        some = chosen[start : start + _ROWS_AT_ONCE]
+        lengths = np.diff(sentences.word_bounds)[some]
+        words = sentences.words[ranges(sentences.word_bounds[some], lengths)]
+        distinct, index = np.unique(words, return_inverse=True)
+        per_word = kernel_matrix(sentences.vocabulary.take(distinct), landmarks)
+        rows = np.split(index, np.cumsum(lengths)[:-1])
+        features = np.array([per_word[row].sum(axis=0) for row in rows]) @ whitening
+        embedded.append(np.pad(features.astype(np.float32), ((0, 0), (0, 1)), constant_values=1))
+    return embedded
+
+
+def _separate(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
+    """The weights of a linear machine: Newton's method on the squared hinge loss."""
+    signed = [(rows, 1) for rows in toxic] + [(rows, -1) for rows in clean]
+    weights = np.zeros(toxic[0].shape[1])
     ridge = np.append(np.ones(len(weights) - 1), 1e-3) / (2 * PENALTY)
     for _ in range(_NEWTON_STEPS):
         curvature, pull = np.diag(ridge), np.zeros(len(weights))
-        for rows, target in zip(embedded, targets, strict=True):
-            violating = (target * (rows @ weights) < 1) & (target != 0)
-            support = rows[violating].astype(float)
+        for rows, sign in signed:
+            support = rows[sign * (rows @ weights) < 1].astype(float)
             curvature += support.T @ support
-            pull += target[violating] @ support
+            pull += sign * support.sum(axis=0)
         earlier, weights = weights, np.linalg.solve(curvature, pull)
         if np.allclose(earlier, weights, atol=1e-4):
             break
     return weights
+
+
+def _calibrate(evidence: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
+    """Platt scaling in several variables: a ridge logistic regression, by Newton's method."""
+    weights = np.zeros(evidence.shape[1])
+    ridge = np.append(np.ones(len(weights) - 1), 1e-3)
+    for _ in range(_NEWTON_STEPS):
+        chances = sigmoid(evidence @ weights)
+        curvature = (evidence.T * chances * (1 - chances)) @ evidence + np.diag(ridge)
+        weights += np.linalg.solve(curvature, (is_toxic - chances) @ evidence - ridge * weights)
+    return weights
