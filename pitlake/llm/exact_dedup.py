@@ -145,7 +145,7 @@ def _own(batches: Iterable[pa.RecordBatch], step: int, limit: int) -> Iterator[p
                 yield from _left_open(subtree, step)
 
     for batch in batches:
-        yield batch.filter(batch["content"].is_null())
+        yield batch.filter(batch["content"].is_null()).cast(_ROW)
         yield from _as_batches(overflow(batch))
     yield from _as_batches(_settled(trie.items()))
 

@@ -41,7 +41,7 @@ _MATCH_SCHEMA = """doc_id bigint, text_hash bigint, query bigint, first_word big
 
 
 class Phrases(NamedTuple):
-    """Distinct phrases as rows of indices into ``vocabulary``, and the queries that hold each."""
+    """Distinct phrases as rows of indices into ``vocabulary``, and the query rows of each."""
 
     vocabulary: pa.Array
     terms: np.ndarray
@@ -124,8 +124,7 @@ def _phrases(queries: pa.Table, window: int) -> Phrases:
     terms = np.where(places < bounds[query + 1, None], padded[places], _NO_TERM)
     terms, phrase = np.unique(terms, axis=0, return_inverse=True)
     phrase, query = np.divmod(np.unique(phrase * len(queries) + query), max(1, len(queries)))
-    holders = queries["query"].to_numpy()[query]
-    return Phrases(vocabulary, terms, holders, bounds_of(np.bincount(phrase)))
+    return Phrases(vocabulary, terms, query, bounds_of(np.bincount(phrase)))
 
 
 def _search_segments(
@@ -143,7 +142,7 @@ def _search_segments(
                 yield pa.record_batch(
                     {
                         **{name: batch[name][row].values.take(document) for name in IDENTITY},
-                        "query": query,
+                        "query": queries["query"].take(query).combine_chunks(),
                         "first_word": first - segment.bounds[document],
                         "last_word": last - segment.bounds[document],
                     }

@@ -39,17 +39,17 @@ def fit_on_sample(
         for label in (0, 1)
     )
     sample = inputs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id", "text", "label"])
-    no_rows = sample.limit(0).toArrow()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = list(_within(batches, max_bytes))
-        stored = BytesIO()
-        np.savez(stored, *fit(pa.Table.from_batches(taken) if taken else no_rows))
-        yield pa.record_batch({"model": [stored.getvalue()]})
+        if taken := list(_within(batches, max_bytes)):
+            stored = BytesIO()
+            np.savez(stored, *fit(pa.Table.from_batches(taken)))
+            yield pa.record_batch({"model": [stored.getvalue()]})
 
     ordered = sample.repartition(1).sortWithinPartitions(draw, "text", "label")
-    (row,) = ordered.mapInArrow(run, "model binary").collect()
-    return list(np.load(BytesIO(row.model)).values())
+    if fitted := ordered.mapInArrow(run, "model binary").collect():
+        return list(np.load(BytesIO(fitted[0].model)).values())
+    return list(fit(sample.limit(0).toArrow()))
 
 
 def score_column(predict: Callable[..., np.ndarray], text: Column, *more: Column) -> Column:
