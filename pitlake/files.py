@@ -47,6 +47,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def visible(self, folder: str) -> list[str]:
+        """The paths in a folder that Spark's readers take for data."""
+        return [f"{folder}/{name}" for name in self.children(folder) if name[0] not in "_."]
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
@@ -75,9 +79,11 @@ class Files:
             stream.close()
         self.move(draft, f"{folder}/{name}")
 
-    def discard(self, folder: str) -> bool:
-        """Delete a folder if this run named it with ``fresh_folder``, and tell whether it did."""
-        if folder not in _OWN_FOLDERS:
-            return False
-        _OWN_FOLDERS.remove(folder)
-        return self._system.delete(self._path(folder), True)
+    def discard(self, path: str) -> bool:
+        """Delete a path if it is, or lies in, a ``fresh_folder`` of this run, and say if so."""
+        steps = path.split("/")
+        for depth in range(1, len(steps) + 1):
+            if "/".join(steps[:depth]) in _OWN_FOLDERS and ".." not in steps[depth:]:
+                _OWN_FOLDERS.discard(path)
+                return self._system.delete(self._path(path), True)
+        return False

@@ -123,8 +123,9 @@ def rollback_last_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     table.create(qualifying.schema, at=datetime.min.replace(tzinfo=timezone.utc))
     backfill(table, qualifying, QUALIFYING.key)
 
-    good = max(table.commit().version - 1, 0)
-    overwritten = table.changes(since=good).where("before IS NOT NULL").select("before.*")
-    table.restore(good)
-    marks = overwritten.selectExpr(*QUALIFYING.key, "true AS reverted")
+    bad = table.commit()
+    if bad.batch:
+        table.roll_back(bad.batch)
+    written = table.written_by(bad.version, mark_updates="reverted")
+    marks = written.where("reverted").select(*QUALIFYING.key, "reverted")
     return table.read().join(marks, list(QUALIFYING.key), "left").fillna({"reverted": False})

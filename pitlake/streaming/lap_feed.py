@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.times import quickest_lap
 from pitlake.lake import BY_RACE, BY_RACE_AND_LAP
-from pitlake.operators.checkpoints import lookup
 from pitlake.operators.dedup import has_null, latest_per_key
 from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
@@ -62,8 +61,7 @@ def keep_timing_board(readings: DataFrame, folder: str) -> DataFrame:
     board.create(board_lines(laps.read()).schema)
 
     def refresh(portion: Portion, label: str) -> None:
-        touched = lookup(portion.rows.select(*ENTRY).distinct())
-        lines = board_lines(laps.read_matching(touched))
+        lines = board_lines(laps.read_matching(portion.rows.select(*ENTRY)))
         board.merge(lines, Merge(ENTRY, unique_source=True), label)
 
     def apply(portion: Portion) -> None:

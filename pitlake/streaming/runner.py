@@ -22,7 +22,6 @@ from pitlake.operators.frames import shuffle_tasks
 from pitlake.scratch import scratch_scope
 from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS, Exports
-from pitlake.tables.maintenance import compact_if_fragmented
 from pitlake.tables.versioned import VersionedTable
 
 PORTION_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -41,7 +40,6 @@ class Portion:
         """Call ``commit`` with this portion's batch label, unless the table already has it."""
         if not table.commits_of(self.label):
             commit(self.label)
-            compact_if_fragmented(table)
 
 
 def follow(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,15 +47,28 @@ def register_folder(
     partition_by: Sequence[str] = (),
     properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Make ``name`` an external table over a Parquet folder, in place of what it named before."""
-    _release_name(spark, name)
+    """Make ``name`` an external table over a Parquet folder, in place of what it named before.
+
+    A table that only moves to another folder does so in one step. Any other is made complete under
+    a second name, so that readers never see it without its partitions.
+    """
+    location = _location_clause(spark, folder)
+    kind = table_type(spark, name)
+    if kind == "EXTERNAL" and not partition_by and _is_plain(spark, name, schema, properties):
+        spark.sql(f"ALTER TABLE {name} SET {location}")
+        return
+    draft = name if kind is None else f"{name}_{uuid4().hex}"
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    _refuse_managed(name, kind)
     spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} "
-        f"{_location_clause(spark, folder)} {_properties_clause(properties)}"
+        f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {partitions} "
+        f"{location} {_properties_clause(properties)}"
     )
     if partition_by:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.recoverPartitions(draft)
+    if draft != name:
+        _release_name(spark, name)
+        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
 def register_view(
@@ -133,11 +147,25 @@ def _listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {setting: tasks})
 
 
-def _release_name(spark: SparkSession, name: str) -> None:
-    """Drop a view or external table. Dropping a managed table would delete its files."""
-    kind = table_type(spark, name)
+def _is_plain(
+    spark: SparkSession, name: str, schema: StructType, properties: Mapping[str, str] | None
+) -> bool:
+    """Whether a table has just these columns and properties, and no partitions."""
+    described = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    columns = [(field.name, field.dataType.simpleString()) for field in schema]
+    return described == columns and table_properties(spark, name) == dict(properties or {})
+
+
+def _refuse_managed(name: str, kind: str | None) -> None:
+    """Dropping a managed table would delete its files."""
     if kind == "MANAGED":
         raise ValueError(f"{name} is a managed table and is not replaced")
+
+
+def _release_name(spark: SparkSession, name: str) -> None:
+    """Drop a view or external table."""
+    kind = table_type(spark, name)
+    _refuse_managed(name, kind)
     if kind is not None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 

@@ -9,7 +9,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.operators.checkpoints import checkpoint
 from pitlake.tables.segments import retiring
 
 ALL_COLUMNS = "*"
@@ -25,8 +24,8 @@ class Merge:
     ``ALL_COLUMNS``, to take the source's columns by name, or None, to do nothing. A null in the key
     ``on`` matches nothing unless ``match_nulls`` is set.
 
-    Two source rows must not update the same row. A caller that has just removed duplicate keys can
-    say so with ``unique_source`` and save the check.
+    Two source rows must not update the same row, and in an upsert not share a key at all. A caller
+    that has just removed duplicate keys can say so with ``unique_source`` and save the check.
     """
 
     on: Sequence[str]
@@ -74,22 +73,3 @@ def spelled_out(assignments: Assignments, columns: Sequence[str]) -> Mapping[str
     if unknown:
         raise ValueError(f"the table has no column {', '.join(unknown)}")
     return assignments or {}
-
-
-def within_reach(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
-    """Narrow the target to the races or seasons of the source before it is shuffled.
-
-    The range of values reaches the Parquet scan. The values themselves filter the rest if they are
-    few enough to broadcast; if not, the merge's own shuffle join sorts the rows out.
-    """
-    touched = checkpoint(
-        source.select(F.col(column).alias("_touched")).distinct(),
-        lowest=F.min("_touched"),
-        highest=F.max("_touched"),
-    )
-    value = F.col(column)
-    in_range = value.between(touched.figures["lowest"], touched.figures["highest"])
-    nearby = target.where(in_range | value.isNull())
-    if not touched.is_small:
-        return nearby
-    return nearby.join(touched.join_side, value.eqNullSafe(F.col("_touched")), "left_semi")

@@ -4,12 +4,16 @@ Files are never changed. A row is identified by its file and its position there,
 Spark's scan supplies, so plain Parquet files can be adopted as they are. A new row names the row
 it replaces, and a delete writes only such names. A version is then one scan of its segments, anti
 joined with the names they retire.
+
+That join is always a broadcast, so reading never shuffles: a commit that would leave too many
+retired rows for one also rewrites the files that hold them, and no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +21,18 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitlake.files import Files, fresh_folder
 from pitlake.operators.checkpoints import FIELD_BYTES, fits_broadcast
+from pitlake.operators.dedup import with_complete_key
 from pitlake.operators.frames import empty, union
 from pitlake.tables.commits import Layout, Segment
 
+MAX_SEGMENTS = 100
+
 ROW_ID = ["_file", "_position"]
 RETIRED_ID = ["_retired_file", "_retired_position"]
 # The segment of a converted table: the files that were already in the table's own folder.
 ADOPTED = "adopted"
 _PREFIX = "_segment="
+_FILE_NAME = "_metadata.file_name"
 
 
 def retiring(side: str | None = None) -> list[str]:
@@ -63,12 +71,15 @@ class SegmentStore:
         return tuple(sorted(name.partition("=")[2] for name in names if "=" in name))
 
     def write(self, rows: DataFrame) -> Segment:
-        """Store new rows. Rebalancing sizes the files and splits a hot race or season."""
+        """Store new rows in files of about the advisory size; a hot race or season gets several."""
         rows = rows.to(self._stored_schema)
-        if order := [*self.layout.partition_by, *self.layout.cluster_by]:
-            together = self.layout.partition_by or order[:1]
-            rows = rows.hint("rebalance", *together).sortWithinPartitions(*order)
-        return self._save(rows, "count(*)")
+        order = [*self.layout.partition_by, *self.layout.cluster_by]
+        if self.layout.cluster_by:
+            salted = rows.withColumn("_salt", F.spark_partition_id())
+            rows = salted.repartitionByRange(*order, "_salt").drop("_salt")
+        elif order:
+            rows = rows.hint("rebalance", *order)
+        return self._save(rows.sortWithinPartitions(*order) if order else rows, "count(*)")
 
     def write_removal(self, live: DataFrame) -> Segment:
         """Store the ids of live rows that are to go, and none of their values."""
@@ -76,34 +87,71 @@ class SegmentStore:
         return self._save(ids.hint("rebalance", *self.layout.partition_by), "0")
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
-        """Everything stored in the segments, retired or not, with its ids and ``_segment``."""
+        """The segments' rows, retired or not, with their ids, ``_segment`` and ``_file_name``."""
         schema = StructType([*self._stored_schema, StructField("_segment", StringType())])
+        origin = ["_segment", f"{_FILE_NAME} AS _file_name"]
         scans = [
             self.spark.read.schema(schema)
             .option("basePath", base)
-            .parquet(*folders)
-            .selectExpr(*self.columns, *self._row_id(), *RETIRED_ID, "_segment")
-            for base, folders in self._folders_by_base(segments).items()
+            .parquet(*map(self.folder, alike))
+            .where(_not_dropped(alike))
+            .selectExpr(*self.columns, *self._row_id(moved), *RETIRED_ID, *origin)
+            for base, moved, alike in self._read_alike(segments)
         ]
-        return union(scans) if scans else empty(self.spark, schema)
+        return union(scans) if scans else empty(self.spark, schema.add("_file_name", "string"))
 
     def few_retired(self, segments: Sequence[Segment]) -> bool:
         """Whether the ids that the segments retire can be broadcast, so reads need no shuffle."""
         count = sum(segment.retired for segment in segments)
-        return fits_broadcast(self.spark, count * FIELD_BYTES * (len(ROW_ID) + 1))
+        return not count or fits_broadcast(self.spark, count * FIELD_BYTES * (len(ROW_ID) + 1))
 
     def retired_ids(self, segments: Sequence[Segment]) -> DataFrame:
         """The ids that the segments retire, as a join side sized by their recorded counts."""
-        stored = self.scan([segment for segment in segments if segment.retired])
-        ids = stored.where("_retired_file IS NOT NULL").select(*RETIRED_ID).toDF(*ROW_ID)
-        return ids.hint("broadcast" if self.few_retired(segments) else "merge")
-
-    def retires_a_row_twice(self, segment: Segment) -> bool:
-        """Whether two rows of a segment replace the same row. Only their ids are read."""
-        if segment.retired < 2:
-            return False
-        replacements = self.scan([segment]).where("_retired_file IS NOT NULL")
-        return not replacements.groupBy(*RETIRED_ID).count().where("count > 1").isEmpty()
+        return self._retired(segments).hint("broadcast" if self.few_retired(segments) else "merge")
+
+    def repeats(self, segment: Segment, key: Sequence[str]) -> bool:
+        """Whether two rows of a segment have the same complete key. Only the key is read."""
+        keys = with_complete_key(self.scan([segment]), key)
+        return not keys.groupBy(*key).count().where("count > 1").isEmpty()
+
+    def settled(self, kept: Sequence[Segment], written: Sequence[Segment]) -> tuple[Segment, ...]:
+        """The segments of a new version, tidied as far as is needed to keep reading it cheap."""
+        segments = (*kept, *written)
+        small = []
+        if len(segments) > MAX_SEGMENTS:
+            small = sorted(kept, key=lambda segment: segment.rows)[: len(kept) - MAX_SEGMENTS // 2]
+        if small or not self.few_retired(segments):
+            return self.purged(segments, small)
+        return segments
+
+    def purged(
+        self, segments: Sequence[Segment], whole: Collection[Segment] = (), keep_ids: bool = False
+    ) -> tuple[Segment, ...]:
+        """Segments with the same live rows and no retired ones.
+
+        Only the files that hold a retired row are rewritten, and the segments in ``whole``. With
+        ``keep_ids``, later versions can still retire the rows that are moved.
+        """
+        worn = self._worn_files(segments)
+        names = [segment.name for segment in whole]
+        own_name = F.coalesce("_segment", F.lit(ADOPTED))
+        chosen = F.expr(_among("xxhash64(_file_name)", worn))
+        if names:
+            chosen |= own_name.isin(names)
+
+        stored = self.scan([segment for segment in segments if segment.rows]).where(chosen)
+        leaving: dict[str, dict[str, int]] = {segment.name: {} for segment in segments}
+        for name, file_name, rows in stored.groupBy(own_name, "_file_name").count().collect():
+            leaving[name][file_name] = rows
+        remains = [
+            replace(s, rows=s.rows - sum(files.values()), retired=0, dropped=(*s.dropped, *files))
+            for s, files in zip(segments, leaving.values(), strict=True)
+        ]
+        if any(leaving.values()):
+            survivors = self.live(segments, lambda rows: rows.where(chosen))
+            rewritten = self.write(survivors if keep_ids else survivors.drop(*ROW_ID))
+            remains.append(replace(rewritten, moved=keep_ids))
+        return tuple(segment for segment in remains if segment.rows)
 
     def live(
         self, segments: Sequence[Segment], narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -123,17 +171,19 @@ class SegmentStore:
     def live_sql(self, segments: Sequence[Segment]) -> str:
         """``live`` as the text of a view, for readers that know only SQL and the catalog."""
         typed = [f"{self._typed(name)} AS `{name}`" for name in self.schema.names]
-        scans = []
-        for base, folders in self._folders_by_base([s for s in segments if s.rows]).items():
-            columns = ", ".join([*typed, *self._row_id(stored=base == self.root)])
-            scans.append(f"SELECT {columns} FROM {_files_sql(base, folders)}")
-        query = f"SELECT {', '.join(self.columns)} FROM ({' UNION ALL '.join(scans)}) AS stored"
-        for base, folders in self._folders_by_base([s for s in segments if s.retired]).items():
-            query += f"""
-                LEFT ANTI JOIN {_files_sql(base, folders)} AS later
-                ON stored._file = later._retired_file
-                AND stored._position = later._retired_position"""
-        return query
+        scans = [
+            f"""SELECT {", ".join([*typed, *self._row_id(moved)])}
+                FROM {self._files_sql(base, alike)} WHERE {_not_dropped(alike)}"""
+            for base, moved, alike in self._read_alike([s for s in segments if s.rows])
+        ]
+        rows = f"{', '.join(self.columns)} FROM ({' UNION ALL '.join(scans)}) AS stored"
+        later = [segment for segment in segments if segment.retired]
+        if not later:
+            return f"SELECT {rows}"
+        return f"""
+            SELECT /*+ {"BROADCAST" if self.few_retired(later) else "MERGE"}(later) */ {rows}
+            LEFT ANTI JOIN {self._files_sql(self.root, later)} AS later
+            ON stored._file = later._retired_file AND stored._position = later._retired_position"""
 
     @property
     def _stored_schema(self) -> StructType:
@@ -144,37 +194,64 @@ class SegmentStore:
         """A column in its declared type; a view would otherwise guess that of a partition."""
         return f"CAST(`{column}` AS {self.schema[column].dataType.simpleString()})"
 
-    def _row_id(self, stored: bool = True) -> list[str]:
+    def _row_id(self, moved: bool) -> list[str]:
         """A row's id: where it lies, unless a clean-up moved it and stored its old id with it.
 
-        A file is known by its name and partition, so a table keeps working when it is moved.
+        A file is known by its name, so a table keeps working when it is moved. Files of one name in
+        several partitions count as one file, in which the partition tells the positions apart.
         """
-        file = ["_metadata.file_name"]
-        for column in self.layout.partition_by:
-            file += [f"`{column}` IS NULL", self._typed(column)]
-        place = [f"xxhash64({', '.join(file)})", "_metadata.row_index"]
-        return [
-            f"coalesce({name if stored else 'NULL'}, {value}) AS {name}"
-            for name, value in zip(ROW_ID, place)
-        ]
+        if moved:
+            return ROW_ID
+        position = "_metadata.row_index"
+        values = [f"`{name}` IS NULL, {self._typed(name)}" for name in self.layout.partition_by]
+        if values:
+            position += f" ^ xxhash64({', '.join(values)})"
+        return [f"xxhash64({_FILE_NAME}) AS _file", f"{position} AS _position"]
+
+    def _retired(self, segments: Sequence[Segment]) -> DataFrame:
+        stored = self.scan([segment for segment in segments if segment.retired])
+        return stored.where("_retired_file IS NOT NULL").select(*RETIRED_ID).toDF(*ROW_ID)
+
+    def _worn_files(self, segments: Sequence[Segment]) -> list[int]:
+        """The hashed names of the files that hold retired rows."""
+        worn = [row[0] for row in self._retired(segments).select("_file").distinct().collect()]
+        if moved := [segment for segment in segments if segment.moved]:
+            homes = self.scan(moved).where(_among("_file", worn)).select(F.xxhash64("_file_name"))
+            worn += [row[0] for row in homes.distinct().collect()]
+        return worn
+
+    def _read_alike(self, segments: Sequence[Segment]) -> list[tuple[str, bool, list[Segment]]]:
+        """The segments that can share a scan, with their base folder and whether they are moved."""
 
-    def _folders_by_base(self, segments: Sequence[Segment]) -> dict[str, list[str]]:
-        folders: dict[str, list[str]] = {}
-        for segment in segments:
-            base = self.path if segment.name == ADOPTED else self.root
-            folders.setdefault(base, []).append(self.folder(segment))
-        return folders
+        def kind(segment: Segment) -> tuple[str, bool]:
+            return self.path if segment.name == ADOPTED else self.root, segment.moved
+
+        return [(*key, list(alike)) for key, alike in groupby(sorted(segments, key=kind), kind)]
+
+    def _files_sql(self, base: str, segments: Sequence[Segment]) -> str:
+        folders = [self.folder(segment) for segment in segments]
+        names = ",".join(folder.removeprefix(f"{base}/") for folder in folders)
+        path = folders[0] if len(folders) == 1 else f"{base}/{{{names}}}"
+        return f"parquet.`{path}` WITH ('basePath' = {base!r})"
 
     def _save(self, rows: DataFrame, added: str) -> Segment:
         # Observed in the writing stage itself, where Spark counts a retried task only once.
         counts = Observation()
         figures = F.expr(f"{added} AS rows"), F.expr("count(_retired_file) AS retired")
+        writer = rows.observe(counts, *figures).write.partitionBy(*self.layout.partition_by)
         folder = fresh_folder(self.root, _PREFIX)
-        rows.observe(counts, *figures).write.partitionBy(*self.layout.partition_by).parquet(folder)
+        try:
+            writer.parquet(folder)
+        except Exception:
+            Files(self.spark, folder).discard(folder)
+            raise
         return Segment(folder.rpartition(_PREFIX)[2], **counts.get)
 
 
-def _files_sql(base: str, folders: Sequence[str]) -> str:
-    names = ",".join(folder.removeprefix(f"{base}/") for folder in folders)
-    path = folders[0] if len(folders) == 1 else f"{base}/{{{names}}}"
-    return f"parquet.`{path}` WITH ('basePath' = {base!r})"
+def _among(expression: str, values: Sequence[int | str]) -> str:
+    return f"{expression} IN ({', '.join(map(repr, values))})" if values else "false"
+
+
+def _not_dropped(segments: Sequence[Segment]) -> str:
+    """A condition on file names, which Spark applies to its listing and not to the rows."""
+    return f"NOT {_among(_FILE_NAME, [name for s in segments for name in s.dropped])}"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
-from functools import partial
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +12,17 @@ from pyspark.sql.types import StructType
 
 from pitlake.files import Files
 from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.dedup import with_complete_key
 from pitlake.operators.frames import union
 from pitlake.scratch import scratch_scope
 from pitlake.tables import catalog
 from pitlake.tables.commits import Commit, CommitLog, Layout, Segment
-from pitlake.tables.merge import Merge, spelled_out, within_reach
+from pitlake.tables.merge import Merge, spelled_out
+from pitlake.tables.reach import Reach
 from pitlake.tables.segments import ADOPTED, RETIRED_ID, ROW_ID, SegmentStore, retiring
 
 # Below this size, joining a whole table costs less than looking at the source a second time.
-NARROW_TARGET_ABOVE_ROWS = 20_000_000
+NARROW_TARGET_ABOVE_ROWS = 2_000_000
 _PATH_PROPERTY = "pitlake.path"
 
 
@@ -30,15 +31,16 @@ class VersionUnavailable(LookupError):
 
 
 class AmbiguousMerge(ValueError):
-    """Several source rows would update the same stored row."""
+    """Several source rows would update the same stored row, or be stored under the same key."""
 
 
 class VersionedTable:
     """A Parquet folder in which every change is one atomic, numbered commit.
 
-    A commit writes only the rows it changes. It may be labelled with the ``batch`` it applies,
-    which tells a restarted job what is done, and with the time ``at`` which it counts as made. A
-    table has one writer at a time and any number of readers.
+    A commit writes the rows it changes, and now and then the files that such changes have worn out.
+    It may be labelled with the ``batch`` it applies, which tells a restarted job what is done, and
+    with the time ``at`` which it counts as made. A table has one writer at a time and any number of
+    readers.
 
     With a ``name``, the catalog shows the newest version under that name. ``before_commit`` sees
     each commit after its files are written and can veto it by raising.
@@ -131,10 +133,11 @@ class VersionedTable:
         commit = self.commit(version)
         return self.store(commit).live(commit.segments).drop(*ROW_ID)
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows of the newest version that equal some row of ``keys`` in all of its columns."""
-        head = self.commit()
-        return self.store(head).live(head.segments, _matching(keys)).drop(*ROW_ID)
+    def read_matching(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of a version that equal some row of ``keys`` in all of its columns."""
+        commit = self.commit(version)
+        narrow = _matching(keys, commit.layout) if commit.row_count else None
+        return self.store(commit).live(commit.segments, narrow).drop(*ROW_ID)
 
     def read_as_of(self, instant: datetime) -> DataFrame:
         """The rows of the newest version committed at or before a time-zone-aware instant."""
@@ -148,13 +151,16 @@ class VersionedTable:
         versions = [commit.version for commit in self.log.readable()]
         return union(self.read(number).withColumn("version", F.lit(number)) for number in versions)
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that one commit inserted or updated, read from its own files alone."""
+    def written_by(self, version: int, mark_updates: str | None = None) -> DataFrame:
+        """The rows that one commit inserted or updated, read from its own files alone.
+
+        ``mark_updates`` names a further column that is true for the updated ones.
+        """
         commit = self.commit(version)
-        if not set(commit.written) <= set(commit.segments):
-            raise VersionUnavailable(f"a clean-up has merged the files of version {version}")
+        own = [segment for segment in commit.written if segment.rows]
         store = self.store(commit)
-        return store.scan([s for s in commit.written if s.rows]).selectExpr(*store.columns)
+        mark = [f"_retired_file IS NOT NULL AS `{mark_updates}`"] if mark_updates else []
+        return store.scan(own).selectExpr(*store.columns, *mark)
 
     def partitions(self) -> DataFrame:
         """The partitions of the newest version that hold rows, each with its ``row_count``."""
@@ -181,9 +187,10 @@ class VersionedTable:
 
         store = self.store(first)
         row = F.struct(*store.columns)
-        earlier = dict.fromkeys(s for commit in commits[:-1] for s in commit.segments if s.rows)
+        # A segment only ever loses files, so its first appearance holds all rows replaced since.
+        earlier = {s.name: s for commit in commits[-2::-1] for s in commit.segments if s.rows}
         replaced = (
-            store.scan(list(earlier))
+            store.scan(list(earlier.values()))
             .join(store.retired_ids(list(written)), ROW_ID, "left_semi")
             .select(*ROW_ID, row)
             .toDF(*RETIRED_ID, "before")
@@ -232,33 +239,29 @@ class VersionedTable:
     def upsert(
         self, rows: DataFrame, how: Merge, batch: str | None = None, at: datetime | None = None
     ) -> Commit:
-        """Create the table from the rows if it is absent, and otherwise merge them into it."""
-        if self.head is None:
-            return self.overwrite(rows, batch, at)
-        return self.merge(rows, how, batch, at)
+        """Create the table from the rows if it is absent, and otherwise merge them into it.
+
+        Either way, two rows with the same complete key are refused.
+        """
+        head = self.head
+        if head is None:
+            store = self._new_store(rows.schema, None)
+            operation, kept, added = "WRITE", (), store.write(rows)
+        else:
+            store = self.store(head)
+            operation, kept, added = "MERGE", head.segments, self._write_merge(head, rows, how)
+        if not how.unique_source:
+            self._refuse_repeats(store, added, how.on)
+        return self._publish(head, operation, store, kept, [added], batch, at)
 
     def merge(
         self, source: DataFrame, how: Merge, batch: str | None = None, at: datetime | None = None
     ) -> Commit:
-        """Update matched rows and insert the others. No stored file is rewritten.
-
-        A large table is narrowed to the races or seasons of the source before the join.
-        """
+        """Update matched rows and insert the others."""
         head = self.commit()
-        store = self.store(head)
-        leading = (*head.layout.cluster_by[:1], *head.layout.partition_by[:1])
-        in_key = [column for column in leading if column in how.on]
-        with scratch_scope(self.spark):
-            narrow = None
-            if in_key and head.row_count > NARROW_TARGET_ABOVE_ROWS:
-                source = checkpoint(source).frame
-                narrow = partial(within_reach, source=source, column=in_key[0])
-            target = store.live(head.segments, narrow)
-            added = store.write(how.rows_to_write(source, target, head.schema.names))
-
-        if not how.unique_source and store.retires_a_row_twice(added):
-            self.files.discard(store.folder(added))
-            raise AmbiguousMerge(f"several source rows match one row on {', '.join(how.on)}")
+        store, added = self.store(head), self._write_merge(head, source, how)
+        if not how.unique_source and added.retired > 1:
+            self._refuse_repeats(store, added, RETIRED_ID)
         return self._publish(head, "MERGE", store, head.segments, [added], batch, at)
 
     def update(self, condition: Column | str, assignments: Mapping[str, str]) -> Commit:
@@ -276,7 +279,7 @@ class VersionedTable:
 
     def delete_matching(self, keys: DataFrame) -> Commit:
         """Delete the rows that equal some row of ``keys`` in all of its columns."""
-        return self._delete(_matching(keys))
+        return self._delete(_matching(keys, self.commit().layout))
 
     def replace_where(
         self, condition: Column | str, rows: DataFrame, batch: str | None = None
@@ -299,6 +302,13 @@ class VersionedTable:
         head, old = self.commit(), self.commit(version)
         return self._publish(head, "RESTORE", self.store(old), old.segments, restored=version)
 
+    def roll_back(self, batch: str) -> Commit:
+        """Take back a batch and everything after it, whatever other commits lie in between."""
+        commits = self.commits_of(batch)
+        if not commits:
+            raise VersionUnavailable(f"{self.path} does not hold the batch {batch}")
+        return self.restore(commits[0].version - 1)
+
     def compact(self) -> Commit:
         """Rewrite the newest version as one segment, so that reading it is a plain scan again."""
         head = self.commit()
@@ -316,7 +326,7 @@ class VersionedTable:
         head = self.commit()
         store = self.store(head)
         marker = {_PATH_PROPERTY: self.path}
-        if len(head.segments) > 1:
+        if len(head.segments) > 1 or any(segment.dropped for segment in head.segments):
             catalog.register_view(self.spark, self.name, store.live_sql(head.segments), marker)
             return
         folder = store.folder(head.segments[0]) if head.segments else f"{self.path}/_log/no_rows"
@@ -331,6 +341,22 @@ class VersionedTable:
         removal = store.write_removal(store.live(head.segments, choose))
         return self._publish(head, "DELETE", store, head.segments, [removal])
 
+    def _write_merge(self, head: Commit, source: DataFrame, how: Merge) -> Segment:
+        """Of a large table, only the source's ranges are read and only its matches shuffled."""
+        store = self.store(head)
+        with scratch_scope(self.spark):
+            narrow = None
+            if head.row_count > NARROW_TARGET_ABOVE_ROWS:
+                source = checkpoint(source).frame
+                narrow = Reach(source.select(*how.on), head.layout).candidates
+            target = store.live(head.segments, narrow)
+            return store.write(how.rows_to_write(source, target, head.schema.names))
+
+    def _refuse_repeats(self, store: SegmentStore, added: Segment, key: Sequence[str]) -> None:
+        if added.rows > 1 and store.repeats(added, key):
+            self.files.discard(store.folder(added))
+            raise AmbiguousMerge(f"several source rows are meant for one row of {self.path}")
+
     def _new_store(self, schema: StructType, head: Commit | None) -> SegmentStore:
         layout = head.layout if head else self._first_layout
         return SegmentStore(self.spark, self.path, schema.toNullable(), layout)
@@ -361,7 +387,7 @@ class VersionedTable:
             name=self.name,
             schema=store.schema,
             layout=store.layout,
-            segments=(*kept, *written),
+            segments=store.settled(kept, written),
             written=written,
             partitions=store.partitions(written),
             restored=restored,
@@ -373,8 +399,8 @@ class VersionedTable:
         return commit
 
 
-def _matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: rows.join(keys, keys.columns, "left_semi")
+def _matching(keys: DataFrame, layout: Layout) -> Callable[[DataFrame], DataFrame]:
+    return Reach(with_complete_key(keys, keys.columns), layout).matches
 
 
 def _partition_columns(files: Files, folder: str) -> tuple[str, ...]:

@@ -87,6 +87,26 @@ def plan(frame):
     return text.getvalue()
 
 
+@contextmanager
+def measured(spark):
+    """Give a dict that holds, after the block, the rows that its jobs ``read`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        none = spark._jvm.java.util.ArrayList()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(none, False, False, no_quantiles, none).iterator()
+
+    newest_first = stages()
+    earlier = newest_first.next().stageId() if newest_first.hasNext() else -1
+    work = Counter()
+    yield work
+    newest_first = stages()
+    while newest_first.hasNext() and (stage := newest_first.next()).stageId() > earlier:
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def data_files(folder):
     """The Parquet files under a folder, each with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

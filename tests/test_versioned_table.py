@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.frames import from_records
 from pitlake.plans.register import undelete
-from pitlake.tables import catalog, maintenance
+from pitlake.session import default_settings
+from pitlake.tables import catalog, segments, versioned
 from pitlake.tables.commits import Layout
-from pitlake.tables.maintenance import compact_if_fragmented, rows_on_disk, vacuum
+from pitlake.tables.maintenance import rows_on_disk, vacuum
 from pitlake.tables.merge import Merge, differs_in
 from pitlake.tables.versioned import AmbiguousMerge, VersionedTable, VersionUnavailable
-from tests.support import assert_rows, data_files, plan
+from tests.support import assert_rows, data_files, measured, plan
 
 SCHEMA = "id bigint, season int, points int"
 BY_ID = Merge(["id"])
@@ -297,17 +298,84 @@ def test_vacuum_reports_files_it_did_not_write_and_leaves_them(spark, tmp_path,
     table = VersionedTable.convert_folder(spark, folder)
     table.delete("id = 1")
     report = vacuum(table, timedelta(0))
-    assert set(map(Path, report.left)) == adopted
+    assert_rows(spark.read.parquet(*report.left), [(1, 1, 1)])
     assert all(path.exists() for path in adopted)
 
 
-def test_only_a_fragmented_table_is_compacted(table, frame, monkeypatch):
-    table.overwrite(frame((1, 1, 1)))
-    table.update("true", {"points": "2"})
-    compact_if_fragmented(table)
-    assert table.head.operation == "UPDATE"
+def test_too_many_segments_are_joined_without_the_largest_or_a_version(table, frame, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 3)
+    (largest,) = table.overwrite(frame(*((number, 1, 1) for number in range(9)))).segments
+    for number in range(9, 14):
+        table.append(frame((number, 1, 1)))
+    assert table.head.version == 5
+    assert len(table.head.segments) <= 3 and table.head.segments[0] == largest
+    assert_rows(table.read(), [(number, 1, 1) for number in range(14)])
+    assert_rows(table.changes(since=0).select("after.id"), [(number,) for number in range(9, 14)])
+
 
-    monkeypatch.setattr(maintenance, "MAX_SEGMENTS", 1)
-    compact_if_fragmented(table)
-    assert (table.head.operation, len(table.head.segments)) == ("COMPACT", 1)
+def test_a_batch_is_rolled_back_by_its_label_even_after_a_compaction(table, frame):
+    table.overwrite(frame((1, 1, 1)), batch="good")
+    table.merge(frame((1, 1, 9), (2, 1, 9)), BY_ID, batch="bad")
+    table.compact()
     assert "Join" not in plan(table.read())
+    table.roll_back("bad")
+    assert_rows(table.read(), [(1, 1, 1)])
+    with pytest.raises(VersionUnavailable):
+        table.roll_back("bad")
+
+
+def test_an_upsert_refuses_two_rows_for_one_new_key(table, frame):
+    for _ in range(2):
+        with pytest.raises(AmbiguousMerge):
+            table.upsert(frame((2, 1, 1), (2, 1, 2)), BY_ID)
+        table.upsert(frame((1, 1, 1), (None, 1, 1), (None, 1, 2)), BY_ID)
+    assert table.read().count() == 5
+
+
+class TestATableOfManyFiles:
+    ROWS, HOT_RACE = 60_000, 500
+    BY_LAP = Merge(["race", "lap"])
+
+    @pytest.fixture
+    def laps(self, spark, tmp_path, name):
+        """A thousand races in 30 files; one race has a third of the rows."""
+        race = f"IF(id % 3 = 0, {self.HOT_RACE}, id % 1000) AS race"
+        table = VersionedTable(spark, str(tmp_path), Layout(cluster_by=("race", "lap")), name)
+        spark.conf.set("spark.sql.shuffle.partitions", "30")
+        with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            table.overwrite(spark.range(self.ROWS).selectExpr(race, "id AS lap", "0 AS time"))
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        return table
+
+    def test_files_cover_narrow_ranges_and_the_hot_race_spans_several(self, laps):
+        files = laps.store(laps.head).scan(laps.head.segments).groupBy("_file_name")
+        ranges = [row[1:] for row in files.agg(F.min("race"), F.max("race")).collect()]
+        assert max(highest - lowest for lowest, highest in ranges) < 100
+        assert sum(lowest <= self.HOT_RACE <= highest for lowest, highest in ranges) >= 8
+
+    def test_merging_the_first_and_last_race_reads_and_shuffles_little(
+        self, spark, laps, monkeypatch
+    ):
+        monkeypatch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
+        batch = from_records(spark, [(0, 1000, 7), (999, 1999, 7)], "race long, lap long, time int")
+        with measured(spark) as work:
+            assert laps.merge(batch, self.BY_LAP).updated == 2
+        assert work["read"] < self.ROWS / 4 and work["shuffled"] < 30
+
+    def test_without_broadcasts_worn_files_are_rewritten_and_reads_never_shuffle(self, spark, laps):
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            first, changed, rewritten = laps.update("race = 7 AND lap = 7", {"time": "1"}).segments
+            for reader in (laps.read(), spark.table(laps.name)):
+                assert "Exchange" not in plan(reader)
+                assert_rows(reader.groupBy("time").count(), [(0, self.ROWS - 1), (1, 1)])
+        assert (len(first.dropped), changed.rows) == (1, 1) and rewritten.rows < self.ROWS / 15
+        assert_rows(laps.changes(since=0), [(1, (7, 7, 0), (7, 7, 1))])
+
+    def test_purging_one_row_rewrites_and_removes_only_its_own_file(self, spark, laps):
+        before = data_files(laps.path)
+        laps.delete("race = 7 AND lap = 7")
+        with measured(spark) as work:
+            assert vacuum(laps, timedelta(0)).left == ()
+        assert len(before.items() - data_files(laps.path).items()) == 1
+        assert work["read"] < self.ROWS / 4
+        assert rows_on_disk(laps).count() == laps.read().count() == self.ROWS - 1
