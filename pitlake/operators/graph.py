@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
+from pitlake.scratch import tidy
 
 STEPS_PER_PASS = 9
 _HOPS_PER_CONTRACTION = 5
@@ -33,6 +34,7 @@ def relay(id_column: str, part_column: str) -> Column:
     )
 
 
+@tidy
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after its lowest node, and that one's ``size``.
 
@@ -67,6 +69,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(lookup(groups.toDF("label", "component", "size")), "label").drop("label")
 
 
+@tidy
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Each vertex ``id`` that the origins reach, its ``hops``, and the id it is reached ``via``.
 
@@ -104,6 +107,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
             return state.frame.where("NOT node.relay").select("node.id", "route.*")
 
 
+@tidy
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Each vertex ``id`` with its PageRank ``score``, averaging 1, within a relative ``tolerance``.
 

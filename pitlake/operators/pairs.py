@@ -1,4 +1,4 @@
-"""Pairs of rows within a group, for results that are pairs by definition."""
+"""Joins in which a key may have very many rows on both sides."""
 
 from __future__ import annotations
 
@@ -13,24 +13,43 @@ from pitlake.operators.frames import shuffle_tasks
 TILE_ROWS = 1_000
 
 
-def pairs_within(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Each two members of a group once, as aliases ``a`` and ``b``, ``a`` having the lower id.
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join on ``key``, with the sides as aliases ``a`` and ``b``. Both are read twice.
 
-    A group of more than ``TILE_ROWS`` is dealt into blocks, and each two blocks meet under a join
-    key of their own, so no task sees more than a bounded share of the group's pairs.
+    A key's rows on either side are dealt into blocks of about ``TILE_ROWS``, and each two blocks
+    meet under a join key of their own, so no task sees more than a bounded share of its pairs.
     """
-    rows = checkpoint(members).frame
-    sizes = rows.groupBy(*group).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS _blocks"))
-    large = checkpoint(sizes.where("_blocks > 1"))
-    ordered = f"a.{member} < b.{member}"
+    sides = left.select(*key, F.lit(True)).union(right.select(*key, F.lit(False)))
+    sizes = (
+        sides.toDF(*key, "_left")
+        .groupBy(*key)
+        .agg(
+            F.expr(f"ceil(count_if(_left) / {TILE_ROWS}) AS _rows"),
+            F.expr(f"ceil(count_if(NOT _left) / {TILE_ROWS}) AS _columns"),
+        )
+    )
+    large = checkpoint(sizes.where("_rows * _columns > 1"))
     if not large.rows:
-        return rows.alias("a").join(rows.alias("b"), list(group)).where(ordered)
-
-    dealt = rows.join(large.join_side, list(group), "left").fillna({"_blocks": 1})
-    own, each = f"pmod(xxhash64({member}), _blocks)", "explode(sequence(0, _blocks - 1))"
-    tile = [*group, "_row", "_column"]
-    # A stated number of tasks, because adaptive execution would merge these small inputs.
-    tasks = shuffle_tasks(members.sparkSession)
-    left = dealt.selectExpr("*", f"{own} AS _row", f"{each} AS _column").repartition(tasks, *tile)
-    right = dealt.selectExpr("*", f"{each} AS _row", f"{own} AS _column").repartition(tasks, *tile)
-    return left.alias("a").join(right.alias("b"), tile).where(ordered)
+        large.discard()
+        return left.alias("a").join(right.alias("b"), list(key))
+
+    tile = [*key, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        sized = side.join(large.join_side, list(key), "left").fillna({"_rows": 1, "_columns": 1})
+        tiles = sized.select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
+        )
+        # A stated number of tasks, because adaptive execution would merge these small inputs.
+        return tiles.repartition(shuffle_tasks(side.sparkSession), *tile)
+
+    rows, columns = dealt(left, "_row", "_column"), dealt(right, "_column", "_row")
+    return rows.alias("a").join(columns.alias("b"), tile).drop("_row", "_column")
+
+
+def pairs_within(members: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Each two members of a group once, as aliases ``a`` and ``b``, ``a`` having the lower id."""
+    rows = checkpoint(members).frame
+    return tiled_join(rows, rows, group).where(f"a.{member} < b.{member}")

@@ -13,9 +13,10 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.operators import pairs
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.frames import shuffle_tasks
-from pitlake.operators.pairs import pairs_within
+from pitlake.operators.pairs import pairs_within, tiled_join
 
 MAX_EDITS = 2
 _PIECES = 6
@@ -46,11 +47,10 @@ def near_spellings(texts: DataFrame) -> DataFrame:
     head = pieces("0", "first", "0")
     middle = pieces("first + 1", "second", "shift")
     tail = pieces("second + 1", str(_PIECES), "longer")
+    spellings = texts.select("block", "text").distinct()
     # Each text grows into dozens of rows, so the tasks must not be sized by their input.
     signed = (
-        texts.select("block", "text")
-        .distinct()
-        .repartition(shuffle_tasks(texts.sparkSession))
+        spellings.repartition(shuffle_tasks(texts.sparkSession))
         .selectExpr("*", f"inline(array({patterns})) AS (first, second, longer, shift)")
         .withColumn("short_length", F.expr("length(text) - longer"))
         .where("short_length >= 0")
@@ -63,9 +63,12 @@ def near_spellings(texts: DataFrame) -> DataFrame:
     )
     shorter = signed.where("in_place").selectExpr("block", "signature", "text AS text_a")
     longer = signed.selectExpr("block", "signature", "text AS text_b")
+    key = ["signature", "block"]
+    # A signature is no more common than its block is large, which is far cheaper to count.
+    crowded = not spellings.groupBy("block").count().where(f"count > {pairs.TILE_ROWS}").isEmpty()
+    met = tiled_join(longer, shorter, key) if crowded else longer.join(shorter.hint("merge"), key)
     return (
-        longer.join(shorter.hint("merge"), ["signature", "block"])
-        .where("length(text_a) <= length(text_b)")
+        met.where("length(text_a) <= length(text_b)")
         .where("length(text_a) < length(text_b) OR text_a < text_b")
         .select("block", "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
@@ -84,10 +87,11 @@ def near_duplicates(records: DataFrame) -> DataFrame:
     equal = pairs_within(records, ["block", "text"], "id").selectExpr(
         "block", "a.id AS id_a", "b.id AS id_b", "0 AS distance"
     )
-    near = (
-        near_spellings(records)
-        .join(records.selectExpr("block", "text AS text_a", "id AS a"), ["block", "text_a"])
-        .join(records.selectExpr("block", "text AS text_b", "id AS b"), ["block", "text_b"])
-        .selectExpr("block", "least(a, b) AS id_a", "greatest(a, b) AS id_b", "distance")
+    near = near_spellings(records)
+    for side in "ab":
+        bearers = records.selectExpr("block", f"text AS text_{side}", f"id AS id_{side}")
+        near = tiled_join(checkpoint(near).frame, bearers, ["block", f"text_{side}"])
+    near = near.selectExpr(
+        "block", "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", "distance"
     )
     return equal.unionByName(near)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
+from pitlake.operators.skew import salted_join
 from pitlake.plans.ingest import INGESTIONS
 from pitlake.sources.exports import Exports, newest_snapshot
 
@@ -83,13 +84,16 @@ class Star:
         """Join dimensions to results; ``has_<dimension>`` is null where an outer join finds none.
 
         Drivers, teams and races grow with the data, so nothing is forced into a broadcast. Spark
-        decides by their real size, and splits a hot race when it shuffles.
+        decides by their size, and where it shuffles, a hot race, driver or team is salted.
         """
         batch = ["file_date"] if self.many_batches else []
+        described = results
         for name in dimensions:
             dimension = self.rows(name).selectExpr(*DIMENSIONS[name], *batch, f"true AS has_{name}")
-            results = results.join(dimension, [dimension.columns[0], *batch], how)
-        return results
+            key = [dimension.columns[0], *batch]
+            counted = results if key[0] in results.columns else described
+            described = salted_join(described, dimension, key, how, counted)
+        return described
 
     def results_with(self, *dimensions: str) -> DataFrame:
         """The results that all the given dimensions know, with what these say about them."""

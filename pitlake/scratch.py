@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.files import Files, fresh_folder
 
@@ -51,3 +52,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _FOLDERS_IN_SCOPE.reset(token)
         for folder in made:
             Files(spark, folder).discard(folder)
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job delete those of its scratch folders that its result does not read."""
+
+    @wraps(job)
+    def tidied(*arguments, **options) -> DataFrame:
+        made: list[str] = []
+        token = _FOLDERS_IN_SCOPE.set(made)
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _FOLDERS_IN_SCOPE.reset(token)
+            if (outer := _FOLDERS_IN_SCOPE.get()) is not None:
+                outer += made
+        read = {step for path in result.inputFiles() for step in path.split("/")}
+        for folder in made:
+            if folder.rpartition("/")[2] not in read:
+                Files(result.sparkSession, folder).discard(folder)
+        return result
+
+    return tidied

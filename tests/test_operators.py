@@ -1,6 +1,7 @@
 """The smaller building blocks: scratch space, checked broadcasts, pairs and near spellings."""
 
 import random
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlake.files import Files
-from pitlake.operators import snapshots
+from pitlake.operators import skew, snapshots
 from pitlake.operators.checkpoints import checkpoint, fits_broadcast, lookup
 from pitlake.operators.dedup import keep_first
 from pitlake.operators.frames import from_records
 from pitlake.operators.pairs import pairs_within
 from pitlake.operators.similarity import near_duplicates
-from pitlake.scratch import scratch_scope, shared_folder
+from pitlake.scratch import scratch_scope, shared_folder, tidy
 from pitlake.session import default_settings, side_by_side
 from tests.support import assert_rows, plan
 
@@ -41,6 +42,19 @@ def test_a_scope_deletes_its_own_scratch_folders_and_no_others(spark):
     assert [Path(saved.folder).exists() for saved in (earlier, *inside)] == [True, False, False]
 
 
+def test_a_tidy_job_leaves_only_the_folders_that_its_result_reads(spark):
+    saved = []
+
+    @tidy
+    def job():
+        saved.append(checkpoint(spark.range(3)))
+        saved.append(checkpoint(saved[0].frame.where("id > 0")))
+        return saved[1].frame
+
+    assert job().count() == 2
+    assert [Path(step.folder).exists() for step in saved] == [False, True]
+
+
 def test_a_folder_that_this_run_did_not_make_is_never_discarded(spark, tmp_path):
     own = Path(checkpoint(spark.range(1)).folder)
     namesake = tmp_path / own.name
@@ -85,6 +99,20 @@ def test_each_pair_of_a_group_comes_once(spark, either_plan):
     assert_rows(pairs.select("crew", "a.id", "b.id"), expected)
 
 
+def test_the_facts_of_a_hot_key_are_spread_over_the_tasks_of_their_join(spark, as_if_huge):
+    facts = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, 7, nullif(id % 900, 1)) AS race")
+    races = spark.range(800).selectExpr("id AS race", "-id AS season")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            joined = skew.salted_join(facts, races, ["race"], "left", facts)
+            placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+    assert_rows(facts.join(races, "race", "left"), [row[:3] for row in placed])
+    assert max(Counter(row.task for row in placed).values()) < 0.07 * len(placed)
+
+
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for letter in one:
@@ -94,7 +122,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def test_near_duplicates_are_those_that_comparing_all_pairs_finds(spark):
+def test_near_duplicates_are_those_that_comparing_all_pairs_finds(spark, either_plan):
     dice = random.Random(11)
     letters = "abcé😀"
 
