@@ -1,8 +1,9 @@
-"""Laps that normal racing does not explain.
+"""Laps that normal racing does not explain. Every timed lap is judged.
 
 A lap's time is modelled as a product: the driver's own pace in the race, the state of the track on
-that lap (cautions, fuel, weather), and tyre wear. Opening laps and the two laps around a pit stop
-are slow for a known reason and are not judged.
+that lap (cautions, fuel, weather), and tyre wear. The opening lap and the two laps around a pit
+stop may take longer than that, by as much as such laps usually lose at the circuit and by any time
+for which the stop itself is known to have overrun.
 """
 
 from __future__ import annotations
@@ -10,75 +11,137 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitlake.analytics.pit_stops import with_stints
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.checkpoints import checkpoint, lookup
-from pitlake.operators.dedup import latest_per_key
+from pitlake.operators.dedup import latest_per_key, same_key
 from pitlake.operators.ordering import exact_median
+from pitlake.scratch import tidy
 from pitlake.sources.exports import Exports, timed
 from pitlake.sources.feeds import ENTRY, LAP
 
-# With fewer cars on a lap, one car's trouble cannot be told from a caution.
-MIN_CARS = 3
-# Laps within this share of the field's pace teach the model; none of them is ever flagged.
+# Laps within this share of the expected time teach the model; none of them is ever flagged.
 ORDINARY_SHARE = 0.03
 MIN_DEVIATIONS = 6
 
+# The fewest values in which a median sees past one outlier.
+_QUORUM = 3
+# Losses, wear and scatter are learned for each circuit and kind of lap.
+_SITUATION = ["circuit_id", "is_start", "is_in_lap", "is_out_lap"]
 
+
+@tidy
 def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFrame:
     """The laps far from their ``expected_ms``, with their ``score`` in standard deviations.
 
-    ``laps`` needs ``text_ms``, the time as printed. ``kind`` is 'timing_fault' if the lap is too
-    fast or the printed time contradicts it, and 'incident' otherwise.
+    ``laps`` needs ``text_ms``, the time as printed; ``stops`` may have their ``milliseconds``.
+    ``kind`` is 'timing_fault' if the lap is too fast or the printed time contradicts it, and
+    'incident' otherwise.
     """
-    timings = [*LAP, "milliseconds", "text_ms"]
-    own_pace = F.median("milliseconds").over(Window.partitionBy(*ENTRY))
-    racing = checkpoint(
-        with_stints(laps.select(*timings), stops)
-        .selectExpr(*timings, "bigint(lap) - nvl(last_stop_lap, 0) AS tyre_age")
-        .where("tyre_age > 1")
-        .withColumn("slowness", F.log(F.col("milliseconds") / own_pace))
-    ).frame
-
-    field = F.count("*").alias("cars"), F.avg("tyre_age").alias("field_age")
-    on_track = racing.select("race_id", "lap", "slowness", "tyre_age")
-    track = (
-        exact_median(on_track, ["race_id", "lap"], "slowness", "field_slowness", *field)
-        .where(F.col("cars") >= MIN_CARS)
-        .join(races.select("race_id", "circuit_id"), "race_id", "left")
+    paced = _with_pace(_with_stops(laps, stops), races)
+    usual = paced.groupBy(*_SITUATION).agg(
+        F.expr("percentile_approx(IF(racing, 0, milliseconds - pace_ms), 0.5) AS usual_loss_ms"),
+        F.expr("percentile_approx(stop_ms, 0.5) AS usual_stop_ms"),
     )
-    compared = racing.join(lookup(track), ["race_id", "lap"]).selectExpr(
-        "*", "slowness - field_slowness AS deficit", "tyre_age - field_age AS extra_age"
+    # No start or stop usually costs a whole lap, even at a circuit whose few examples say so.
+    allowed = _with_learned(paced, usual).selectExpr(
+        "*",
+        "least(greatest(usual_loss_ms, 0), pace_ms) AS loss_ms",
+        "loss_ms + greatest(bigint(stop_ms) - usual_stop_ms, 0) AS likely_loss_ms",
+        "greatest(likely_loss_ms, stop_ms) AS allowance_ms",
+        "ln(greatest(milliseconds - allowance_ms, least(milliseconds, pace_ms)) / pace_ms) AS slow",
     )
-
-    circuits = (
+    compared = allowed.join(lookup(_track_states(allowed)), ["race_id", "lap"]).selectExpr(
+        "*",
+        "ln(milliseconds / (pace_ms * exp(track) + likely_loss_ms)) AS deficit",
+        "tyre_age - field_age AS extra_age",
+    )
+    scatter = (
         compared.where(f"abs(deficit) <= {ORDINARY_SHARE}")
-        .groupBy(F.col("circuit_id").alias("circuit"))
+        .groupBy(*_SITUATION)
         .agg(F.regr_slope("deficit", "extra_age").alias("wear"), F.stddev("deficit").alias("noise"))
     )
     # Without any ordinary laps to learn from, only the fixed share decides.
     noise = f"nvl(nullif(noise, 0), {ORDINARY_SHARE / MIN_DEVIATIONS}D)"
+    judged = _with_learned(compared, scatter).selectExpr(
+        "*",
+        "pace_ms * exp(track + IF(racing, nvl(wear, 0) * extra_age, 0)) AS plain_ms",
+        "least(greatest(milliseconds, plain_ms), plain_ms + allowance_ms) AS expected_ms",
+        "ln(milliseconds) - ln(expected_ms) AS excess",
+        f"excess / {noise} AS score",
+    )
+    flagged = judged.where(f"abs(excess) > {ORDINARY_SHARE} AND abs(score) > {MIN_DEVIATIONS}")
+    return flagged.selectExpr(
+        *LAP,
+        "circuit_id",
+        "milliseconds",
+        "round(expected_ms) AS expected_ms",
+        "round(score, 1) AS score",
+        "IF(excess < 0 OR text_ms != milliseconds, 'timing_fault', 'incident') AS kind",
+    )
+
+
+def _with_stops(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each lap's kind and tyre age, and the time of the stop at its start or end."""
+    duration = "milliseconds" if "milliseconds" in stops.columns else "int(NULL)"
+    visits = stops.where("lap IS NOT NULL").groupBy(*LAP).agg(F.expr(f"max({duration}) AS stop_ms"))
+    race = "PARTITION BY race_id, driver_id ORDER BY bigint(lap) RANGE BETWEEN"
     return (
-        compared.join(lookup(circuits), F.expr("circuit_id <=> circuit"), "left")
-        .withColumn("excess", F.expr("deficit - nvl(wear, 0) * extra_age"))
-        .withColumn("score", F.expr(f"excess / {noise}"))
-        .where(f"abs(deficit) > {ORDINARY_SHARE} AND abs(score) > {MIN_DEVIATIONS}")
+        laps.select(*LAP, "milliseconds", "text_ms")
+        .unionByName(visits.withColumn("stop_lap", F.col("lap")), allowMissingColumns=True)
         .selectExpr(
             *LAP,
-            "circuit_id",
             "milliseconds",
-            "round(milliseconds / exp(excess)) AS expected_ms",
-            "round(score, 1) AS score",
-            "IF(excess < 0 OR text_ms != milliseconds, 'timing_fault', 'incident') AS kind",
+            "text_ms",
+            f"max(stop_lap) OVER ({race} UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_stop_lap",
+            f"max(stop_ms) OVER ({race} 1 PRECEDING AND CURRENT ROW) AS stop_ms",
+            f"count(stop_lap) OVER ({race} CURRENT ROW AND CURRENT ROW) > 0 AS is_in_lap",
+        )
+        .where("milliseconds IS NOT NULL")
+        .selectExpr(
+            "*",
+            "lap <= 1 AS is_start",
+            "last_stop_lap <=> lap - 1L AS is_out_lap",
+            "bigint(lap) - nvl(last_stop_lap, 0) AS tyre_age",
+            "NOT (is_start OR is_in_lap OR is_out_lap) AS racing",
         )
     )
 
 
+def _with_pace(laps: DataFrame, races: DataFrame) -> DataFrame:
+    """Add the circuit and the driver's median racing lap; the race's stands in for too few laps."""
+    time, entry = "IF(racing, milliseconds, NULL)", Window.partitionBy(*ENTRY)
+    enough = F.expr(f"count({time})").over(entry) >= _QUORUM
+    own = F.when(enough, F.expr(f"median({time})").over(entry))
+    stored = checkpoint(laps.withColumn("own_ms", own)).frame
+    typical = f"nvl(percentile_approx({time}, 0.5), percentile_approx(milliseconds, 0.5))"
+    norms = stored.groupBy("race_id").agg(F.expr(f"{typical} AS race_ms"))
+    placed = lookup(norms.join(races.select("race_id", "circuit_id"), "race_id", "left"))
+    return stored.join(placed, "race_id").withColumn("pace_ms", F.coalesce("own_ms", "race_ms"))
+
+
+def _track_states(laps: DataFrame) -> DataFrame:
+    """How slow the ``track`` was on each lap: the median of what its cars say.
+
+    Where the cars are short of a quorum, each missing vote says that the track was as usual.
+    """
+    votes = laps.select("race_id", "lap", "slow", "tyre_age")
+    figures = "count(*) AS cars", "min(slow) AS low", "max(slow) AS high", "avg(tyre_age) AS age"
+    field = exact_median(votes, ["race_id", "lap"], "slow", "middle", *map(F.expr, figures))
+    track = "CASE cars WHEN 1 THEN 0 WHEN 2 THEN greatest(low, least(high, 0)) ELSE middle END"
+    return field.selectExpr("race_id", "lap", f"{track} AS track", "age AS field_age")
+
+
+def _with_learned(laps: DataFrame, figures: DataFrame) -> DataFrame:
+    same = same_key("laps", "learned", _SITUATION)
+    joined = laps.alias("laps").join(lookup(figures).alias("learned"), same, "left")
+    return joined.select("laps.*", *figures.drop(*_SITUATION).columns)
+
+
 def detect_lap_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Likely incidents and timing faults: laps that stops, cautions and tyre wear don't explain.
 
-    Wear and the usual scatter are learned per circuit from the laps themselves. Each flagged lap
-    comes with the time that was expected, so that a steward can judge it.
+    Wear, the cost of starts and stops, and the usual scatter are learned per circuit from the laps
+    themselves. Each flagged lap comes with the time that was expected, for a steward to judge.
     """
     exports = Exports(spark, sf_dir)
     readings = exports.table("raw_lap_times").withColumn("text_ms", lap_time_ms("time"))

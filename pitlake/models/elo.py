@@ -1,69 +1,73 @@
 """Elo ratings from duels between teammates, who have the same car.
 
-Crews of ordinary size are paired directly. In a mass entry the pairs would grow with the square of
-the crew, so there the score comes from each driver's rank, and the expected score from a summary of
-the crew's ratings that is exact to about twelve digits.
+No duel is ever listed. A driver's score against a crew follows from their rank in it, and the
+expected score from the crew's distinct ratings, each weighted by the drivers who have it.
 """
 
 from __future__ import annotations
 
-from math import cos, pi
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.frames import stack
-from pitlake.operators.ordering import ordered_window, running_sum, with_rank
+from pitlake.operators.ordering import group_size, ordered_window, rank
+from pitlake.operators.pairs import tiled_join
+from pitlake.scratch import tidy
 from pitlake.sources.exports import Exports
 
 START_RATING = 1500
 K_FACTOR = 16
 SCALE = 400
-MAX_PAIRED_CREW = 64
 
 _CREW = ["race_year", "race_id", "constructor_id"]
 _RATINGS_SCHEMA = "race_year int, driver_id bigint, duels bigint, rating double"
-# Chebyshev points across a band of SCALE rating points, as fractions of it.
-_STAND_INS = [(1 + cos(pi * (index + 0.5) / 16)) / 2 for index in range(16)]
-# More bands apart than this, the expected score is 0 or 1 to the precision of a double.
-_BANDS_IN_REACH = 16
-
-
-def _expected_score(own: str, opponent: str) -> str:
-    return f"1 / (1 + pow(10, (({opponent}) - {own}) / {SCALE}))"
 
 
+@tidy
 def elo_ratings(results: DataFrame) -> DataFrame:
     """Each driver's ``duels`` and closing ``rating`` for every season in which they had any.
 
     All duels of a season use the ratings from its start, so a season is one step over all drivers.
     """
     spark = results.sparkSession
-    placed = results.where("constructor_id IS NOT NULL AND position_order IS NOT NULL")
-    entries = checkpoint(
-        placed.select(*_CREW, "driver_id", "position_order"), seasons=F.collect_set("race_year")
-    )
-    large = checkpoint(entries.frame.groupBy(*_CREW).count().where(f"count > {MAX_PAIRED_CREW}"))
-    rivalries = checkpoint(_rivalries(entries.frame.join(large.join_side, _CREW, "left_anti")))
-    mass_entries = None
-    if large.rows:
-        mass_entries = checkpoint(_scored_by_rank(entries.frame.join(large.join_side, _CREW)))
-
+    entries = checkpoint(_scored(results), seasons=F.collect_set("race_year"))
     closings = []
     ratings = lookups = stack(spark, [], "driver_id bigint, rating double")
     for year in sorted(entries.figures["seasons"]):
-        season = F.col("race_year") == year
-        outcomes = _outcomes_against_rivals(rivalries.frame.where(season), lookups)
-        if mass_entries:
-            crowd = _rated(mass_entries.frame.where(season), lookups)
-            outcomes = outcomes.unionByName(_outcomes_against_crew(crowd))
+        season = entries.frame.where(F.col("race_year") == year)
+        rated = season.join(lookups, "driver_id", "left").fillna({"rating": START_RATING})
+        outcomes = rated.join(lookup(_expected_scores(rated)), [*_CREW, "rating"]).selectExpr(
+            "driver_id", "duels", "score - expected AS surplus"
+        )
         closing = checkpoint(_adjusted(ratings, outcomes))
         ratings, lookups = closing.frame.drop("duels"), closing.join_side.drop("duels")
         closings.append(closing.frame.where("duels > 0").withColumn("race_year", F.lit(year)))
     return stack(spark, closings, _RATINGS_SCHEMA)
 
 
+def _scored(results: DataFrame) -> DataFrame:
+    """Each entry's duels and score against its crew, from its rank at either end."""
+    placed = results.where("constructor_id IS NOT NULL AND position_order IS NOT NULL")
+    entries = placed.select(*_CREW, "driver_id", "position_order")
+    ahead = ordered_window(entries, _CREW, ["position_order"], from_front=rank(), crew=group_size())
+    both = ordered_window(ahead.where("crew > 1"), _CREW, [-F.col("from_front")], from_back=rank())
+    score = "(crew - 1 + from_back - from_front) / 2 AS score"
+    return both.selectExpr(*_CREW, "driver_id", "crew - 1 AS duels", score)
+
+
+def _expected_scores(rated: DataFrame) -> DataFrame:
+    """For each rating in a crew, the score ``expected`` of its bearer against all the others."""
+    levels = checkpoint(rated.groupBy(*_CREW, "rating").count()).frame
+    against_all = f"sum(b.count / (1 + pow(10, (b.rating - a.rating) / {SCALE})))"
+    against_oneself = 0.5
+    return (
+        tiled_join(levels, levels, _CREW)
+        .groupBy(*_CREW, "a.rating")
+        .agg((F.expr(against_all) - against_oneself).alias("expected"))
+    )
+
+
 def _adjusted(ratings: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Every driver's rating after a season's outcomes, with the number of their duels in it."""
     rating = f"nvl(max(rating), {START_RATING}) + {K_FACTOR} * nvl(sum(surplus), 0)"
@@ -74,74 +78,6 @@ def _adjusted(ratings: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _rated(rows: DataFrame, ratings: DataFrame, prefix: str = "") -> DataFrame:
-    """Add the current rating of the driver in column ``<prefix>driver_id``."""
-    driver, rating = f"{prefix}driver_id", f"{prefix}rating"
-    return rows.join(ratings.toDF(driver, rating), driver, "left").fillna({rating: START_RATING})
-
-
-def _rivalries(entries: DataFrame) -> DataFrame:
-    """Per season, driver and teammate: their duels and the driver's score in them."""
-    opponents = entries.toDF(*_CREW, "opponent_driver_id", "opponent_order")
-    score = "sum((1 + signum(bigint(opponent_order) - position_order)) / 2) AS score"
-    return (
-        entries.join(opponents, _CREW)
-        .where("driver_id != opponent_driver_id")
-        .groupBy("race_year", "driver_id", "opponent_driver_id")
-        .agg(F.count("*").alias("duels"), F.expr(score))
-    )
-
-
-def _outcomes_against_rivals(rivalries: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Each rivalry's ``surplus``: the driver's score minus the score their ratings promised."""
-    expected = _expected_score("rating", "opponent_rating")
-    rated = _rated(_rated(rivalries, ratings), ratings, "opponent_")
-    return rated.selectExpr("driver_id", "duels", f"score - duels * {expected} AS surplus")
-
-
-def _scored_by_rank(entries: DataFrame) -> DataFrame:
-    """Each entry's duels and score in a crew of ``count``, from its rank at either end."""
-    ahead = with_rank(entries, _CREW, ["position_order"], "from_front")
-    both = with_rank(ahead, _CREW, [-F.col("from_front")], "from_back")
-    score = "(count - 1 + from_back - from_front) / 2 AS score"
-    return both.selectExpr(*_CREW, "driver_id", "count - 1 AS duels", score)
-
-
-def _outcomes_against_crew(entries: DataFrame) -> DataFrame:
-    """Each entry's score minus its expected score against the whole of its crew.
-
-    The expected score is smooth in the opponent's rating. The drivers of a rating band can
-    therefore be replaced by a few weighted stand-ins, through polynomial interpolation.
-    """
-    entries = checkpoint(entries.selectExpr("*", f"floor(rating / {SCALE}) AS band")).frame
-    place = f"(rating / {SCALE} - band)"
-    # A driver's weight in each stand-in is that point's Lagrange polynomial at their rating.
-    weights = [
-        " * ".join(f"({place} - {other}D) / {own - other}D" for other in _STAND_INS if other != own)
-        for own in _STAND_INS
-    ]
-    bands = entries.groupBy(*_CREW, "band").agg(
-        F.count("*").alias("members"),
-        *(F.expr(f"sum({weight}) AS weight_{index}") for index, weight in enumerate(weights)),
-    )
-    bands = ordered_window(bands, _CREW, ["band"], up_to_band=running_sum("members"))
-
-    against_band = " + ".join(
-        f"weight_{index} * {_expected_score('rating', f'(band + {point}D) * {SCALE}')}"
-        for index, point in enumerate(_STAND_INS)
-    )
-    in_reach = F.expr(f"explode(sequence(band - {_BANDS_IN_REACH}, band + {_BANDS_IN_REACH}))")
-    # Everyone below the bands in reach is a sure win, and the crew includes the driver.
-    far_below, oneself = "max(up_to_band) - sum(members)", 0.5
-    return (
-        entries.withColumn("band", in_reach)
-        .join(lookup(bands), [*_CREW, "band"])
-        .groupBy(*_CREW, "driver_id", "duels", "score")
-        .agg(F.expr(f"sum({against_band}) + {far_below} - {oneself} AS expected"))
-        .selectExpr("driver_id", "duels", "score - expected AS surplus")
-    )
-
-
 def driver_elo_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every driver's Elo rating at the end of each season in which they duelled a teammate.
 

@@ -10,6 +10,7 @@ from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.frames import union
 from pitlake.operators.graph import connected_components
 from pitlake.operators.similarity import near_spellings
+from pitlake.scratch import tidy
 from pitlake.sources.exports import Exports
 from pitlake.sources.feeds import ENTRY
 
@@ -17,28 +18,27 @@ from pitlake.sources.feeds import ENTRY
 LETTERS_PER_EDIT = 6
 
 
+@tidy
 def resolve_identities(records: DataFrame, results: DataFrame) -> DataFrame:
     """One row per driver id in ``records``, with the ``person_id`` it belongs to.
 
-    Every name and birth date that an id ever had is evidence. Ids are one person if they share a
-    birth date and nearly the same name. An id without any birth date joins the only dated id of
-    that name, if there is just one. Nobody races against themselves, though, so an id that met a
-    lower id of its group on track stays a person of its own and is marked ``kept_apart``.
+    Every name and birth date that an id ever had is evidence, and the surest is used first. Ids are
+    one person if they share a birth date and the same name, or then nearly the same. An id without
+    any birth date joins the only dated person of that name, if there is just one. Nobody races
+    against themselves, though, so two who have met on track are never joined; the ids of the later
+    one are marked ``kept_apart``.
     """
     records = checkpoint(records.withColumn("text", folded_name("name"))).frame
     entries = checkpoint(results.select(*ENTRY, "points")).frame
     aliases = records.where("text != ''").selectExpr("driver_id", "dob AS block", "text").distinct()
     aliases = checkpoint(aliases).frame
 
-    ids = records.selectExpr("driver_id AS node").distinct()
-    matches = _dated_matches(aliases).union(_undated_matches(aliases))
-    groups = connected_components(ids, matches.toDF("source", "target"))
-    groups = checkpoint(groups.withColumnRenamed("node", "driver_id")).frame
-    people = groups.join(_met_on_track(groups, entries), "driver_id", "left").selectExpr(
-        "driver_id",
-        "met IS NOT NULL AS kept_apart",
-        "IF(kept_apart, driver_id, component) AS person_id",
-    )
+    ids = records.select("driver_id").distinct()
+    people = checkpoint(ids.selectExpr("*", "driver_id AS person_id", "false AS kept_apart")).frame
+    matches = checkpoint(_dated_matches(aliases), distances=F.collect_set("distance"))
+    for distance in sorted(matches.figures["distances"]):
+        people = _joined(people, matches.frame.where(F.col("distance") == distance), entries)
+    people = _joined(people, _undated_matches(aliases, people), entries)
 
     named = records.withColumn("name", full_name("name"))
     details = named.groupBy("driver_id").agg(_newest_known("name"), _newest_known("dob"))
@@ -66,23 +66,24 @@ def _dated_matches(aliases: DataFrame) -> DataFrame:
     """Edges between ids of one birth date: to the first id of a spelling, and between spellings."""
     dated = aliases.where("block IS NOT NULL")
     spellings = checkpoint(dated.groupBy("block", "text").agg(F.min("driver_id").alias("a")))
-    alike = dated.join(spellings.join_side, ["block", "text"]).selectExpr("a", "driver_id AS b")
+    alike = dated.join(spellings.join_side, ["block", "text"]).selectExpr("a", "driver_id", "0")
     near = (
         near_spellings(spellings.frame)
         .where(f"distance * {LETTERS_PER_EDIT} <= length(text_b)")
         .join(spellings.frame.toDF("block", "text_a", "a"), ["block", "text_a"])
         .join(spellings.frame.toDF("block", "text_b", "b"), ["block", "text_b"])
     )
-    return alike.union(near.select("a", "b"))
+    return near.select("a", "b", "distance").union(alike).where("a != b")
 
 
-def _undated_matches(aliases: DataFrame) -> DataFrame:
-    """Edges from ids that never had a birth date to the one dated id that their names fit."""
+def _undated_matches(aliases: DataFrame, people: DataFrame) -> DataFrame:
+    """Edges from ids that never had a birth date to the one dated person that their names fit."""
     undated = aliases.groupBy("driver_id").agg(F.count("block").alias("dates")).where("dates = 0")
     bearers = (
         aliases.where("block IS NOT NULL")
+        .join(people, "driver_id")
         .groupBy("text")
-        .agg(F.min("driver_id").alias("lowest"), F.max("driver_id").alias("highest"))
+        .agg(F.min("person_id").alias("lowest"), F.max("person_id").alias("highest"))
     )
     return (
         aliases.join(undated, "driver_id", "left_semi")
@@ -90,16 +91,47 @@ def _undated_matches(aliases: DataFrame) -> DataFrame:
         .groupBy(F.col("driver_id").alias("b"))
         .agg(F.min("lowest").alias("a"), F.max("highest").alias("highest"))
         .where("a = highest")
-        .select("a", "b")
     )
 
 
-def _met_on_track(groups: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ids that started a race together with a lower id of their group."""
-    starts = checkpoint(entries.join(groups.where("size > 1"), "driver_id")).frame
-    firsts = starts.groupBy("component", "race_id").agg(F.min("driver_id").alias("first_id"))
-    clashes = starts.join(lookup(firsts), ["component", "race_id"]).where("driver_id > first_id")
-    return clashes.selectExpr("driver_id", "true AS met").distinct()
+def _joined(people: DataFrame, matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """``people`` after joining those whose ids ``a`` and ``b`` match, unless they met on track."""
+    persons = people.select("driver_id", "person_id")
+    links = checkpoint(
+        matches.join(persons.toDF("a", "one"), "a")
+        .join(persons.toDF("b", "other"), "b")
+        .where("one != other")
+        .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
+        .distinct()
+    )
+    if not links.rows:
+        return people
+    nodes = links.frame.selectExpr("explode(array(source, target)) AS node").distinct()
+    involved = persons.toDF("driver_id", "node").join(lookup(nodes), "node")
+    starts = checkpoint(entries.join(involved, "driver_id").select("race_id", "node")).frame
+    refused = checkpoint(
+        links.frame.join(starts.toDF("race_id", "target"), "target")
+        .join(starts.toDF("race_id", "source"), ["source", "race_id"])
+        .select("source", "target")
+        .distinct()
+    ).frame
+    allowed = links.frame.join(refused, ["source", "target"], "left_anti")
+    groups = connected_components(nodes, allowed)
+
+    # Two who met may still be connected through a third, and then the later one leaves the group.
+    grouped = starts.join(groups, "node")
+    firsts = grouped.groupBy("component", "race_id").agg(F.min("node").alias("first"))
+    rivals = grouped.join(lookup(firsts), ["component", "race_id"]).where("node > first")
+    marks = refused.selectExpr("target", "false").union(rivals.selectExpr("node", "true"))
+    apart = marks.toDF("node", "leaves").groupBy("node").agg(F.bool_or("leaves").alias("leaves"))
+    moves = groups.join(apart, "node", "left").withColumnRenamed("node", "person_id")
+    return checkpoint(
+        people.join(moves, "person_id", "left").selectExpr(
+            "driver_id",
+            "IF(leaves, person_id, nvl(component, person_id)) AS person_id",
+            "kept_apart OR leaves IS NOT NULL AS kept_apart",
+        )
+    ).frame
 
 
 def resolve_driver_identities(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitlake.models import elo
-from pitlake.operators import ordering, pairs
+from pitlake.operators import ordering, pairs, skew
 from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS
 from pitlake.tables import versioned
@@ -30,7 +29,7 @@ def plans_for_huge_inputs(spark):
         patch.setattr(ordering, "SAMPLES_PER_SLICE", 2)
         patch.setattr(ordering, "MAX_SLICE_TABLE_BYTES", -1)
         patch.setattr(pairs, "TILE_ROWS", 2)
-        patch.setattr(elo, "MAX_PAIRED_CREW", 2)
+        patch.setattr(skew, "ROWS_PER_SALT", 5)
         patch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
         yield
 

@@ -93,7 +93,8 @@ def test_race_types_are_tight_and_every_race_is_nearest_to_its_own(spark, reques
 
 def test_only_planted_faults_are_flagged_among_stops_cautions_and_tyre_wear(spark, either_plan):
     dice = random.Random(4)
-    planted = {(3, 6): 1.2, (5, 15): 1.15, (7, 25): 0.8}
+    opening_in_and_out_laps = {(0, 1): 10, (1, 9): 10, (2, 11): 1.3}
+    planted = {(3, 6): 1.2, (5, 15): 1.15, (7, 25): 0.8, **opening_in_and_out_laps}
     laps, stops = [], [(1, driver, 8 + driver) for driver in range(12)]
     for _, driver, stop_lap in stops:
         for lap in range(1, 31):
@@ -110,11 +111,29 @@ def test_only_planted_faults_are_flagged_among_stops_cautions_and_tyre_wear(spar
         from_records(spark, stops, key),
         from_records(spark, [], "race_id int, circuit_id int"),
     )
-    incidents = [(3, 6, "incident"), (5, 15, "incident")]
+    incidents = [(*lap, "incident") for lap, factor in planted.items() if factor > 1]
     faults = [(7, 25, "timing_fault"), (11, 30, "timing_fault")]
     assert_rows(found.select("driver_id", "lap", "kind"), incidents + faults)
 
 
+def test_races_of_one_or_two_cars_are_judged_and_a_long_repair_explains_its_lap(spark):
+    extra_seconds = {(1, 1, 5): 810, (2, 1, 1): 810, (2, 1, 7): 30, (1, 2, 9): 320, (1, 1, 3): 20}
+    extra_seconds |= {(1, 1, 11): 45, (1, 2, 11): 45, (2, 1, 4): 20}
+    laps = [
+        (race, driver, lap, 1000 * (90 + extra_seconds.get((race, driver, lap), 0)), None)
+        for race, driver in [(1, 1), (1, 2), (2, 1)]
+        for lap in range(1, 15)
+    ]
+    stops = [(1, 1, 3, 20_000), (1, 2, 8, 320_000), (2, 1, 4, 20_000), (1, 1, 12, 20_000)]
+    key = "race_id int, driver_id int, lap int, milliseconds int"
+    found = anomalies.lap_anomalies(
+        from_records(spark, laps, f"{key}, text_ms int"),
+        from_records(spark, stops, key),
+        from_records(spark, [], "race_id int, circuit_id int"),
+    )
+    assert_rows(found.select("race_id", "driver_id", "lap"), [(1, 1, 5), (2, 1, 1), (2, 1, 7)])
+
+
 def test_few_realistic_laps_are_flagged_and_each_only_once(spark, medium_exports):
     flagged = anomalies.detect_lap_anomalies(spark, medium_exports).collect()
     [(laps,)] = fetch(medium_exports, f"WITH {sql.TIMED_LAPS} SELECT count(*) FROM timed_laps")
@@ -135,6 +154,11 @@ def test_identities_join_respellings_but_not_namesakes_or_twins(spark):
         (8, "Bo", "Voss-Berg", other, 8),
         (9, "Bo", "Voss Berg", None, 8),
         (10, None, "Voss", other, 10),
+        (11, "Marta", "Okonkwo", born, 7),
+        (12, "Marta", "Okonkwa", born, 7),
+        (13, "Jonas", "Lindqvist", other, 13),
+        (14, "Jonas", "Lindqvist", other, 13),
+        (15, "Jonas", "Lindqvist", None, 13),
     ]
     records = from_records(
         spark,
@@ -147,7 +171,7 @@ def test_identities_join_respellings_but_not_namesakes_or_twins(spark):
     identities = identity.resolve_identities(records, results)
     resolved = {row.driver_id: row for row in identities.collect()}
     assert {key: row.person_id for key, row in resolved.items()} == {p[0]: p[4] for p in people}
-    assert [key for key, row in resolved.items() if row.kept_apart] == [7]
+    assert {key for key, row in resolved.items() if row.kept_apart} == {7, 11, 12}
     assert resolved[2][-3:] == (3, 2, 43)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from pitlake.models.effects import driver_team_effects
 from pitlake.models.elo import driver_elo_ratings, elo_ratings
+from pitlake.operators import pairs
 from pitlake.operators.frames import from_records
 from pitlake.sources.sql import RESULTS, SEASON_RESULTS
 from tests.support import fetch
@@ -42,14 +43,15 @@ def test_elo_equals_playing_out_every_duel(spark, request, data):
     assert_elo(driver_elo_ratings(spark, exports), results)
 
 
-def test_elo_of_a_mass_entry_needs_no_pairs_even_when_ratings_lie_far_apart(spark):
+def test_elo_of_a_mass_entry_is_exact_even_when_ratings_lie_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_ROWS", 100)
     dice = random.Random(2)
     results = [
         (year, race, 1, driver, driver // 2 + dice.randrange(30))
         for year, race in [(2019, 1), (2019, 2), (2019, 3), (2021, 4)]
-        for driver in dice.sample(range(260), 250)
+        for driver in dice.sample(range(520), 500)
     ]
-    results += [(2020, 5, 2, 1, 2), (2020, 5, 2, 259, 1), (2021, 4, 2, 300, 1)]
+    results += [(2020, 5, 2, 1, 2), (2020, 5, 2, 259, 1), (2021, 4, 2, 600, 1)]
     schema = ", ".join(f"{column} int" for column in DUEL_COLUMNS.split(", "))
     assert_elo(elo_ratings(from_records(spark, results, schema)), results)
 
