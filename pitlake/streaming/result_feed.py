@@ -26,7 +26,7 @@ _RESULTS_SCHEMA = """
 _STANDINGS_SCHEMA = """
     race_year int, constructor_id bigint, total_points bigint, wins bigint, rank int
 """
-_FIRST_SENDING_ONLY = Merge(["result_id", "file_date"], update=None)
+_SENDING = ["file_date", "result_id"]
 _STANDING_RESULT_WINS = Merge(
     ENTRY,
     update={
@@ -59,14 +59,18 @@ def described_results(results: DataFrame, star: Star) -> DataFrame:
 def enrich_results(results: DataFrame, star: Star, folder: str) -> DataFrame:
     """Append each streamed result, described, to ``<folder>/results`` unless it is there already.
 
-    The table is partitioned by batch, so a portion is compared only with the batches it belongs to.
+    A portion looks up only its own results, so its cost does not grow with what came before it.
     """
-    table = VersionedTable(results.sparkSession, f"{folder}/results", Layout(("file_date",)))
+    layout = Layout(partition_by=("file_date",), cluster_by=("result_id",))
+    table = VersionedTable(results.sparkSession, f"{folder}/results", layout)
     table.create(described_results(results, star).schema)
 
+    def add_new(rows: DataFrame, label: str) -> None:
+        new = rows.join(table.read_matching(rows.select(*_SENDING)), _SENDING, "left_anti")
+        table.append(described_results(new, star), label)
+
     def apply(portion: Portion) -> None:
-        rows = described_results(portion.rows, star)
-        portion.write_once(table, partial(table.merge, rows, _FIRST_SENDING_ONLY))
+        portion.write_once(table, partial(add_new, portion.rows))
 
     for_each_portion(results, folder, apply)
     return table.read()

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.files import Files
 from pitlake.functions.times import SECONDS_PER_DAY, clock_seconds, utc_timestamp
+from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.dedup import with_complete_key
 from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
@@ -106,8 +107,8 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
     """Append each stop to ``<folder>/matches`` once its lap of the same batch has come too.
 
     Either may wait for the other indefinitely, and a stream-stream join would hold every lap ever
-    driven in executor state. Both wait in a table instead, partitioned by batch, and a portion is
-    matched against the batches it adds to.
+    driven in executor state. Both wait in a table instead, in which a portion looks up only the
+    laps of its own stops and the stops of its own laps.
     """
     spark = stops.sparkSession
     stops = with_complete_key(stops, [*STOP, "lap"]).selectExpr(
@@ -117,15 +118,21 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
         *_LAP_READING, "milliseconds", "position", "'laps' AS feed"
     )
     both = stops.unionByName(laps, allowMissingColumns=True)
-    arrived = VersionedTable(spark, f"{folder}/arrived", Layout(("file_date", "feed")))
-    matches = VersionedTable(spark, f"{folder}/matches", Layout(("file_date",)))
+    arrived = VersionedTable(spark, f"{folder}/arrived", Layout(("file_date", "feed"), (*LAP,)))
+    matches = VersionedTable(spark, f"{folder}/matches", Layout(("file_date",), (*STOP,)))
     matches.create(_MATCHES_SCHEMA)
 
     def add_matches(label: str) -> None:
-        batches = map(date.fromisoformat, arrived.commits_of(label)[-1].partitions)
-        touched = F.col("file_date").isin(list(batches))
-        found = _stops_with_laps(arrived.read().where(touched))
-        matches.append(found.join(matches.read().where(touched), _STOP_READING, "left_anti"), label)
+        version = arrived.commits_of(label)[-1].version
+        readings = new = arrived.written_by(version)
+        if version:
+            for own, other in permutations(["stops", "laps"]):
+                wanted = new.where(F.col("feed") == own).withColumn("feed", F.lit(other))
+                waiting = arrived.read_matching(wanted.select(*_LAP_READING, "feed"), version - 1)
+                readings = readings.union(waiting)
+        found = checkpoint(_stops_with_laps(readings)).frame
+        known = matches.read_matching(found.select(*_STOP_READING))
+        matches.append(found.join(known, _STOP_READING, "left_anti"), label)
 
     def apply(portion: Portion) -> None:
         portion.write_once(arrived, partial(arrived.append, portion.rows.distinct()))

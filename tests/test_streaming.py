@@ -1,6 +1,7 @@
 """Streams fed in shuffled portions, stopped at the worst moments and started again."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pitlake.cli import main
 from pitlake.streaming import lap_feed, result_feed, sql, stop_feed
 from pitlake.tables.commits import CommitLog
 from pitlake.tables.versioned import VersionedTable
-from tests.support import add_file, assert_matches_sql, started_together, write_exports
+from tests.support import add_file, assert_matches_sql, measured, started_together, write_exports
 
 STREAMED = ("raw_results", "raw_pit_stops", "raw_lap_times")
 STATEMENTS = {
@@ -83,3 +84,22 @@ def test_a_stop_between_the_two_tables_of_a_portion_loses_nothing(
     readings = awkward_rows["raw_lap_times"]
     keyless = [lap for lap in readings if None in (lap["driver_id"], lap["lap"])]
     assert VersionedTable(spark, str(tmp_path / "quarantine")).read().count() == len(keyless) > 0
+
+
+@pytest.mark.parametrize(
+    "job",
+    [result_feed.stream_race_results, stop_feed.stream_pit_lap_match],
+    ids=lambda job: job.__name__,
+)
+def test_a_late_portion_of_a_batch_shuffles_no_more_than_an_early_one(spark, tmp_path, job):
+    exports, shuffled = write_exports(tmp_path / "exports"), []
+    for portion in range(5):
+        ids = range(portion, 2_000, 5)
+        sent = {"race_id": 1, "lap": 1, "stop": "1", "file_date": date(2021, 3, 21)}
+        for name in STREAMED:
+            add_file(exports, name, [{**sent, "result_id": n, "driver_id": n} for n in ids])
+        with measured(spark) as work:
+            stored = job(spark, exports, str(tmp_path / "stream"))
+        shuffled.append(work["shuffled"])
+    assert stored.count() == 2_000
+    assert shuffled[-1] <= 1.05 * shuffled[1]
