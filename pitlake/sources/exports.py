@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitlake.operators.dedup import latest_per_key
 from pitlake.sources.feeds import ENTRY, FEEDS, LAP, STOP
 
-# The day from which reports on an export look back, unless they are given another.
+# The day from which reports look back unless given another; the command line gives the real one.
 REPORT_DAY = date(2021, 4, 27)
 
 SCHEMAS = {
@@ -22,6 +22,7 @@ SCHEMAS = {
     "driver_updates": """update_id bigint, driver_id bigint, dob date,
         name struct<forename:string,surname:string>, file_date date""",
     "erasure_requests": "request_id bigint, driver_id bigint, requested_at timestamp_ntz",
+    "championship_races": "race_id bigint, championship_id bigint",
     "landed_files": """file_id bigint, provider string, feed string, file_path string,
         body string, file_date date""",
 }

@@ -29,7 +29,7 @@ class Feed:
     """A kind of raw file. ``fields`` maps its field names, in order, to SQL types.
 
     Types are declared because inferring them costs a pass over the data and lets one odd value
-    change a table's schema.
+    change a table's schema. A CSV file with ``quoted_line_breaks`` cannot be split between tasks.
     """
 
     name: str
@@ -37,6 +37,7 @@ class Feed:
     format: Format
     fields: Mapping[str, str]
     header: bool = False
+    quoted_line_breaks: bool = False
 
     @property
     def schema(self) -> str:
@@ -68,6 +69,7 @@ CIRCUITS = Feed(
         "url": "string",
     },
     header=True,
+    quoted_line_breaks=True,
 )
 
 RACES = Feed(
@@ -85,6 +87,7 @@ RACES = Feed(
         "url": "string",
     },
     header=True,
+    quoted_line_breaks=True,
 )
 
 CONSTRUCTORS = Feed(

@@ -6,27 +6,45 @@ A feed's entry may be a single file or a folder of files; both read alike.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.files import Files, fresh_folder
-from pitlake.operators.frames import spread
+from pitlake.operators.frames import spread, stack
 from pitlake.sources.feeds import Feed, Format
 
-# Quoted CSV and multi-line JSON cannot be split, so file size sets the readers' parallelism.
+# Multi-line CSV and JSON cannot be split, so file size sets the readers' parallelism.
 LINES_PER_FILE = 1_000_000
 OBJECTS_PER_DOCUMENT = 10_000
+# An empty file of this name declares that one delivery's CSV fields contain line breaks.
+LINE_BREAKS_MARKER = "_QUOTED_LINE_BREAKS"
 
-# RFC 4180: quotes are doubled, white space is data, and a quoted field may span lines.
-_CSV_DIALECT = {
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "multiLine": True,
-}
+# RFC 4180: quotes are doubled and white space is data.
+_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_UNPARSED = "_corrupt_record"
+_COMPLAINT = "unreadable record in "
+
+
+class DamagedDelivery(ValueError):
+    """A raw file is cut off or otherwise unreadable. Nothing of it was stored."""
+
+
+@contextmanager
+def reporting_damage() -> Iterator[None]:
+    """Raise ``DamagedDelivery`` if a Spark job in the block fails on an unreadable raw file."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if complaint := re.search(rf"{_COMPLAINT}\S+", str(error)):
+            raise DamagedDelivery(complaint[0]) from error
+        raise
 
 
 @dataclass(frozen=True)
@@ -42,19 +60,19 @@ class RawZone:
     def read(self, feed: Feed, file_date: date) -> DataFrame:
         """One batch by its declared schema, with snake_case columns and ``file_date``.
 
-        A value that does not fit its type becomes null, and unreadable JSON a row of nulls. A
-        missing delivery is an error.
+        A value that does not fit its type becomes null. A missing delivery is an error, and a
+        record that cannot be read at all fails the job that reads it.
         """
-        reader = self.spark.read.schema(feed.schema)
         path = self.path(feed, file_date)
-        if feed.format is not Format.CSV:
-            rows = reader.json(path, multiLine=feed.format is Format.JSON_DOCUMENT)
-        elif feed.header:
-            rows = reader.options(**_CSV_DIALECT).csv(path, header=True)
-        else:
-            rows = _read_headerless_csv(self.spark, feed, path)
+        read = _read_csv if feed.format is Format.CSV else _read_json
+        rows = read(self.spark, feed, path)
         return rows.toDF(*feed.columns).withColumn("file_date", F.lit(file_date))
 
+    def read_all(self, feed: Feed) -> DataFrame:
+        """Every delivered batch of a feed, as ``read`` gives each."""
+        schema = ", ".join([*map(" ".join, feed.columns.items()), "file_date date"])
+        return stack(self.spark, (self.read(feed, day) for day in self.dates(feed)), schema)
+
     def read_inferred(self, feed: Feed, file_date: date) -> DataFrame:
         """One JSON batch with every field it has, under its own name and in the type Spark infers.
 
@@ -96,29 +114,63 @@ class RawZone:
         return [day for day in map(date.fromisoformat, names) if files.exists(self.path(feed, day))]
 
 
-def _read_headerless_csv(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
-    """Spark guesses a file's line ending from its first line break, even from a quoted one.
+def _read_json(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """Spark keeps the other fields of a record with a bad value, and none of a broken record."""
+    reader = spark.read.schema(f"{feed.schema}, {_UNPARSED} string")
+    whole_files = feed.format is Format.JSON_DOCUMENT
+    rows = reader.json(path, multiLine=whole_files, columnNameOfCorruptRecord=_UNPARSED)
+    return rows.where(_unless(F.isnotnull(_UNPARSED) & _all_null(feed))).drop(_UNPARSED)
+
+
+def _read_csv(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """Fields are read as text and cast afterwards, so only a wrong number of them is damage."""
+    spanning = feed.quoted_line_breaks or LINE_BREAKS_MARKER in Files(spark, path).children(path)
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*feed.fields, _UNPARSED)))
+    rows = reader.options(**_CSV_DIALECT, columnNameOfCorruptRecord=_UNPARSED).csv(
+        path,
+        header=feed.header,
+        multiLine=spanning,
+        # Spark would guess the line ending from the first line break, even from a quoted one. The
+        # cast of the last field, a number, drops the CR of a CRLF.
+        lineSep="\n" if spanning and not feed.header else None,
+    )
+    blank = F.col(_UNPARSED).rlike(r"\A\s*\z")
+    # Spark counts a line's fields only if all of them are asked for, as the last condition does.
+    whole = rows.where(_unless(~blank) & ~blank.eqNullSafe(True) & ~_all_null(feed))
+    return whole.select(*(F.col(name).try_cast(kind) for name, kind in feed.fields.items()))
+
 
-    So lines end at LF here, and the cast of the last field, a number, drops the CR of a CRLF.
-    """
-    *_, last = feed.fields
-    reader = spark.read.schema(feed.with_types(**{last: "string"}).schema).options(**_CSV_DIALECT)
-    rows = reader.csv(path, lineSep="\n")
-    return rows.withColumn(last, F.col(last).try_cast(feed.fields[last])).dropna(how="all")
+def _all_null(feed: Feed) -> Column:
+    return F.expr(" AND ".join(f"`{field}` IS NULL" for field in feed.fields))
+
+
+def _unless(damaged: Column) -> Column:
+    """True for every row, except that a damaged one raises an error that names its file."""
+    complaint = F.concat(F.lit(_COMPLAINT), F.col("_metadata.file_path"))
+    return F.when(damaged, F.raise_error(complaint)).otherwise(True)
 
 
 def _write(feed: Feed, records: DataFrame, folder: str) -> None:
-    if feed.format is Format.JSON_DOCUMENT:
-        writer = _json_documents(feed, records).write.partitionBy("file_date")
-        writer.option("maxRecordsPerFile", 1).text(folder)
-        return
-    if feed.format is Format.CSV and not feed.header:
-        records = spread(records)
-    writer = records.write.partitionBy("file_date").option("maxRecordsPerFile", LINES_PER_FILE)
     if feed.format is Format.CSV:
-        writer.options(**_CSV_DIALECT).csv(folder, header=feed.header)
+        _write_csv(feed, records if feed.header else spread(records), folder)
+    elif feed.format is Format.JSON_LINES:
+        writer = records.write.partitionBy("file_date")
+        writer.option("maxRecordsPerFile", LINES_PER_FILE).json(folder)
     else:
-        writer.json(folder)
+        writer = _json_documents(feed, records).write.partitionBy("file_date")
+        writer.option("maxRecordsPerFile", 1).text(folder)
+
+
+def _write_csv(feed: Feed, records: DataFrame, folder: str) -> None:
+    texts = F.concat_ws("", *(name for name, kind in feed.fields.items() if kind == "string"))
+    spanning = F.when(texts.rlike(r"[\r\n]"), F.col("file_date").cast("string"))
+    seen = Observation()
+    writer = records.observe(seen, F.collect_set(spanning).alias("batches")).write
+    options = {**_CSV_DIALECT, "header": feed.header, "maxRecordsPerFile": LINES_PER_FILE}
+    writer.partitionBy("file_date").options(**options).csv(folder)
+    for batch in seen.get["batches"]:
+        files = Files(records.sparkSession, folder)
+        files.publish_text(f"{folder}/file_date={batch}", LINE_BREAKS_MARKER, "")
 
 
 def _json_documents(feed: Feed, records: DataFrame) -> DataFrame:

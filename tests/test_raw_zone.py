@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pitlake.operators.frames import from_records
+from pitlake.session import default_settings
 from pitlake.sources import feeds, raw_zone
 from pitlake.sources.exports import SCHEMAS
-from pitlake.sources.raw_zone import RawZone
+from pitlake.sources.raw_zone import DamagedDelivery, RawZone, reporting_damage
 from tests.support import assert_rows, rows
 
 MARCH, APRIL = date(2021, 3, 21), date(2021, 4, 4)
@@ -96,3 +97,29 @@ def test_an_empty_delivery_has_no_rows_but_a_missing_one_is_an_error(raw):
     assert raw.read(feeds.QUALIFYING, MARCH).isEmpty()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         raw.read(feeds.QUALIFYING, APRIL)
+
+
+@pytest.mark.parametrize(
+    ("feed", "text"),
+    [
+        (feeds.PIT_STOPS, '[{"raceId": 1, "lap": 3},\n{"raceId": 1, "lap": 9},\n{"raceId": 1, "la'),
+        (feeds.PIT_STOPS, '[{"raceId": 1, "lap": "x"},\n{"raceId": 1, "lap": 9}'),
+        (feeds.RESULTS, '{"resultId": 1}\n{"resultId": 2, "raceId": 5, "time": "1:3'),
+        (feeds.DRIVERS, '{"driverId": 1, "name": {"forename": "An'),
+        (feeds.LAP_TIMES, "1,2,1,1,1:30.000,90000\n1,2,2"),
+        (feeds.LAP_TIMES, "1,2,1,1,1:30.000,90000,7"),
+        (feeds.RACES, 'raceId,year,round,circuitId,name,date,time,url\n1,2020,1,1,"Elm'),
+    ],
+    ids=["document", "open array", "line", "nested", "short", "long", "quoted"],
+)
+def test_an_unreadable_record_fails_the_read_and_its_file_is_named(raw, feed, text):
+    deliver(raw, feed.file_name, text)
+    with pytest.raises(DamagedDelivery, match=feed.file_name), reporting_damage():
+        raw.read(feed, MARCH).select(next(iter(feed.columns))).collect()
+
+
+def test_one_large_lap_file_is_read_by_several_tasks(spark, raw):
+    deliver(raw, "lap_times/all.csv", "".join(f"1,2,{n},1,1:30.000,90000\n" for n in range(9_000)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        tasks = raw.read(feeds.LAP_TIMES, MARCH).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 9_000 and len(set(tasks)) > 3
