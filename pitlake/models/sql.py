@@ -26,3 +26,31 @@ SELECT race_year, championship_id, driver_id, sum(points)::BIGINT AS total_point
                     ORDER BY total_points DESC NULLS LAST, wins DESC)::INT AS rank
 FROM season_results JOIN ({RACE_CHAMPIONSHIPS}) USING (race_id, race_year)
 GROUP BY race_year, championship_id, driver_id"""
+
+TITLE_DECIDERS = f"""
+WITH {SEASON_RESULTS}, counting AS (
+    SELECT * FROM calendar JOIN championship_races USING (race_id)
+    WHERE championship_id IS NOT NULL),
+scored AS (SELECT * FROM results JOIN counting USING (race_id)),
+rounds AS (
+    SELECT DISTINCT championship_id, race_year, round AS after,
+           (SELECT count(*) FROM counting c WHERE c.championship_id = s.championship_id
+              AND c.race_year = s.race_year AND c.round > s.round) AS races_left
+    FROM scored s),
+tallies AS (
+    SELECT championship_id, race_year, after, races_left, driver_id,
+           coalesce(sum(points), 0)::BIGINT AS total, count(*) FILTER (position = 1) AS wins
+    FROM scored JOIN rounds USING (championship_id, race_year) WHERE round <= after GROUP BY ALL),
+leaders AS (
+    SELECT *, lead(total, 1, 0) OVER ranked AS second,
+           (total, wins) > (second + 25 * races_left, lead(wins, 1, 0) OVER ranked + races_left)
+           AND (total, wins) > (25 * races_left, races_left) AS safe
+    FROM tallies
+    WINDOW ranked AS (PARTITION BY championship_id, race_year, after ORDER BY total DESC, wins DESC)
+    QUALIFY row_number() OVER ranked = 1)
+SELECT championship_id, race_year, IF(safe, after, NULL) AS decided_round,
+       IF(safe, driver_id, NULL) AS driver_id, total AS total_points,
+       total - second AS points_ahead, races_left
+FROM leaders
+QUALIFY row_number() OVER (
+    PARTITION BY championship_id, race_year ORDER BY safe DESC, IF(safe, after, -after)) = 1"""

@@ -143,6 +143,9 @@ def awkward_tables(seed):
         "driver_updates": updates,
         "erasure_requests": requests,
         "landed_files": _club_files(dice),
+        "championship_races": (
+            {"race_id": key, "championship_id": maybe([1, 1, 1, 2])} for key in (*range(1, 11), 404)
+        ),
     }
     return {name: list(rows) for name, rows in tables.items()}
 
