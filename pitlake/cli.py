@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 import pitlake
 from pitlake.lake import Lake
+from pitlake.plans.backfill import backfill_batch
+from pitlake.plans.club_loads import load_deliveries
+from pitlake.plans.erasure import ErasureIncomplete, erase_from_lake
 from pitlake.plans.ingest import WEEKLY_EXPORT
+from pitlake.plans.runs import apply_in_order
 from pitlake.plans.weekly import export_raw_files, land_exports, run_weekly, weekly_jobs
+from pitlake.quality.stored import CHECKS, audit_lake, check_lake
 from pitlake.scratch import scratch_scope
 from pitlake.session import start_session
 from pitlake.sources.exports import Exports
@@ -26,14 +31,16 @@ from pitlake.tables.versioned import VersionedTable
 Report = Callable[[SparkSession, str], DataFrame]
 
 SHOWN_ROWS = 100
+_REPORT_PACKAGES = ("plans", "quality", "analytics", "streaming", "models")
 
 
 def reports() -> dict[str, Report]:
     """Every public function of the library that takes a session and a folder of exports."""
-    modules = pkgutil.walk_packages(pitlake.__path__, "pitlake.")
+    packages = [import_module(f"pitlake.{name}") for name in _REPORT_PACKAGES]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
@@ -66,9 +73,42 @@ def weekly(spark: SparkSession, options: Namespace) -> None:
 
 
 def rerun(spark: SparkSession, options: Namespace) -> None:
-    """Apply one batch with one job, even if that job has applied it before."""
+    """Apply a job's latest batch again; one that a later batch has overtaken is refused."""
     job = next(job for job in weekly_jobs(options.source) if job.name == options.job)
-    job.apply(Lake(spark, options.lake, options.name), options.date)
+    apply_in_order(Lake(spark, options.lake, options.name), job, options.date)
+
+
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Load a missed batch without undoing the later ones, and name the tables that changed."""
+    print(*backfill_batch(spark, options.lake, options.date, options.source), sep="\n")
+
+
+def clubs(spark: SparkSession, options: Namespace) -> None:
+    """Load the clubs' deliveries of a date, and show those that were held back."""
+    lake = Lake(spark, options.lake)
+    load_deliveries(lake, Exports(spark, options.exports).table("landed_files"), options.date)
+    log = lake.table("club_deliveries").read()
+    _show(log.where((log.file_date == options.date) & (log.status != "loaded")))
+
+
+def erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase the drivers who have asked for it; fail, naming them, if old files still hold any."""
+    requests = Exports(spark, options.exports).table("erasure_requests")
+    try:
+        erase_from_lake(spark, options.lake, requests, options.today)
+    except ErasureIncomplete as refusal:
+        _fail_as_incomplete(refusal.paths)
+
+
+def check(spark: SparkSession, options: Namespace) -> None:
+    """Run a quick check on one of the lake's stored tables."""
+    _deliver(check_lake(Lake(spark, options.lake), options.check), options.output)
+
+
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """List the races whose stored rows differ from what the raw files should have made."""
+    races = audit_lake(spark, options.lake, options.source)
+    _deliver(races.where("missing_rows + surplus_rows + doubled_keys > 0"), options.output)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +127,11 @@ def restore(spark: SparkSession, options: Namespace) -> None:
     VersionedTable(spark, options.table).restore(options.version)
 
 
+def rollback(spark: SparkSession, options: Namespace) -> None:
+    """Take back a table's batch of a date, and all that came after it, as a new commit."""
+    VersionedTable(spark, options.table).roll_back(str(options.date))
+
+
 def convert(spark: SparkSession, options: Namespace) -> None:
     """Adopt a plain Parquet folder as a versioned table."""
     VersionedTable.convert_folder(spark, options.table)
@@ -98,14 +143,17 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def vacuum(spark: SparkSession, options: Namespace) -> None:
-    """Expire a table's old versions and print the folders that no version needs any more."""
+    """Expire a table's old versions; fail, naming them, if unused files are left to delete."""
     table = VersionedTable(spark, options.table)
-    print(*maintenance.vacuum(table, timedelta(hours=options.retain_hours)).left, sep="\n")
+    if left := maintenance.vacuum(table, timedelta(hours=options.retain_hours)).left:
+        _fail_as_incomplete(left)
 
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a report, check or model over a folder of exports."""
-    _deliver(reports()[options.report](spark, options.exports), options.output)
+    job = reports()[options.report]
+    dated = {"today": options.today} if "today" in inspect.signature(job).parameters else {}
+    _deliver(job(spark, options.exports, **dated), options.output)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -113,6 +161,14 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     _show(reports()[options.stream](spark, options.exports, folder=options.folder))
 
 
+def _fail_as_incomplete(paths: Sequence[str]) -> None:
+    print(*paths, sep="\n")
+    raise SystemExit(
+        f"The purge is incomplete: earlier runs wrote the {len(paths)} unused paths above, so they "
+        "were not deleted. Delete them and run this command again."
+    )
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -146,6 +202,12 @@ def _parser() -> ArgumentParser:
         "job": {"choices": [job.name for job in weekly_jobs(WEEKLY_EXPORT)]},
         "report": {"choices": names, "metavar": "report", "help": "as 'list' shows it"},
         "stream": {"choices": [name for name in names if name.startswith("stream_")]},
+        "check": {"choices": list(CHECKS)},
+        "--today": {
+            "type": date.fromisoformat,
+            "default": datetime.now(timezone.utc).date(),
+            "help": "the day to count as today, by default the real one in UTC",
+        },
         "--name": {"default": "racing", "help": "prefix of the lake's databases"},
         "--source": {"default": WEEKLY_EXPORT, "help": "stamped on loaded rows"},
         "--as-of": {"type": _instant, "help": "an ISO date and time, by default in UTC"},
@@ -162,13 +224,19 @@ def _parser() -> ArgumentParser:
         schema: "lake feed date",
         weekly: "lake dates --name --source",
         rerun: "lake job date --name --source",
+        backfill: "lake date --source",
+        clubs: "lake exports date",
+        erase: "lake exports --today",
+        check: "lake check --output",
+        audit: "lake --source --output",
         sql: "lake query --as-of --output",
         history: "table",
         restore: "table version",
+        rollback: "table date",
         convert: "table",
         compact: "table",
         vacuum: "table --retain-hours",
-        report: "report exports --output",
+        report: "report exports --today --output",
         stream: "stream exports folder",
     }
     for action, usage in usages.items():

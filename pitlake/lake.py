@@ -19,6 +19,8 @@ LAYERS = ("raw", "processed", "presentation")
 BY_SEASON = Layout(partition_by=("race_year",))
 BY_RACE = Layout(cluster_by=("race_id", "driver_id"))
 BY_RACE_AND_LAP = Layout(cluster_by=("race_id", "driver_id", "lap"))
+BY_BATCH = Layout(partition_by=("file_date",))
+BY_CLUB = Layout(cluster_by=("race_id", "provider", "driver_id"))
 BY_SEASON_AND_RACE = Layout(BY_SEASON.partition_by, BY_RACE.cluster_by)
 
 # Each table's layer and layout. Races are too many for a folder each, so facts cluster by them.
@@ -32,6 +34,13 @@ TABLES = {
     "lap_times": ("processed", BY_RACE_AND_LAP),
     "qualifying": ("processed", BY_RACE),
     "run_log": ("processed", Layout()),
+    "erased_drivers": ("processed", Layout()),
+    "club_results": ("processed", BY_CLUB),
+    "club_pit_stops": ("processed", BY_CLUB),
+    "club_lap_times": ("processed", BY_CLUB),
+    "club_qualifying": ("processed", BY_CLUB),
+    "club_deliveries": ("processed", BY_BATCH),
+    "club_quarantine": ("processed", BY_BATCH),
     "race_results": ("presentation", BY_SEASON_AND_RACE),
     "driver_standings": ("presentation", BY_SEASON),
     "constructor_standings": ("presentation", BY_SEASON),
@@ -100,6 +109,13 @@ class Lake:
                 table = self.table(name)
                 (table.read_as_of(instant) if instant else table.read()).createTempView(name)
 
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """Rows of the weekly feeds, less those of the drivers who have been erased."""
+        erased = self.table("erased_drivers")
+        if "driver_id" not in rows.columns or erased.head is None:
+            return rows
+        return rows.join(erased.read(), "driver_id", "left_anti").select(*rows.columns)
+
     def batch_commit(self, table: str, file_date: date) -> Commit:
         """The commit that last applied a batch to a table."""
         commits = self.table(table).commits_of(str(file_date))

@@ -24,8 +24,9 @@ from pitlake.operators.dedup import keep_first
 from pitlake.sources import feeds
 from pitlake.sources.exports import Exports
 from pitlake.sources.feeds import ENTRY, LAP, STOP
+from pitlake.sources.raw_zone import reporting_damage
 from pitlake.tables.commits import Commit
-from pitlake.tables.merge import Merge
+from pitlake.tables.merge import UNLESS_OLDER, Merge
 
 WEEKLY_EXPORT = "weekly_export"
 _PROVENANCE = ("data_source", "file_date", "ingestion_date")
@@ -75,20 +76,26 @@ class Ingestion:
     key: Sequence[str] | None = None
 
     def processed(self, raw: DataFrame, data_source: str) -> DataFrame:
-        """Raw rows as the table stores them, stamped with where and when they came from."""
+        """Raw rows as the table stores them."""
+        return self.stamped(self.clean(raw), data_source)
+
+    def stamped(self, cleaned: DataFrame, data_source: str) -> DataFrame:
+        """The table's columns, with where and when the rows came from."""
         stamps = {"data_source": F.lit(data_source), "ingestion_date": F.current_timestamp()}
-        return self.clean(raw).withColumns(stamps).select(*self.columns)
+        return cleaned.withColumns(stamps).select(*self.columns)
 
     def run(self, lake: Lake, file_date: date, data_source: str = WEEKLY_EXPORT) -> Commit:
         """Load the feed's raw files of one date into its table, as one commit.
 
-        A batch with two different corrections of one stored row raises ``AmbiguousMerge``.
+        Rows of erased drivers are left out. An unreadable record raises ``DamagedDelivery``, and
+        two different rows for one key ``AmbiguousMerge``; the batch can then be delivered again.
         """
-        rows = self.processed(lake.raw.read(self.feed, file_date), data_source)
+        rows = self.processed(lake.without_erased(lake.raw.read(self.feed, file_date)), data_source)
         table = lake.table(self.feed.name)
-        if self.key is None:
-            return table.overwrite(rows, batch=str(file_date))
-        return table.upsert(rows, Merge(self.key), batch=str(file_date))
+        with reporting_damage():
+            if self.key is None:
+                return table.overwrite(rows, batch=str(file_date))
+            return table.upsert(rows, Merge(self.key, update_if=UNLESS_OLDER), batch=str(file_date))
 
 
 CIRCUITS = Ingestion(

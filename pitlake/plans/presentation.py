@@ -16,7 +16,7 @@ from pitlake.plans.star import DIMENSIONS, Star
 from pitlake.sources.exports import Exports
 from pitlake.sources.feeds import ENTRY
 from pitlake.tables.commits import Commit
-from pitlake.tables.merge import Merge, differs_in
+from pitlake.tables.merge import UNLESS_OLDER, Merge, differs_in
 from pitlake.tables.versioned import VersionedTable
 
 LAST_SCORING_PLACE = 10
@@ -92,7 +92,7 @@ def update_race_results(lake: Lake, file_date: date, star: Star | None = None) -
     """Upsert one batch's enriched results, by default from the lake's processed tables."""
     rows = enriched_results(star or Star.of_batch(lake, file_date))
     stamped = rows.withColumn("created_date", F.current_timestamp())
-    how = Merge(ENTRY, unique_source=True)
+    how = Merge(ENTRY, update_if=UNLESS_OLDER, unique_source=True)
     return lake.table("race_results").upsert(stamped, how, batch=str(file_date))
 
 
@@ -106,19 +106,26 @@ def refresh_race_results(table: VersionedTable, star: Star) -> Commit:
 def update_calculated_results(lake: Lake, file_date: date, star: Star | None = None) -> MergeReport:
     """Merge one batch's rescored results, by default from the lake's processed tables.
 
-    A known entry takes only the new figures and keeps the year and names it was inserted with. The
-    audit columns carry the batch's date, so that a rerun reproduces them.
+    An entry has the figures of its latest batch, and the year and names of its earliest. The audit
+    columns carry those batches' dates, so neither a rerun nor the order of batches changes a row.
     """
     table = lake.table("calculated_race_results")
     columns = table.create(CALCULATED_RESULTS_SCHEMA).schema.names
     offers = rescored_results(star or Star.of_batch(lake, file_date))
     clock = f"TIMESTAMP '{utc_midnight(file_date).isoformat()}'"
-    offered = {column: f"source.{column}" for column in columns if column in offers.columns}
-    figures = {column: offered[column] for column in ("position", "points", "calculated_points")}
+    first = f"least({clock}, target.created_date)"
+    last = f"greatest({clock}, target.created_date, target.updated_date)"
+    offered = [column for column in columns if column in offers.columns]
+
+    def updated(column: str) -> str:
+        decisive = last if column in ("position", "points", "calculated_points") else first
+        return f"IF({clock} = {decisive}, source.{column}, target.{column})"
+
+    audit = {"created_date": first, "updated_date": f"nullif({last}, {first})"}
     how = Merge(
         ENTRY,
-        update=figures | {"updated_date": clock},
-        insert=offered | {"created_date": clock},
+        update={column: updated(column) for column in offered} | audit,
+        insert={column: f"source.{column}" for column in offered} | {"created_date": clock},
         unique_source=True,
     )
     done = table.merge(offers, how, batch=str(file_date))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import starmap
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +37,22 @@ _DAILY_MERGE = Merge(
 _BORN_BEFORE_1990 = "dob < DATE '1990-01-01'"
 
 
-def merge_day(register: VersionedTable, updates: DataFrame, day: date) -> Commit:
-    """Merge each driver's newest record of a day. After the first day, names go in upper case."""
+def merge_day(
+    register: VersionedTable,
+    updates: DataFrame,
+    day: date,
+    id_ranges: Sequence[tuple[int, int]] = (),
+) -> Commit:
+    """Merge each driver's newest record of a day. After the first day, names go in upper case.
+
+    With ``id_ranges``, only the drivers from the first to the last id of any range are merged.
+    """
     first_day = register.create(REGISTER_SCHEMA).version == 0
     records = updates.where(F.col("file_date") == day).select(
         "update_id", "driver_id", "dob", "name.forename", "name.surname", "file_date"
     )
+    if id_ranges:
+        records = records.where(reduce(or_, starmap(F.col("driver_id").between, id_ranges)))
     newest = keep_first(records, ["driver_id"], F.desc("update_id"))
     if not first_day:
         newest = newest.withColumns({part: F.upper(part) for part in ("forename", "surname")})
@@ -81,13 +94,16 @@ def driver_daily_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _scratch_register(spark, sf_dir).read()
 
 
-def driver_register_as_of_version(spark: SparkSession, sf_dir: str, version: int = 2) -> DataFrame:
+def driver_register_as_of_version(
+    spark: SparkSession, sf_dir: str, version: int | None = None
+) -> DataFrame:
     """The register as of a version, to reproduce what a reader saw before the later days came.
 
-    Version 0 is empty and each day adds one. If there are too few days, the newest is read.
+    Version 0 is empty and each day adds one; a version that does not exist is refused. By default
+    the register is read as it was after its second day, or as it is if there are fewer.
     """
     register = _scratch_register(spark, sf_dir)
-    return register.read(min(version, register.commit().version))
+    return register.read(min(2, register.commit().version) if version is None else version)
 
 
 def driver_delete_restore(spark: SparkSession, sf_dir: str) -> DataFrame:

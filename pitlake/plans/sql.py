@@ -126,6 +126,23 @@ QUALIFY batch = max(batch) OVER (PARTITION BY race_year, {competitor})"""
 DRIVER_STANDINGS = _standings("driver_name, driver_nationality")
 CONSTRUCTOR_STANDINGS = _standings("team")
 
+_MISSED = "DATE '2021-03-28'"
+BACKFILLED_TEAM_STANDINGS = f"""
+WITH {WRITTEN_RESULTS}, before AS (
+    WITH raw_results AS (SELECT * FROM main.raw_results WHERE file_date != {_MISSED})
+    SELECT * FROM ({CONSTRUCTOR_STANDINGS})),
+recomputed AS (
+    SELECT race_year, team, sum(points)::BIGINT AS total_points,
+           count(*) FILTER (position = 1) AS wins,
+           rank() OVER (PARTITION BY race_year
+                        ORDER BY total_points DESC NULLS LAST, wins DESC)::INT AS rank
+    FROM stored WHERE race_year IN (SELECT race_year FROM stored WHERE file_date = {_MISSED})
+    GROUP BY race_year, team)
+SELECT * EXCLUDE (step), max(total_points) FILTER (step = 0) OVER same AS old_points,
+       max(rank) FILTER (step = 0) OVER same AS old_rank
+FROM (SELECT *, 0 AS step FROM before UNION ALL SELECT *, 1 FROM recomputed)
+WINDOW same AS (PARTITION BY race_year, team) QUALIFY step = max(step) OVER same"""
+
 SEASON_SUMMARY = f"""
 WITH drivers AS ({DRIVER_STANDINGS}), teams AS ({CONSTRUCTOR_STANDINGS}), seasons AS (
     SELECT race_year, count(DISTINCT race_id) AS races, count(*) AS results
@@ -163,10 +180,33 @@ def _arrivals(job: str, rows: str, key: str, nulls_match: bool = False) -> str:
     return f"SELECT '{job}', min(file_date), DATE '9999-12-31' FROM {rows} GROUP BY {key}{apart}"
 
 
+def _stays(job: str, rows: str, key: str) -> str:
+    """From and until when each row would be stored but for its driver's erasure, and that day."""
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
+    replaced = f"lead(file_date) OVER (PARTITION BY {key} ORDER BY file_date)"
+    return f"""
+    SELECT '{job}', file_date, coalesce(IF({complete}, {replaced} - 1, NULL), DATE '9999-12-31'),
+           erased
+    FROM (SELECT DISTINCT * FROM {rows}) LEFT JOIN erasures USING (driver_id)
+    WHERE (erased < file_date) IS NOT TRUE"""
+
+
 _DRIVER_SEASON = "race_year, driver_name, driver_nationality"
 
+_STEPS = """batches AS (
+    SELECT file_date FROM raw_circuits UNION SELECT file_date FROM raw_races
+    UNION SELECT file_date FROM raw_constructors UNION SELECT file_date FROM raw_drivers
+    UNION SELECT file_date FROM raw_results UNION SELECT file_date FROM raw_pit_stops
+    UNION SELECT file_date FROM raw_lap_times UNION SELECT file_date FROM raw_qualifying),
+steps AS (
+    SELECT file_date, unnest([
+        'ingest_circuits', 'ingest_races', 'ingest_constructors', 'ingest_drivers',
+        'ingest_results', 'ingest_pit_stops', 'ingest_lap_times', 'ingest_qualifying',
+        'race_results', 'driver_standings', 'constructor_standings', 'calculated_race_results'
+    ]) AS job FROM batches)"""
+
 TABLE_SIZES_PER_BATCH = f"""
-WITH {WRITTEN_RESULTS}, {OFFERS}, presence(job, since, until) AS (
+WITH {WRITTEN_RESULTS}, {OFFERS}, {_STEPS}, presence(job, since, until) AS (
     SELECT 'ingest_circuits', file_date, file_date FROM raw_circuits
     UNION ALL SELECT 'ingest_races', file_date, file_date FROM raw_races
     UNION ALL SELECT 'ingest_constructors', file_date, file_date FROM raw_constructors
@@ -178,22 +218,43 @@ WITH {WRITTEN_RESULTS}, {OFFERS}, presence(job, since, until) AS (
     UNION ALL {_arrivals("race_results", "written", "race_id, driver_id")}
     UNION ALL {_arrivals("driver_standings", "written", _DRIVER_SEASON, nulls_match=True)}
     UNION ALL {_arrivals("constructor_standings", "written", "race_year, team", nulls_match=True)}
-    UNION ALL {_arrivals("calculated_race_results", "offers", "race_id, driver_id")}),
-batches AS (
-    SELECT file_date FROM raw_circuits UNION SELECT file_date FROM raw_races
-    UNION SELECT file_date FROM raw_constructors UNION SELECT file_date FROM raw_drivers
-    UNION SELECT file_date FROM raw_results UNION SELECT file_date FROM raw_pit_stops
-    UNION SELECT file_date FROM raw_lap_times UNION SELECT file_date FROM raw_qualifying),
-steps AS (
-    SELECT file_date, unnest([
-        'ingest_circuits', 'ingest_races', 'ingest_constructors', 'ingest_drivers',
-        'ingest_results', 'ingest_pit_stops', 'ingest_lap_times', 'ingest_qualifying',
-        'race_results', 'driver_standings', 'constructor_standings', 'calculated_race_results'
-    ]) AS job FROM batches)
+    UNION ALL {_arrivals("calculated_race_results", "offers", "race_id, driver_id")})
 SELECT file_date, s.job, count(p.job) AS row_count
 FROM steps s LEFT JOIN presence p ON p.job = s.job AND file_date BETWEEN since AND until
 GROUP BY ALL"""
 
+TABLE_SIZES_AROUND_ERASURES = f"""
+WITH {WRITTEN_RESULTS}, {OFFERS}, {_STEPS}, erasures AS (
+    SELECT driver_id, min(file_date) AS erased
+    FROM erasure_requests JOIN batches ON requested_at::DATE <= file_date GROUP BY driver_id),
+admitted AS (
+    SELECT *, lead(file_date, 1, DATE '9999-12-31') OVER (
+        PARTITION BY race_id, driver_id ORDER BY file_date) AS replaced
+    FROM written LEFT JOIN erasures USING (driver_id) WHERE (erased < file_date) IS NOT TRUE),
+presence(job, since, until, erased) AS (
+    SELECT 'ingest_circuits', file_date, file_date, NULL::DATE FROM raw_circuits
+    UNION ALL SELECT 'ingest_races', file_date, file_date, NULL FROM raw_races
+    UNION ALL SELECT 'ingest_constructors', file_date, file_date, NULL FROM raw_constructors
+    UNION ALL SELECT 'ingest_drivers', file_date, file_date, erased
+              FROM raw_drivers LEFT JOIN erasures USING (driver_id)
+    UNION ALL {_stays("ingest_results", "kept", "result_id, race_id")}
+    UNION ALL {_stays("ingest_pit_stops", "raw_pit_stops", "race_id, driver_id, stop")}
+    UNION ALL {_stays("ingest_lap_times", "raw_lap_times", "race_id, driver_id, lap")}
+    UNION ALL {_stays("ingest_qualifying", "raw_qualifying", "qualify_id, race_id")}
+    UNION ALL {_stays("race_results", "written", "race_id, driver_id")}
+    UNION ALL {_stays("calculated_race_results", "offers", "race_id, driver_id")}
+    UNION ALL SELECT 'constructor_standings', min(file_date), DATE '9999-12-31', NULL
+              FROM admitted GROUP BY race_year, team
+    UNION ALL SELECT 'driver_standings', b.file_date, b.file_date,
+                     IF(bool_or(least(replaced, erased) > b.file_date), NULL, b.file_date)
+              FROM admitted a JOIN batches b
+                ON b.file_date BETWEEN a.file_date AND least(replaced, erased)
+              GROUP BY b.file_date, {_DRIVER_SEASON})
+SELECT file_date, s.job, count(p.job) FILTER ((erased < file_date) IS NOT TRUE) AS loaded_rows,
+       count(p.job) FILTER ((erased <= file_date) IS NOT TRUE) AS remaining_rows
+FROM steps s LEFT JOIN presence p ON p.job = s.job AND file_date BETWEEN since AND until
+GROUP BY ALL"""
+
 PROGRESS_PER_BATCH = f"""
 WITH {WRITTEN_RESULTS}, {OFFERS}, writes AS (
     SELECT 'ingest_results' AS job, points, file_date AS since,
@@ -413,6 +474,48 @@ SELECT DISTINCT provider, file_date,
        {_json_numbers("INT", "number", "position")}, {_json_texts("q1", "q2", "q3")}
 FROM json_objects WHERE feed = 'qualifying' AND qualify_id IS NOT NULL"""
 
+
+def _delivery_log(feed: str, accepted: str, key: str) -> str:
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
+    return f"""(
+WITH files AS (SELECT * FROM landed_files WHERE feed = '{feed}'),
+accepted AS (SELECT provider, file_date AS sent, a.* FROM ({accepted}) a
+             JOIN (SELECT file_id, provider FROM files) USING (file_id)),
+sound AS (SELECT DISTINCT * EXCLUDE (file_id) FROM accepted WHERE {complete}),
+verdicts AS (
+    SELECT provider, feed, file_date, CASE
+        WHEN bool_or(coalesce(body, '') = '') THEN 'empty'
+        WHEN sum(units) > (SELECT count(*) FROM accepted a
+                           WHERE a.provider = f.provider AND sent = f.file_date) THEN 'damaged'
+        WHEN (SELECT count(*) > count(DISTINCT ({key})) FROM sound s
+              WHERE s.provider = f.provider AND sent = f.file_date) THEN 'conflict'
+        ELSE 'loaded' END AS status
+    FROM files f LEFT JOIN unit_counts USING (file_id) GROUP BY provider, feed, file_date),
+loaded AS (
+    SELECT provider AS club, sent, sent = min(sent) OVER (PARTITION BY provider, {key}) AS is_new
+    FROM sound JOIN verdicts USING (provider, file_date) WHERE status = 'loaded')
+SELECT v.*, count(*) FILTER (is_new AND sent = file_date) AS inserted,
+       count(*) FILTER (NOT is_new AND sent = file_date) AS updated,
+       count(*) FILTER (is_new AND sent <= file_date) AS stored_rows
+FROM verdicts v LEFT JOIN loaded ON club = provider GROUP BY ALL)"""
+
+
+def _dated(rows: str) -> str:
+    return f"SELECT r.*, file_date FROM ({rows}) r JOIN landed_files USING (file_id)"
+
+
+_EVERY_QUALIFYING_OBJECT = CLUB_QUALIFYING.replace("DISTINCT provider", "file_id")
+CLUB_DELIVERY_LOG = f"""
+WITH {CSV_LINES}, {JSON_DOCUMENTS}, unit_counts AS (
+    SELECT file_id, count(*) AS units FROM file_lines WHERE feed IN ('results', 'lap_times')
+    GROUP BY file_id
+    UNION ALL SELECT file_id, coalesce(len(objects), 1) FROM json_documents)
+SELECT * FROM (
+    {_delivery_log("results", _dated(CLUB_RESULTS), "result_id, race_id")}
+    UNION ALL {_delivery_log("pit_stops", _dated(CLUB_PIT_STOPS), "race_id, driver_id, stop")}
+    UNION ALL {_delivery_log("lap_times", CLUB_LAP_TIMES, "race_id, driver_id, lap")}
+    UNION ALL {_delivery_log("qualifying", _EVERY_QUALIFYING_OBJECT, "qualify_id, race_id")})"""
+
 CLUB_STANDINGS = f"""
 WITH {CSV_LINES}, {JSON_LINES}, sent AS (
     SELECT provider, file_date,

@@ -1,7 +1,7 @@
 """Checks on what loading the weekly batches does.
 
-The checks take tables, so they run as well on a lake's stored ones. Their entry points derive those
-tables from the exports without writing anything, which previews a load before it is made.
+The checks take tables. The entry points here derive those from the exports without writing
+anything, which previews a load before it is made; ``stored`` runs them on a lake's own tables.
 """
 
 from __future__ import annotations
@@ -13,19 +13,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.functions.times import utc_timestamp
-from pitlake.operators.dedup import has_null, latest_per_key, upserted
+from pitlake.operators.dedup import has_null, latest_per_key, upserted, with_complete_key
 from pitlake.plans import ingest
 from pitlake.plans.presentation import enriched_results
 from pitlake.plans.star import Star
 from pitlake.sources.exports import REPORT_DAY, Exports
 from pitlake.sources.feeds import ENTRY, LAP, STOP
 
+# If the first laps were sent more often than this, finding them takes further passes.
+_READINGS_PER_LAP = 100
+
 
 def rows_per(table: DataFrame, *columns: str) -> DataFrame:
     """The ``row_count`` of each combination of the columns, null being a value like any other."""
     return table.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
+def race_sizes(results: DataFrame) -> DataFrame:
+    """The ``row_count`` of each race, highest id first and null last."""
+    return rows_per(results, "race_id").orderBy(F.desc_nulls_last("race_id"))
+
+
+def stop_counts(stops: DataFrame) -> DataFrame:
+    """The ``stop_count`` of each driver in each race."""
+    return rows_per(stops, *ENTRY).withColumnRenamed("row_count", "stop_count")
+
+
+def last_writers(race_results: DataFrame, after_year: int = 2019) -> DataFrame:
+    """For the races of later seasons, the ``row_count`` that each batch wrote last."""
+    recent = race_results.where(F.col("race_year") > after_year)
+    return rows_per(recent, "file_date", "race_year", "race_id")
+
+
+def first_laps(readings: DataFrame, count: int = 10) -> DataFrame:
+    """The latest reading of the laps with the lowest ``count`` keys. Only theirs are shuffled."""
+    keys = with_complete_key(readings, LAP).select(*LAP)
+    chosen: list[tuple] = []
+    taken = F.lit(False)
+    while len(chosen) < count:
+        lowest = keys.where(~taken).orderBy(*LAP).take(_READINGS_PER_LAP * count)
+        if not lowest:
+            break
+        chosen = sorted({*chosen, *map(tuple, lowest)})[:count]
+        last = F.struct(*(F.lit(value).alias(name) for name, value in zip(LAP, chosen[-1])))
+        taken = (F.col("race_id") <= chosen[-1][0]) & (F.struct(*LAP) <= last)
+    return latest_per_key(readings.where(taken), LAP).orderBy(*LAP).limit(count)
+
+
 def repeated_entries(batches: DataFrame) -> DataFrame:
     """The entries that a batch of raw results lists more than once."""
     return (
@@ -100,8 +134,7 @@ def results_per_race(spark: SparkSession, sf_dir: str) -> DataFrame:
     Unknown races are counted too, and results without any race come last.
     """
     batches = ingest.clean_results(Exports(spark, sf_dir).table("raw_results"))
-    counts = rows_per(upserted(batches, ingest.RESULTS.key), "race_id")
-    return counts.orderBy(F.desc_nulls_last("race_id"))
+    return race_sizes(upserted(batches, ingest.RESULTS.key))
 
 
 def pit_stops_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -109,8 +142,7 @@ def pit_stops_per_driver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Stops without a driver form one group per race.
     """
-    stops = upserted(Exports(spark, sf_dir).table("raw_pit_stops"), STOP)
-    return rows_per(stops, *ENTRY).withColumnRenamed("row_count", "stop_count")
+    return stop_counts(upserted(Exports(spark, sf_dir).table("raw_pit_stops"), STOP))
 
 
 def duplicate_results(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -153,8 +185,7 @@ def recent_qualifying(
 
 def preview_lap_times(spark: SparkSession, sf_dir: str, rows: int = 10) -> DataFrame:
     """A quick look at the lap table: its first ten laps by key, with all corrections applied."""
-    laps = latest_per_key(Exports(spark, sf_dir).table("raw_lap_times"), LAP)
-    return laps.orderBy(*LAP).limit(rows)
+    return first_laps(Exports(spark, sf_dir).table("raw_lap_times"), rows)
 
 
 def race_results_batch_counts(
@@ -168,8 +199,7 @@ def race_results_batch_counts(
     if races is not None:
         written = written.where(F.col("race_id").isin(list(races)))
     stored = latest_per_key(written.select(*ENTRY, "race_year", "file_date"), ENTRY)
-    recent = stored.where(F.col("race_year") > after_year)
-    return rows_per(recent, "file_date", "race_year", "race_id")
+    return last_writers(stored, after_year)
 
 
 def affected_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:

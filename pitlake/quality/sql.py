@@ -1,7 +1,14 @@
 """The results of the checks, stated in DuckDB SQL over the exported tables."""
 
-from pitlake.plans.sql import PROCESSED_PIT_STOPS, PROCESSED_RESULTS, WRITTEN_RESULTS
-from pitlake.sources.feeds import FEEDS
+from pitlake.plans.sql import (
+    PROCESSED_LAP_TIMES,
+    PROCESSED_PIT_STOPS,
+    PROCESSED_QUALIFYING,
+    PROCESSED_RESULTS,
+    RACE_RESULTS,
+    WRITTEN_RESULTS,
+)
+from pitlake.sources.feeds import FEEDS, LAP, STOP
 from pitlake.sources.sql import (
     CSV_LINES,
     JSON_DOCUMENTS,
@@ -277,3 +284,44 @@ SELECT race_id, count(*) AS entrants, count(*) FILTER (position = 1) AS winners,
        count(DISTINCT position) FILTER (position >= 1 AND holders > 1) AS shared_places,
        greatest(max(position), 0) - count(DISTINCT position) FILTER (position >= 1) AS vacant_places
 FROM placed GROUP BY race_id HAVING winners != 1 OR shared_places > 0 OR vacant_places > 0"""
+
+
+def _audit(job: str, stored: str, expected: str, key: str) -> str:
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in key.split(", "))
+    return f"""(
+WITH held AS ({stored}), due AS ({expected}), findings(race_id, batch, kind) AS (
+    SELECT race_id, file_date, 'stored' FROM held
+    UNION ALL SELECT race_id, NULL, 'missing' FROM (FROM due EXCEPT ALL FROM held)
+    UNION ALL SELECT race_id, NULL, 'surplus' FROM (FROM held EXCEPT ALL FROM due)
+    UNION ALL SELECT race_id, NULL, 'doubled' FROM held WHERE {complete}
+              GROUP BY {key} HAVING count(*) > 1)
+SELECT '{job}' AS job, race_id, count(*) FILTER (kind = 'stored') AS stored_rows,
+       max(batch) AS last_batch, count(*) FILTER (kind = 'missing') AS missing_rows,
+       count(*) FILTER (kind = 'surplus') AS surplus_rows,
+       count(*) FILTER (kind = 'doubled') AS doubled_keys
+FROM findings GROUP BY race_id)"""
+
+
+def _of_batches(table: str, comparison: str, query: str) -> str:
+    """A query that sees only those batches of a table which compare so with its last."""
+    return f"""(
+    WITH {table} AS (
+        FROM main.{table} QUALIFY file_date {comparison} max(file_date) OVER ())
+    SELECT * FROM ({query}))"""
+
+
+_APPENDED_STOPS = f"""{_of_batches("raw_pit_stops", "<", PROCESSED_PIT_STOPS)}
+    UNION ALL SELECT * EXCLUDE (file_date), 'weekly_export', file_date
+    FROM {newest("raw_pit_stops")}"""
+_EARLIER_LAPS = _of_batches("raw_lap_times", "<", PROCESSED_LAP_TIMES)
+_LAST_QUALIFYING = _of_batches("raw_qualifying", "=", PROCESSED_QUALIFYING)
+
+FAULTY_LAKE_AUDIT = " UNION ALL ".join(
+    [
+        _audit("ingest_results", PROCESSED_RESULTS, PROCESSED_RESULTS, "race_id, driver_id"),
+        _audit("ingest_pit_stops", _APPENDED_STOPS, PROCESSED_PIT_STOPS, ", ".join(STOP)),
+        _audit("ingest_lap_times", _EARLIER_LAPS, PROCESSED_LAP_TIMES, ", ".join(LAP)),
+        _audit("ingest_qualifying", _LAST_QUALIFYING, PROCESSED_QUALIFYING, "qualify_id, race_id"),
+        _audit("race_results", RACE_RESULTS, RACE_RESULTS, "race_id, driver_id"),
+    ]
+)

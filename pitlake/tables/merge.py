@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pitlake.tables.segments import retiring
 
 ALL_COLUMNS = "*"
+# An ``update_if`` under which a late batch leaves the corrections of later ones in place.
+UNLESS_OLDER = "source.file_date >= target.file_date"
 Assignments = Mapping[str, str] | Literal["*"] | None
 
 

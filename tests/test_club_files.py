@@ -4,7 +4,9 @@ from datetime import date
 
 import pytest
 
+from pitlake.lake import Lake
 from pitlake.operators.frames import from_records
+from pitlake.plans.club_loads import load_deliveries
 from pitlake.plans.clubs import load_club_feed
 from pitlake.quality.deliveries import field_types
 from pitlake.sources.exports import SCHEMAS
@@ -83,7 +85,7 @@ def test_a_json_value_of_the_wrong_type_spoils_only_its_own_column(load):
         '"points": 2147483648, "time": true, "fastestLapSpeed": "NaN"': (None, "true", None),
         '"points": 1e2, "time": [1,{"a":2}], "fastestLapSpeed": 7': (None, '[1,{"a":2}]', 7),
         '"points": {"a": 1, "a": 2}, "time": "\\u00e9\\n"': (None, "é\n", None),
-        f'"points": {"9" * 50}, "time": 1.50, "fastestLapSpeed": 0.5': (None, "1.5", 0.5),
+        f'"points": {"9" * 50}, "time": 1.50, "fastestLapSpeed": 0.5': (None, "1.50", 0.5),
         '"points": -0, "Time": "a", "note": {"points": 3}': (0, None, None),
     }
     lines = [f'{{{fields}, "resultId": {number}}}' for number, fields in enumerate(cases)]
@@ -94,6 +96,14 @@ def test_a_json_value_of_the_wrong_type_spoils_only_its_own_column(load):
     )
 
 
+def test_numbers_in_text_columns_stay_as_sent_in_lines_and_in_arrays(load):
+    sent = ["23.400", "12345678.9", "1e400", "-0", "0.12345678901234567890123", '[1.50,"2.50"]']
+    objects = [f'{{"resultId": 1, "raceId": 1, "note": "a\\" 1.0", "time": {v}}}' for v in sent]
+    lines, array = load("results", "\n".join(objects)), load("pit_stops", f"[{','.join(objects)}]")
+    for stored in (lines, array):
+        assert_rows(stored.accepted.select("time"), [(value,) for value in sent])
+
+
 def test_a_name_that_is_no_object_and_an_impossible_birthday_are_null(load):
     cases = {
         '"name": {"forename": 1, "x": []}, "dob": "2000-02-29"': ("1", date(2000, 2, 29)),
@@ -140,3 +150,32 @@ def test_inferred_types_widen_numbers_and_fall_back_to_string(files):
             ("g", "string", 1, 0),
         ],
     )
+
+
+def test_a_held_delivery_is_loaded_when_sent_again_and_undoes_no_correction(spark, tmp_path):
+    lake, first, second = Lake(spark, str(tmp_path)), date(2021, 3, 21), date(2021, 3, 28)
+
+    def deliver(file_date, **bodies):
+        records = [(0, club, "lap_times", "", body, file_date) for club, body in bodies.items()]
+        load_deliveries(lake, from_records(spark, records, SCHEMAS["landed_files"]), file_date)
+
+    deliver(first, ash="1,1,1,1,,90\n1,,2,1,,91", elm="1,1,1,1,,90\n1,1,1,1,,91", fir="1,1", oak="")
+    deliver(second, elm="1,1,1,1,,95")
+    deliver(first, ash="1,1,1,1,,77", elm="1,1,1,1,,90\n1,1,2,1,,91", oak="")
+
+    assert_rows(
+        lake.table("club_deliveries").read().drop("feed"),
+        [
+            ("ash", first, "loaded", 1, 0, 1),
+            ("elm", first, "loaded", 1, 1, 2),
+            ("elm", second, "loaded", 1, 0, 1),
+            ("fir", first, "damaged", 0, 0, 0),
+            ("oak", first, "empty", 0, 0, 0),
+        ],
+    )
+    laps = lake.table("club_lap_times").read().select("provider", "lap", "milliseconds")
+    assert_rows(laps, [("ash", 1, 90), ("elm", 1, 95), ("elm", 2, 91)])
+    assert_rows(
+        lake.table("club_quarantine").read().select("provider", "reason"),
+        [("ash", "null_key"), ("elm", "conflict"), ("fir", "damaged"), ("oak", "empty")],
+    )

@@ -10,7 +10,7 @@ from pitlake.sources.exports import Exports
 from pitlake.sources.feeds import FEEDS
 from pitlake.streaming import sql as streaming_sql
 from pitlake.streaming.lap_feed import stream_lap_times_upsert
-from tests.support import assert_matches_sql, plan, rows
+from tests.support import assert_matches_sql, measured, plan, rows
 
 
 def test_a_report_reads_only_the_columns_it_uses(spark, small_exports):
@@ -28,6 +28,15 @@ def test_recent_qualifying_of_one_race_filters_at_the_scan(spark, awkward_export
     assert_matches_sql(recent, expected, awkward_exports)
 
 
+def test_the_preview_shuffles_only_the_readings_of_its_ten_laps(spark, small_exports, monkeypatch):
+    monkeypatch.setattr(loads, "_READINGS_PER_LAP", 1)
+    readings = Exports(spark, small_exports).table("raw_lap_times")
+    with measured(spark) as work:
+        preview = loads.first_laps(readings.union(readings))
+        assert_matches_sql(preview, quality_sql.FIRST_LAPS, small_exports)
+    assert work["shuffled"] <= 50
+
+
 def test_batch_counts_can_be_limited_to_chosen_races(spark, small_exports):
     counts = loads.race_results_batch_counts(spark, small_exports, races=[1, 40])
     assert not counts.isEmpty()

@@ -3,7 +3,7 @@
 import json
 import os
 import shutil
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -12,15 +12,18 @@ import pytest
 from pitlake.cli import main, reports
 from pitlake.lake import Lake
 from pitlake.plans import ingest
+from pitlake.plans.backfill import backfill_batch
 from pitlake.plans.erasure import ErasureIncomplete, erase
-from pitlake.plans.runs import RunFailed, run_jobs
+from pitlake.plans.runs import Overtaken, RunFailed, run_jobs
 from pitlake.plans.weekly import weekly_jobs
 from pitlake.quality.loads import results_per_race
+from pitlake.quality.stored import audit_lake, check_lake
 from pitlake.scratch import shared_folder
 from pitlake.sources.exports import Exports
+from pitlake.sources.raw_zone import DamagedDelivery
 from pitlake.tables.maintenance import rows_on_disk, vacuum
 from pitlake.tables.versioned import AmbiguousMerge, VersionUnavailable
-from tests.support import assert_rows, rows
+from tests.support import assert_rows, rows, write_exports
 
 FIRST, SECOND = date(2021, 3, 21), date(2021, 3, 28)
 ANN, BO = "Ann Lind", "Bo Voss"
@@ -145,6 +148,77 @@ def test_a_batch_with_contradicting_corrections_is_refused(copied):
         ingest.LAP_TIMES.run(copied, SECOND)
 
 
+def test_an_overtaken_batch_is_not_run_again(copied):
+    with pytest.raises(Overtaken):
+        run("rerun", copied.root, "ingest_results", FIRST, "--name", copied.name)
+
+
+def test_a_cut_off_file_stores_nothing_and_can_be_delivered_again(copied):
+    third = SECOND + timedelta(7)
+    whole = ["[", '{"raceId": 2, "driverId": 2, "stop": 1},', '{"raceId": 2, "stop": 2}', "]"]
+    jobs = [job for job in weekly_jobs("courier") if job.table == "pit_stops"]
+    deliver(copied.root, third, {"pit_stops.json": whole[:-1]})
+    [outcome] = run_jobs(copied, jobs, [third])
+    assert isinstance(outcome.error, DamagedDelivery)
+
+    deliver(copied.root, third, {"pit_stops.json": whole})
+    assert [step[2:4] for step in run_jobs(copied, jobs, [third])] == [("done", 3)]
+
+
+def test_a_missed_batch_is_backfilled_once_and_undoes_no_correction(spark, copied):
+    missed = FIRST + timedelta(3)
+    results = [result(2, 2, 1, 9, 2), result(4, 1, 2, 2, 18)]
+    deliver(copied.root, missed, {**SNAPSHOTS, "results.json": results})
+    run("backfill", copied.root, missed, "--source", "courier")
+
+    assert_rows(
+        copied.table("constructor_standings").read().select("race_year", "team", "total_points"),
+        [(2020, "Red", 25), (2020, "Blue", 18), (2021, "Blue", 25), (2021, "Red", 18)],
+    )
+    rescored = copied.table("calculated_race_results").read().select("race_id", "calculated_points")
+    assert_rows(rescored, [(1, 10), (1, 9), (2, 10), (2, 9)])
+    audit = audit_lake(spark, copied.root, "courier")
+    assert audit.where("missing_rows + surplus_rows > 0").isEmpty()
+    assert backfill_batch(spark, copied.root, missed) == []
+    assert backfill_batch(spark, copied.root, missed + timedelta(1)) == []
+
+
+def test_a_row_doubled_in_a_stored_table_shows_in_the_checks(spark, copied, tmp_path):
+    results = copied.table("results")
+    results.append(results.read().where("result_id = 1"))
+    assert_rows(check_lake(copied, "results_per_race"), [(2, 2), (1, 2)])
+    run("check", copied.root, "preview_lap_times")
+    run("audit", copied.root, "--source", "courier", "--output", tmp_path / "audit")
+    faults = spark.read.parquet(str(tmp_path / "audit"))
+    assert_rows(faults, [("ingest_results", 1, 2, FIRST, 0, 1, 1)])
+
+
+def test_erasing_from_another_runs_lake_fails_until_old_files_are_gone(copied, tmp_path, capsys):
+    requests = [
+        {"request_id": driver, "driver_id": driver, "requested_at": datetime(2021, 3, 28 + driver)}
+        for driver in (1, 2)
+    ]
+    exports = write_exports(tmp_path / "exports", erasure_requests=requests)
+    command = "erase", copied.root, exports, "--today", "2021-03-29"
+    with pytest.raises(SystemExit, match="purge is incomplete"):
+        run(*command)
+    for path in map(Path, capsys.readouterr().out.split()):
+        assert path.is_relative_to(copied.root)
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    run(*command)
+
+    assert_rows(rows_on_disk(copied.table("driver_standings")).select("driver_name"), [(BO,)])
+    ingest.RESULTS.run(copied, SECOND)
+    assert_rows(copied.table("results").read().select("driver_id"), [(2,)])
+
+
+def test_a_report_counts_from_the_real_day_unless_given_another(spark, awkward_exports, tmp_path):
+    for name, today in {"now": [], "then": ["--today", "2021-04-02"]}.items():
+        run("report", "erasure_backlog", awkward_exports, *today, "--output", tmp_path / name)
+        overdue = spark.read.parquet(str(tmp_path / name)).select("overdue")
+        assert_rows(overdue.distinct(), [(name == "now",)])
+
+
 def test_a_batchs_rows_are_still_found_after_a_clean_up(copied):
     before = rows(copied.batch_rows("results", SECOND))
     vacuum(copied.table("results"), timedelta(0))
@@ -160,7 +234,7 @@ def test_erasure_names_the_files_of_earlier_runs_and_succeeds_once_they_are_gone
     with pytest.raises(VersionUnavailable):
         results.read(0)
 
-    for folder in str(refusal.value).partition(": ")[2].split(", "):
+    for folder in refusal.value.paths:
         assert folder.startswith(results.path)
         shutil.rmtree(folder)
     assert_rows(erase({"results": results}, requests), [("results", SECOND, 0, 1)])
@@ -169,11 +243,14 @@ def test_erasure_names_the_files_of_earlier_runs_and_succeeds_once_they_are_gone
 
 def test_table_commands_roll_back_compact_and_expire(copied, capsys):
     table = copied.table("results")
+    run("compact", table.path)
+    run("rollback", table.path, SECOND)
     run("restore", table.path, 0)
     run("compact", table.path)
     run("history", table.path)
     assert "RESTORE" in capsys.readouterr().out
-    run("vacuum", table.path, "--retain-hours", 0)
+    with pytest.raises(SystemExit, match="purge is incomplete"):
+        run("vacuum", table.path, "--retain-hours", 0)
     assert capsys.readouterr().out.count(table.path) == 2
 
     run("sql", copied.root, "SELECT max(file_date) FROM results")

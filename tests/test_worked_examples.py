@@ -1,13 +1,20 @@
 """One small race and one small season, with every figure worked out by hand."""
 
+from datetime import date, datetime
+
 import pytest
 
 from pitlake.analytics import careers, laps, pit_stops, seasons, strategy
 from pitlake.models.championships import infer_championships
 from pitlake.operators.frames import from_records
-from pitlake.plans.standings import rank_competitors
-from pitlake.quality.races import inconsistent_classifications
-from tests.support import assert_rows
+from pitlake.plans.erasure import open_requests
+from pitlake.plans.presentation import repair_race_results
+from pitlake.plans.standings import rank_competitors, season_summary
+from pitlake.quality import lap_checks, profiles
+from pitlake.quality.races import first_deliveries, inconsistent_classifications
+from tests.support import assert_rows, write_exports
+
+MARCH, APRIL = date(2021, 3, 21), date(2021, 4, 4)
 
 # Driver 2 follows driver 1, stops a lap earlier, and comes out ahead.
 SECONDS = {1: [90, 91, 92, 103, 100, 90], 2: [91, 91, 102, 98, 88, 89]}
@@ -95,3 +102,107 @@ def test_a_guest_does_not_join_two_championships(season):
 
 def test_shared_and_vacant_places_are_conflicts_but_a_retirement_is_not(season):
     assert_rows(inconsistent_classifications(season), [(2, 3, 1, 1, 0), (3, 1, 0, 0, 1)])
+
+
+def test_an_official_fastest_lap_is_disputed_in_either_direction(spark, race):
+    schema = "race_id int, driver_id int, fastest_lap_time string"
+    official = from_records(spark, [(1, 1, "1:29.500"), (1, 2, "1:29.000")], schema)
+    assert_rows(
+        lap_checks.disputed_fastest_laps(race, official).drop("race_id"),
+        [
+            (1, 1, 90_000, 89_500, "official_lap_missing"),
+            (2, 5, 88_000, 89_000, "quicker_lap_timed"),
+        ],
+    )
+
+
+def test_strategies_count_finishers_in_races_whose_stops_are_known(spark, stops):
+    finishes = [(1, 1, 1, 2), (1, 2, 5, 1), (1, 3, 2, 4), (1, 4, 3, None), (2, 1, 1, 1)]
+    results = from_records(spark, finishes, "race_id int, driver_id int, grid int, position int")
+    calendar = spark.range(1, 3).selectExpr(
+        "id AS race_id", "2021 AS race_year", "id AS round", "9 AS circuit_id"
+    )
+    assert_rows(
+        strategy.strategy_outcomes(results, stops, calendar),
+        [(9, 1, 2, 2, 1.5, 3.5), (9, 0, 1, 0, -2, None)],
+    )
+
+
+def test_a_guest_drive_is_no_transfer_but_a_new_main_team_is(spark):
+    starts = [(2018, 7, 4), (2018, 7, 2), (2018, 9, 0), (2019, 7, 10)]
+    starts += [(2021, 8, 1), (2021, 8, None)]
+    results = from_records(spark, starts, "race_year int, constructor_id int, points int")
+    moves = careers.team_moves(results.selectExpr("*", "1 AS driver_id"))
+    assert_rows(moves, [(1, 2021, 2019, 7, 8, 10, 0.5)])
+
+
+def test_a_withdrawal_is_no_start_and_the_commonest_cause_of_retirement_is_named(spark):
+    outcomes = [("1", 1), ("R", 5), ("R", 5), ("R", 3), ("W", 3), ("W", 3)]
+    results = from_records(spark, outcomes, "position_text string, status_id int")
+    rates = seasons.retirement_rates(results.selectExpr("*", "2021 race_year", "7 constructor_id"))
+    assert_rows(rates, [(2021, 7, 4, 3, 0.75, 5)])
+
+
+@pytest.fixture(scope="module")
+def batches(spark):
+    first = [(1, "a"), (1, "a"), (2, "\\N"), (None, " ")]
+    second = [(1, "a"), (2, None), (3, "")]
+    records = [(*row, MARCH) for row in first] + [(*row, APRIL) for row in second]
+    return from_records(spark, records, "race_id int, time string, file_date date")
+
+
+def test_null_marked_and_blank_values_are_counted_apart(batches):
+    gaps = profiles.gaps_per_column(batches).where("column_name = 'time'").drop("column_name")
+    assert_rows(gaps, [(MARCH, 4, 0, 1, 1), (APRIL, 3, 1, 0, 1)])
+
+
+def test_a_batch_splits_into_repeated_keyless_new_corrected_and_resent_rows(batches):
+    kinds = profiles.rows_by_novelty(batches, ["race_id"])
+    assert_rows(kinds, [(MARCH, 1, 1, 2, 0, 0), (APRIL, 0, 0, 1, 1, 1)])
+
+
+def test_a_race_that_no_batch_covers_is_listed_without_a_date(spark, batches):
+    coverage = first_deliveries(spark.range(2, 5).toDF("race_id"), {"results": batches})
+    assert_rows(coverage, [(2, MARCH), (3, APRIL), (4, None)])
+
+
+def test_an_erasure_is_due_thirty_days_after_the_first_request(spark, race, stops):
+    asked = [(1, datetime(2021, 3, 1)), (1, datetime(2021, 4, 1)), (2, datetime(2021, 3, 5, 23))]
+    asked += [(3, datetime(2021, 1, 1))]
+    requests = from_records(spark, asked, "driver_id int, requested_at timestamp_ntz")
+    backlog = open_requests({"laps": race, "stops": stops}, requests, APRIL)
+    assert_rows(backlog, [(1, date(2021, 3, 31), True, 2, 7), (2, APRIL, False, 2, 7)])
+
+
+@pytest.fixture(scope="module")
+def late_driver(spark, tmp_path_factory):
+    """One race of made-up people. Afterwards its winner is registered and a team is renamed."""
+
+    def snapshots(march, april):
+        dated = [(MARCH, march), (APRIL, april)]
+        return [{**row, "file_date": file_date} for file_date, own in dated for row in own]
+
+    drivers = [{"driver_id": n, "name": {"forename": "Ann", "surname": "ABC"[n]}} for n in range(3)]
+    teams = [{"constructor_id": n, "name": name} for n, name in enumerate(["Red", "Blue"])]
+    race, circuit = {"race_id": 1, "year": 2021, "round": 1, "circuit_id": 1}, {"circuit_id": 1}
+    results = [
+        {"result_id": n, "race_id": 1, "driver_id": n, "constructor_id": n % 2, "points": 5 + n}
+        for n in range(3)
+    ]
+    return write_exports(
+        tmp_path_factory.mktemp("late_driver"),
+        raw_circuits=snapshots([circuit], [circuit]),
+        raw_races=snapshots([race], [race]),
+        raw_drivers=snapshots(drivers[:2], drivers),
+        raw_constructors=snapshots(teams, [teams[0], {**teams[1], "name": "Navy"}]),
+        raw_results=snapshots(results, []),
+    )
+
+
+def test_the_summary_shows_the_season_as_it_was_loaded(spark, late_driver):
+    assert_rows(season_summary(spark, late_driver), [(2021, 1, 2, 2, "Ann B", 2, "Blue")])
+
+
+def test_a_repair_adds_the_late_driver_and_renames_the_team(spark, late_driver):
+    repairs = repair_race_results(spark, late_driver)
+    assert_rows(repairs, [(1, 1, "update", "team"), (1, 2, "insert", None)])
