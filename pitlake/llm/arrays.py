@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
@@ -33,11 +35,21 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def groups_of(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key, ascending, with its positions in their original order."""
-    order = np.argsort(keys.astype(np.min_scalar_type(keys.max(initial=0))), kind="stable")
+    # NumPy sorts narrow integers by radix, several times faster.
+    raised = keys - keys.min(initial=0)
+    order = np.argsort(raised.astype(np.min_scalar_type(raised.max(initial=0))), stable=True)
     starts = run_starts(keys[order])
     return zip(keys[order[starts]].tolist(), np.split(order, starts)[1:], strict=True)
 
 
+def scrambled(*columns: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each row of some columns of 64-bit integers."""
+    mixed = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        mixed = (mixed + column.view(np.uint64)) * _GOLDEN_RATIO
+    return (mixed >> 32).astype(np.int64)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes sum to at most ``limit``; a larger item stands alone."""
     bounds, start = bounds_of(sizes), 0

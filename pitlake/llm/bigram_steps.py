@@ -4,6 +4,7 @@ Three kinds of address take part. A *block* holds a few megabytes of documents.
 words with one hash: their dishes in the root restaurant, and the totals of their own restaurants. A
 *shard* holds the word pairs with one hash, so even the restaurant of "the" is spread over all of
 them. A word's id is its owner's number plus its rank there times the number of owners.
+Owners and shards share the first addresses, and blocks have the later ones.
 """
 
 from __future__ import annotations
@@ -15,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
-from pitlake.llm.arrays import groups_of
-from pitlake.llm.compact import gaps
-from pitlake.llm.parcels import Mailbox, per_sender
+from pitlake.llm.arrays import scrambled
+from pitlake.llm.parcels import Mailbox, Post
 from pitlake.llm.restaurants import Restaurants
 from pitlake.llm.words import AT_WHITE_SPACE, blocks, word_hashes, words_of
 
@@ -25,7 +25,7 @@ from pitlake.llm.words import AT_WHITE_SPACE, blocks, word_hashes, words_of
 BASE_SMOOTHING = 0.1
 # The empty word ends every text, and is the context of its first word.
 _BOUNDARY = pa.array([b""], pa.large_binary())
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_MAX_BLOCKS_PER_TASK = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -49,34 +49,31 @@ class Model:
         return np.random.default_rng([self.seed, len(purpose), *purpose])
 
 
-def split_blocks(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def split_blocks(batches: Iterable[pa.RecordBatch], post: Post) -> Iterator[pa.RecordBatch]:
     """Block: keep the tokens, and tell each distinct word's training count to its owner."""
-    for number, block in enumerate(blocks(batches)):
-        box = Mailbox(-1 - (TaskContext.get().partitionId() << 32 | number))
+    first_address = post.size + TaskContext.get().partitionId() * _MAX_BLOCKS_PER_TASK
+    for address, block in enumerate(blocks(batches), first_address):
+        box = Mailbox(post, address)
         words, ids, bounds = words_of(block["text"], AT_WHITE_SPACE)
         words = pa.concat_arrays([_BOUNDARY, words])
         tokens, lengths = np.insert(ids + 1, bounds[1:], 0), np.diff(bounds) + 1
         training = block["training"].to_numpy()
         counts = np.bincount(tokens[np.repeat(training, lengths)], minlength=len(words))
-        owners = word_hashes(words) % shards
+        owners = word_hashes(words) % post.size
         names = block["doc_id"].cast(pa.string()).fill_null("").combine_chunks()
         box.keep("tokens", tokens, owners, lengths, training, names)
-        for owner, own in groups_of(owners):
-            box.send(owner, "words", words.take(own), counts[own])
+        box.send(owners, "words", words, counts)
         yield from box.sent().to_batches()
 
 
 def number_words(box: Mailbox) -> None:
     """Owner: add up the words' counts, and answer each block with ranks and counts."""
-    asked = box.read("words")
-    spellings, partial_counts = zip(*asked.values(), strict=True)
-    word = pa.concat_arrays(spellings).dictionary_encode().indices.to_numpy()
-    counts = _sums(word, np.concatenate(partial_counts))
-    order = np.argsort(-counts, kind="stable")
-    rank = np.argsort(order)
+    askers, spellings, partial_counts = box.read("words")
+    word = spellings.dictionary_encode().indices.to_numpy()
+    counts = _sums(word, partial_counts)
+    order = np.argsort(-counts, stable=True)
     box.keep("counts", counts[order])
-    for block, own in per_sender(asked, word):
-        box.send(block, "ranks", rank[own], counts[own])
+    box.send(askers, "ranks", np.argsort(order)[word], counts[word])
     box.count(tokens=counts.sum(), words=np.count_nonzero(counts), **_rare(counts))
 
 
@@ -85,8 +82,7 @@ def list_pairs(box: Mailbox, shards: int) -> None:
     block = _Block(box, shards)
     counted = np.repeat(block.training, block.lengths)
     counts = np.bincount(block.pair_of_token[counted], minlength=len(block.contexts))
-    for shard, own in groups_of(block.shard_of_pair):
-        box.send(shard, "pairs", gaps(block.contexts[own]), block.dishes[own], counts[own])
+    box.send(block.shard_of_pair, "pairs", block.contexts, block.dishes, counts)
 
 
 def merge_pairs(box: Mailbox, shards: int) -> None:
@@ -101,8 +97,7 @@ def merge_pairs(box: Mailbox, shards: int) -> None:
     renumbered = (np.cumsum(active) - 1)[shard.words[:, repeated]]
     box.keep("repeated", *renumbered, shard.customers[repeated])
     within, serving = (np.bincount(side[seen], minlength=len(active)) for side in shard.words)
-    for owner, own in groups_of(shard.owners):
-        box.send(owner, "census", gaps(shard.ranks[own]), within[own], serving[own], active[own])
+    box.send(shard.owners, "census", shard.ranks, within, serving, active)
     box.count(**_rare(shard.customers))
 
 
@@ -110,13 +105,11 @@ def seat_root(box: Mailbox, model: Model, sweep: int, root_rate: float) -> None:
     """Owner: reseat the root, whose customers are the contexts' tables, and send out new rates."""
     if not (census := box.read("census")):
         return
-    ranks = {shard: np.cumsum(arrays[0]) for shard, arrays in census.items()}
-    active = {shard: ranks[shard][arrays[-1] > 0] for shard, arrays in census.items()}
-    tables = np.zeros((2, max(own[-1] for own in ranks.values()) + 1), np.int64)
-    for shard, (_, *first_tables, _) in census.items():
-        tables[:, ranks[shard]] += first_tables
-    for shard, further_tables in box.read("further").items():
-        tables[:, active[shard]] += further_tables
+    shards, ranks, *first_tables, active = census
+    wanted = ranks[active > 0]
+    tables = np.array([_sums(ranks, counts) for counts in first_tables])
+    for total, counts in zip(tables, box.read("further")[1:], strict=False):
+        total += _sums(wanted, counts, len(total))
     within, customers = tables
 
     random = model.random(sweep, box.address)
@@ -127,39 +120,34 @@ def seat_root(box: Mailbox, model: Model, sweep: int, root_rate: float) -> None:
     # Up to a common factor, these are a draw of the root's distribution given its seating.
     masses = random.gamma(customers - model.root.discount * own + root_rate * model.uniform)
     draws = np.array([model.contexts.opening_rates(within, random), masses], np.float32)
-    for shard, wanted in active.items():
-        if len(wanted):
-            box.send(shard, "rates", *draws[:, wanted])
+    box.send(shards[active > 0], "rates", *draws[:, wanted])
 
 
 def seat_contexts(box: Mailbox, model: Model, sweep: int, root_customers: int) -> None:
     """Shard: reseat the repeated pairs, and report their tables beyond the first to the owners."""
     if not (sent := box.read("rates")):
         return
+    owners, opening, mass = sent
     context, dish, customers = box.recall("repeated")
-    opening, mass = np.concatenate(list(sent.values()), axis=1, dtype=float)
-    rates = opening[context] * mass[dish] / (model.root.strength + root_customers)
+    rates = opening[context].astype(float) * mass[dish] / (model.root.strength + root_customers)
     further = model.contexts.seat(customers, rates, model.random(sweep, box.address, 0)) - 1
     box.keep(f"further {sweep}", further)
-    within, serving = (_sums(side, further, len(mass)) for side in (context, dish))
-    for owner, own in per_sender(sent, np.arange(len(mass))):
-        box.send(owner, "further", within[own], serving[own])
+    box.send(owners, "further", *(_sums(side, further, len(owners)) for side in (context, dish)))
 
 
 def describe_words(box: Mailbox, samples: Sequence[int]) -> None:
     """Owner: give each shard the totals of its words in every sample."""
     if census := box.read("census"):
+        shards, ranks, *_ = census
         seatings = [box.recall(f"root {sweep}") for sweep in samples]
-        figures = np.concatenate([box.recall("counts"), *seatings])
-        for shard, (rank_gaps, *_) in census.items():
-            box.send(shard, "totals", *figures[:, np.cumsum(rank_gaps)])
+        box.send(shards, "totals", *np.concatenate([box.recall("counts"), *seatings])[:, ranks])
 
 
 def predict_pairs(box: Mailbox, model: Model, roots: Mapping[int, Mapping[str, int]]) -> None:
     """Shard: average each pair's predictive probability over the samples, and answer the blocks."""
     shard = _Shard(box, model.shards)
     context, dish = shard.words
-    occurrences, *figures = np.concatenate(list(box.read("totals").values()), axis=1)
+    _, occurrences, *figures = box.read("totals")
     weights = np.zeros(len(dish))
     for number, (sweep, root) in enumerate(roots.items()):
         within, customers, own = figures[3 * number : 3 * number + 3]
@@ -170,9 +158,7 @@ def predict_pairs(box: Mailbox, model: Model, roots: Mapping[int, Mapping[str, i
             tables[shard.customers > 1] += further[0]
         weights += model.contexts.weight(shard.customers, tables, within[context], parent[dish])
     chances = weights / (len(roots) * (model.contexts.strength + occurrences[context]))
-    scores = np.log10(chances).astype(np.float32)
-    for block, own in per_sender(shard.asked, shard.pair_of_question):
-        box.send(block, "scores", scores[own])
+    box.send(shard.askers, "scores", np.log10(chances).astype(np.float32)[shard.pair_of_question])
 
 
 def sum_documents(box: Mailbox, model: Model) -> pa.Table:
@@ -206,34 +192,32 @@ class _Block:
         words = place[self.tokens]
         pairs, self.pair_of_token = _distinct(np.roll(words, 1) * len(ids) + words)
         self.contexts, self.dishes = ids[pairs // len(ids)], ids[pairs % len(ids)]
-        mixed = (self.contexts.view(np.uint64) * _MIXER + self.dishes.view(np.uint64)) * _MIXER
-        self.shard_of_pair = (mixed >> 32).astype(np.int64) % shards
+        self.shard_of_pair = scrambled(self.contexts, self.dishes) % shards
 
 
 class _Shard:
     """A shard's distinct pairs, as two rows of ``words`` numbered in order of owner and rank."""
 
     def __init__(self, box: Mailbox, shards: int):
-        self.asked = box.read("pairs")
-        context_gaps, dishes, counts = zip(*self.asked.values(), strict=True)
-        ids, word = _distinct(np.concatenate([*map(np.cumsum, context_gaps), *dishes]))
-        by_owner = np.argsort(ids % shards, kind="stable")
+        self.askers, *sides, counts = box.read("pairs")
+        ids, word = _distinct(np.concatenate(sides))
+        by_owner = np.argsort(ids % shards, stable=True)
         self.ranks, self.owners = np.divmod(ids[by_owner], shards)
         context, dish = np.argsort(by_owner)[word].reshape(2, -1)
         pairs, self.pair_of_question = _distinct(context * len(ids) + dish)
         self.words = np.array(np.divmod(pairs, len(ids)))
-        self.customers = _sums(self.pair_of_question, np.concatenate(counts))
+        self.customers = _sums(self.pair_of_question, counts)
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_inverse=True)
 
 
-def _in_asked_order(answers: dict[int, list], asked_of: np.ndarray) -> np.ndarray:
+def _in_asked_order(answers: Sequence[np.ndarray], asked_of: np.ndarray) -> np.ndarray:
     """Put answers, which come grouped by the address that was asked, back in the asker's order."""
-    grouped = np.concatenate(list(answers.values()), axis=1)
+    grouped = np.array(answers[1:])
     ordered = np.empty_like(grouped)
-    ordered[:, np.concatenate([own for _, own in groups_of(asked_of)])] = grouped
+    ordered[:, np.argsort(asked_of, stable=True)] = grouped
     return ordered
 
 

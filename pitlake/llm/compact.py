@@ -15,57 +15,52 @@ import zstandard
 
 from pitlake.llm.arrays import bounds_of, byte_strings, flat_bytes
 
-# Each frame starts with its NumPy type code, or ``_STRINGS``, and its compressed length.
-_HEADER = "<cI"
-_STRINGS = b"S"
+# Each array starts with its form, its NumPy type code and its length.
+_HEADER = "<ccI"
+_PLAIN, _STEPS, _STRINGS = b"P", b"D", b"S"
 _LEVEL = 1
 
 
 def pack(*arrays: np.ndarray | pa.Array) -> bytes:
     """Compress arrays of non-negative integers, of floats, or of Arrow byte strings."""
-    parts = []
-    for array in arrays:
-        for code, data in _frames(array):
-            frame = zstandard.compress(data.tobytes(), _LEVEL)
-            parts += [struct.pack(_HEADER, code, len(frame)), frame]
-    return b"".join(parts)
+    sections = [section for array in arrays for section in _sections(array)]
+    stream = zstandard.ZstdCompressor(_LEVEL).compressobj(sum(map(len, sections)))
+    # A block of its own gives each section its own entropy code.
+    end_block = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    blocks = [stream.compress(section) + stream.flush(end_block) for section in sections]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> list[np.ndarray | pa.Array]:
     """The arrays given to ``pack``; integers and booleans come back as 64-bit integers."""
-    arrays = []
-    frames = _read_frames(memoryview(packed))
-    for code, data in frames:
-        if code == _STRINGS:
-            arrays.append(byte_strings(data, bounds_of(arrays.pop())))
-            continue
-        kind = np.dtype(code.decode())
-        planes = [data, *(next(frames)[1] for _ in range(kind.itemsize - 1))]
-        values = np.stack(planes, axis=1).view(kind).ravel()
-        arrays.append(values if kind.kind == "f" else values.astype(np.int64))
+    data, end, arrays = zstandard.decompress(packed), 0, []
+    while end < len(data):
+        form, code, length = struct.unpack_from(_HEADER, data, end)
+        kind, start = np.dtype(code.decode()), end + struct.calcsize(_HEADER)
+        end = start + length * kind.itemsize
+        planes = np.frombuffer(data, np.uint8)[start:end].reshape(kind.itemsize, length)
+        values = np.stack(planes, axis=1).ravel().view(kind)
+        if form == _STRINGS:
+            arrays.append(byte_strings(values, bounds_of(arrays.pop())))
+        elif form == _STEPS:
+            arrays.append(np.cumsum(values, dtype=kind).astype(np.int64))
+        else:
+            arrays.append(values if kind.kind == "f" else values.astype(np.int64))
     return arrays
 
 
-def gaps(ascending: np.ndarray) -> np.ndarray:
-    """Differences between neighbours, which compress well; ``np.cumsum`` undoes it."""
-    return np.diff(ascending, prepend=0)
-
-
-def _frames(array: np.ndarray | pa.Array) -> Iterator[tuple[bytes, np.ndarray]]:
-    """Numbers as one frame per byte of their width; strings as their lengths and their bytes."""
+def _sections(array: np.ndarray | pa.Array, form: bytes = _PLAIN) -> Iterator[bytes]:
+    """Numbers as one section per byte of their width; strings as their lengths and their bytes."""
     if isinstance(array, pa.Array):
         data, bounds = flat_bytes(array)
-        yield from _frames(np.diff(bounds))
-        yield _STRINGS, data
+        yield from _sections(np.diff(bounds))
+        yield from _sections(data, _STRINGS)
         return
-    kind = array.dtype if array.dtype.kind == "f" else np.min_scalar_type(int(array.max(initial=0)))
-    for plane in array.astype(kind).view(np.uint8).reshape(-1, kind.itemsize).T:
-        yield kind.char.encode(), plane
-
-
-def _read_frames(packed: memoryview) -> Iterator[tuple[bytes, np.ndarray]]:
-    end = 0
-    while end < len(packed):
-        code, length = struct.unpack_from(_HEADER, packed, end)
-        end += struct.calcsize(_HEADER) + length
-        yield code, np.frombuffer(zstandard.decompress(packed[end - length : end]), np.uint8)
+    if array.dtype.kind != "f":
+        array = array.astype(np.min_scalar_type(int(array.max(initial=0))))
+        # Wide integers that mostly ascend are stored as their steps, which wrap around to descend.
+        if array.itemsize > 1 and 4 * np.count_nonzero(array[1:] < array[:-1]) < len(array):
+            form, array = _STEPS, np.diff(array, prepend=array.dtype.type(0))
+    first, *others = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
+    yield struct.pack(_HEADER, form, array.dtype.char.encode(), len(array)) + first.tobytes()
+    yield from (plane.tobytes() for plane in others)

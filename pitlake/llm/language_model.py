@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pitlake.llm import bigram_steps as steps
 from pitlake.llm.corpus import texts
-from pitlake.llm.parcels import PARCEL, deliver, totals
+from pitlake.llm.parcels import FAN_OUT, PARCEL, Post, totals
 from pitlake.llm.restaurants import Restaurants
 from pitlake.operators.checkpoints import Checkpoint, checkpoint
 from pitlake.operators.frames import shuffle_tasks, union
@@ -30,7 +30,6 @@ MIN_SHARDS = 8
 
 _SCORES = """doc_id bigint, training boolean, n_tokens bigint, n_known bigint, base_score double,
     score double"""
-_AT_BLOCKS, _AT_SHARDS = "address < 0", "address >= 0"
 
 
 def score_documents(
@@ -40,38 +39,41 @@ def score_documents(
     samples: int = 2,
     strength: float = 1.0,
     seed: int = 0,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score the whole text of every row.
 
     Tokens are the words between white space, A-Z lower-cased, and one end token. Returns a row per
     input row: ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, the log10 probability ``score``, its ``perplexity``, and for comparison the
-    ``base_score`` of a smoothed unigram model.
+    ``base_score`` of a smoothed unigram model. ``fan_out`` changes only how parcels travel.
 
     A null or empty text is the end token alone. A repeated row is counted again and scores alike.
     A null id is passed on, and null ``training`` is false. Without training rows every token is
     "any other word" and scores 0. An empty input gives no rows.
     """
-    if samples < 1 or strength <= 0:
-        raise ValueError("samples and strength must be positive")
+    if samples < 1 or strength <= 0 or fan_out < 2:
+        raise ValueError("samples and strength must be positive, and fan_out at least 2")
     rows = texts(documents, training.eqNullSafe(True).alias("training"))
     (size,) = rows.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
     shards = max(MIN_SHARDS, size // SHARD_BYTES)
+    post = Post(shards, fan_out)
+    at_blocks = F.col("address") >= shards
 
     with ExitStack() as cleanup:
         store = _Store(cleanup)
         # Sorted, so that a task which is run again cuts the same blocks.
         ordered = rows.sortWithinPartitions("doc_id", "text", "training")
-        split = partial(steps.split_blocks, shards=shards)
-        blocks, _ = store.hold(ordered.mapInArrow(split, PARCEL))
-        tokens = blocks.where(_AT_BLOCKS)
-        numbered = deliver(steps.number_words, blocks.where(_AT_SHARDS))
+        split = ordered.mapInArrow(partial(steps.split_blocks, post=post), PARCEL)
+        blocks, _ = store.hold(post.relayed(split))
+        tokens = blocks.where(at_blocks)
+        numbered = post.deliver(steps.number_words, blocks.where(~at_blocks))
         ranks, words = store.hold(numbered, "tokens", "words", "once", "twice")
         pairs, _ = store.hold(
-            deliver(partial(steps.list_pairs, shards=shards), tokens, ranks.where(_AT_BLOCKS))
+            post.deliver(partial(steps.list_pairs, shards=shards), tokens, ranks.where(at_blocks))
         )
         census, rare = store.hold(
-            deliver(partial(steps.merge_pairs, shards=shards), pairs), "once", "twice"
+            post.deliver(partial(steps.merge_pairs, shards=shards), pairs), "once", "twice"
         )
         model = steps.Model(
             shards=shards,
@@ -82,17 +84,15 @@ def score_documents(
             seed=seed,
         )
 
-        seatings, roots = _sample_seatings(store, census, model, burn_in, samples)
-        described = deliver(
-            partial(steps.describe_words, samples=list(roots)),
-            census,
-            seatings.union(ranks.where("kind = 'counts'")),
-        )
+        seatings, roots = _sample_seatings(post, store, census, model, burn_in, samples)
+        describe = partial(steps.describe_words, samples=list(roots))
+        described = post.deliver(describe, census, seatings.union(ranks.where("kind = 'counts'")))
         predict = partial(steps.predict_pairs, model=model, roots=roots)
-        predicted = deliver(predict, pairs, described.union(seatings.where("kind LIKE 'further%'")))
-        answers = predicted.union(ranks.where(_AT_BLOCKS))
+        own_tables = seatings.where("kind LIKE 'further %'")
+        predicted = post.deliver(predict, pairs, described.union(own_tables))
+        answers = predicted.union(ranks.where(at_blocks))
         add_up = partial(steps.sum_documents, model=model)
-        scores = checkpoint(deliver(add_up, tokens, answers, _SCORES))
+        scores = checkpoint(post.tabulate(add_up, tokens, answers, _SCORES))
 
     return scores.frame.withColumns(
         {
@@ -123,14 +123,14 @@ class _Store:
 
 
 def _sample_seatings(
-    store: _Store, census: DataFrame, model: steps.Model, burn_in: int, samples: int
+    post: Post, store: _Store, census: DataFrame, model: steps.Model, burn_in: int, samples: int
 ) -> tuple[DataFrame, dict[int, dict[str, int]]]:
     """Run the sweeps. Gives the seatings after the burn-in, and the root's totals in each."""
 
     def seat_root(sweep: int, tables: int, reports: DataFrame | None) -> Checkpoint:
         rate = model.root.opening_rates(tables, model.random(sweep))
         step = partial(steps.seat_root, model=model, sweep=sweep, root_rate=rate)
-        return store.save(deliver(step, census, reports), "customers", "tables")
+        return store.save(post.deliver(step, census, reports), "customers", "tables")
 
     def of_kind(saved: Checkpoint, kind: str) -> DataFrame:
         return saved.frame.where(F.col("kind") == kind)
@@ -140,7 +140,7 @@ def _sample_seatings(
     for sweep in range(1, burn_in + samples + 1):
         customers = root.figures["customers"]
         step = partial(steps.seat_contexts, model=model, sweep=sweep, root_customers=customers)
-        contexts = store.save(deliver(step, census, of_kind(root, "rates")))
+        contexts = store.save(post.deliver(step, census, of_kind(root, "rates")))
         root = seat_root(sweep, root.figures["tables"], of_kind(contexts, "further"))
         if sweep > burn_in:
             seatings += [of_kind(root, f"root {sweep}"), of_kind(contexts, f"further {sweep}")]

@@ -2,11 +2,19 @@
 
 A *parcel* is a row with an address and a few packed arrays. A step groups the parcels by address
 and turns each group into new parcels; Spark does the partitioning, shuffling and recovery.
+
+If each of very many senders wrote to every address, parcels would shrink to single elements. They
+then travel by way of *relays*, each of which pools the elements of some senders and splits them by
+one more digit of the address, so a parcel holds thousands of elements at any size of corpus.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,77 +22,140 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from pitlake.llm.arrays import groups_of, scrambled
 from pitlake.llm.compact import pack, unpack
 
+FAN_OUT = 256
+
 _COLUMNS = pa.schema(
-    [
-        ("address", pa.int64()),
-        ("sender", pa.int64()),
-        ("kind", pa.string()),
-        ("arrays", pa.binary()),
-        ("amount", pa.int64()),
-    ]
+    {"address": pa.int64(), "kind": pa.string(), "arrays": pa.binary(), "amount": pa.int64()}
 )
 PARCEL = from_arrow_schema(_COLUMNS)
 
+Array = np.ndarray | pa.Array
+
+
+@dataclass(frozen=True)
+class Post:
+    """Delivery between about ``size`` senders and as many addresses, none of them negative.
+
+    No sender or relay makes much more than ``fan_out`` parcels of one kind.
+    """
+
+    size: int
+    fan_out: int = FAN_OUT
+
+    @property
+    def hops(self) -> int:
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.size)
+
+    def deliver(
+        self, step: Callable[[Mailbox], None], held: DataFrame, arriving: DataFrame | None = None
+    ) -> DataFrame:
+        """Run ``step`` at each address of the two inputs, and give the parcels that it sends."""
+
+        def run(box: Mailbox) -> pa.Table:
+            step(box)
+            return box.sent()
+
+        return self.relayed(self.tabulate(run, held, arriving, PARCEL))
+
+    def tabulate(
+        self,
+        step: Callable[[Mailbox], pa.Table],
+        held: DataFrame,
+        arriving: DataFrame | None,
+        schema: StructType | str,
+    ) -> DataFrame:
+        """The tables that ``step`` makes at each address.
+
+        The inputs are cogrouped, so ``held`` is not shuffled if it is partitioned by address.
+        """
+
+        def run(received: pa.Table) -> pa.Table:
+            return step(Mailbox(self, received["address"][0].as_py(), received.cast(_COLUMNS)))
+
+        def run_on_both(own: pa.Table, other: pa.Table) -> pa.Table:
+            return run(pa.concat_tables(side.cast(_COLUMNS) for side in (own, other) if len(side)))
+
+        if arriving is None:
+            return held.groupBy("address").applyInArrow(run, schema)
+        together = held.groupBy("address").cogroup(arriving.groupBy("address"))
+        return together.applyInArrow(run_on_both, schema)
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """Take parcels that were just sent through the relays, if there are any."""
+        for hop in range(2, self.hops + 1):
+            parcels = self.tabulate(partial(Mailbox.relay, hop=hop), parcels, None, PARCEL)
+        return parcels
+
+    def stops(self, hop: int, addresses: np.ndarray, senders: np.ndarray) -> np.ndarray:
+        """Where elements are after a hop: at a relay, or after the last one at their address.
+
+        A relay's number has ``hop`` digits of the address's hash, and the rest of the sender's.
+        """
+        if hop == self.hops:
+            return addresses
+        base = ceil(self.size ** (1 / self.hops))
+        of_sender = scrambled(senders) % base ** (self.hops - hop)
+        return -1 - (of_sender * base**hop + scrambled(addresses) % base**hop)
+
 
 class Mailbox:
     """The parcels that have reached one ``address``, and those that it sends in turn."""
 
-    def __init__(self, address: int, received: pa.Table | None = None):
+    def __init__(self, post: Post, address: int, received: pa.Table | None = None):
         self.address = address
-        self._received = received
+        self._post, self._received = post, received
         self._sent: list[tuple] = []
 
-    def read(self, kind: str) -> dict[int, list]:
-        """The arrays of one kind by sender, in the order of the senders' addresses."""
-        rows = np.flatnonzero(pc.equal(self._received["kind"], kind))
-        senders = self._received["sender"].to_numpy()[rows].tolist()
-        packed = self._received["arrays"]
-        pairs = sorted(zip(senders, rows.tolist(), strict=True))
-        return {sender: unpack(packed[row].as_py()) for sender, row in pairs}
+    def send(self, addresses: np.ndarray, kind: str, *arrays: Array) -> None:
+        """Send each element of some equally long arrays to its own address."""
+        self._dispatch(1, kind, addresses, np.full(len(addresses), self.address), *arrays)
 
-    def recall(self, kind: str) -> list | None:
-        """The arrays that this address kept in an earlier step, if it did."""
-        return self.read(kind).get(self.address)
+    def read(self, kind: str) -> list[Array]:
+        """Each element's sender, and the arrays, by sender and then as sent; empty if none came."""
+        if not (columns := self._opened(kind)[1:]):
+            return []
+        order = np.argsort(columns[0], stable=True)
+        return [column.take(order) for column in columns]
 
-    def send(self, address: int, kind: str, *arrays: np.ndarray | pa.Array) -> None:
-        self._sent.append((address, self.address, kind, pack(*arrays), None))
+    def keep(self, kind: str, *arrays: Array) -> None:
+        """Send arrays of any lengths to this same address."""
+        self._sent.append((self.address, kind, pack(*arrays), None))
 
-    def keep(self, kind: str, *arrays: np.ndarray | pa.Array) -> None:
-        self.send(self.address, kind, *arrays)
+    def recall(self, kind: str) -> list[Array]:
+        """The arrays that this address kept in an earlier step; empty if it kept none."""
+        return self._opened(kind)
 
     def count(self, **amounts: int) -> None:
         """Contribute to the figures that ``totals`` adds up."""
-        for name, amount in amounts.items():
-            self._sent.append((self.address, self.address, name, None, int(amount)))
+        self._sent += [(self.address, name, None, int(amount)) for name, amount in amounts.items()]
 
     def sent(self) -> pa.Table:
         columns = list(zip(*self._sent, strict=True))
         return pa.table(columns, schema=_COLUMNS) if columns else _COLUMNS.empty_table()
 
+    def relay(self, hop: int) -> pa.Table:
+        """Pass on what a relay has received. Parcels that are at their address stay as they are."""
+        if self.address >= 0:
+            return self._received
+        for kind in self._received["kind"].unique().to_pylist():
+            self._dispatch(hop, kind, *self._opened(kind))
+        return self.sent()
 
-def deliver(
-    step: Callable[[Mailbox], pa.Table | None],
-    held: DataFrame,
-    arriving: DataFrame | None = None,
-    schema: str | None = None,
-) -> DataFrame:
-    """Run ``step`` at each address, giving the parcels sent, or its tables of the given schema.
-
-    The two inputs are cogrouped, so ``held`` is not shuffled if it is partitioned by address.
-    """
-
-    def run(own: pa.Table, other: pa.Table) -> pa.Table:
-        received = pa.concat_tables([table.cast(_COLUMNS) for table in (own, other) if len(table)])
-        mailbox = Mailbox(received["address"][0].as_py(), received)
-        result = step(mailbox)
-        return result if schema else mailbox.sent()
+    def _dispatch(self, hop: int, kind: str, *columns: Array) -> None:
+        for stop, own in groups_of(self._post.stops(hop, *columns[:2])):
+            self._sent.append((stop, kind, pack(*(column.take(own) for column in columns)), None))
 
-    arriving = held.limit(0) if arriving is None else arriving
-    together = held.groupBy("address").cogroup(arriving.groupBy("address"))
-    return together.applyInArrow(run, schema or PARCEL)
+    def _opened(self, kind: str) -> list[Array]:
+        packed = self._received["arrays"].filter(pc.equal(self._received["kind"], kind))
+        return [
+            pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts)
+            for parts in zip(*(unpack(parcel.as_py()) for parcel in packed), strict=True)
+        ]
 
 
 def totals(*names: str) -> dict[str, Column]:
@@ -93,9 +164,3 @@ def totals(*names: str) -> dict[str, Column]:
         name: F.zeroifnull(F.sum(F.when(F.col("kind") == name, F.col("amount")))).alias(name)
         for name in names
     }
-
-
-def per_sender(parcels: dict[int, list], values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Cut values that follow the parcels' elements end to end into each sender's part."""
-    ends = np.cumsum([len(arrays[0]) for arrays in parcels.values()])
-    return zip(parcels, np.split(values, ends)[:-1], strict=True)

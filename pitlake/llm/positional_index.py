@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitlake.llm.arrays import bounds_of, owners_of, portions, ranges
-from pitlake.llm.compact import gaps, pack, unpack
+from pitlake.llm.compact import pack, unpack
 from pitlake.llm.corpus import IDENTITY, text_hash, texts, whole_text
 from pitlake.llm.words import AT_PUNCTUATION, BLOCK_BYTES, ROW_BYTES, blocks, words_of
 from pitlake.operators.checkpoints import checkpoint
@@ -109,7 +109,7 @@ def _build_segments(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa
     for block in blocks(batches, size):
         vocabulary, ids, bounds = words_of(block["text"], AT_PUNCTUATION)
         positions = np.sort(ids << _POSITION_BITS | np.arange(len(ids))) % (1 << _POSITION_BITS)
-        postings = pack(vocabulary, np.bincount(ids), gaps(positions) % max(1, len(ids)))
+        postings = pack(vocabulary, np.bincount(ids), positions)
         columns = [*(block[name].to_pylist() for name in IDENTITY), np.diff(bounds), postings]
         yield pa.record_batch([[column] for column in columns], schema=_SEGMENT)
 
@@ -163,9 +163,8 @@ class _Segment:
     """One segment in memory. Positions run on through its documents, which have ``bounds``."""
 
     def __init__(self, postings: bytes, n_words: pa.Array):
-        self._vocabulary, self._frequency, steps = unpack(postings)
+        self._vocabulary, self._frequency, self._positions = unpack(postings)
         self._lists = bounds_of(self._frequency)
-        self._positions = np.cumsum(steps) % max(1, len(steps))
         self._postings = owners_of(self._lists) << _POSITION_BITS | self._positions
         self.bounds = bounds_of(n_words.to_numpy())
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from math import log10
 
 import numpy as np
@@ -9,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlake.llm.language_model import score_documents
+from pitlake.llm.parcels import Post
 from pitlake.llm.restaurants import SITTING, Restaurants
 from tests.llm.corpora import ODD_ROWS, documents, folded
+from tests.support import rows
 
 
 def tokens(text):
@@ -74,17 +77,35 @@ def test_a_chain_of_words_is_learned_and_the_probabilities_of_all_texts_sum_to_o
     probes = ["", *states, *(f"{one} {other}" for one in states for other in states)]
     texts = [walk() for _ in range(220)] + probes
     scored = score_documents(documents(spark, list(enumerate(texts))), F.col("doc_id") < 200)
-    rows = scored.orderBy("doc_id").collect()
+    found = scored.orderBy("doc_id").collect()
 
     # Each word has two successors, and the start and the end add a little.
-    assert all(2 < row.perplexity < 2.4 and row.score > row.base_score for row in rows[200:220])
+    assert all(2 < row.perplexity < 2.4 and row.score > row.base_score for row in found[200:220])
     # The texts of up to two words determine the chain, and with it the sum over all texts.
-    empty, *chances = (10**row.score for row in rows[220:])
+    empty, *chances = (10**row.score for row in found[220:])
     single, double = np.array(chances[:7]), np.reshape(chances[7:], (7, 7))
     continued = np.linalg.solve(np.eye(7) - double / single[:, None], np.ones(7))
     assert empty + single @ continued == pytest.approx(1, abs=1e-4)
 
 
+def test_sending_by_way_of_relays_changes_no_score(odd_documents):
+    direct, relayed = (
+        rows(score_documents(odd_documents, F.lit(True), burn_in=0, samples=1, fan_out=fan_out))
+        for fan_out in (8, 3)
+    )
+    assert direct == relayed
+
+
+def test_no_sender_or_relay_of_a_huge_corpus_makes_many_parcels():
+    post, dice = Post(1_000_000, fan_out=100), np.random.default_rng(0)
+    addresses, senders = dice.integers(post.size, size=300_000), dice.integers(3, size=300_000)
+    places = [senders, *(post.stops(hop, addresses, senders) for hop in (1, 2, 3))]
+    assert (places[-1] == addresses).all()
+    for origins, stops in pairwise(places):
+        parcels = Counter(origin for origin, _ in set(zip(origins, stops, strict=True)))
+        assert max(parcels.values()) <= post.fan_out
+
+
 def test_without_training_rows_every_text_scores_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(False), burn_in=0, samples=1)
     assert (scored.first().score, scored.first().n_known) == (0, 0)
