@@ -181,7 +181,10 @@ def _pools(
 
 
 def _step_groups(pools: Iterable[list[Piece]], layout: Layout) -> Iterator[list[Packed]]:
-    """Pack pool after pool. What fills no sequence or no group waits for the next pool."""
+    """Pack pool after pool. What fills no sequence or no group waits for the next pool.
+
+    The pieces left at the very end get one long window, filled up with waiting short sequences.
+    """
     ready: dict[int, list[Packed]] = {tier: [] for tier in layout.tiers}
     unplaced: list[Piece] = []
     for pool in pools:
@@ -195,7 +198,11 @@ def _step_groups(pools: Iterable[list[Piece]], layout: Layout) -> Iterator[list[
             yield from balance(queue[:whole], size)
             del queue[:whole]
     if unplaced:
-        ready[layout.tiers[-1]].append(Packed(layout.tiers[-1], unplaced))
+        last = Packed(layout.tiers[-1], unplaced)
+        for tier in reversed(layout.tiers):
+            while ready[tier] and tier <= last.room:
+                last.pieces.extend(ready[tier].pop().pieces)
+        ready[last.tier].append(last)
     for tier, queue in ready.items():
         yield from balance(queue, layout.step_tokens // tier)
 
