@@ -20,6 +20,8 @@ from pitlake.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 MAX_LINKED_SHARE = 0.5
+# An element with the headline and this share of the dense text is taken for the article.
+MIN_ARTICLE_SHARE = 0.4
 
 
 def main_text(html: Column, smoothing: float = SMOOTHING_LINES) -> Column:
@@ -55,7 +57,7 @@ def page_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     density = gaussian_smooth(np.log1p(ratios), smoothing)
     threshold = min(cluster_threshold(density), density[own_text > 0].max())
     dense = np.flatnonzero((density >= threshold) & (own_text > 0))
-    chosen = np.flatnonzero(_regions(lines, dense, candidate) & candidate)
+    chosen = np.flatnonzero(_regions(lines, _with_headline(lines, dense, own_text), candidate))
     return "\n".join(lines[at].text for at in chosen if not _is_link_row(lines[at]))
 
 
@@ -101,6 +103,23 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
     return _covered(marked, len(lines)) | (_covered(article_headers, len(lines)) & ~is_heading)
 
 
+def _with_headline(lines: Sequence[Line], dense: np.ndarray, own_text: np.ndarray) -> np.ndarray:
+    """The dense lines that belong with the page's only headline, or all if it has none or several.
+
+    This sets aside comments and notices that are dense but bear no telling name.
+    """
+    headlines = [at for at in np.flatnonzero(own_text) if lines[at].block.tag == "h1"]
+    holder = lines[headlines[0]].block.parent if len(headlines) == 1 else None
+    text = bounds_of(own_text[dense])
+    while holder:
+        first, end = np.searchsorted(dense, [holder.first, holder.end])
+        enough = 1 if holder.tag == "article" else MIN_ARTICLE_SHARE * text[-1]
+        if text[end] - text[first] >= enough:
+            return dense[first:end]
+        holder = holder.parent
+    return dense
+
+
 def _regions(lines: Sequence[Line], dense: np.ndarray, candidate: np.ndarray) -> np.ndarray:
     """Which lines share an article or container with a dense line, or continue such a region."""
 
@@ -125,7 +144,7 @@ def _regions(lines: Sequence[Line], dense: np.ndarray, candidate: np.ndarray) ->
     backwards = [(earlier, at) for at, earlier in reversed(forwards)]
     for at, neighbour in forwards + backwards:
         inside[at] = inside[at] or (inside[neighbour] and continues(at, neighbour))
-    return inside
+    return inside & candidate
 
 
 def _is_link_row(line: Line) -> bool:

@@ -27,6 +27,7 @@ PAGES = {
         <div class="page has-sidebar"><div class="post">{BODY}<div class="ad-slot">{NOISE}</div>
         </div><div class="sidebar">{NOISE}</div></div><div hidden>{NOISE}</div></body>""",
     "unmarked": f"<div>{LINKS}{SCRAPS}</div><div>{BODY}</div><div>{LINKS}{SCRAPS}</div>",
+    "unmarked_comments": f"<div><div>{BODY}</div><div><b>Ann</b><p>{NOISE}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}{SCRAPS}</table>",
     "flat": f"<body>{SCRAPS}{LINKS}{BODY}{LINKS}{SCRAPS}</body>",
     "in_a_form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
