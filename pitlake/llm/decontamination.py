@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlake.files import Files
 from pitlake.llm.corpus import IDENTITY, without
 from pitlake.llm.positional_index import PositionalIndex
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.dedup import same_key
-from pitlake.scratch import scratch_folder
+from pitlake.scratch import scratch_folder, tidy
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -59,16 +58,14 @@ def overlap_with(
     )
 
 
+@tidy
 def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``overlap_with`` on a passing index of the documents; an empty input gives no rows."""
-    spark = documents.sparkSession
-    folder = scratch_folder(spark)
-    index = PositionalIndex.build(documents, folder)
-    report = checkpoint(overlap_with(index, benchmark, **options))
-    Files(spark, folder).discard(folder)
-    return report.frame
+    index = PositionalIndex.build(documents, scratch_folder(documents.sparkSession))
+    return checkpoint(overlap_with(index, benchmark, **options)).frame
 
 
+@tidy
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, with all their columns, that are not ``contaminated``."""
     return without(documents, contamination(documents, benchmark, **options).where("contaminated"))

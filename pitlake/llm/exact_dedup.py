@@ -22,6 +22,7 @@ from pitlake.llm.corpus import ascii_lower, survivors, text_hash, texts
 from pitlake.llm.radix_trie import ENTRY_BYTES, RadixTrie, Terminal
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.frames import shuffle_tasks
+from pitlake.scratch import tidy
 
 TRIE_BYTES = 96 * 1024 * 1024
 _OUTPUT_BATCH_BYTES = 4 * 1024 * 1024
@@ -43,6 +44,7 @@ _ROW = pa.schema(
 )
 
 
+@tidy
 def exact_groups(
     documents: DataFrame,
     normalise: Callable[[Column], Column] = ascii_lower,
@@ -91,6 +93,7 @@ def exact_groups(
     )
 
 
+@tidy
 def drop_exact_copies(documents: DataFrame, **options) -> DataFrame:
     """The one row, with all its columns, that ``exact_groups`` keeps of each text."""
     return survivors(documents, exact_groups(documents, **options))
@@ -110,10 +113,10 @@ def _verdicts(passes: list[DataFrame]) -> DataFrame:
         followers = folded.selectExpr(*member, "digest", "leader AS via", "false AS kept")
         return settled.union(followers.join(leaders.distinct(), ["via", "digest"]).select(verdict))
 
-    settled = None
-    for step, rows in reversed(list(enumerate(passes, start=1))):
-        own = rows.where("kept IS NOT NULL").select(verdict)
-        settled = checkpoint(with_folded(settled, rows, step).union(own)).frame if settled else own
+    own = [rows.where("kept IS NOT NULL").select(verdict) for rows in passes]
+    settled = own.pop()
+    for step in range(len(own), 0, -1):
+        settled = checkpoint(with_folded(settled, passes[step - 1], step).union(own.pop())).frame
     return with_folded(settled, passes[0], step=0)
 
 

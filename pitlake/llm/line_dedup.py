@@ -18,7 +18,7 @@ from pitlake.files import Files, fresh_folder
 from pitlake.llm.corpus import IDENTITY, ascii_lower, join_documents, text_hash, texts
 from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.frames import shuffle_tasks, stack
-from pitlake.scratch import scratch_folder
+from pitlake.scratch import scratch_folder, tidy
 
 MIN_DOCUMENTS = 10
 WHITE_SPACE = " \t\n\v\f\r"
@@ -171,6 +171,7 @@ def strip_lines(documents: DataFrame, lines: DataFrame, index: LineIndex) -> Dat
     )
 
 
+@tidy
 def drop_frequent_lines(
     documents: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = 1, batches: int = 3
 ) -> DataFrame:
@@ -182,12 +183,8 @@ def drop_frequent_lines(
     document, and a null id is an id like any other. An empty input gives no rows.
     """
     spark = documents.sparkSession
-    folder = scratch_folder(spark)
-    index = LineIndex(spark, folder, min_documents)
+    index = LineIndex(spark, scratch_folder(spark), min_documents)
     lines = checkpoint(hashed_lines(documents, min_length))
     for batch in range(batches):
         index.add(str(batch), lines.frame.where(F.pmod(F.xxhash64(*IDENTITY), batches) == batch))
-    stripped = strip_lines(documents, lines.frame, index)
-    lines.discard()
-    Files(spark, folder).discard(folder)
-    return stripped
+    return strip_lines(documents, lines.frame, index)

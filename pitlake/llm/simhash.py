@@ -25,6 +25,7 @@ from pitlake.llm.vantage_tree import BITS, VantageTree
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
 from pitlake.operators.frames import shuffle_tasks
 from pitlake.operators.graph import connected_components
+from pitlake.scratch import tidy
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -53,6 +54,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(text.cast("binary"))
 
 
+@tidy
 def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -86,6 +88,7 @@ def near_duplicate_groups(
     )
 
 
+@tidy
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     """The one row, with all its columns, that ``near_duplicate_groups`` keeps of each group."""
     return survivors(documents, near_duplicate_groups(documents, **options))
