@@ -136,7 +136,7 @@ def _read_csv(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     )
     blank = F.col(_UNPARSED).rlike(r"\A\s*\z")
     # Spark counts a line's fields only if all of them are asked for, as the last condition does.
-    whole = rows.where(_unless(~blank) & ~blank.eqNullSafe(True) & ~_all_null(feed))
+    whole = rows.where(_unless(~blank, wanted=blank.isNull() & ~_all_null(feed)))
     return whole.select(*(F.col(name).try_cast(kind) for name, kind in feed.fields.items()))
 
 
@@ -144,10 +144,14 @@ def _all_null(feed: Feed) -> Column:
     return F.expr(" AND ".join(f"`{field}` IS NULL" for field in feed.fields))
 
 
-def _unless(damaged: Column) -> Column:
-    """True for every row, except that a damaged one raises an error that names its file."""
-    complaint = F.concat(F.lit(_COMPLAINT), F.col("_metadata.file_path"))
-    return F.when(damaged, F.raise_error(complaint)).otherwise(True)
+def _unless(damaged: Column, wanted: Column | bool = True) -> Column:
+    """A filter for the ``wanted`` rows, on which a damaged one raises an error naming its file.
+
+    ``input_file_name`` also makes it non-deterministic. The optimizer would otherwise restate it
+    for every combination of the columns' later aliases, which takes minutes.
+    """
+    complaint = F.concat(F.lit(_COMPLAINT), F.input_file_name())
+    return F.when(damaged, F.raise_error(complaint)).otherwise(wanted)
 
 
 def _write(feed: Feed, records: DataFrame, folder: str) -> None:
