@@ -12,8 +12,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pitlake.operators.frames import from_records
-from pitlake.plans.register import undelete
+from pitlake.plans.register import driver_register_as_of_version, merge_day, undelete
 from pitlake.session import default_settings
+from pitlake.sources.exports import SCHEMAS
 from pitlake.tables import catalog, segments, versioned
 from pitlake.tables.commits import Layout
 from pitlake.tables.maintenance import rows_on_disk, vacuum
@@ -83,6 +84,19 @@ def test_three_days_of_merges_then_a_delete_and_its_undo(spark, tmp_path):
     )
 
 
+def test_a_day_can_be_merged_for_chosen_ranges_of_ids(spark, tmp_path):
+    records = [(number, number, None, ("Ann", "Lind"), date(2021, 3, 1)) for number in range(1, 21)]
+    updates = from_records(spark, records, SCHEMAS["driver_updates"])
+    register = VersionedTable(spark, str(tmp_path))
+    merge_day(register, updates, date(2021, 3, 1), id_ranges=[(1, 2), (16, 18)])
+    assert_rows(register.read().select("driver_id"), [(1,), (2,), (16,), (17,), (18,)])
+
+
+def test_the_register_refuses_a_version_that_does_not_exist(spark, empty_exports):
+    with pytest.raises(VersionUnavailable):
+        driver_register_as_of_version(spark, empty_exports, version=99)
+
+
 def test_every_version_of_a_random_history_equals_a_list_changed_alike(table, frame, either_plan):
     dice = random.Random(3)
     versions = [[]]
