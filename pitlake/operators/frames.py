@@ -43,6 +43,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(configured or max(MIN_TASKS, spark.sparkContext.defaultParallelism))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files and other sources that a frame reads, as far as Spark knows it."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(leaves.apply(at).computeStats().sizeInBytes() for at in range(leaves.size()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Shuffle a scan over all cores if it has fewer splits than that; a large one is left alone."""
     cores = max(2, scan.sparkSession.sparkContext.defaultParallelism)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, fits_broadcast
 from pitlake.operators.dedup import same_key
-from pitlake.operators.frames import shuffle_tasks
+from pitlake.operators.frames import input_bytes, shuffle_tasks
 
 ROWS_PER_SALT = 1_000
 # Only the largest keys are salted, which bounds their broadcast; any other has a smaller share.
@@ -25,8 +25,7 @@ def salted_join(
     is counted if Spark will broadcast the dimension, as the facts then stay where they are.
     """
     spark = facts.sparkSession
-    estimate = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if facts.isStreaming or fits_broadcast(spark, estimate):
+    if facts.isStreaming or fits_broadcast(spark, input_bytes(dimension)):
         return facts.join(dimension, list(key), how)
 
     salts = f"least(ceil(count(*) / {ROWS_PER_SALT}), {shuffle_tasks(spark)}) AS _salts"

@@ -22,10 +22,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pitlake.files import Files, fresh_folder
 from pitlake.operators.checkpoints import FIELD_BYTES, fits_broadcast
 from pitlake.operators.dedup import with_complete_key
-from pitlake.operators.frames import empty, union
+from pitlake.operators.frames import empty, input_bytes, union
 from pitlake.tables.commits import Layout, Segment
 
 MAX_SEGMENTS = 100
+# Less input than this makes about one file, so it is not sampled for the files' ranges.
+SINGLE_FILE_INPUT_BYTES = 4 * 1024 * 1024
 
 ROW_ID = ["_file", "_position"]
 RETIRED_ID = ["_retired_file", "_retired_position"]
@@ -70,15 +72,19 @@ class SegmentStore:
         names = {name for segment in segments for name in files.children(self.folder(segment))}
         return tuple(sorted(name.partition("=")[2] for name in names if "=" in name))
 
-    def write(self, rows: DataFrame) -> Segment:
-        """Store new rows in files of about the advisory size; a hot race or season gets several."""
+    def write(self, rows: DataFrame, source: DataFrame | None = None) -> Segment:
+        """Store new rows in files of about the advisory size; a hot race or season gets several.
+
+        ``source`` is the input that bounds their number, if that is not all they are made from.
+        """
+        few = input_bytes(rows if source is None else source) <= SINGLE_FILE_INPUT_BYTES
         rows = rows.to(self._stored_schema)
         order = [*self.layout.partition_by, *self.layout.cluster_by]
-        if self.layout.cluster_by:
+        if self.layout.cluster_by and not few:
             salted = rows.withColumn("_salt", F.spark_partition_id())
             rows = salted.repartitionByRange(*order, "_salt").drop("_salt")
         elif order:
-            rows = rows.hint("rebalance", *order)
+            rows = rows.hint("rebalance", *(self.layout.partition_by or order[:1]))
         return self._save(rows.sortWithinPartitions(*order) if order else rows, "count(*)")
 
     def write_removal(self, live: DataFrame) -> Segment:

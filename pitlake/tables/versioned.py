@@ -350,7 +350,7 @@ class VersionedTable:
                 source = checkpoint(source).frame
                 narrow = Reach(source.select(*how.on), head.layout).candidates
             target = store.live(head.segments, narrow)
-            return store.write(how.rows_to_write(source, target, head.schema.names))
+            return store.write(how.rows_to_write(source, target, head.schema.names), source)
 
     def _refuse_repeats(self, store: SegmentStore, added: Segment, key: Sequence[str]) -> None:
         if added.rows > 1 and store.repeats(added, key):

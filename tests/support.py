@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from pitlake.operators import ordering, pairs, skew
 from pitlake.session import default_settings
 from pitlake.sources.exports import SCHEMAS
-from pitlake.tables import versioned
+from pitlake.tables import segments, versioned
 
 
 @contextmanager
@@ -30,6 +30,7 @@ def plans_for_huge_inputs(spark):
         patch.setattr(ordering, "MAX_SLICE_TABLE_BYTES", -1)
         patch.setattr(pairs, "TILE_ROWS", 2)
         patch.setattr(skew, "ROWS_PER_SALT", 5)
+        patch.setattr(segments, "SINGLE_FILE_INPUT_BYTES", -1)
         patch.setattr(versioned, "NARROW_TARGET_ABOVE_ROWS", 0)
         yield
 

@@ -351,8 +351,9 @@ class TestATableOfManyFiles:
     BY_LAP = Merge(["race", "lap"])
 
     @pytest.fixture
-    def laps(self, spark, tmp_path, name):
+    def laps(self, spark, tmp_path, name, monkeypatch):
         """A thousand races in 30 files; one race has a third of the rows."""
+        monkeypatch.setattr(segments, "SINGLE_FILE_INPUT_BYTES", -1)
         race = f"IF(id % 3 = 0, {self.HOT_RACE}, id % 1000) AS race"
         table = VersionedTable(spark, str(tmp_path), Layout(cluster_by=("race", "lap")), name)
         spark.conf.set("spark.sql.shuffle.partitions", "30")
