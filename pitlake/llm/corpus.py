@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.checkpoints import Checkpoint, checkpoint
+from pitlake.operators.checkpoints import Checkpoint, checkpoint, fits_broadcast
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -18,6 +18,8 @@ SCHEMAS = {
 
 # A document is its id and its text, so a null or reused id never mixes up two texts.
 IDENTITY = ["doc_id", "text_hash"]
+# The other way is to shuffle every text, so findings are worth a larger broadcast than is usual.
+MAX_FINDINGS_BYTES = 32 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -57,7 +59,9 @@ def join_documents(documents: DataFrame, findings: Checkpoint, how: str) -> Data
 
     Few findings are broadcast. Many are hashed per partition, which spares sorting the texts.
     """
-    side = findings.frame.hint("broadcast" if findings.is_small else "shuffle_hash")
+    allowed = fits_broadcast(documents.sparkSession, 0)
+    few = findings.is_small or (allowed and findings.figures["size_bytes"] <= MAX_FINDINGS_BYTES)
+    side = findings.frame.hint("broadcast" if few else "shuffle_hash")
     same_id = F.col("document.doc_id").eqNullSafe(F.col("finding.doc_id"))
     same_text = text_hash("document.text") == F.col("finding.text_hash")
     return documents.alias("document").join(side.alias("finding"), same_id & same_text, how)
