@@ -10,7 +10,7 @@ one more digit of the address, so a parcel holds thousands of elements at any si
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -119,8 +119,7 @@ class Mailbox:
         """Each element's sender, and the arrays, by sender and then as sent; empty if none came."""
         if not (columns := self._opened(kind)[1:]):
             return []
-        order = np.argsort(columns[0], stable=True)
-        return [column.take(order) for column in columns]
+        return _taken(columns, np.argsort(columns[0], stable=True))
 
     def keep(self, kind: str, *arrays: Array) -> None:
         """Send arrays of any lengths to this same address."""
@@ -148,7 +147,7 @@ class Mailbox:
 
     def _dispatch(self, hop: int, kind: str, *columns: Array) -> None:
         for stop, own in groups_of(self._post.stops(hop, *columns[:2])):
-            self._sent.append((stop, kind, pack(*(column.take(own) for column in columns)), None))
+            self._sent.append((stop, kind, pack(*_taken(columns, own)), None))
 
     def _opened(self, kind: str) -> list[Array]:
         packed = self._received["arrays"].filter(pc.equal(self._received["kind"], kind))
@@ -164,3 +163,8 @@ def totals(*names: str) -> dict[str, Column]:
         name: F.zeroifnull(F.sum(F.when(F.col("kind") == name, F.col("amount")))).alias(name)
         for name in names
     }
+
+
+def _taken(columns: Iterable[Array], rows: np.ndarray) -> list[Array]:
+    """NumPy's own ``take`` would first copy the whole of an array that is not contiguous."""
+    return [each.take(rows) if isinstance(each, pa.Array) else each[rows] for each in columns]
