@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,3 +77,10 @@ def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The inverse of ``flat_bytes``."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system; Spark keeps idle Python workers, and all they hold."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

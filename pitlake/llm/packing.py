@@ -26,13 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pitlake.llm.arrays import portions
 from pitlake.llm.corpus import texts
 from pitlake.llm.token_ids import TokenEncoder
-from pitlake.llm.words import blocks
+from pitlake.llm.words import blocks, text_sizes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Ids of sequences and step groups are the task's number above this many bits of its own count.
 _COUNT_BITS = 32
+_ENCODED_AT_ONCE_BYTES = 1024 * 1024
 
 _PIECE = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCE = pa.schema(
@@ -171,9 +173,11 @@ def _pools(
     encoder, longest = None, layout.tiers[-1]
     for block in blocks(batches, layout.pool_bytes):
         encoder = encoder or TokenEncoder(definition)
-        ids, bounds = encoder.encode(block["text"])
-        doc_ids, pool = block["doc_id"].to_pylist(), []
-        for doc_id, own in zip(doc_ids, np.split(ids, bounds[1:-1]), strict=True):
+        encoded, pool = [], []
+        for part in portions(text_sizes(block["text"]), _ENCODED_AT_ONCE_BYTES):
+            ids, bounds = encoder.encode(block["text"][part])
+            encoded += np.split(ids, bounds[1:-1])
+        for doc_id, own in zip(block["doc_id"].to_pylist(), encoded, strict=True):
             ended = np.append(own, layout.end_id).astype("<u4")
             starts = range(0, len(ended), longest)
             pool += [Piece(doc_id, ended, at, min(longest, len(ended) - at)) for at in starts]

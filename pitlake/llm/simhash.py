@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from pitlake.llm.arrays import groups_of
+from pitlake.llm.arrays import groups_of, release_memory
 from pitlake.llm.corpus import IDENTITY, survivors, text_hash, texts
 from pitlake.llm.vantage_tree import BITS, VantageTree
 from pitlake.operators.checkpoints import Checkpoint, checkpoint, lookup
@@ -48,6 +48,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(batch: pa.Array) -> pa.Array:
+        release_memory()
         values = (_simhash(text.as_py(), shingle_words) for text in batch)
         return pa.array(np.fromiter(values, np.int64, len(batch)))
 

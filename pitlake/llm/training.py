@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.arrays import portions
+from pitlake.llm.arrays import portions, release_memory
 from pitlake.llm.words import text_sizes
 from pitlake.operators.frames import union
 
@@ -44,6 +44,7 @@ def fit_on_sample(
         if taken := list(_within(batches, max_bytes)):
             stored = BytesIO()
             np.savez(stored, *fit(pa.Table.from_batches(taken)))
+            release_memory()
             yield pa.record_batch({"model": [stored.getvalue()]})
 
     ordered = sample.repartition(1).sortWithinPartitions(draw, "text", "label")
@@ -59,6 +60,7 @@ def score_column(predict: Callable[..., np.ndarray], text: Column, *more: Column
     def score(*columns: pa.Array) -> pa.Array:
         parts = portions(text_sizes(columns[0]), _SCORED_BYTES)
         scores = [predict(*(column[part] for column in columns)) for part in parts]
+        release_memory()
         return pa.array(np.concatenate([[], *scores]))
 
     # Spark would otherwise copy the call into every filter and expression that uses the score.

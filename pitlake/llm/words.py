@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from pitlake.llm.arrays import bounds_of, byte_strings, flat_bytes, portions
+from pitlake.llm.arrays import bounds_of, byte_strings, flat_bytes, portions, release_memory
 
 # Working on a block takes about twenty times its size in memory.
 BLOCK_BYTES = 6 * 1024 * 1024
@@ -42,6 +42,7 @@ def text_sizes(texts: pa.Array) -> np.ndarray:
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.Table]:
     """Regroup batches with a ``text`` column into tables of about ``size`` bytes of whole texts."""
+    release_memory()
     held, held_bytes = [], 0
     for batch in batches:
         sizes = text_sizes(batch["text"])
