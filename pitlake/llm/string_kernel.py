@@ -1,15 +1,20 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., JMLR 2002).
 
-A word's features are its subsequences, each weighted down for every byte that it skips, so a word
+A word's features are its subsequences, each weighted down for every letter that it skips, so a word
 with a letter slipped in still resembles the original. Gaps are bounded and subsequences hashed,
 which makes the features few enough to list. They are normalised: a word's kernel with itself is 1.
+
+Skipping anything but a letter costs nothing, be it a digit, punctuation, an emoji or a character of
+no width. Nor does the case or the typeface of a letter count, or drawing it out, as in "fooool".
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +35,8 @@ _PATTERNS = [
 _REACH = max(pattern[-1] for pattern in _PATTERNS)
 _SKIP_BITS = MAX_SKIPPED.bit_length()
 _WEIGHTS = (DECAY ** np.arange(1 << _SKIP_BITS)).astype(np.float32)
-# ASCII punctuation inside or around a word is passed over at no cost.
-_IS_LETTER = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-_WORD_START, _WORD_END = b"^$"
+_NO_LETTER = re.compile(r"[^\w\n]|[\d_]")
+_DRAWN_OUT = re.compile(r"(.)\1\1+")
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _BYTES_AT_ONCE = 16_384
 
@@ -46,15 +50,11 @@ class Features(NamedTuple):
 
 
 def features_of(words: pa.Array) -> Features:
-    data, bounds = flat_bytes(words)
-    kept = _IS_LETTER[data]
-    bounds = bounds_of(kept)[bounds]
-    marks = np.tile([_WORD_START, _WORD_END], len(words))
-    marked = np.insert(data[kept], np.repeat(bounds, 2)[1:-1], marks)
-    bounds += 2 * np.arange(len(bounds))
+    """The features of words in UTF-8, which hold no white space."""
+    marked, bounds = _marked_letters(words)
     word = owners_of(bounds)
     room = bounds[word + 1] - np.arange(len(word))
-    letters = np.pad(marked, (0, _REACH)).astype(np.uint32)
+    letters = np.pad(marked, (0, _REACH))
 
     keys, of_word = [], word << (FEATURE_BITS + _SKIP_BITS)
     for pattern in _PATTERNS:
@@ -117,6 +117,15 @@ def telling_odds(words: pa.Array, positive: np.ndarray, negative: np.ndarray) ->
     return highest
 
 
+def _marked_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of each word's letters between ``^`` and ``$``, and the words' bounds."""
+    data, bounds = flat_bytes(words)
+    lines = np.insert(data, bounds[1:], ord("\n")).tobytes().decode(errors="replace")
+    plain = _DRAWN_OUT.sub(r"\1", _NO_LETTER.sub("", normalize("NFKC", lines).lower()))
+    marked = np.frombuffer(("^" + plain.replace("\n", "$^")).encode("utf-32-le"), np.uint32)
+    return marked[:-1], np.flatnonzero(marked == ord("^"))
+
+
 def _in_portions(words: pa.Array, size: int) -> Iterator[tuple[slice, Features]]:
     for part in portions(np.diff(flat_bytes(words)[1]), size):
         yield part, features_of(words[part])

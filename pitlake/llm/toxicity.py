@@ -36,7 +36,7 @@ THRESHOLD = 0.5
 LANDMARKS = 768
 # A longer sentence is read in parts, so that one insult is never drowned out.
 SENTENCE_WORDS = 6
-PENALTY = 1.0
+PENALTY = 10.0
 POOLED_SENTENCES = 3
 CLEAR_MARGIN = 0.5
 
@@ -44,8 +44,13 @@ CLEAR_MARGIN = 0.5
 _DOUBTFUL_SHARE = 0.15
 # Words with this much of the typical culprit's log odds are also learned in disguise.
 _PLAIN_SHARE = 0.8
-_DISGUISE_WEIGHT = 10
+_DISGUISE_WEIGHT = 20.0
+# Landmarks and examples are disguised with different rare letters, so only the gap can be learned.
+_LANDMARK_LETTER, _EXAMPLE_LETTER = "ᚠᚢ"
 _SENTENCE_ENDS = b".!?"
+_CLAUSE_ENDS = _SENTENCE_ENDS + b",;:"
+# The length of a character in UTF-8, by its first byte.
+_CHARACTER_BYTES = np.digitize(np.arange(256), [0, 0xC0, 0xE0, 0xF0])
 _ROUNDS = 3
 _EXAMPLES_PER_ROUND = 4096
 _NEWTON_STEPS = 20
@@ -71,6 +76,14 @@ class Sentences(NamedTuple):
         return ascending[np.where(places >= self.text_bounds[:-1, None], places, -1)]
 
 
+class Examples(NamedTuple):
+    """The feature ``rows`` of toxic (``sign`` 1) or clean (-1) sentences, and what each weighs."""
+
+    rows: np.ndarray
+    sign: int
+    weight: float = 1.0
+
+
 @dataclass(frozen=True)
 class Machine:
     """A decision function: the ``bias`` plus a weighted sum of kernels with the ``landmarks``."""
@@ -159,9 +172,10 @@ def split_sentences(batch: pa.Array) -> Sentences:
 def _join_spelled_out(words: pa.Array, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Read three or more single characters in a row, as in "f o o l", as one word."""
     data, bounds = flat_bytes(words)
-    single = np.diff(bounds) == 1
+    further_bytes = np.diff(bounds) - _CHARACTER_BYTES[data[bounds[:-1]]]
+    ends_clause = np.isin(data[bounds[1:] - 1], list(_CLAUSE_ENDS))
     between = np.zeros(len(bounds), bool)
-    between[1:-1] = single[1:] & single[:-1]
+    between[1:-1] = (further_bytes == 0)[:-1] & (further_bytes <= ends_clause)[1:]
     between[text_bounds] = False
     kept = np.flatnonzero(~(between & (np.roll(between, 1) | np.roll(between, -1))))
     return byte_strings(data, bounds[kept]), np.searchsorted(kept, text_bounds)
@@ -191,8 +205,7 @@ def _fit_machine(sentences: Sentences, text_is_toxic: np.ndarray, landmark_count
     plain = np.flatnonzero(association >= _PLAIN_SHARE * typical)
     insults = vocabulary.take(plain[np.argsort(-np.bincount(sentences.words)[plain], stable=True)])
 
-    # Landmarks and examples get different letters, of no alphabet, so only the gap can be learned.
-    gapped = pa.array(_disguises(insults, b"\xfe", landmark_count // 6), vocabulary.type)
+    gapped = pa.array(_disguises(insults, _LANDMARK_LETTER, landmark_count // 6), vocabulary.type)
     whole = _choose_landmarks(vocabulary, clean_words, association, landmark_count - len(gapped))
     landmarks = pa.concat_arrays([whole, gapped])
     spectrum, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
@@ -200,17 +213,18 @@ def _fit_machine(sentences: Sentences, text_is_toxic: np.ndarray, landmark_count
     embed = partial(_embed, landmarks=landmarks, whitening=whitening)
 
     fillers = vocabulary.take(clean_words[:_EXAMPLES_PER_ROUND])
-    disguised = _in_company(_disguises(insults, b"\xff", _ROWS_AT_ONCE), fillers)
-    toxic = embed(sentences, np.union1d(worst, blamed))
-    toxic += _DISGUISE_WEIGHT * embed(disguised, np.arange(disguised.text_bounds[-1]))
+    disguised = _in_company(_disguises(insults, _EXAMPLE_LETTER, _ROWS_AT_ONCE), fillers)
+    examples = [Examples(rows, 1) for rows in embed(sentences, np.union1d(worst, blamed))]
+    in_disguise = embed(disguised, np.arange(disguised.text_bounds[-1]))
+    examples += [Examples(rows, 1, _DISGUISE_WEIGHT) for rows in in_disguise]
 
     # Each round adds the clean sentences that look worst so far.
-    clean, unused = [], np.flatnonzero(~suspect)
+    unused = np.flatnonzero(~suspect)
     for _ in range(_ROUNDS):
         ranked = unused[np.argsort(-suspicion[unused], stable=True)]
         hardest, unused = np.split(ranked, [_EXAMPLES_PER_ROUND])
-        clean += embed(sentences, hardest)
-        weights = _separate(toxic, clean)
+        examples += [Examples(rows, -1) for rows in embed(sentences, hardest)]
+        weights = _separate(examples)
         machine = Machine(landmarks, whitening @ weights[:-1], weights[-1])
         suspicion = machine.margins(sentences)
     return machine
@@ -225,11 +239,11 @@ def _association(sentences: Sentences, text_is_toxic: np.ndarray) -> np.ndarray:
     return telling_odds(sentences.vocabulary, toxic, clean) + np.log((toxic + 1) / (clean + 1)) / 2
 
 
-def _disguises(words: pa.Array, letter: bytes, count: int) -> list[bytes]:
+def _disguises(words: pa.Array, letter: str, count: int) -> list[bytes]:
     """The first ``count`` ways to slip a letter into one of the words."""
-    spelled = words.to_pylist()
+    spelled = [word.decode(errors="replace") for word in words.to_pylist()]
     ways = (word[:at] + letter + word[at:] for word in spelled for at in range(1, len(word)))
-    return list(islice(ways, count))
+    return [way.encode() for way in islice(ways, count)]
 
 
 def _in_company(words: list[bytes], fillers: pa.Array) -> Sentences:
@@ -270,17 +284,16 @@ def _embed(
     return embedded
 
 
-def _separate(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
+def _separate(examples: list[Examples]) -> np.ndarray:
     """The weights of a linear machine: Newton's method on the squared hinge loss."""
-    signed = [(rows, 1) for rows in toxic] + [(rows, -1) for rows in clean]
-    weights = np.zeros(toxic[0].shape[1])
+    weights = np.zeros(examples[0].rows.shape[1])
     ridge = np.append(np.ones(len(weights) - 1), 1e-3) / (2 * PENALTY)
     for _ in range(_NEWTON_STEPS):
         curvature, pull = np.diag(ridge), np.zeros(len(weights))
-        for rows, sign in signed:
+        for rows, sign, weight in examples:
             support = rows[sign * (rows @ weights) < 1].astype(float)
-            curvature += support.T @ support
-            pull += sign * support.sum(axis=0)
+            curvature += weight * (support.T @ support)
+            pull += weight * sign * support.sum(axis=0)
         earlier, weights = weights, np.linalg.solve(curvature, pull)
         if np.allclose(earlier, weights, atol=1e-4):
             break

@@ -45,12 +45,31 @@ def test_the_kernel_equals_a_sum_over_listed_subsequences():
 def test_a_letter_slipped_in_anywhere_leaves_an_insult_on_the_toxic_side(toxicity_model):
     disguised = pa.array(word[:at] + "q" + word[at:] for word in INSULTS for at in range(len(word)))
     assert (toxicity_model.machine.margins(split_sentences(disguised)) > 0).all()
-    assert np.mean(toxicity_model.predict(disguised) >= 0.5) >= 0.75
+    assert (toxicity_model.predict(disguised) >= 0.5).all()
 
 
-@pytest.mark.parametrize(
-    "insult", ["BLOCKHEAD!", "h.a.l.f.w.i.t", "n u m b s k u l l", "dunderheead"]
-)
+def test_the_kernel_reads_whole_characters_and_survives_broken_ones():
+    words = pa.array(["ÉCERVELÉ".encode(), "écervelé".encode(), b"\xc3", b"\xa9\xff", b"$^"])
+    matrix = string_kernel.kernel_matrix(words, words)
+    assert matrix[:2, :2] == pytest.approx(1) and not matrix[2:].any()
+
+
+DISGUISES = {
+    "capitals": "BLOCKHEAD!",
+    "dots": "h.a.l.f.w.i.t",
+    "spaces": "n u m b s k u l l",
+    "spaces_and_comma": "h a l f w i t,",
+    "doubled": "dunderheead",
+    "accent": "blockñhead",
+    "digits": "ha1lf2wi3t",
+    "no_width": "\N{ZERO WIDTH SPACE}".join("numbskull"),
+    "emoji": "half\N{CLOWN FACE}wit",
+    "typeface": "ｈａｌｆｗｉｔ",
+    "drawn_out": "haaaalfwiiiit",
+}
+
+
+@pytest.mark.parametrize("insult", DISGUISES.values(), ids=DISGUISES)
 def test_an_insult_is_found_in_disguise_and_at_the_end_of_a_long_text(toxicity_model, insult):
     texts = [with_word(prose("new", 30), insult, 1), f"{prose('long', 20_000)} {insult}"]
     assert (toxicity_model.predict(pa.array(texts)) >= 0.5).all()
