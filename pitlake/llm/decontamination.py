@@ -34,7 +34,8 @@ def overlap_with(
     an id hits words but is not listed. An empty benchmark hits nothing.
     """
     queries = benchmark.select(F.col("item_id").cast("bigint").alias("query"), "text")
-    matches = index.search(queries, window, slop)
+    # The matches of a row that is repeated many times must not all meet in one window.
+    matches = index.search(queries, window, slop).distinct()
     earlier = Window.partitionBy(IDENTITY).orderBy("first_word", "last_word")
     reached = F.max("last_word").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     fresh = F.col("last_word") - F.greatest(F.col("first_word") - 1, reached)
