@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pitlake.functions.times import quickest_lap
 from pitlake.operators.dedup import keep_first
 from pitlake.operators.ordering import (
-    exact_median,
     first_value,
+    median_by_counts,
     ordered_window,
     previous_value,
     rank,
@@ -92,8 +92,7 @@ def places_won_and_lost(laps: DataFrame) -> DataFrame:
 
 def slow_periods(laps: DataFrame, ratio: float = CAUTION_RATIO) -> DataFrame:
     """The runs of laps in which the field's median exceeded ``ratio`` times the race's norm."""
-    times = timed(laps).select("race_id", "lap", "milliseconds")
-    field = exact_median(times, ["race_id", "lap"], "milliseconds", "field_ms")
+    field = median_by_counts(timed(laps), ["race_id", "lap"], "milliseconds", "field_ms")
     race = Window.partitionBy("race_id")
     slow = field.withColumn("normal_ms", F.median("field_ms").over(race)).where(
         F.col("field_ms") > ratio * F.col("normal_ms")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint
-from pitlake.operators.ordering import exact_median
+from pitlake.operators.ordering import median_by_counts
 from pitlake.session import side_by_side
 from pitlake.sources.exports import Exports, timed
 
@@ -21,8 +21,9 @@ _TRAITS = ("median_ms", "stops_per_driver")
 def race_traits(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Each race's exact median lap, and its stops per driver with laps."""
     times = timed(laps).select("race_id", "driver_id", "milliseconds")
-    drivers = F.count_distinct("driver_id").alias("drivers")
-    races = exact_median(times, ["race_id"], "milliseconds", "median_ms", drivers)
+    fields = times.groupBy("race_id").agg(F.count_distinct("driver_id").alias("drivers"))
+    medians = median_by_counts(times, ["race_id"], "milliseconds", "median_ms")
+    races = medians.join(fields, "race_id")
     return races.join(stops.groupBy("race_id").count(), "race_id", "left").selectExpr(
         "race_id", "median_ms", "coalesce(count, 0) / drivers AS stops_per_driver"
     )

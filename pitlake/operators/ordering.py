@@ -170,6 +170,21 @@ def exact_median(
     return placed.groupBy(*group).agg(median.alias(name), *others)
 
 
+def median_by_counts(frame: DataFrame, group: Sequence[str], column: str, name: str) -> DataFrame:
+    """``exact_median`` for whole numbers of a limited range, such as lap times in milliseconds.
+
+    Equal values are counted before they meet. A group's window then holds a row per distinct value,
+    which the range bounds however large the group is, so nothing need be stored or sampled.
+    """
+    counts = frame.where(F.isnotnull(column)).groupBy(*group, column).agg(F.count("*").alias("_n"))
+    window = Window.partitionBy(*group).orderBy(column)
+    placed = counts.withColumns(
+        {"_last": F.sum("_n").over(_so_far(window)), "_size": F.sum("_n").over(_whole(window))}
+    )
+    middle = placed.where("_size BETWEEN 2 * (_last - _n) AND 2 * _last")
+    return middle.groupBy(*group).agg(F.avg(column).alias(name))
+
+
 def _per_slice_side(table: Checkpoint) -> DataFrame:
     """Cut points or slice summaries as a join side; a shuffle would reunite the group just cut."""
     small = table.figures["size_bytes"] <= MAX_SLICE_TABLE_BYTES

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from pitlake.operators import ordering
 from pitlake.operators.frames import from_records
-from pitlake.operators.ordering import Measure, descending, exact_median, ordered_window, with_rank
-from tests.support import rows
+from pitlake.operators.ordering import (
+    Measure,
+    descending,
+    exact_median,
+    median_by_counts,
+    ordered_window,
+    with_rank,
+)
+from tests.support import assert_rows, measured, rows
 
 SLICE_ROWS = 100
 
@@ -62,12 +69,23 @@ def test_running_figures_carry_over_from_slice_to_slice(scores):
     assert rows(actual) == rows(expected)
 
 
-def test_medians_are_exact(scores):
+@pytest.mark.parametrize("median", [exact_median, median_by_counts])
+def test_medians_are_exact(scores, median):
     spread_out = scores.withColumn("points", F.col("points") + F.col("id"))
     expected = spread_out.groupBy("season").agg(F.median("points").alias("median")).dropna(
         subset="median"
     )
-    assert rows(exact_median(spread_out, ["season"], "points", "median")) == rows(expected)
+    assert rows(median(spread_out, ["season"], "points", "median")) == rows(expected)
+
+
+def test_a_counted_median_lies_in_a_tie_or_between_two_and_shuffles_no_copies(spark):
+    times = {1: [7], 2: [1, 4], 3: [1] * 500 + [4] * 500, 4: [1] * 500 + [4] * 501, 5: [None]}
+    records = [(race, time) for race, own in times.items() for time in own]
+    laps = from_records(spark, records, "race int, time int")
+    with measured(spark) as work:
+        medians = median_by_counts(laps, ["race"], "time", "median")
+        assert_rows(medians, [(1, 7.0), (2, 2.5), (3, 2.5), (4, 4.0)])
+    assert work["shuffled"] < 30
 
 
 def test_no_window_holds_a_hot_group_or_a_huge_tie(scores):
