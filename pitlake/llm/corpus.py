@@ -21,9 +21,30 @@ IDENTITY = ["doc_id", "text_hash"]
 # The other way is to shuffle every text, so findings are worth a larger broadcast than is usual.
 MAX_FINDINGS_BYTES = 32 * 1024 * 1024
 
+# Spark sizes these buffers for narrow rows. Filled with texts, they take 250 MB more per task.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024),
+    "parquet.block.size": str(16 * 1024 * 1024),
+}
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Apply those of the ``SMALL_BATCHES`` settings that the caller has not chosen.
+
+    They stay for the session, because a DataFrame is computed only after it has been returned.
+    """
+    for key, value in SMALL_BATCHES.items():
+        if all(spark.conf.get(name, None) is None for name in (key, f"spark.hadoop.{key}")):
+            spark.conf.set(key, value)
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of the ``SCHEMAS`` tables, stored as ``<table>.parquet`` in a folder."""
+    """One of the ``SCHEMAS`` tables, stored as ``<table>.parquet`` in a folder.
+
+    This calls ``use_small_batches`` on the session.
+    """
+    use_small_batches(spark)
     return spark.read.schema(SCHEMAS[table]).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 

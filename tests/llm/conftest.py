@@ -1,8 +1,17 @@
 import pytest
 
+from pitlake.llm.corpus import SMALL_BATCHES
+from pitlake.session import default_settings
 from tests.llm.corpora import ITEMS, ODD_ROWS, ODD_TEXTS, documents, write_corpus
 
 
+@pytest.fixture(scope="package", autouse=True)
+def small_batches(spark):
+    """Give these tests the corpus queries' settings, and keep them from all other tests."""
+    with default_settings(spark, SMALL_BATCHES):
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_corpus(spark, tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("odd"), documents=ODD_TEXTS, benchmark=ITEMS)

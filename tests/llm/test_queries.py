@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from pitlake.llm import queries, sql
-from pitlake.llm.corpus import SCHEMAS
+from pitlake.llm.corpus import SCHEMAS, SMALL_BATCHES, read_table
 from tests.support import assert_rows, plan
 
 STATEMENTS = {
@@ -45,3 +45,12 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert result.collect() == []
     if query in WITHOUT_SHUFFLE:
         assert "Exchange" not in plan(result)
+
+
+def test_reading_a_corpus_table_makes_batches_small_unless_the_caller_chose(spark, empty_corpus):
+    session = spark.newSession()
+    chosen = "spark.sql.parquet.columnarReaderBatchSize"
+    session.conf.set(chosen, "1000")
+    read_table(session, empty_corpus, "documents")
+    settings = {key: session.conf.get(key, None) for key in SMALL_BATCHES}
+    assert settings == {**SMALL_BATCHES, chosen: "1000"}
