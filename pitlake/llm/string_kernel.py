@@ -1,7 +1,7 @@
 """The gap-weighted subsequence kernel between words (Lodhi et al., JMLR 2002).
 
 A word's features are its subsequences, each weighted down for every letter that it skips, so a word
-with a letter slipped in still resembles the original. Gaps are bounded and subsequences hashed,
+with letters slipped in still resembles the original. Gaps are bounded and subsequences hashed,
 which makes the features few enough to list. They are normalised: a word's kernel with itself is 1.
 
 Skipping anything but a letter costs nothing, be it a digit, punctuation, an emoji or a character of
@@ -21,17 +21,19 @@ import pyarrow as pa
 
 from pitlake.llm.arrays import bounds_of, flat_bytes, owners_of, portions, ranges, run_starts
 
-SUBSEQUENCE_LENGTHS = (4, 6)
-MAX_SKIPPED = 1
+# The letters that a subsequence may skip, by its length. Short ones with gaps match too many words.
+SKIPPED_BY_LENGTH = {4: 0, 6: 2}
+MAX_SKIPPED = max(SKIPPED_BY_LENGTH.values())
 DECAY = 0.7
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
 
 _PATTERNS = [
     (0, *later)
-    for length in SUBSEQUENCE_LENGTHS
-    for later in combinations(range(1, length + MAX_SKIPPED), length - 1)
+    for length, skipped in SKIPPED_BY_LENGTH.items()
+    for later in combinations(range(1, length + skipped), length - 1)
 ]
+_PREFIXES = sorted({pattern[: end + 1] for pattern in _PATTERNS for end in range(len(pattern))})
 _REACH = max(pattern[-1] for pattern in _PATTERNS)
 _SKIP_BITS = MAX_SKIPPED.bit_length()
 _WEIGHTS = (DECAY ** np.arange(1 << _SKIP_BITS)).astype(np.float32)
@@ -56,12 +58,13 @@ def features_of(words: pa.Array) -> Features:
     room = bounds[word + 1] - np.arange(len(word))
     letters = np.pad(marked, (0, _REACH))
 
+    codes = {(): np.zeros(len(word), np.uint32)}
+    for prefix in _PREFIXES:
+        codes[prefix] = (codes[prefix[:-1]] + letters[prefix[-1] :][: len(word)]) * _GOLDEN_RATIO
+
     keys, of_word = [], word << (FEATURE_BITS + _SKIP_BITS)
     for pattern in _PATTERNS:
-        code = np.zeros(len(word), np.uint32)
-        for offset in pattern:
-            code = (code + letters[offset : offset + len(word)]) * _GOLDEN_RATIO
-        feature = code >> (32 - FEATURE_BITS)
+        feature = codes[pattern] >> (32 - FEATURE_BITS)
         skipped = pattern[-1] + 1 - len(pattern)
         keys.append((of_word | (feature << _SKIP_BITS | skipped))[room > pattern[-1]])
     keys = np.sort(np.concatenate(keys))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import cycle, islice
+from itertools import combinations_with_replacement, cycle, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.arrays import byte_strings, flat_bytes, owners_of, ranges, run_starts
 from pitlake.llm.corpus import texts, whole_text
-from pitlake.llm.string_kernel import kernel_matrix, kernel_sums, telling_odds
+from pitlake.llm.string_kernel import MAX_SKIPPED, kernel_matrix, kernel_sums, telling_odds
 from pitlake.llm.training import (
     MAX_ROWS_PER_CLASS,
     MAX_SAMPLE_BYTES,
@@ -205,7 +205,7 @@ def _fit_machine(sentences: Sentences, text_is_toxic: np.ndarray, landmark_count
     plain = np.flatnonzero(association >= _PLAIN_SHARE * typical)
     insults = vocabulary.take(plain[np.argsort(-np.bincount(sentences.words)[plain], stable=True)])
 
-    gapped = pa.array(_disguises(insults, _LANDMARK_LETTER, landmark_count // 6), vocabulary.type)
+    gapped = pa.array(_disguises(insults, _LANDMARK_LETTER, landmark_count // 3), vocabulary.type)
     whole = _choose_landmarks(vocabulary, clean_words, association, landmark_count - len(gapped))
     landmarks = pa.concat_arrays([whole, gapped])
     spectrum, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
@@ -240,9 +240,14 @@ def _association(sentences: Sentences, text_is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _disguises(words: pa.Array, letter: str, count: int) -> list[bytes]:
-    """The first ``count`` ways to slip a letter into one of the words."""
+    """The first ``count`` ways to slip up to ``MAX_SKIPPED`` letters into one of the words."""
     spelled = [word.decode(errors="replace") for word in words.to_pylist()]
-    ways = (word[:at] + letter + word[at:] for word in spelled for at in range(1, len(word)))
+    ways = (
+        letter.join(word[start:end] for start, end in pairwise((0, *cuts, None)))
+        for word in spelled
+        for letters in range(1, MAX_SKIPPED + 1)
+        for cuts in combinations_with_replacement(range(1, len(word)), letters)
+    )
     return [way.encode() for way in islice(ways, count)]
 
 

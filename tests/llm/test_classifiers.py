@@ -26,17 +26,17 @@ def toxicity_model(spark):
 def test_the_kernel_equals_a_sum_over_listed_subsequences():
     def features(word):
         marked, weights = f"^{word}$", Counter()
-        for length in string_kernel.SUBSEQUENCE_LENGTHS:
+        for length, allowed in string_kernel.SKIPPED_BY_LENGTH.items():
             for places in combinations(range(len(marked)), length):
-                if (skipped := places[-1] - places[0] + 1 - length) <= string_kernel.MAX_SKIPPED:
+                if (skipped := places[-1] - places[0] + 1 - length) <= allowed:
                     weights["".join(marked[at] for at in places)] += string_kernel.DECAY**skipped
         norm = np.linalg.norm(list(weights.values()))
         return Counter({key: weight / norm for key, weight in weights.items()})
 
-    words = ["halfwit", "halxfwit", "half", "lalalala", "a", "", "wit"]
+    words = ["halfwit", "halxfwit", "haxlfywit", "half", "lalalala", "a", "", "wit"]
     listed = list(map(features, words))
     expected = np.array([[sum(a[key] * b[key] for key in a) for b in listed] for a in listed])
-    array, weights = pa.array(words), np.arange(7.0)
+    array, weights = pa.array(words), np.arange(8.0)
     assert string_kernel.kernel_matrix(array, array) == pytest.approx(expected, abs=1e-5)
     sums = string_kernel.kernel_sums(array, array, weights)
     assert sums == pytest.approx(expected @ weights, abs=1e-5)
@@ -48,6 +48,22 @@ def test_a_letter_slipped_in_anywhere_leaves_an_insult_on_the_toxic_side(toxicit
     assert (toxicity_model.predict(disguised) >= 0.5).all()
 
 
+def test_two_letters_slipped_in_anywhere_leave_an_insult_on_the_toxic_side(toxicity_model):
+    disguised = [
+        f"{word[:first]}q{word[first:second]}y{word[second:]}"
+        for word in INSULTS
+        for first in range(1, len(word))
+        for second in range(first, len(word))
+    ]
+    texts = [with_word(prose(f"new {n}", 30), word, n) for n, word in enumerate(disguised)]
+    assert (toxicity_model.predict(pa.array(texts)) >= 0.5).mean() >= 0.95
+
+
+def test_unseen_clean_texts_stay_clean(toxicity_model):
+    texts = pa.array(prose(f"new {n}", 200) for n in range(200))
+    assert (toxicity_model.predict(texts) < 0.5).all()
+
+
 def test_the_kernel_reads_whole_characters_and_survives_broken_ones():
     words = pa.array(["ÉCERVELÉ".encode(), "écervelé".encode(), b"\xc3", b"\xa9\xff", b"$^"])
     matrix = string_kernel.kernel_matrix(words, words)
