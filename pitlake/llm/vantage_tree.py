@@ -1,57 +1,87 @@
-"""A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993)."""
+"""A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993).
+
+Over all 64 bits most fingerprints are about equally far from any vantage point. A query would take
+both branches at a third of the nodes, and its cost would grow with the root of the tree's size.
+Each node therefore measures the distance within one *field* of the bits. Triangle bounds of
+different fields add up, so a query can cross only as many boundaries as its distance pays for, and
+the leaves that it reaches are a polynomial in the tree's depth.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 BITS = 64
+# With an odd width, some radius halves evenly spread points.
+_FIELD_BITS = 5
+_FIELDS = [np.uint64(2**_FIELD_BITS - 1) << np.uint64(low) for low in range(0, BITS, _FIELD_BITS)]
 _VANTAGE_CANDIDATES = 4
 _QUERIES_PER_COMPARISON = 4096
 
 
+class _Split(NamedTuple):
+    """An inner node: points within ``radius`` of ``vantage``, in one field, lie inside."""
+
+    field: int
+    vantage: np.uint64
+    radius: int
+
+    def beyond(self, points: np.ndarray) -> np.ndarray:
+        """By how many bits each point exceeds the radius; not positive for those inside."""
+        apart = np.bitwise_count((points ^ self.vantage) & _FIELDS[self.field])
+        return apart.view(np.int8) - self.radius
+
+
 class VantageTree:
     """Splits distinct fingerprints into numbered leaves of at most ``leaf_size``.
 
-    An inner node holds a vantage point and a radius. Points within that radius of it go to the
-    first child, and the others to the second.
+    Points inside an inner node's radius go to its first child, and the others to the second.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
         self.leaves: dict[int, np.ndarray] = {}
-        self._splits: dict[int, tuple[np.uint64, int, int]] = {}
+        self._splits: dict[int, tuple[_Split, int]] = {}
         self._points = points
         random = np.random.default_rng(0)
-        pending = [(0, np.arange(len(points)))]
+        pending = [(0, np.arange(len(points)), -1)]
         while pending:
-            node, members = pending.pop()
+            node, members, last_field = pending.pop()
             if len(members) <= leaf_size:
                 self.leaves[node] = members
                 continue
-            vantage, radius, inside = _best_split(points[members], random)
-            child = 2 * len(self._splits) + 1
-            self._splits[node] = (vantage, radius, child)
-            pending += [(child, members[inside]), (child + 1, members[~inside])]
+            split = _best_split(points[members], last_field, random)
+            inside, child = split.beyond(points[members]) <= 0, 2 * len(self._splits) + 1
+            self._splits[node] = (split, child)
+            pending.append((child, members[inside], split.field))
+            pending.append((child + 1, members[~inside], split.field))
 
     def reach(self, queries: np.ndarray, distance: int) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the positions of the queries that may have a point there in ``distance``.
 
-        By the triangle inequality, such a point is as far from a vantage point as its query is,
-        give or take ``distance``; a branch outside that range is pruned.
+        By the triangle inequality, a query differs from all points across a boundary by at least
+        its *gap* to that side, within the node's field. On its way down it has ``spent`` the first
+        gap in each of the ``charged`` fields, and a branch that would cost more is pruned.
         """
-        pending = [(0, np.arange(len(queries)))]
+        nothing = np.zeros(len(queries), np.int8)
+        pending = [(0, np.arange(len(queries)), nothing, nothing.astype(np.uint32))]
         while pending:
-            node, asking = pending.pop()
+            node, asking, spent, charged = pending.pop()
             if not len(asking):
                 continue
             if node in self.leaves:
                 yield node, asking
                 continue
-            vantage, radius, child = self._splits[node]
-            apart = np.bitwise_count(queries[asking] ^ vantage)
-            pending.append((child, asking[apart <= radius + distance]))
-            pending.append((child + 1, asking[apart > radius - distance]))
+            split, child = self._splits[node]
+            beyond, field = split.beyond(queries[asking]), np.uint32(1 << split.field)
+            uncharged = (charged & field) == 0
+            for branch, gap in ((child, beyond), (child + 1, 1 - beyond)):
+                pays = uncharged & (gap > 0)
+                total = spent + gap * pays
+                on = np.flatnonzero(np.maximum(total, gap) <= distance)
+                pending.append((branch, asking[on], total[on], (charged | field * pays)[on]))
 
     def neighbours(
         self, queries: np.ndarray, distance: int
@@ -62,17 +92,17 @@ class VantageTree:
             for start in range(0, len(asking), _QUERIES_PER_COMPARISON):
                 some = asking[start : start + _QUERIES_PER_COMPARISON]
                 apart = np.bitwise_count(queries[some, None] ^ self._points[members])
-                query, point = np.nonzero(apart <= distance)
+                query, point = np.divmod(np.flatnonzero(apart <= distance), len(members))
                 yield some[query], members[point]
 
 
-def _best_split(
-    points: np.ndarray, random: np.random.Generator
-) -> tuple[np.uint64, int, np.ndarray]:
-    """The candidate whose distances spread most, its most even radius, and the points within."""
+def _best_split(points: np.ndarray, last_field: int, random: np.random.Generator) -> _Split:
+    """The most even of a few splits, in the next field in which the points differ."""
+    differing = np.bitwise_or.reduce(points ^ points[0])
+    in_turn = ((last_field + 1 + step) % len(_FIELDS) for step in range(len(_FIELDS)))
+    field = next(field for field in in_turn if differing & _FIELDS[field])
     candidates = points[random.integers(len(points), size=_VANTAGE_CANDIDATES)]
-    distances = np.bitwise_count(candidates[:, None] ^ points)
-    best = distances.var(axis=1).argmax()
-    within = np.cumsum(np.bincount(distances[best], minlength=BITS + 1))
-    radius = int(np.abs(2 * within - len(points)).argmin())
-    return candidates[best], radius, distances[best] <= radius
+    distances = np.bitwise_count((candidates[:, None] ^ points) & _FIELDS[field])
+    within = np.cumsum([np.bincount(row, minlength=_FIELD_BITS + 1) for row in distances], axis=1)
+    best, radius = np.unravel_index(np.abs(2 * within - len(points)).argmin(), within.shape)
+    return _Split(field, candidates[best], int(radius))

@@ -62,6 +62,25 @@ def test_the_tree_finds_exactly_the_close_pairs_and_prunes_the_rest(distance):
     assert visits < 0.5 * len(points) * len(tree.leaves)
 
 
+@pytest.mark.parametrize("distance", [1, 2, 3, 64])
+@pytest.mark.parametrize("bits", [range(9), range(55, 64), range(0, 64, 7)], ids=str)
+def test_a_deep_tree_over_few_differing_bits_loses_no_pair(bits, distance):
+    dice = random.Random(distance)
+    drawn = [sum(dice.getrandbits(1) << bit for bit in bits) for _ in range(300)]
+    points = np.unique(np.array(drawn, np.uint64))
+    tree = VantageTree(points, leaf_size=1)
+    found = np.concatenate(list(tree.neighbours(points, distance)), axis=1).T
+    close = np.argwhere(np.bitwise_count(points[:, None] ^ points) <= distance)
+    assert sorted(found.tolist()) == close.tolist()
+
+
+def test_the_leaves_that_a_query_reaches_are_bounded_by_the_square_of_the_depth():
+    points = np.random.default_rng(0).integers(2**64, size=2**17, dtype=np.uint64)
+    tree = VantageTree(points, leaf_size=8)
+    visits = sum(len(asking) for _, asking in tree.reach(points[:200], distance=2))
+    assert visits / 200 < np.log2(len(tree.leaves)) ** 2 / 3
+
+
 def test_components_reach_across_the_boundaries_of_many_small_shards(spark):
     points = clustered_points().view(np.int64).tolist()
     distinct = checkpoint(from_records(spark, [(point,) for point in points], "fingerprint bigint"))
