@@ -87,19 +87,26 @@ def _covered(spans: Iterable[tuple[int, int]], lines: int) -> np.ndarray:
 def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
     """Which lines lie in menus, headers, footers, sidebars, notices, adverts, forms or comments."""
     text = bounds_of([len(line.text) for line in lines])
+    is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
+    headings = bounds_of(is_heading)
     headlines = bounds_of([line.block.tag == "h1" for line in lines])
+    titled = [line.block.article for line in lines if line.block.tag == "h1" and line.block.article]
+    mains = [block for block in blocks if block.tag == "main" and block.first < block.end]
+    article = max(titled + mains, key=lambda each: text[each.end] - text[each.first], default=None)
 
     def wraps_page(block: Element) -> bool:
-        """A class such as "has-sidebar" may stand on the element that holds the article."""
-        has_headline = headlines[block.end] > headlines[block.first]
-        return has_headline and 2 * (text[block.end] - text[block.first]) > text[-1]
+        """A form, or a class such as "sidebar-layout", may stand around the article."""
+        if article and block.first <= article.first and article.end <= block.end:
+            return True
+        titles = headings if block.tag == "form" and not headlines[-1] else headlines
+        has_title = titles[block.end] > titles[block.first]
+        return has_title and 2 * (text[block.end] - text[block.first]) > text[-1]
 
     marked, article_headers = [], []
     for block in blocks:
         if block.is_furniture or (block.seems_furniture and not wraps_page(block)):
             spans = article_headers if block.is_header and block.article else marked
             spans.append((block.first, block.end))
-    is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
     return _covered(marked, len(lines)) | (_covered(article_headers, len(lines)) & ~is_heading)
 
 

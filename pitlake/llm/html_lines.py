@@ -30,14 +30,17 @@ _CLOSES = {
     "a": {"a"},
 }
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = frozenset(
+# Words in a class, id or role that mark adverts, and page furniture in general.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
     header masthead banner footer contentinfo copyright sidebar aside complementary widget related
     recommended share sharing social notice alert cookie cookies consent gdpr popup modal dialog
-    newsletter subscribe signup login search ad ads advert adverts advertisement advertising promo
-    sponsor sponsored comment comments reply replies""".split()
+    newsletter subscribe signup login search sponsor sponsored comment comments reply
+    replies""".split()
 )
+# Names such as "has-sidebar" or "tag-social" say what an element has or is about, not what it is.
+_DESCRIBING_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FEED_CHARS = 65_536
@@ -49,8 +52,8 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
         self.tag, self.parent = tag, parent
         self.first = self.end = 0
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        named = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        named = _furniture_words(tag, attributes) if attributes else frozenset()
+        self.is_block = tag in _BLOCKS or ("-" in tag and bool(named))
         self.is_furniture = tag in _FURNITURE
         self.seems_furniture = tag == "form" or (bool(named) and tag not in ("html", "body"))
         self.is_header = tag == "header" or named == {"header"}
@@ -58,12 +61,20 @@ class Element:
             (parent and parent.unseen)
             or tag in _UNSEEN
             or "hidden" in attributes
+            or (not self.is_block and named & _ADVERT_WORDS)
             or _HIDING_STYLE.search(attributes.get("style") or "")
         )
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
         self.article = self if tag in ("article", "main") else parent and parent.article
-        self.block = self if tag in _BLOCKS else parent.block
-        self.container = self if tag in _BLOCKS and tag not in PROSE else parent.container
+        self.block = self if self.is_block else parent.block
+        self.container = self if self.is_block and tag not in PROSE else parent.container
+
+
+def _furniture_words(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The furniture words in an element's names. A heading's id only repeats its text."""
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _DESCRIBING_NAME.sub("", " ".join(attributes.get(key) or "" for key in keys))
+    return _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
 
 
 class Line:
@@ -94,10 +105,12 @@ class _LineReader(HTMLParser):
         if tag in _VOID:
             return
         element = Element(tag, dict(attrs), self._open[-1])
+        if element.is_block and not element.unseen:
+            self._end_line()
         element.first = len(self.lines)
         self._open.append(element)
         self._open_tags[tag] += 1
-        if tag in _BLOCKS:
+        if element.is_block:
             self.blocks.append(element)
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,7 +138,7 @@ class _LineReader(HTMLParser):
                 pass
 
     def _pop(self) -> Element:
-        if self._open[-1].tag in _BLOCKS and not self._open[-1].unseen:
+        if self._open[-1].is_block and not self._open[-1].unseen:
             self._end_line()
         element = self._open.pop()
         element.end = len(self.lines)

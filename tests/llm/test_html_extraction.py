@@ -17,6 +17,8 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><h2>Part</h2><p>{SECOND}</p><ul><li>Yes<li>
 TEXT = f"Title\n{FIRST}\nPart\n{SECOND}\nYes\nNo\nEnd."
 LINKS = "".join(f'<div><a href="/{n}">Section {n}</a></div>' for n in range(8))
 SCRAPS = "<div><span><b>Today</b></span> <span><i>12°</i></span></div>" * 4
+LOW_TITLE = BODY.replace("h1>", "h2>")
+COMMENTS = f'<div id="comments"><h2>Comments</h2>{f"<p>{NOISE}</p>" * 5}</div>'
 
 PAGES = {
     "semantic": f"""<title>Site</title><script>let a = "<p>x</p>";</script><style>p {{}}</style>
@@ -31,6 +33,14 @@ PAGES = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}{SCRAPS}</table>",
     "flat": f"<body>{SCRAPS}{LINKS}{BODY}{LINKS}{SCRAPS}</body>",
     "in_a_form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
+    "in_a_form_with_low_title": f"<form><div>{LOW_TITLE}</div></form>",
+    "named_article": f'<article class="post comments-open">{BODY}</article>{COMMENTS}',
+    "named_wrapper": f'<div class="sidebar-layout"><main>{LOW_TITLE}</main></div>{COMMENTS}',
+    "described": f'<div class="post tag-social with-sidebar">{LOW_TITLE}</div>{COMMENTS}',
+    "inline_adverts": f'<article>{BODY}<span class="ad">Buy</span><ins id="ad-2">Buy</ins>',
+    "custom_element": f'<article>{BODY}<x-box class="comments"><p>{NOISE}</p></x-box></article>',
+    "heading_anchor": "<article>" + BODY.replace("<h2>", '<h2 id="related-work">'),
+    "titled_advert": f'<article class="promo"><h1>Buy</h1></article><article>{BODY}</article>',
     "own_header": "<article><header><h1>Title</h1><p>By Ann</p></header>" + BODY[14:],
     "damaged": f"</div></p><![odd]><article><b>{BODY}<!-- note --></i><a hre",
 }
