@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.files import Files
+from pitlake.files import Files, fresh_folder
 from pitlake.llm.corpus import read_table
 from pitlake.llm.decontamination import drop_contaminated
 from pitlake.llm.exact_dedup import drop_exact_copies
@@ -70,3 +70,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if earlier:
             Files(spark, earlier).discard(earlier)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage's result in ``<output>/<stage name>``.
+
+    A result gets that name only when it is complete, and a stage that has one is skipped. After a
+    failure, the same call therefore carries on where the last one stopped. Other input needs
+    another ``output``.
+    """
+    files = Files(spark, output)
+    output = files.absolute(output)
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        finished = f"{output}/{name}"
+        if not files.exists(finished):
+            draft = fresh_folder(output, "_draft_")
+            try:
+                with scratch_scope(spark):
+                    stage(spark, docs, sf_dir).write.parquet(draft)
+                files.move(draft, finished)
+            finally:
+                files.discard(draft)
+        docs = spark.read.parquet(finished)
+    return docs

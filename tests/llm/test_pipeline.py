@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from pitlake.scratch import shared_folder
 from tests.llm.corpora import INSULTS, ITEMS, prose, with_word, write_corpus
@@ -43,5 +45,26 @@ def test_odd_rows_pass_through_every_stage_with_their_columns(spark, odd_corpus,
     assert firsts.count() == docs.count() == docs.select("text").distinct().count() > 20
 
 
+def test_a_failed_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, documents=[(n, prose(n, 5)) for n in range(6)])
+    output, started = tmp_path / "output", []
+
+    def use_stages(**conditions):
+        def stage(name):
+            return lambda spark, docs, _: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+
+    use_stages(even="doc_id % 2 = 0", late="assert_true(doc_id < 4, 'gave up') IS NULL")
+    with pytest.raises(Exception, match="gave up"):
+        corpus_pipeline.run_into(spark, folder, str(output))
+    assert [path.name for path in output.iterdir()] == ["even"]
+
+    use_stages(even="doc_id % 2 = 0", late="doc_id > 0")
+    kept = corpus_pipeline.run_into(spark, folder, str(output))
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 4]
+    assert started == ["even", "late", "late"]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
