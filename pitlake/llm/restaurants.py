@@ -14,12 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pitlake.llm.arrays import groups_of
-
-# A dish's customers are seated in sittings of this many, which share its rate but no table. A sweep
-# then costs no more for a word that fills a third of the corpus than for one seen this often.
-SITTING = 64
-_DISHES_AT_ONCE = 16_384
+from pitlake.llm.table_counts import table_odds
 
 
 @dataclass(frozen=True)
@@ -42,22 +37,11 @@ class Restaurants:
         self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator
     ) -> np.ndarray:
         """Draw each dish's number of tables; ``rates`` includes its probability in the parent."""
-        stirling = self._log_stirling_numbers()
-        tables = np.minimum(customers, 1)
-        full, rest = np.divmod(customers, SITTING)
-        tables[customers > 1] = rest[customers > 1] == 1
-        sittings = [(size, dishes, np.ones_like(dishes)) for size, dishes in groups_of(rest)]
-        sittings.append((SITTING, np.flatnonzero(full), full[full > 0]))
-        for size, dishes, repeats in (sitting for sitting in sittings if sitting[0] > 1):
-            choices = np.arange(1, size + 1)
-            for start in range(0, len(dishes), _DISHES_AT_ONCE):
-                part = slice(start, start + _DISHES_AT_ONCE)
-                some = dishes[part]
-                share = np.maximum(rates[some] * size / customers[some], np.finfo(float).tiny)
-                odds = stirling[size, choices] + np.log(share)[:, None] * choices
-                odds = np.exp(odds - odds.max(axis=1, keepdims=True))
-                drawn = random.multinomial(repeats[part], odds / odds.sum(axis=1, keepdims=True))
-                tables[some] += drawn @ choices
+        tables, draws = np.minimum(customers, 1), random.random(len(customers))
+        for dishes, fewest, odds in table_odds(customers, rates, self.discount):
+            sums = np.cumsum(odds, axis=1)
+            passed = sums[:, :-1] <= draws[dishes, None] * sums[:, -1:]
+            tables[dishes] = fewest + passed.sum(axis=1)
         return tables
 
     def weight(
@@ -66,13 +50,3 @@ class Restaurants:
         """A dish's predictive probability times the strength plus the restaurant's customers."""
         unseated = self.strength + self.discount * all_tables
         return customers - self.discount * tables + unseated * parent
-
-    def _log_stirling_numbers(self) -> np.ndarray:
-        numbers = np.full((SITTING + 1, SITTING + 1), -np.inf)
-        numbers[1, 1] = 0.0
-        for seated in range(1, SITTING):
-            tables = np.arange(1, seated + 1)
-            joining = numbers[seated, tables] + np.log(seated - self.discount * tables)
-            numbers[seated + 1, tables] = np.logaddexp(joining, numbers[seated, tables - 1])
-            numbers[seated + 1, seated + 1] = 0.0
-        return numbers

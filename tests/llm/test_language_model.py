@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.language_model import score_documents
 from pitlake.llm.parcels import Post
-from pitlake.llm.restaurants import SITTING, Restaurants
+from pitlake.llm.restaurants import Restaurants
+from pitlake.llm.table_counts import table_odds
 from tests.llm.corpora import ODD_ROWS, documents, folded
 from tests.support import rows
 
@@ -37,11 +38,59 @@ def test_table_counts_are_drawn_as_often_as_their_seatings_are_likely():
     assert np.bincount(drawn) / len(drawn) == pytest.approx(expected / expected.sum(), abs=0.005)
 
 
-def test_a_dish_of_any_size_has_between_one_table_per_sitting_and_one_per_customer():
-    customers = np.array([0, 1, 2, SITTING, SITTING + 1, SITTING + 2, 10**12])
+def log_seatings(customers, discount):
+    """The summed weights of all seatings at 1, 2, ... tables, built up customer by customer."""
+    weights = np.zeros(1)
+    for seated in range(1, customers):
+        joining = weights + np.log(seated - discount * np.arange(1, seated + 1))
+        weights = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, weights))
+    return weights
+
+
+def chances_of(log_weights, rate):
+    odds = log_weights + np.log(rate) * np.arange(len(log_weights))
+    odds = np.exp(odds - odds.max())
+    return odds / odds.sum()
+
+
+def assert_odds(log_weights, discount, rates, tolerance):
+    customers = len(log_weights)
+    found = np.zeros((len(rates), customers))
+    for dishes, fewest, odds in table_odds(np.full(len(rates), customers), rates, discount):
+        found[dishes, fewest - 1 : fewest - 1 + odds.shape[1]] = odds / odds.sum(axis=1)[:, None]
+    for rate, chances in zip(rates, found, strict=True):
+        assert np.abs(chances - chances_of(log_weights, rate)).sum() < tolerance
+
+
+@pytest.mark.parametrize(("customers", "rate"), [(65, 1), (500, 20), (5_000, 0.01), (5_000, 300)])
+def test_a_large_dish_is_seated_as_a_whole(customers, rate):
+    dishes = np.full(4_000, customers), np.full(4_000, rate, float)
+    drawn = Restaurants(0.6, 1.0).seat(*dishes, np.random.default_rng(0))
+    shares = np.bincount(drawn - 1, minlength=customers) / len(drawn)
+    expected = chances_of(log_seatings(customers, 0.6), rate)
+    assert np.abs(np.cumsum(shares - expected)).max() < 0.03
+
+
+@pytest.mark.parametrize("customers", [300, 1_025, 4_000])
+@pytest.mark.parametrize("discount", [1e-6, 0.1, 0.5, 0.8, 0.97, 1 - 1e-5])
+def test_table_odds_equal_those_of_all_seatings(customers, discount):
+    rates = np.append(np.logspace(-9, 12, 64), customers * np.linspace(0.5, 1.2, 15))
+    assert_odds(log_seatings(customers, discount), discount, rates, 1e-7)
+
+
+def test_table_odds_of_a_million_customers_equal_the_closed_form_for_a_discount_of_a_half():
+    customers = 10**6
+    tables = np.arange(1, customers)
+    # S(c, t) = (2c - t - 1)! / ((t - 1)! (c - t)! 4 ** (c - t))
+    ratios = 4 * (customers - tables) / (tables * (2 * customers - tables - 1))
+    assert_odds(np.cumsum(np.append(0, np.log(ratios))), 0.5, np.logspace(-3, 9, 7), 1e-6)
+
+
+def test_a_dish_of_any_size_has_between_one_table_and_one_per_customer():
+    customers = np.array([0, 1, 2, 64, 65, 66, 5_000, 10**12])
     seat, dice = Restaurants(0.5, 1.0).seat, np.random.default_rng(0)
-    assert seat(customers, np.zeros(7), dice).tolist() == (-(-customers // SITTING)).tolist()
-    assert seat(customers, np.full(7, 1e30), dice).tolist() == customers.tolist()
+    assert seat(customers, np.zeros(8), dice).tolist() == np.minimum(customers, 1).tolist()
+    assert seat(customers, np.full(8, 1e30), dice).tolist() == customers.tolist()
 
 
 def test_odd_rows_get_the_counts_and_base_scores_of_plain_python(odd_documents):
