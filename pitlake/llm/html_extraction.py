@@ -8,6 +8,7 @@ that an article keeps its headline and its short paragraphs.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 import numpy as np
@@ -20,8 +21,18 @@ from pitlake.llm.html_lines import HEADINGS, PROSE, Element, Line, read_lines
 
 SMOOTHING_LINES = 1.0
 MAX_LINKED_SHARE = 0.5
-# An element with the headline and this share of the dense text is taken for the article.
+# An element with the headline and this share of the dense text is taken to open the article.
 MIN_ARTICLE_SHARE = 0.4
+MAX_LABEL_CHARS = 60
+
+_SENTENCE_END = re.compile(r"[.!?…。][\"'”’»)]*$")
+_ATTRIBUTION = re.compile(r"^posted (by|on)\b|\b(says:|wrote:|ago)$", re.IGNORECASE)
+_CLOSING_TITLE = re.compile(
+    r"(\d+ |readers?'? |user |(leave|add|post) an? )?(comments?|repl(y|ies))[\W\d]*"
+    r"|\d+ responses?|related (articles|posts|stories)",
+    re.IGNORECASE,
+)
+_NOTICE = re.compile(r"©|copyright (©|\(c\)|\d{4})|(we use|this \w+ uses) cookies", re.IGNORECASE)
 
 
 def main_text(html: Column, smoothing: float = SMOOTHING_LINES) -> Column:
@@ -57,7 +68,11 @@ def page_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     density = gaussian_smooth(np.log1p(ratios), smoothing)
     threshold = min(cluster_threshold(density), density[own_text > 0].max())
     dense = np.flatnonzero((density >= threshold) & (own_text > 0))
-    chosen = np.flatnonzero(_regions(lines, _with_headline(lines, dense, own_text), candidate))
+    headlines = [at for at in np.flatnonzero(own_text) if lines[at].block.tag == "h1"]
+    apart = _set_apart(lines, blocks, candidate, headlines[0] if len(headlines) == 1 else dense[0])
+    if len(headlines) == 1:
+        dense = _with_headline(lines[headlines[0]], dense, own_text, apart)
+    chosen = np.flatnonzero(_regions(lines, dense, candidate, apart))
     return "\n".join(lines[at].text for at in chosen if not _is_link_row(lines[at]))
 
 
@@ -110,24 +125,60 @@ def _furniture(lines: Sequence[Line], blocks: Sequence[Element]) -> np.ndarray:
     return _covered(marked, len(lines)) | (_covered(article_headers, len(lines)) & ~is_heading)
 
 
-def _with_headline(lines: Sequence[Line], dense: np.ndarray, own_text: np.ndarray) -> np.ndarray:
-    """The dense lines that belong with the page's only headline, or all if it has none or several.
+def _set_apart(
+    lines: Sequence[Line], blocks: Sequence[Element], candidate: np.ndarray, opening: int
+) -> np.ndarray:
+    """Which lines cannot continue the article that starts at the line ``opening``.
 
-    This sets aside comments and notices that are dense but bear no telling name.
+    They precede it, belong to another article, or show the signs of comments or notices that bear
+    no telling name: a byline at the head of an element, a title such as "3 replies", legal wording.
     """
-    headlines = [at for at in np.flatnonzero(own_text) if lines[at].block.tag == "h1"]
-    holder = lines[headlines[0]].block.parent if len(headlines) == 1 else None
-    text = bounds_of(own_text[dense])
+    spans = [(0, opening)]
+    for block in blocks:
+        if opening < block.first < block.end:
+            signed = candidate[block.first] and _is_byline(lines[block.first])
+            if signed or block.tag == "article":
+                spans.append((block.first, block.end))
+    for at in range(opening + 1, len(lines)):
+        text, holder = lines[at].text, lines[at].block.container
+        if _NOTICE.match(text):
+            spans.append((at, holder.end if holder.first == at else at + 1))
+        elif candidate[at] and not lines[at].linked and _CLOSING_TITLE.fullmatch(text):
+            while holder.parent and holder.end == at + 1:
+                holder = holder.parent
+            spans.append((at, holder.end))
+    return _covered(spans, len(lines))
+
+
+def _is_byline(line: Line) -> bool:
+    """Whether a line is a short label, such as a name or a date, and not running text."""
+    if len(line.text) > MAX_LABEL_CHARS or _SENTENCE_END.search(line.text):
+        return False
+    is_bare = line.block.tag not in PROSE and line.block.tag not in ("td", "th")
+    return is_bare or _is_link_row(line) or bool(_ATTRIBUTION.search(line.text))
+
+
+def _with_headline(
+    headline: Line, dense: np.ndarray, own_text: np.ndarray, apart: np.ndarray
+) -> np.ndarray:
+    """The dense lines in the headline's element, and all later ones that are not set ``apart``.
+
+    An ``article`` or ``main`` element says itself where the article ends.
+    """
+    holder, text = headline.block.parent, bounds_of(own_text[dense])
     while holder:
         first, end = np.searchsorted(dense, [holder.first, holder.end])
         enough = 1 if holder.tag == "article" else MIN_ARTICLE_SHARE * text[-1]
         if text[end] - text[first] >= enough:
-            return dense[first:end]
+            own, later = dense[first:end], dense[end:]
+            return own if holder.article else np.append(own, later[~apart[later]])
         holder = holder.parent
     return dense
 
 
-def _regions(lines: Sequence[Line], dense: np.ndarray, candidate: np.ndarray) -> np.ndarray:
+def _regions(
+    lines: Sequence[Line], dense: np.ndarray, candidate: np.ndarray, apart: np.ndarray
+) -> np.ndarray:
     """Which lines share an article or container with a dense line, or continue such a region."""
 
     def region(at: int) -> tuple[int, int]:
@@ -142,9 +193,11 @@ def _regions(lines: Sequence[Line], dense: np.ndarray, candidate: np.ndarray) ->
             return True
         if block.container is other.container:
             return block.tag in PROSE
+        if block.container.tag == "div" and (apart[at] or block.tag not in PROSE):
+            return False
         parent = block.container.parent
         siblings = parent is other.container.parent and block.container.tag == other.container.tag
-        return siblings and parent.tag not in ("html", "body") and block.container.tag != "div"
+        return siblings and parent.tag not in ("html", "body")
 
     inside = _covered(map(region, dense), len(lines))
     forwards = [(at, at - 1) for at in range(1, len(lines))]

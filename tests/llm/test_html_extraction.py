@@ -51,6 +51,32 @@ def test_the_whole_article_is_kept_and_nothing_else(page):
     assert page_text(page) == TEXT
 
 
+OPENING, SEQUEL = f"<div><h1>Title</h1><p>{FIRST}</p></div>", f"<div><p>{SECOND}</p></div>"
+REMARK = prose(4, 25)
+SPLIT_PAGES = {
+    "siblings": f"<div>{OPENING}{SEQUEL}</div>",
+    "in_the_body": f"<body>{OPENING}{SEQUEL}</body>",
+    "wrapped": f"<div><div>{OPENING}</div><div>{SEQUEL}</div></div>",
+    "around_an_advert": f'<div>{OPENING}<div class="ad">{NOISE}</div>{SEQUEL}</div>',
+    "around_links": f"<div>{OPENING}<div>{LINKS}</div>{SEQUEL}</div>",
+    "signed_comment": f"<div>{OPENING}{SEQUEL}<div><b>Ann</b><p>{REMARK}</p></div></div>",
+    "quoted_comment": f"<div>{OPENING}{SEQUEL}<div><p>Ann says:</p><p>{REMARK}</p></div></div>",
+    "titled_comments": f"<div>{OPENING}{SEQUEL}<h2>3 replies</h2><div><p>{REMARK}</p></div></div>",
+    "notice_before": f"<div><div><p>{REMARK}</p></div>{OPENING}{SEQUEL}</div>",
+    "notice_after": f"<div>{OPENING}{SEQUEL}<div><p>© {REMARK}</p></div></div>",
+}
+
+
+@pytest.mark.parametrize("page", SPLIT_PAGES.values(), ids=SPLIT_PAGES)
+def test_a_body_split_over_divs_is_kept_whole(page):
+    assert page_text(page) == f"Title\n{FIRST}\n{SECOND}"
+
+
+def test_short_paragraphs_in_divs_of_their_own_continue_the_article():
+    page = f"<div>{OPENING}{'<div><p>No.</p></div>' * 5}{SCRAPS}</div>"
+    assert page_text(page) == f"Title\n{FIRST}" + "\nNo." * 5
+
+
 def test_references_are_decoded_and_white_space_is_collapsed():
     page = '<article><p> Fish &amp;\n\t<a href="/c">ch</a>ips&#33; &lt;b&gt;</p><p>a<br>b</p>'
     assert page_text(page) == "Fish & chips! <b>\na\nb"
