@@ -24,6 +24,7 @@ from pitlake.llm.arrays import bounds_of, flat_bytes, owners_of, portions, range
 # The letters that a subsequence may skip, by its length. Short ones with gaps match too many words.
 SKIPPED_BY_LENGTH = {4: 0, 6: 2}
 MAX_SKIPPED = max(SKIPPED_BY_LENGTH.values())
+MAX_SPAN = max(length + skipped for length, skipped in SKIPPED_BY_LENGTH.items())
 DECAY = 0.7
 FEATURE_BITS = 22
 FEATURES = 1 << FEATURE_BITS
@@ -120,11 +121,16 @@ def telling_odds(words: pa.Array, positive: np.ndarray, negative: np.ndarray) ->
     return highest
 
 
+def plain_letters(lines: str) -> str:
+    """The letters that the kernel reads in a word, or in several on lines of their own."""
+    return _DRAWN_OUT.sub(r"\1", _NO_LETTER.sub("", normalize("NFKC", lines).lower()))
+
+
 def _marked_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of each word's letters between ``^`` and ``$``, and the words' bounds."""
     data, bounds = flat_bytes(words)
     lines = np.insert(data, bounds[1:], ord("\n")).tobytes().decode(errors="replace")
-    plain = _DRAWN_OUT.sub(r"\1", _NO_LETTER.sub("", normalize("NFKC", lines).lower()))
+    plain = plain_letters(lines)
     marked = np.frombuffer(("^" + plain.replace("\n", "$^")).encode("utf-32-le"), np.uint32)
     return marked[:-1], np.flatnonzero(marked == ord("^"))
 

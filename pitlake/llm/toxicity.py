@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement, cycle, islice, pairwise
+from itertools import combinations_with_replacement, cycle, islice, pairwise, zip_longest
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +23,14 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.arrays import byte_strings, flat_bytes, owners_of, ranges, run_starts
 from pitlake.llm.corpus import texts, whole_text
-from pitlake.llm.string_kernel import MAX_SKIPPED, kernel_matrix, kernel_sums, telling_odds
+from pitlake.llm.string_kernel import (
+    MAX_SKIPPED,
+    MAX_SPAN,
+    kernel_matrix,
+    kernel_sums,
+    plain_letters,
+    telling_odds,
+)
 from pitlake.llm.training import (
     MAX_ROWS_PER_CLASS,
     MAX_SAMPLE_BYTES,
@@ -45,6 +53,8 @@ _DOUBTFUL_SHARE = 0.15
 # Words with this much of the typical culprit's log odds are also learned in disguise.
 _PLAIN_SHARE = 0.8
 _DISGUISE_WEIGHT = 20.0
+# Many disguises share this weight, so that they do not outvote the clean sentences.
+_ALL_DISGUISES_WEIGHT = 1024 * _DISGUISE_WEIGHT
 # Landmarks and examples are disguised with different rare letters, so only the gap can be learned.
 _LANDMARK_LETTER, _EXAMPLE_LETTER = "ᚠᚢ"
 _SENTENCE_ENDS = b".!?"
@@ -203,20 +213,25 @@ def _fit_machine(sentences: Sentences, text_is_toxic: np.ndarray, landmark_count
     bar, typical = np.quantile(suspicion[worst], [_DOUBTFUL_SHARE, 0.5])
     blamed = np.flatnonzero(suspect & (suspicion >= bar))[:_EXAMPLES_PER_ROUND]
     plain = np.flatnonzero(association >= _PLAIN_SHARE * typical)
-    insults = vocabulary.take(plain[np.argsort(-np.bincount(sentences.words)[plain], stable=True)])
+    by_count = plain[np.argsort(-np.bincount(sentences.words)[plain], stable=True)]
+    insults = [word.decode(errors="replace") for word in vocabulary.take(by_count).to_pylist()]
 
-    gapped = pa.array(_disguises(insults, _LANDMARK_LETTER, landmark_count // 3), vocabulary.type)
-    whole = _choose_landmarks(vocabulary, clean_words, association, landmark_count - len(gapped))
+    share = landmark_count // 3
+    gapped = pa.array(_gapped_landmarks(insults, share), vocabulary.type)
+    rest = landmark_count - min(share, len(gapped))
+    whole = _choose_landmarks(vocabulary, clean_words, association, rest)
     landmarks = pa.concat_arrays([whole, gapped])
     spectrum, axes = np.linalg.eigh(kernel_matrix(landmarks, landmarks).astype(float))
     whitening = axes[:, spectrum > 1e-3] / np.sqrt(spectrum[spectrum > 1e-3])
     embed = partial(_embed, landmarks=landmarks, whitening=whitening)
 
     fillers = vocabulary.take(clean_words[:_EXAMPLES_PER_ROUND])
-    disguised = _in_company(_disguises(insults, _EXAMPLE_LETTER, _ROWS_AT_ONCE), fillers)
+    ways = [way for word in insults for way in _disguises(word, _EXAMPLE_LETTER)]
+    disguised = _in_company(ways, fillers)
     examples = [Examples(rows, 1) for rows in embed(sentences, np.union1d(worst, blamed))]
     in_disguise = embed(disguised, np.arange(disguised.text_bounds[-1]))
-    examples += [Examples(rows, 1, _DISGUISE_WEIGHT) for rows in in_disguise]
+    weight = min(_DISGUISE_WEIGHT, _ALL_DISGUISES_WEIGHT / max(1, disguised.text_bounds[-1]))
+    examples += [Examples(rows, 1, weight) for rows in in_disguise]
 
     # Each round adds the clean sentences that look worst so far.
     unused = np.flatnonzero(~suspect)
@@ -239,16 +254,32 @@ def _association(sentences: Sentences, text_is_toxic: np.ndarray) -> np.ndarray:
     return telling_odds(sentences.vocabulary, toxic, clean) + np.log((toxic + 1) / (clean + 1)) / 2
 
 
-def _disguises(words: pa.Array, letter: str, count: int) -> list[bytes]:
-    """The first ``count`` ways to slip up to ``MAX_SKIPPED`` letters into one of the words."""
-    spelled = [word.decode(errors="replace") for word in words.to_pylist()]
-    ways = (
-        letter.join(word[start:end] for start, end in pairwise((0, *cuts, None)))
-        for word in spelled
-        for letters in range(1, MAX_SKIPPED + 1)
-        for cuts in combinations_with_replacement(range(1, len(word)), letters)
+def _disguises(word: str, letter: str) -> list[bytes]:
+    """The ways to slip up to ``MAX_SKIPPED`` letters into a word.
+
+    No subsequence spans places more than ``MAX_SPAN`` apart, so these are learned one at a time.
+    """
+    gaps = (
+        (0, first, *later, None)
+        for more in range(MAX_SKIPPED)
+        for first in range(1, len(word))
+        for later in combinations_with_replacement(range(first, len(word))[: MAX_SPAN + 1], more)
     )
-    return [way.encode() for way in islice(ways, count)]
+    return [letter.join(word[start:end] for start, end in pairwise(cuts)).encode() for cuts in gaps]
+
+
+def _gapped_landmarks(insults: list[str], count: int) -> list[bytes]:
+    """Deal ``count`` disguises to the insults in turn, or one each if that makes more.
+
+    An insult's single gaps come first, in an order that spreads them over the word.
+    """
+    hands = []
+    for word in dict.fromkeys(map(plain_letters, insults)):
+        ways = _disguises(word, _LANDMARK_LETTER)
+        Random(word).shuffle(ways)
+        hands.append(sorted(ways, key=len))
+    dealt = (way for turn in zip_longest(*hands) for way in turn if way)
+    return list(islice(dealt, max(count, len(hands))))
 
 
 def _in_company(words: list[bytes], fillers: pa.Array) -> Sentences:

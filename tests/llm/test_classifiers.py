@@ -59,6 +59,23 @@ def test_two_letters_slipped_in_anywhere_leave_an_insult_on_the_toxic_side(toxic
     assert (toxicity_model.predict(pa.array(texts)) >= 0.5).mean() >= 0.95
 
 
+def test_rare_insults_among_many_are_also_learned_in_disguise(spark):
+    dice = np.random.default_rng(0)
+    # Random letters stand in for insults; they are made up for this test.
+    insults = ["".join(dice.permutation(list("abcdefghiklmnoprstuvw"))[:9]) for _ in range(40)]
+    used = insults * 10 + insults[:20] * 2
+    sentences = [with_word(prose(n, 12), word, n) for n, word in enumerate(used)]
+    sentences += [prose(f"clean {n}", 12) for n in range(600)]
+    marks = [(n, int(n < len(used))) for n in range(len(sentences))]
+    model = fit_toxicity(documents(spark, list(enumerate(sentences))), labels(spark, marks))
+
+    landmarks = [word.decode() for word in model.machine.landmarks.to_pylist()]
+    assert {word.replace("ᚠ", "") for word in landmarks if "ᚠ" in word} >= set(insults)
+    for word in insults:
+        disguised = pa.array(f"{word[:at]}q{word[at:]}" for at in range(1, len(word)))
+        assert (model.predict(disguised) >= 0.5).all()
+
+
 def test_unseen_clean_texts_stay_clean(toxicity_model):
     texts = pa.array(prose(f"new {n}", 200) for n in range(200))
     assert (toxicity_model.predict(texts) < 0.5).all()
