@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitlake.llm.arrays import groups_of, scrambled
+from pitlake.llm.arrays import groups_of, release_memory, scrambled
 from pitlake.llm.compact import pack, unpack
 
 FAN_OUT = 256
@@ -75,7 +75,9 @@ class Post:
         """
 
         def run(received: pa.Table) -> pa.Table:
-            return step(Mailbox(self, received["address"][0].as_py(), received.cast(_COLUMNS)))
+            made = step(Mailbox(self, received["address"][0].as_py(), received.cast(_COLUMNS)))
+            release_memory()
+            return made
 
         def run_on_both(own: pa.Table, other: pa.Table) -> pa.Table:
             return run(pa.concat_tables(side.cast(_COLUMNS) for side in (own, other) if len(side)))

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import ExitStack
 from itertools import pairwise
 from math import log10
 
@@ -9,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitlake.llm import language_model
 from pitlake.llm.language_model import score_documents
 from pitlake.llm.parcels import Post
 from pitlake.llm.restaurants import Restaurants
 from pitlake.llm.table_counts import table_odds
 from tests.llm.corpora import ODD_ROWS, documents, folded
-from tests.support import rows
+from tests.support import plan, rows
 
 
 def tokens(text):
@@ -158,3 +160,14 @@ def test_no_sender_or_relay_of_a_huge_corpus_makes_many_parcels():
 def test_without_training_rows_every_text_scores_zero(spark):
     scored = score_documents(documents(spark, [(1, "a b")]), F.lit(False), burn_in=0, samples=1)
     assert (scored.first().score, scored.first().n_known) == (0, 0)
+
+
+def test_held_parcels_take_no_executor_memory_and_are_not_shuffled_again(spark):
+    parcels = spark.range(9).selectExpr("id % 4 AS address", "'words' AS kind", "id AS amount")
+    tables = spark.sql("SHOW TABLES").count()
+    with ExitStack() as cleanup:
+        held, figures = language_model._Store(cleanup).hold(parcels, "words")
+        grouped = plan(held.groupBy("address").count())
+        assert "InMemoryTableScan" not in grouped and "Exchange" not in grouped
+        assert figures["words"] == 36 and rows(held) == rows(parcels)
+    assert spark.sql("SHOW TABLES").count() == tables
