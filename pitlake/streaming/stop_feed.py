@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitlake.files import Files
 from pitlake.functions.times import SECONDS_PER_DAY, clock_seconds, utc_timestamp
-from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.dedup import with_complete_key
 from pitlake.scratch import scratch_folder
 from pitlake.sources.exports import Exports
@@ -132,7 +132,7 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
                 readings = readings.union(waiting)
         found = checkpoint(_stops_with_laps(readings)).frame
         known = matches.read_matching(found.select(*_STOP_READING))
-        matches.append(found.join(known, _STOP_READING, "left_anti"), label)
+        matches.append(found.join(known.hint("merge"), _STOP_READING, "left_anti"), label)
 
     def apply(portion: Portion) -> None:
         portion.write_once(arrived, partial(arrived.append, portion.rows.distinct()))
@@ -143,12 +143,12 @@ def match_stops_to_laps(stops: DataFrame, laps: DataFrame, folder: str) -> DataF
 
 
 def _stops_with_laps(readings: DataFrame) -> DataFrame:
+    """The stops' real size decides the join. Laps compress so well that they look broadcastable."""
     stops = readings.where("feed = 'stops'").withColumnRenamed("milliseconds", "stop_ms")
     laps = readings.where("feed = 'laps'").withColumnRenamed("milliseconds", "lap_ms")
     # Few laps have a stop, so a lap that came in several portions is made single after the join.
     return (
-        stops.select(*_STOP_READING, "lap", "stop_ms")
-        .distinct()
+        lookup(stops.select(*_STOP_READING, "lap", "stop_ms").distinct())
         .join(laps.select(*_LAP_READING, "lap_ms", "position"), _LAP_READING)
         .distinct()
     )

@@ -8,10 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pitlake.cli import main
+from pitlake.operators.checkpoints import checkpoint
+from pitlake.operators.frames import input_bytes
+from pitlake.session import default_settings
 from pitlake.streaming import lap_feed, result_feed, sql, stop_feed
 from pitlake.tables.commits import CommitLog
 from pitlake.tables.versioned import VersionedTable
-from tests.support import add_file, assert_matches_sql, measured, started_together, write_exports
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    measured,
+    plan,
+    started_together,
+    write_exports,
+)
 
 STREAMED = ("raw_results", "raw_pit_stops", "raw_lap_times")
 STATEMENTS = {
@@ -103,3 +113,22 @@ def test_a_late_portion_of_a_batch_shuffles_no_more_than_an_early_one(spark, tmp
         shuffled.append(work["shuffled"])
     assert stored.count() == 2_000
     assert shuffled[-1] <= 1.05 * shuffled[1]
+
+
+def test_laps_are_not_broadcast_because_their_files_are_small(spark):
+    readings = spark.range(40_000).selectExpr(
+        "id DIV 2000 AS race_id",
+        "id DIV 100 % 20 AS driver_id",
+        "int(id DIV 2 % 50) AS lap",
+        "string(lap) AS stop",
+        "DATE '2021-03-21' AS file_date",
+        "90000 AS milliseconds",
+        "1 AS position",
+        "IF(id % 2 = 0, 'laps', 'stops') AS feed",
+    )
+    stored = checkpoint(readings).frame
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": str(2 * input_bytes(stored))}
+    with default_settings(spark, threshold):
+        matches = stop_feed._stops_with_laps(stored)
+        assert "Broadcast" not in plan(matches)
+        assert matches.count() == 20_000
