@@ -394,3 +394,14 @@ class TestATableOfManyFiles:
         assert len(before.items() - data_files(laps.path).items()) == 1
         assert work["read"] < self.ROWS / 4
         assert rows_on_disk(laps).count() == laps.read().count() == self.ROWS - 1
+
+    @pytest.mark.parametrize("rows_per_sieve", [ROWS, ROWS // 3])
+    def test_purging_every_file_shuffles_none_of_its_rows(
+        self, spark, laps, monkeypatch, rows_per_sieve
+    ):
+        monkeypatch.setattr(segments, "ROWS_PER_SIEVE", rows_per_sieve)
+        laps.delete("lap % 7 = 0")
+        with measured(spark) as work:
+            vacuum(laps, timedelta(0))
+        assert work["shuffled"] < self.ROWS / 50
+        assert_rows(rows_on_disk(laps).select("lap"), [(n,) for n in range(self.ROWS) if n % 7])
