@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pitlake.files import Files, fresh_folder
-from pitlake.operators.checkpoints import FIELD_BYTES, fits_broadcast
+from pitlake.operators.checkpoints import FIELD_BYTES, checkpoint, fits_broadcast
 from pitlake.operators.dedup import with_complete_key
 from pitlake.operators.frames import empty, input_bytes, union
 from pitlake.tables.commits import Layout, Segment
@@ -124,6 +124,18 @@ class SegmentStore:
         """The ids that the segments retire, as a join side sized by their recorded counts."""
         return self._retired(segments).hint("broadcast" if self.few_retired(segments) else "merge")
 
+    def retired_rows(self, segments: Sequence[Segment], later: Sequence[Segment]) -> DataFrame:
+        """The rows of the segments that ``later`` ones retire, with their ids. None is shuffled."""
+        stored, columns = self.scan(segments), [*self.columns, *ROW_ID]
+        if self.few_retired(later):
+            return stored.join(self.retired_ids(later), ROW_ID, "left_semi").selectExpr(*columns)
+        worn = stored.where(_among("xxhash64(_file_name)", self._worn_files(segments, later)))
+        found = [
+            checkpoint(rows.where("_is_retired").selectExpr(*columns)).frame
+            for rows in self._sifted(worn, _contents(worn), later)
+        ]
+        return union(found or [stored.selectExpr(*columns).limit(0)])
+
     def repeats(self, segment: Segment, key: Sequence[str]) -> bool:
         """Whether two rows of a segment have the same complete key. Only the key is read."""
         keys = with_complete_key(self.scan([segment]), key)
@@ -147,7 +159,7 @@ class SegmentStore:
         Only the files that hold a retired row are rewritten, and the segments in ``whole``. With
         ``keep_ids``, later versions can still retire the rows that are moved.
         """
-        worn = self._worn_files(segments)
+        worn = self._worn_files(segments, segments)
         names = [segment.name for segment in whole]
         chosen = F.expr(_among("xxhash64(_file_name)", worn))
         if names:
@@ -228,9 +240,9 @@ class SegmentStore:
         stored = self.scan([segment for segment in segments if segment.retired])
         return stored.where("_retired_file IS NOT NULL").select(*RETIRED_ID).toDF(*ROW_ID)
 
-    def _worn_files(self, segments: Sequence[Segment]) -> list[int]:
-        """The hashed names of the files that hold retired rows."""
-        worn = [row[0] for row in self._retired(segments).select("_file").distinct().collect()]
+    def _worn_files(self, segments: Sequence[Segment], later: Sequence[Segment]) -> list[int]:
+        """The hashed names of the segments' files that hold rows which ``later`` ones retire."""
+        worn = [row[0] for row in self._retired(later).select("_file").distinct().collect()]
         if moved := [segment for segment in segments if segment.moved]:
             homes = self.scan(moved).where(_among("_file", worn)).select(F.xxhash64("_file_name"))
             worn += [row[0] for row in homes.distinct().collect()]

@@ -190,8 +190,7 @@ class VersionedTable:
         # A segment only ever loses files, so its first appearance holds all rows replaced since.
         earlier = {s.name: s for commit in commits[-2::-1] for s in commit.segments if s.rows}
         replaced = (
-            store.scan(list(earlier.values()))
-            .join(store.retired_ids(list(written)), ROW_ID, "left_semi")
+            store.retired_rows(list(earlier.values()), list(written))
             .select(*ROW_ID, row)
             .toDF(*RETIRED_ID, "before")
         )

@@ -405,3 +405,14 @@ class TestATableOfManyFiles:
             vacuum(laps, timedelta(0))
         assert work["shuffled"] < self.ROWS / 50
         assert_rows(rows_on_disk(laps).select("lap"), [(n,) for n in range(self.ROWS) if n % 7])
+
+    def test_listing_many_changes_shuffles_only_the_changed_rows(self, spark, laps, monkeypatch):
+        monkeypatch.setattr(segments, "ROWS_PER_SIEVE", self.ROWS // 2)
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            for _ in range(2):
+                laps.update("lap % 101 = 0", {"time": "time + 1"})
+            expected = [(lap, old, old + 1) for lap in range(0, self.ROWS, 101) for old in (0, 1)]
+            with measured(spark) as work:
+                changes = laps.changes(since=0)
+                assert_rows(changes.select("before.lap", "before.time", "after.time"), expected)
+        assert work["shuffled"] < self.ROWS / 10
