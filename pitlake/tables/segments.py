@@ -19,7 +19,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, LongType, StringType, StructField, StructType
 
 from pitlake.files import Files, fresh_folder
 from pitlake.operators.checkpoints import FIELD_BYTES, checkpoint, fits_broadcast
@@ -137,9 +137,21 @@ class SegmentStore:
         return union(found or [stored.selectExpr(*columns).limit(0)])
 
     def repeats(self, segment: Segment, key: Sequence[str]) -> bool:
-        """Whether two rows of a segment have the same complete key. Only the key is read."""
-        keys = with_complete_key(self.scan([segment]), key)
-        return not keys.groupBy(*key).count().where("count > 1").isEmpty()
+        """Whether two rows of a segment have the same complete key. Only the key is read.
+
+        Keys that differ only in the low bits of a number, such as a driver's laps, are shuffled as
+        one word with a bit for each. A repeated key leaves fewer bits than rows.
+        """
+        keys = with_complete_key(self.scan([segment]), key).select(*key)
+        numbers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
+        if not numbers:
+            return not keys.groupBy(*key).count().where("count > 1").isEmpty()
+        order = [*self.layout.partition_by, *self.layout.cluster_by, *numbers]
+        finest = max(numbers, key=order.index)
+        others = [name for name in keys.columns if name != finest]
+        bits = f"bit_count(bit_or(shiftleft(1L, int(`{finest}` & 63))))"
+        words = keys.groupBy(*others, F.expr(f"shiftright(`{finest}`, 6)"))
+        return not words.agg(F.expr(f"count(*) > {bits} AS _repeats")).where("_repeats").isEmpty()
 
     def settled(self, kept: Sequence[Segment], written: Sequence[Segment]) -> tuple[Segment, ...]:
         """The segments of a new version, tidied as far as is needed to keep reading it cheap."""

@@ -416,3 +416,12 @@ class TestATableOfManyFiles:
                 changes = laps.changes(since=0)
                 assert_rows(changes.select("before.lap", "before.time", "after.time"), expected)
         assert work["shuffled"] < self.ROWS / 10
+
+
+def test_neighbouring_keys_are_checked_for_repeats_together(spark, table, frame):
+    distinct = spark.range(-3_000, 3_000).selectExpr("id", "1 AS season", "0 AS points")
+    for extra, repeated in [(2**63 - 1, False), (-(2**63), False), (-1, True), (64, True)]:
+        commit = table.overwrite(distinct.union(frame((extra, 1, 5))))
+        with measured(spark) as work:
+            assert table.store(commit).repeats(commit.segments[0], ["season", "id"]) == repeated
+        assert work["shuffled"] < 200
