@@ -17,12 +17,20 @@ MAX_HOT_KEYS = 10_000
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: Sequence[str], how: str, counted: DataFrame
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: Sequence[str],
+    how: str,
+    counted: DataFrame,
+    told_apart_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """An inner or left join on ``key`` that spreads the facts of each hot key over many tasks.
 
     Keys are counted in ``counted``: the facts, or a cheaper frame with about the same keys. Nothing
     is counted if Spark will broadcast the dimension, as the facts then stay where they are.
+
+    A hot key's facts are dealt by the columns that they are ``told_apart_by``. These must travel
+    through all earlier shuffles even if the result has no use for them, so name few.
     """
     spark = facts.sparkSession
     if facts.isStreaming or fits_broadcast(spark, input_bytes(dimension)):
@@ -40,6 +48,7 @@ def salted_join(
         sized = side.alias("side").join(keys, same_key("side", "hot", key), "left")
         return sized.selectExpr("side.*", f"{salt} AS _salt")
 
-    one = salted(facts, "pmod(xxhash64(side.*), nvl(_salts, 1))")
+    identity = ", ".join(f"side.{column}" for column in told_apart_by)
+    one = salted(facts, f"pmod(xxhash64({identity}), nvl(_salts, 1))")
     every = salted(dimension, "explode(sequence(0, nvl(_salts, 1) - 1))")
     return one.join(every, [*key, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from pitlake.lake import Lake
 from pitlake.operators.skew import salted_join
 from pitlake.plans.ingest import INGESTIONS
 from pitlake.sources.exports import Exports, newest_snapshot
+from pitlake.sources.feeds import ENTRY
 
 # What each dimension adds to a result, after the column that it is looked up by.
 DIMENSIONS = {
@@ -92,7 +93,7 @@ class Star:
             dimension = self.rows(name).selectExpr(*DIMENSIONS[name], *batch, f"true AS has_{name}")
             key = [dimension.columns[0], *batch]
             counted = results if key[0] in results.columns else described
-            described = salted_join(described, dimension, key, how, counted)
+            described = salted_join(described, dimension, key, how, counted, ENTRY)
         return described
 
     def results_with(self, *dimensions: str) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 
 from pitlake.lake import Lake
 from pitlake.plans import ingest
+from pitlake.plans.star import Star
 from pitlake.quality.stored import audit_lake
 from pitlake.sources.exports import Exports
-from tests.support import assert_rows, measured, write_exports
+from tests.support import assert_rows, measured, plan, write_exports
 
 RACES, DRIVERS, DISTANCE = 10, 10, 50
 LAPS = RACES * DRIVERS * DISTANCE
@@ -34,3 +35,10 @@ def test_an_audit_shuffles_each_stored_and_each_sent_lap_once(spark, exports):
     with measured(spark) as work:
         assert_rows(audit_lake(spark, lake.root), sound)
     assert work["shuffled"] < 2.1 * LAPS
+
+
+def test_salting_carries_no_unused_column_through_the_joins(spark, small_exports, as_if_huge):
+    described = Star.of_newest(Exports(spark, small_exports)).results_with("races", "drivers")
+    text = plan(described.select("race_year", "points"))
+    assert "_salt" in text
+    assert "fastest_lap_speed" not in text and "race_name" not in text
