@@ -95,12 +95,14 @@ class Ingestion:
         Rows of erased drivers are left out. An unreadable record raises ``DamagedDelivery``, and
         two different rows for one key ``AmbiguousMerge``; the batch can then be delivered again.
         """
-        rows = self.processed(lake.without_erased(lake.raw.read(self.feed, file_date)), data_source)
+        raw = lake.without_erased(lake.raw.read(self.feed, file_date))
+        rows = self.stamped(raw if self.only_drops_repeats else self.clean(raw), data_source)
         table = lake.table(self.feed.name)
         with reporting_damage():
             if self.key is None:
                 return table.overwrite(rows, batch=str(file_date))
-            return table.upsert(rows, Merge(self.key, update_if=UNLESS_OLDER), batch=str(file_date))
+            how = Merge(self.key, update_if=UNLESS_OLDER, drop_copies=self.only_drops_repeats)
+            return table.upsert(rows, how, batch=str(file_date))
 
 
 CIRCUITS = Ingestion(

@@ -28,6 +28,7 @@ class Merge:
 
     Two source rows must not update the same row, and in an upsert not share a key at all. A caller
     that has just removed duplicate keys can say so with ``unique_source`` and save the check.
+    With ``drop_copies``, source rows that are equal in every column count once.
     """
 
     on: Sequence[str]
@@ -36,6 +37,7 @@ class Merge:
     update_if: str = "true"
     match_nulls: bool = False
     unique_source: bool = False
+    drop_copies: bool = False
 
     def rows_to_write(
         self, source: DataFrame, target: DataFrame, columns: Sequence[str]

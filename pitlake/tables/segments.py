@@ -23,7 +23,7 @@ from pyspark.sql.types import IntegralType, LongType, StringType, StructField, S
 
 from pitlake.files import Files, fresh_folder
 from pitlake.operators.checkpoints import FIELD_BYTES, checkpoint, fits_broadcast
-from pitlake.operators.dedup import with_complete_key
+from pitlake.operators.dedup import keep_first, with_complete_key
 from pitlake.operators.frames import empty, input_bytes, union
 from pitlake.tables.commits import Layout, Segment
 
@@ -96,6 +96,18 @@ class SegmentStore:
             rows = rows.hint("rebalance", *(self.layout.partition_by or order[:1]))
         return self._save(rows.sortWithinPartitions(*order) if order else rows, "count(*)")
 
+    def write_distinct(self, rows: DataFrame, key: Sequence[str]) -> Segment:
+        """``write`` each distinct row once; copies meet in the sort that lays the files out.
+
+        ``key`` all but identifies a row, and so takes the place of a salt.
+        """
+        if not self.layout.cluster_by or input_bytes(rows) <= SINGLE_FILE_INPUT_BYTES:
+            return self.write(rows.distinct())
+        order = list(dict.fromkeys([*self.layout.partition_by, *self.layout.cluster_by, *key]))
+        whole_row = list(dict.fromkeys([*order, *rows.columns]))
+        single = keep_first(rows.repartitionByRange(*order), whole_row, order[0])
+        return self._save(single.sortWithinPartitions(*order).to(self._stored_schema), "count(*)")
+
     def write_removal(self, live: DataFrame) -> Segment:
         """Store the ids of live rows that are to go, and none of their values."""
         ids = live.selectExpr(*self.layout.partition_by, *retiring()).to(self._stored_schema)

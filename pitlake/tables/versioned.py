@@ -245,7 +245,8 @@ class VersionedTable:
         head = self.head
         if head is None:
             store = self._new_store(rows.schema, None)
-            operation, kept, added = "WRITE", (), store.write(rows)
+            added = store.write_distinct(rows, how.on) if how.drop_copies else store.write(rows)
+            operation, kept = "WRITE", ()
         else:
             store = self.store(head)
             operation, kept, added = "MERGE", head.segments, self._write_merge(head, rows, how)
@@ -343,6 +344,8 @@ class VersionedTable:
     def _write_merge(self, head: Commit, source: DataFrame, how: Merge) -> Segment:
         """Of a large table, only the source's ranges are read and only its matches shuffled."""
         store = self.store(head)
+        if how.drop_copies:
+            source = source.distinct()
         with scratch_scope(self.spark):
             narrow = None
             if head.row_count > NARROW_TARGET_ABOVE_ROWS:

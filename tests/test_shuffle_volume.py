@@ -42,3 +42,10 @@ def test_salting_carries_no_unused_column_through_the_joins(spark, small_exports
     text = plan(described.select("race_year", "points"))
     assert "_salt" in text
     assert "fastest_lap_speed" not in text and "race_name" not in text
+
+
+def test_a_first_load_drops_copies_and_lays_out_files_in_one_shuffle(spark, exports, as_if_huge):
+    with measured(spark) as work:
+        assert ingest.ingest_lap_times(spark, exports.folder).count() == LAPS
+    # Landing spreads so small an export over the cores, which is the other shuffle.
+    assert work["shuffled"] < 2.2 * LAPS
