@@ -49,3 +49,15 @@ def test_a_first_load_drops_copies_and_lays_out_files_in_one_shuffle(spark, expo
         assert ingest.ingest_lap_times(spark, exports.folder).count() == LAPS
     # Landing spreads so small an export over the cores, which is the other shuffle.
     assert work["shuffled"] < 2.2 * LAPS
+
+
+def test_finding_hot_keys_does_not_shuffle_the_results(spark, tmp_path, as_if_huge):
+    results = [
+        {"result_id": number, "race_id": number // 50, "driver_id": number % 50, "file_date": DAY}
+        for number in range(2_500)
+    ]
+    star = Star.of_exports(Exports(spark, write_exports(tmp_path, raw_results=results)))
+    with measured(spark) as work:
+        star.results_with("races", "drivers")
+        star.on(DAY).results_with("races")
+    assert 0 < work["shuffled"] < len(results) / 5
