@@ -39,9 +39,9 @@ _RETENTION_SCHEMA = """
 
 def backfill(table: VersionedTable, batches: DataFrame, key: Sequence[str]) -> None:
     """Upsert each batch as a commit dated midnight UTC of its day; skip rows with a null key."""
-    how = Merge(key, unique_source=True)
+    how = Merge(key, unique_source=True, drop_copies=True)
     for file_date in batch_dates(batches):
-        rows = with_complete_key(batches, key).where(F.col("file_date") == file_date).distinct()
+        rows = with_complete_key(batches, key).where(F.col("file_date") == file_date)
         table.upsert(rows, how, batch=str(file_date), at=utc_midnight(file_date))
 
 

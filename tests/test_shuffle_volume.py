@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from pitlake.lake import Lake
-from pitlake.plans import ingest
+from pitlake.plans import ingest, time_travel
 from pitlake.plans.star import Star
 from pitlake.quality.stored import audit_lake
 from pitlake.sources.exports import Exports
@@ -61,3 +61,10 @@ def test_finding_hot_keys_does_not_shuffle_the_results(spark, tmp_path, as_if_hu
         star.results_with("races", "drivers")
         star.on(DAY).results_with("races")
     assert 0 < work["shuffled"] < len(results) / 5
+
+
+def test_the_first_version_of_a_history_is_shuffled_once(spark, exports, as_if_huge):
+    with measured(spark) as work:
+        versions = time_travel.vacuum_lap_history(spark, exports.folder)
+        assert_rows(versions.select("version", "row_count"), [(0, LAPS)])
+    assert work["shuffled"] < 1.1 * LAPS
