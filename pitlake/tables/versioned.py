@@ -202,6 +202,14 @@ class VersionedTable:
             versions[F.col("_segment")].alias("version"),
             F.when(adds_rows, row).alias("after"),
         )
+        if len(written) == 1 and not any(segment.rows for segment in written):
+            # All rows went in the same delete, so no join has to tell their versions.
+            version = F.lit(*written.values()).alias("version")
+            nothing = F.lit(None).cast(new.schema["after"].dataType).alias("after")
+            return replaced.select(version, "before", nothing)
+        if not store.few_retired(list(written)):
+            # Spark would go by their files' size, and broadcast millions of rows.
+            replaced = replaced.hint("merge")
         # Inserts bypass the join, where their null ids would all meet in one task.
         inserts = new.where("_retired_file IS NULL")
         return (

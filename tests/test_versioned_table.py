@@ -417,6 +417,13 @@ class TestATableOfManyFiles:
                 assert_rows(changes.select("before.lap", "before.time", "after.time"), expected)
         assert work["shuffled"] < self.ROWS / 10
 
+    def test_the_rows_of_a_large_delete_are_listed_without_a_join(self, spark, laps):
+        with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            laps.delete("lap % 5 = 0")
+            deleted = laps.changes(since=0).select("version", "before.lap", "after")
+            assert "Join" not in plan(deleted)
+            assert_rows(deleted, [(1, lap, None) for lap in range(0, self.ROWS, 5)])
+
 
 def test_neighbouring_keys_are_checked_for_repeats_together(spark, table, frame):
     distinct = spark.range(-3_000, 3_000).selectExpr("id", "1 AS season", "0 AS points")
