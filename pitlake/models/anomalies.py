@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.times import lap_time_ms
 from pitlake.operators.checkpoints import checkpoint, lookup
 from pitlake.operators.dedup import latest_per_key, same_key
+from pitlake.operators.frames import by_key
 from pitlake.operators.ordering import exact_median
 from pitlake.scratch import tidy
 from pitlake.sources.exports import Exports, timed
@@ -27,6 +28,8 @@ MIN_DEVIATIONS = 6
 _QUORUM = 3
 # Losses, wear and scatter are learned for each circuit and kind of lap.
 _SITUATION = ["circuit_id", "is_start", "is_in_lap", "is_out_lap"]
+_RACING = "NOT (is_start OR is_in_lap OR is_out_lap) AS racing"
+_ALLOWANCE = "greatest(likely_loss_ms, stop_ms) AS allowance_ms"
 
 
 @tidy
@@ -47,11 +50,21 @@ def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFr
         "*",
         "least(greatest(usual_loss_ms, 0), pace_ms) AS loss_ms",
         "loss_ms + greatest(bigint(stop_ms) - usual_stop_ms, 0) AS likely_loss_ms",
-        "greatest(likely_loss_ms, stop_ms) AS allowance_ms",
+        _ALLOWANCE,
         "ln(greatest(milliseconds - allowance_ms, least(milliseconds, pace_ms)) / pace_ms) AS slow",
     )
-    compared = allowed.join(lookup(_track_states(allowed)), ["race_id", "lap"]).selectExpr(
+    readings = allowed.selectExpr(
+        *LAP,
+        *_SITUATION,
+        *("milliseconds", "tyre_age", "pace_ms", "likely_loss_ms", "stop_ms"),
+        "text_ms != milliseconds AS misprinted",
+    )
+    # Read twice, and much smaller as a table than in the join's shuffle.
+    on_track = checkpoint(readings.join(lookup(_track_states(allowed)), ["race_id", "lap"])).frame
+    compared = on_track.selectExpr(
         "*",
+        _RACING,
+        _ALLOWANCE,
         "ln(milliseconds / (pace_ms * exp(track) + likely_loss_ms)) AS deficit",
         "tyre_age - field_age AS extra_age",
     )
@@ -76,7 +89,7 @@ def lap_anomalies(laps: DataFrame, stops: DataFrame, races: DataFrame) -> DataFr
         "milliseconds",
         "round(expected_ms) AS expected_ms",
         "round(score, 1) AS score",
-        "IF(excess < 0 OR text_ms != milliseconds, 'timing_fault', 'incident') AS kind",
+        "IF(excess < 0 OR misprinted, 'timing_fault', 'incident') AS kind",
     )
 
 
@@ -102,7 +115,7 @@ def _with_stops(laps: DataFrame, stops: DataFrame) -> DataFrame:
             "lap <= 1 AS is_start",
             "last_stop_lap <=> lap - 1L AS is_out_lap",
             "bigint(lap) - nvl(last_stop_lap, 0) AS tyre_age",
-            "NOT (is_start OR is_in_lap OR is_out_lap) AS racing",
+            _RACING,
         )
     )
 
@@ -145,5 +158,5 @@ def detect_lap_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     exports = Exports(spark, sf_dir)
     readings = exports.table("raw_lap_times").withColumn("text_ms", lap_time_ms("time"))
-    laps = timed(latest_per_key(readings.drop("time"), LAP))
+    laps = timed(latest_per_key(by_key(readings.drop("time"), ENTRY), LAP))
     return lap_anomalies(laps, exports.stops(), exports.races())

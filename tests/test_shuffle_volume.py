@@ -5,9 +5,11 @@ from datetime import date
 import pytest
 
 from pitlake.lake import Lake
+from pitlake.models.anomalies import detect_lap_anomalies
 from pitlake.plans import ingest, time_travel
 from pitlake.plans.star import Star
 from pitlake.quality.stored import audit_lake
+from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
 from tests.support import assert_rows, measured, plan, write_exports
 
@@ -68,3 +70,11 @@ def test_the_first_version_of_a_history_is_shuffled_once(spark, exports, as_if_h
         versions = time_travel.vacuum_lap_history(spark, exports.folder)
         assert_rows(versions.select("version", "row_count"), [(0, LAPS)])
     assert work["shuffled"] < 1.1 * LAPS
+
+
+def test_judging_laps_does_not_join_them_to_the_track_states_again(spark, exports):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        flagged = detect_lap_anomalies(spark, exports.folder)
+        with measured(spark) as work:
+            assert_rows(flagged, [])
+    assert work["shuffled"] == 0
