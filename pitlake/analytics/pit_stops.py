@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, lookup
+from pitlake.operators.frames import by_key
 from pitlake.operators.ordering import exact_median, with_rank
 from pitlake.sources.exports import Exports, on_calendar, timed
 from pitlake.sources.feeds import ENTRY, LAP, STOP
@@ -55,7 +56,7 @@ def stop_costs(laps: DataFrame, stops: DataFrame) -> DataFrame:
     The stops are sorted in among the laps and look at their neighbours, in place of three joins.
     """
     visits = stops.where("lap IS NOT NULL").select(*STOP, "lap")
-    rows = timed(laps).unionByName(visits, allowMissingColumns=True)
+    rows = by_key(timed(laps).unionByName(visits, allowMissingColumns=True), ENTRY)
     race = Window.partitionBy(*ENTRY).orderBy("number")
 
     def on_lap(column: str, offset: int) -> Column:

@@ -3,9 +3,11 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
 from pitlake.models.anomalies import detect_lap_anomalies
+from pitlake.operators import frames
 from pitlake.plans import ingest, time_travel
 from pitlake.plans.star import Star
 from pitlake.quality.stored import audit_lake
@@ -78,3 +80,10 @@ def test_judging_laps_does_not_join_them_to_the_track_states_again(spark, export
         with measured(spark) as work:
             assert_rows(flagged, [])
     assert work["shuffled"] == 0
+
+
+def test_more_laps_make_more_tasks_and_not_larger_ones(exports, monkeypatch):
+    size = frames.input_bytes(exports.table("raw_lap_times"))
+    monkeypatch.setattr(frames, "INPUT_BYTES_PER_TASK", size // 20)
+    per_task = [row[1] for row in exports.laps().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == LAPS and max(per_task) < LAPS / 6
