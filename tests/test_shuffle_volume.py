@@ -10,10 +10,12 @@ from pitlake.models.anomalies import detect_lap_anomalies
 from pitlake.operators import frames
 from pitlake.plans import ingest, time_travel
 from pitlake.plans.star import Star
+from pitlake.plans.weekly import land_exports
 from pitlake.quality.stored import audit_lake
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
-from tests.support import assert_rows, measured, plan, write_exports
+from pitlake.sources.feeds import FEEDS
+from tests.support import assert_rows, measured, plan, rows, write_exports
 
 RACES, DRIVERS, DISTANCE = 10, 10, 50
 LAPS = RACES * DRIVERS * DISTANCE
@@ -87,3 +89,17 @@ def test_more_laps_make_more_tasks_and_not_larger_ones(exports, monkeypatch):
     monkeypatch.setattr(frames, "INPUT_BYTES_PER_TASK", size // 20)
     per_task = [row[1] for row in exports.laps().groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == LAPS and max(per_task) < LAPS / 6
+
+
+def test_landed_exports_are_compressed_and_read_like_plain_files(spark, awkward_exports, tmp_path):
+    exports = Exports(spark, awkward_exports)
+    packed, plain = (Lake(spark, str(tmp_path / name)) for name in ("packed", "plain"))
+    land_exports(packed, exports)
+    for name, feed in FEEDS.items():
+        plain.raw.land(feed, exports.table(f"raw_{name}"))
+        assert rows(packed.raw.read_all(feed)) == rows(plain.raw.read_all(feed)) != {}
+
+    def size(lake):
+        return sum(path.stat().st_size for path in (tmp_path / lake).rglob("part-*"))
+
+    assert size("packed") < size("plain") / 2
