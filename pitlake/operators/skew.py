@@ -16,6 +16,11 @@ ROWS_PER_SALT = 1_000
 MAX_HOT_KEYS = 10_000
 
 
+def needs_shuffle(dimension: DataFrame) -> bool:
+    """Whether a dimension reads too much to count on Spark broadcasting it."""
+    return not fits_broadcast(dimension.sparkSession, input_bytes(dimension))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -33,7 +38,7 @@ def salted_join(
     through all earlier shuffles even if the result has no use for them, so name few.
     """
     spark = facts.sparkSession
-    if facts.isStreaming or fits_broadcast(spark, input_bytes(dimension)):
+    if facts.isStreaming or not needs_shuffle(dimension):
         return facts.join(dimension, list(key), how)
 
     salts = f"least(ceil(count(*) / {ROWS_PER_SALT}), {shuffle_tasks(spark)}) AS _salts"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
-from pitlake.operators.skew import salted_join
+from pitlake.operators.skew import needs_shuffle, salted_join
 from pitlake.plans.ingest import INGESTIONS
 from pitlake.sources.exports import Exports, newest_snapshot
 from pitlake.sources.feeds import ENTRY
@@ -34,6 +34,8 @@ DIMENSIONS = {
     ),
     "constructors": ("constructor_id", "name AS team"),
 }
+# A seat is one driver in one team.
+_SEAT = {"drivers", "constructors"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Star:
 
     With ``many_batches``, every table holds several batches, and a result is described by the
     snapshots of its own ``file_date``. ``sent`` are the results before cleaning, if that takes a
-    shuffle; hot keys are then counted in them.
+    shuffle; seats and hot keys are then found in them.
     """
 
     rows: Callable[[str], DataFrame]
@@ -97,15 +99,40 @@ class Star:
         Drivers, teams and races grow with the data, so nothing is forced into a broadcast. Spark
         decides by their size, and where it shuffles, a hot race, driver or team is salted.
         """
-        batch = ["file_date"] if self.many_batches else []
         described, keys = results, results if sent is None else sent
         for name in dimensions:
-            dimension = self.rows(name).selectExpr(*DIMENSIONS[name], *batch, f"true AS has_{name}")
-            key = [dimension.columns[0], *batch]
+            dimension = self._dimension(name)
+            key = [dimension.columns[0], *self._batch]
             counted = keys if key[0] in keys.columns else described
             described = salted_join(described, dimension, key, how, counted, ENTRY)
         return described
 
     def results_with(self, *dimensions: str) -> DataFrame:
         """The results that all the given dimensions know, with what these say about them."""
-        return self.describe(self.rows("results"), *dimensions, sent=self.sent)
+        large = {name for name in dimensions if needs_shuffle(self._dimension(name))}
+        if large >= _SEAT:
+            results, rest = self._seated(), [name for name in dimensions if name not in _SEAT]
+        else:
+            results, rest = self.rows("results"), list(dimensions)
+        return self.describe(results, *rest, sent=self.sent)
+
+    @property
+    def _batch(self) -> list[str]:
+        return ["file_date"] if self.many_batches else []
+
+    def _dimension(self, name: str) -> DataFrame:
+        return self.rows(name).selectExpr(*DIMENSIONS[name], *self._batch, f"true AS has_{name}")
+
+    def _seated(self) -> DataFrame:
+        """The results with driver and team. Both are looked up per seat, so results move once."""
+        results = self.rows("results")
+        keys = results if self.sent is None else self.sent
+        driver, team = ["driver_id", *self._batch], ["constructor_id", *self._batch]
+        seat = ["driver_id", *team]
+        seats = (
+            keys.select(*seat)
+            .distinct()
+            .join(self._dimension("constructors"), team)
+            .join(self._dimension("drivers"), driver)
+        )
+        return salted_join(results, seats, seat, "inner", keys, ENTRY)
