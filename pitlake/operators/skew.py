@@ -21,6 +21,12 @@ def needs_shuffle(dimension: DataFrame) -> bool:
     return not fits_broadcast(dimension.sparkSession, input_bytes(dimension))
 
 
+def has_hot_key(facts: DataFrame, key: Sequence[str]) -> bool:
+    """Whether some complete key has so many facts that a join on it would be salted."""
+    sizes = with_complete_key(facts, key).groupBy(*key).count()
+    return not sizes.where(F.col("count") > ROWS_PER_SALT).isEmpty()
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
-from pitlake.operators.skew import needs_shuffle, salted_join
-from pitlake.plans.ingest import INGESTIONS
+from pitlake.operators.dedup import with_complete_key
+from pitlake.operators.skew import has_hot_key, needs_shuffle, salted_join
+from pitlake.plans.ingest import INGESTIONS, clean_results
 from pitlake.sources.exports import Exports, newest_snapshot
 from pitlake.sources.feeds import ENTRY
 
@@ -44,12 +45,14 @@ class Star:
 
     With ``many_batches``, every table holds several batches, and a result is described by the
     snapshots of its own ``file_date``. ``sent`` are the results before cleaning, if that takes a
-    shuffle; seats and hot keys are then found in them.
+    shuffle; seats and hot keys are then found in them. ``clean`` makes the results from these,
+    entry by entry, and lets a join share that shuffle.
     """
 
     rows: Callable[[str], DataFrame]
     many_batches: bool = False
     sent: DataFrame | None = None
+    clean: Callable[[DataFrame], DataFrame] | None = None
 
     @classmethod
     def of_batch(cls, lake: Lake, file_date: date) -> Star:
@@ -69,7 +72,7 @@ class Star:
         def rows(table: str) -> DataFrame:
             return INGESTIONS[table].clean(exports.table(f"raw_{table}"))
 
-        return cls(rows, many_batches=True, sent=exports.table("raw_results"))
+        return cls(rows, many_batches=True, sent=exports.table("raw_results"), clean=clean_results)
 
     @classmethod
     def of_newest(cls, exports: Exports) -> Star:
@@ -85,7 +88,7 @@ class Star:
         """Of many batches, only that of one date."""
         that_day = F.col("file_date") == file_date
         sent = None if self.sent is None else self.sent.where(that_day)
-        return Star(lambda table: self.rows(table).where(that_day), sent=sent)
+        return Star(lambda table: self.rows(table).where(that_day), sent=sent, clean=self.clean)
 
     def describe(
         self,
@@ -135,4 +138,13 @@ class Star:
             .join(self._dimension("constructors"), team)
             .join(self._dimension("drivers"), driver)
         )
-        return salted_join(results, seats, seat, "inner", keys, ENTRY)
+        if self.clean is None or has_hot_key(keys, driver):
+            return salted_join(results, seats, seat, "inner", keys, ENTRY)
+        # Spark would make an equality part of the join key, and shuffle the results again for it.
+        same_team = F.col("constructor_id").between(F.col("_team"), F.col("_team"))
+        return (
+            self.clean(with_complete_key(keys, driver).repartition(*driver))
+            .join(seats.withColumnRenamed("constructor_id", "_team"), driver)
+            .where(same_team)
+            .drop("_team")
+        )

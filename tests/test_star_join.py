@@ -8,7 +8,7 @@ import pytest
 from pitlake.plans.star import Star
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
-from tests.support import assert_rows, measured, write_exports
+from tests.support import add_file, assert_rows, measured, write_exports
 
 RACES, DRIVERS, TEAMS = 100, 30, 16
 RESULTS = RACES * DRIVERS
@@ -62,3 +62,21 @@ def test_results_move_once_for_driver_and_team(spark, exports):
     with measured(spark) as work:
         assert_rows(seated(star), SEATED)
     assert work["shuffled"] < 1.2 * RESULTS
+
+
+def test_repeated_entries_are_dropped_in_the_shuffle_of_the_first_join(spark, exports):
+    # The lowest id stands even where its team is unknown or null, and the entry is then left out.
+    repeats = [result(-1, 0, 0, 999), result(-2, 0, 1, None), result(RESULTS, 0, 2, 7)]
+    add_file(exports.folder, "raw_results", repeats * 2)
+    star = Star.of_exports(exports)
+    for batches in (star, star.on(DAY)):
+        with measured(spark) as work:
+            assert_rows(seated(batches), SEATED[2:])
+        assert work["shuffled"] < 1.2 * RESULTS
+
+
+def test_a_flood_of_copies_is_dropped_before_any_shuffle(spark, exports):
+    add_file(exports.folder, "raw_results", [result(0, *ENTRIES[0])] * 5 * RESULTS)
+    with measured(spark) as work:
+        assert_rows(seated(Star.of_exports(exports)), SEATED)
+    assert work["shuffled"] < 2.3 * RESULTS
