@@ -111,12 +111,17 @@ class Star:
         return described
 
     def results_with(self, *dimensions: str) -> DataFrame:
-        """The results that all the given dimensions know, with what these say about them."""
+        """The results that all the given dimensions know, with what these say about them.
+
+        Whatever a join adds travels through all later shuffles, so broadcast dimensions follow the
+        large ones. Races come last of those, as circuits have to wait for them.
+        """
         large = {name for name in dimensions if needs_shuffle(self._dimension(name))}
         if large >= _SEAT:
             results, rest = self._seated(), [name for name in dimensions if name not in _SEAT]
         else:
             results, rest = self.rows("results"), list(dimensions)
+        rest.sort(key=lambda name: (name == "circuits", name not in large, name == "races"))
         return self.describe(results, *rest, sent=self.sent)
 
     @property

@@ -8,7 +8,7 @@ import pytest
 from pitlake.plans.star import Star
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
-from tests.support import add_file, assert_rows, measured, write_exports
+from tests.support import add_file, assert_rows, measured, plan, write_exports
 
 RACES, DRIVERS, TEAMS = 100, 30, 16
 RESULTS = RACES * DRIVERS
@@ -80,3 +80,10 @@ def test_a_flood_of_copies_is_dropped_before_any_shuffle(spark, exports):
     with measured(spark) as work:
         assert_rows(seated(Star.of_exports(exports)), SEATED)
     assert work["shuffled"] < 2.3 * RESULTS
+
+
+def test_race_and_circuit_texts_are_not_shuffled_with_the_results(exports):
+    described = Star.of_exports(exports).results_with("races", "circuits", "drivers")
+    steps = [step for step in plan(described).split("\n\n") if ") Exchange\n" in step]
+    carried = "".join(step for step in steps if "grid#" in step)
+    assert carried and "race_name" not in carried and "circuit_location" not in carried
