@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.checkpoints import checkpoint, fits_broadcast
-from pitlake.operators.dedup import same_key
+from pitlake.operators.dedup import same_key, with_complete_key
 from pitlake.operators.frames import input_bytes, shuffle_tasks
 
 ROWS_PER_SALT = 1_000
@@ -47,6 +47,8 @@ def salted_join(
     if facts.isStreaming or not needs_shuffle(dimension):
         return facts.join(dimension, list(key), how)
 
+    # An inner join drops incomplete keys before it shuffles, however many they are.
+    counted = with_complete_key(counted, key) if how == "inner" else counted
     salts = f"least(ceil(count(*) / {ROWS_PER_SALT}), {shuffle_tasks(spark)}) AS _salts"
     sizes = counted.groupBy(*key).agg(F.expr(salts)).where("_salts > 1")
     hot = checkpoint(sizes.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))

@@ -87,3 +87,10 @@ def test_race_and_circuit_texts_are_not_shuffled_with_the_results(exports):
     steps = [step for step in plan(described).split("\n\n") if ") Exchange\n" in step]
     carried = "".join(step for step in steps if "grid#" in step)
     assert carried and "race_name" not in carried and "circuit_location" not in carried
+
+
+def test_results_without_a_race_do_not_make_the_join_salted(exports):
+    add_file(exports.folder, "raw_results", [result(-n, None, n, 0) for n in range(1, RESULTS)])
+    described = Star.of_exports(exports).results_with("races")
+    assert "_salt" not in plan(described.select("race_year")).replace(exports.folder, "")
+    assert described.count() == RESULTS
