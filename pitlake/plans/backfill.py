@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.lake import Lake
 from pitlake.operators.dedup import same_key
-from pitlake.plans.ingest import INGESTIONS, WEEKLY_EXPORT
+from pitlake.plans.ingest import INGESTIONS, WEEKLY_EXPORT, clean_results
 from pitlake.plans.presentation import update_calculated_results, update_race_results
 from pitlake.plans.standings import CONSTRUCTOR_STANDINGS, DRIVER_STANDINGS, build_standings
 from pitlake.plans.star import DIMENSIONS, Star
@@ -34,13 +34,17 @@ def backfill_batch(
     """
     lake = Lake(spark, lake_root)
 
+    @cache
+    def sent(feed: str) -> DataFrame:
+        return lake.without_erased(lake.raw.read(FEEDS[feed], file_date))
+
     @cache
     def delivered(feed: str) -> DataFrame:
-        return INGESTIONS[feed].clean(lake.without_erased(lake.raw.read(FEEDS[feed], file_date)))
+        return INGESTIONS[feed].clean(sent(feed))
 
     @cache
     def has_rows(feed: str) -> bool:
-        return file_date in lake.raw.dates(FEEDS[feed]) and not delivered(feed).isEmpty()
+        return file_date in lake.raw.dates(FEEDS[feed]) and not sent(feed).isEmpty()
 
     def lacks_batch(table: str) -> bool:
         return bool(lake.table(table).head) and not lake.table(table).commits_of(str(file_date))
@@ -57,8 +61,9 @@ def backfill_batch(
                 changed.append(table)
         if not has_rows("results"):
             return changed
+        star = Star(delivered, sent=sent("results"), clean=clean_results)
         for table in filter(lacks_batch, updates):
-            updates[table](lake, file_date, Star(delivered))
+            updates[table](lake, file_date, star)
             changed.append(table)
         for standings in (DRIVER_STANDINGS, CONSTRUCTOR_STANDINGS):
             if lacks_batch(standings.table):

@@ -5,7 +5,11 @@ from random import Random
 
 import pytest
 
-from pitlake.plans.star import Star
+from pitlake.lake import Lake
+from pitlake.plans.backfill import backfill_batch
+from pitlake.plans.presentation import RACE_RESULTS_SCHEMA
+from pitlake.plans.star import DIMENSIONS, Star
+from pitlake.plans.weekly import land_exports
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
 from tests.support import add_file, assert_rows, measured, plan, write_exports
@@ -94,3 +98,14 @@ def test_results_without_a_race_do_not_make_the_join_salted(exports):
     described = Star.of_exports(exports).results_with("races")
     assert "_salt" not in plan(described.select("race_year")).replace(exports.folder, "")
     assert described.count() == RESULTS
+
+
+def test_a_backfill_cleans_its_results_once(spark, exports):
+    lake = Lake.scratch(spark)
+    land_exports(lake, exports, ["results", *DIMENSIONS])
+    lake.table("race_results").create(RACE_RESULTS_SCHEMA)
+    with measured(spark) as work:
+        assert backfill_batch(spark, lake.root, DAY) == ["race_results"]
+    assert_rows(lake.table("race_results").read().select("race_id", "driver_name", "team"), SEATED)
+    # By driver, by race, for the merge and into files.
+    assert work["shuffled"] < 4.3 * RESULTS
