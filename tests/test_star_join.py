@@ -10,6 +10,7 @@ from pitlake.plans.backfill import backfill_batch
 from pitlake.plans.presentation import RACE_RESULTS_SCHEMA
 from pitlake.plans.star import DIMENSIONS, Star
 from pitlake.plans.weekly import land_exports
+from pitlake.quality import loads
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
 from tests.support import add_file, assert_rows, measured, plan, write_exports
@@ -109,3 +110,10 @@ def test_a_backfill_cleans_its_results_once(spark, exports):
     assert_rows(lake.table("race_results").read().select("race_id", "driver_name", "team"), SEATED)
     # By driver, by race, for the merge and into files.
     assert work["shuffled"] < 4.3 * RESULTS
+
+
+def test_counting_the_last_writers_moves_results_three_times(spark, exports):
+    with measured(spark) as work:
+        counts = loads.race_results_batch_counts(spark, exports.folder)
+        assert_rows(counts, [(DAY, 2021, race, DRIVERS) for race in range(RACES)])
+    assert work["shuffled"] < 3.4 * RESULTS
