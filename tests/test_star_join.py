@@ -117,3 +117,9 @@ def test_counting_the_last_writers_moves_results_three_times(spark, exports):
         counts = loads.race_results_batch_counts(spark, exports.folder)
         assert_rows(counts, [(DAY, 2021, race, DRIVERS) for race in range(RACES)])
     assert work["shuffled"] < 3.4 * RESULTS
+
+
+def test_finding_affected_seasons_moves_results_three_times(spark, exports):
+    with measured(spark) as work:
+        assert_rows(loads.affected_seasons(spark, exports.folder), [(DAY, 2021, RESULTS, RESULTS)])
+    assert work["shuffled"] < 3.4 * RESULTS
