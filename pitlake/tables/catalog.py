@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from itertools import islice
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,16 @@ from pyspark.sql.types import StructType
 
 from pitlake.files import Files, made_by_this_run
 from pitlake.operators.checkpoints import checkpoint
-from pitlake.operators.frames import shuffle_tasks
+from pitlake.operators.frames import shuffle_tasks, union
 from pitlake.session import default_settings
 from pitlake.tables import local_partitions
 from pitlake.tables.local_partitions import NULL_PARTITION
 
 PARTITIONS_PER_STATEMENT = 5_000
+PARTITIONS_PER_SCAN = 100_000
+
+# Handing a read of a few kilobytes to another thread takes longer than the read.
+_SMALL_FILE_SETTINGS = {"parquet.hadoop.vectored.io.enabled": "false"}
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -47,10 +52,15 @@ def read_partitioned(spark: SparkSession, name: str) -> DataFrame:
     """Read a table with very many partitions, as it stands now, into a few scratch files.
 
     A lazy frame would open every file for each action, a few dozen to a task, and list the folders
-    again once they outgrow Spark's cache of listings.
+    again once they outgrow Spark's cache of listings. Spark holds a scan's whole listing in one
+    process, so the partitions are dealt to as many scans as keep that bounded.
     """
-    with _listing_in_bulk(spark):
-        return checkpoint(spark.table(name).coalesce(shuffle_tasks(spark))).frame
+    partitions = list_partitions(spark, name)
+    scans = partitions.count() // PARTITIONS_PER_SCAN + 1
+    turn = F.pmod(F.xxhash64(*partitions.columns), F.lit(scans))
+    shares = (spark.table(name).where(turn == scan) for scan in range(scans))
+    with _listing_in_bulk(spark), default_settings(spark, _SMALL_FILE_SETTINGS):
+        return union(checkpoint(share.coalesce(shuffle_tasks(spark))).frame for share in shares)
 
 
 def register_folder(
@@ -201,7 +211,9 @@ def _details(spark: SparkSession, name: str) -> dict[str, str]:
 def _database_location(spark: SparkSession, table: str) -> str:
     """The folder under which a managed table of this name is made."""
     database = table.rpartition(".")[0] or spark.catalog.currentDatabase()
-    return dict(map(tuple, spark.sql(f"DESCRIBE DATABASE {database}").collect()))["Location"]
+    described = dict(map(tuple, spark.sql(f"DESCRIBE DATABASE {database}").collect()))
+    # Unlike a table's location, a database's is shown with URL escapes.
+    return unquote(described["Location"])
 
 
 def _listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:

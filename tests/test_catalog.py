@@ -1,9 +1,12 @@
 """Plain Parquet tables in the catalog."""
 
+from datetime import date
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+from pitlake.files import fresh_folder
 from pitlake.operators.frames import from_records
 from pitlake.plans.publishing import publish_results
 from pitlake.tables import catalog
@@ -17,6 +20,14 @@ def database(spark, tmp_path):
     return name
 
 
+@pytest.fixture
+def own_table(spark, tmp_path):
+    """The name and folder of a table yet to be made, in a folder that belongs to this run."""
+    folder = Path(fresh_folder(str(tmp_path), "database_"))
+    catalog.create_database(spark, folder.name, str(folder))
+    return f"{folder.name}.stops", folder / "stops"
+
+
 def test_an_overwrite_replaces_only_the_partitions_it_brings(spark, database, tmp_path):
     name = f"{database}.stops"
     first = from_records(spark, [(1, "a"), (1, "b"), (2, "c")], "race_id bigint, stop string")
@@ -60,3 +71,65 @@ def test_a_managed_table_is_never_dropped_to_free_its_name(spark, database, tmp_
     with pytest.raises(ValueError, match="managed table"):
         catalog.register_folder(spark, f"{database}.kept", str(tmp_path / "other"), rows.schema)
     assert spark.table(f"{database}.kept").count() == 2
+
+
+def test_partitions_are_swapped_in_bulk_without_hadoops_side_files(spark, own_table, monkeypatch):
+    monkeypatch.setattr(catalog, "PARTITIONS_PER_STATEMENT", 2)
+    name, folder = own_table
+    schema = "stop string, day date, race_id bigint"
+    kept = [("", date(1, 1, 1), 2), (None, None, 2**63 - 1)]
+    replaced = [("old", None, race) for race in (None, -(2**63), 0, 0)]
+    catalog.overwrite_partitions(from_records(spark, kept + replaced, schema), name, ["race_id"])
+    untouched = data_files(folder / "race_id=2")
+
+    resent = [("né", date(2021, 3, 28), race) for race in (None, -(2**63), 0, 3, 3)]
+    batch = from_records(spark, resent, schema)
+    for rows in (batch, batch.select("race_id", "day", "stop"), batch.limit(0)):
+        catalog.overwrite_partitions(rows, name, ["race_id"])
+        assert_rows(spark.table(name), kept + resent)
+    assert_rows(catalog.read_partitioned(spark, name), kept + resent)
+    assert data_files(folder / "race_id=2") == untouched != {}
+    assert {file.suffix for file in folder.glob("*/*")} == {".parquet"}
+    assert not list(folder.parent.rglob("_staging_*"))
+
+
+def test_a_batch_that_fails_to_be_written_replaces_nothing(spark, own_table):
+    name, folder = own_table
+    rows = spark.range(3).selectExpr("'old' AS stop", "id AS race_id")
+    catalog.overwrite_partitions(rows, name, ["race_id"])
+    stored = data_files(folder)
+    failing = rows.selectExpr("IF(race_id = 2, raise_error('torn'), 'new') AS stop", "race_id")
+    with pytest.raises(Exception, match="torn"):
+        catalog.overwrite_partitions(failing, name, ["race_id"])
+    assert data_files(folder) == stored
+    assert_rows(spark.table(name), [("old", race) for race in range(3)])
+
+
+def test_many_partitions_are_read_in_several_scans(spark, own_table, monkeypatch):
+    name, _ = own_table
+    stops = [("a", race) for race in (None, *range(39))]
+    catalog.save_managed(from_records(spark, stops, "stop string, race bigint"), name, ["race"])
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    files_listed, save, per_scan = metrics.METRIC_FILES_DISCOVERED(), catalog.checkpoint, []
+
+    def counting(scan):
+        before = files_listed.getCount()
+        saved = save(scan)
+        per_scan.append(files_listed.getCount() - before - len(saved.frame.inputFiles()))
+        return saved
+
+    monkeypatch.setattr(catalog, "checkpoint", counting)
+    monkeypatch.setattr(catalog, "PARTITIONS_PER_SCAN", 15)
+    assert_rows(catalog.read_partitioned(spark, name), stops)
+    assert sum(per_scan) == len(stops) and max(per_scan) <= 20
+
+
+@pytest.mark.parametrize("parent", ["a b", "50% é", "a%20b"])
+def test_partitions_land_in_a_folder_with_an_odd_name(spark, tmp_path, parent):
+    folder = Path(fresh_folder(str(tmp_path / parent), "database_"))
+    catalog.create_database(spark, folder.name, str(folder))
+    for stop in "ab":
+        rows = from_records(spark, [(stop, 1)], "stop string, race_id bigint")
+        catalog.overwrite_partitions(rows, f"{folder.name}.stops", ["race_id"])
+        assert_rows(spark.table(f"{folder.name}.stops"), [(stop, 1)])
+    assert [path.name for path in tmp_path.iterdir()] == [parent]
