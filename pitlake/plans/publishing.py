@@ -44,11 +44,12 @@ def publish_results_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     results = Exports(spark, sf_dir).table("raw_results")
     folder = publish_results(results, database, f"{lake.root}/published")
 
+    by_team = f"{database}.results_by_team"
     copies = {
         "managed_rows": spark.table(f"{database}.results_managed"),
         "external_rows": spark.table(f"{database}.results_external"),
         "folder_rows": spark.read.schema(results.schema).parquet(folder),
-        "partitioned_rows": catalog.read_partitioned(spark, f"{database}.results_by_team"),
+        "partitioned_rows": catalog.read_partitioned(spark, by_team, ["constructor_id"]),
     }
     rows = union(
         copy.selectExpr("constructor_id AS team", f"'{name}' AS copy")
@@ -56,7 +57,7 @@ def publish_results_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     per_copy = [F.count_if(F.col("copy") == name).alias(name) for name in copies]
     counts = rows.groupBy("team").agg(*per_copy)
-    partitions = catalog.list_partitions(spark, f"{database}.results_by_team")
+    partitions = catalog.list_partitions(spark, by_team)
     return partitions.join(counts, F.expr("constructor_id <=> team"), "left").drop("team")
 
 

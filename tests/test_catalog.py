@@ -2,15 +2,16 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 import pytest
 
 from pitlake.files import fresh_folder
 from pitlake.operators.frames import from_records
-from pitlake.plans.publishing import publish_results
+from pitlake.plans.publishing import publish_results, publish_results_tables
 from pitlake.tables import catalog
-from tests.support import assert_rows, data_files
+from tests.support import assert_rows, data_files, write_exports
 
 
 @pytest.fixture
@@ -111,11 +112,13 @@ def test_many_partitions_are_read_in_several_scans(spark, own_table, monkeypatch
     catalog.save_managed(from_records(spark, stops, "stop string, race bigint"), name, ["race"])
     metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
     files_listed, save, per_scan = metrics.METRIC_FILES_DISCOVERED(), catalog.checkpoint, []
+    one_at_a_time = Lock()
 
     def counting(scan):
-        before = files_listed.getCount()
-        saved = save(scan)
-        per_scan.append(files_listed.getCount() - before - len(saved.frame.inputFiles()))
+        with one_at_a_time:
+            before = files_listed.getCount()
+            saved = save(scan)
+            per_scan.append(files_listed.getCount() - before - len(saved.frame.inputFiles()))
         return saved
 
     monkeypatch.setattr(catalog, "checkpoint", counting)
@@ -133,3 +136,19 @@ def test_partitions_land_in_a_folder_with_an_odd_name(spark, tmp_path, parent):
         catalog.overwrite_partitions(rows, f"{folder.name}.stops", ["race_id"])
         assert_rows(spark.table(f"{folder.name}.stops"), [(stop, 1)])
     assert [path.name for path in tmp_path.iterdir()] == [parent]
+
+
+def test_counting_published_rows_copies_only_their_teams(spark, tmp_path, monkeypatch):
+    teams = [None, None, *range(20)]
+    results = [{"result_id": n, "constructor_id": team} for n, team in enumerate(teams)]
+    save, copied = catalog.checkpoint, set()
+
+    def noting(scan):
+        copied.update(scan.columns)
+        return save(scan)
+
+    monkeypatch.setattr(catalog, "checkpoint", noting)
+    monkeypatch.setattr(catalog, "PARTITIONS_PER_STATEMENT", 2)
+    counts = publish_results_tables(spark, write_exports(tmp_path, raw_results=results))
+    assert_rows(counts, [(team, *[teams.count(team)] * 4) for team in set(teams)])
+    assert copied == {"constructor_id"}
