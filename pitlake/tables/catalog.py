@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from itertools import islice
+from math import ceil
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -14,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from pitlake.files import Files, made_by_this_run
 from pitlake.operators.checkpoints import checkpoint
-from pitlake.operators.frames import shuffle_tasks, union
+from pitlake.operators.frames import MIN_TASKS, shuffle_tasks, union
 from pitlake.session import CONCURRENT_JOBS, default_settings, side_by_side
 from pitlake.tables import local_partitions
 from pitlake.tables.local_partitions import NULL_PARTITION
 
 PARTITIONS_PER_STATEMENT = 5_000
-PARTITIONS_PER_SCAN = 100_000
+PARTITIONS_PER_SCAN = 50_000
+SCANS_AT_ONCE = 4
 
 # Handing a read of a few kilobytes to another thread takes longer than the read.
 _SMALL_FILE_SETTINGS = {"parquet.hadoop.vectored.io.enabled": "false"}
@@ -53,19 +55,22 @@ def read_partitioned(spark: SparkSession, name: str, columns: Sequence[str] = ("
 
     A lazy frame would open every file for each action, a few dozen to a task, and list the folders
     again once they outgrow Spark's cache of listings. Spark holds a scan's whole listing in one
-    process, so the partitions are dealt to as many scans as keep that bounded. Two run at a time,
-    so that one reads while the other lists.
+    process, so the partitions are dealt to as many scans as keep that bounded.
+
+    The tasks of one scan wait for each other to copy its Hadoop settings for every file they open.
+    Several scans therefore run at a time, each on a share of the cores.
     """
     partitions = list_partitions(spark, name)
-    scans = partitions.count() // PARTITIONS_PER_SCAN + 1
+    scans = SCANS_AT_ONCE * (partitions.count() // (SCANS_AT_ONCE * PARTITIONS_PER_SCAN) + 1)
+    tasks = ceil(max(MIN_TASKS, spark.sparkContext.defaultParallelism) / SCANS_AT_ONCE)
     turn = F.pmod(F.xxhash64(*partitions.columns), F.lit(scans))
 
     def read(scan: int) -> DataFrame:
         share = spark.table(name).where(turn == scan).select(*columns)
-        return checkpoint(share.coalesce(shuffle_tasks(spark))).frame
+        return checkpoint(share.coalesce(tasks)).frame
 
     with _listing_in_bulk(spark), default_settings(spark, _SMALL_FILE_SETTINGS):
-        return union(side_by_side(spark, read, range(scans), at_once=2))
+        return union(side_by_side(spark, read, range(scans), at_once=SCANS_AT_ONCE))
 
 
 def register_folder(

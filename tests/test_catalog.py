@@ -2,7 +2,7 @@
 
 from datetime import date
 from pathlib import Path
-from threading import Lock
+from threading import Barrier, Lock
 from uuid import uuid4
 
 import pytest
@@ -127,6 +127,22 @@ def test_many_partitions_are_read_in_several_scans(spark, own_table, monkeypatch
     assert sum(per_scan) == len(stops) and max(per_scan) <= 20
 
 
+def test_scans_run_side_by_side_on_a_share_of_the_cores(spark, own_table, monkeypatch):
+    name, _ = own_table
+    stops = [("a", race) for race in range(60)]
+    catalog.save_managed(from_records(spark, stops, "stop string, race bigint"), name, ["race"])
+    save, all_started, tasks = catalog.checkpoint, Barrier(4, timeout=60), []
+
+    def meeting(scan):
+        all_started.wait()
+        tasks.append(scan.rdd.getNumPartitions())
+        return save(scan)
+
+    monkeypatch.setattr(catalog, "checkpoint", meeting)
+    assert_rows(catalog.read_partitioned(spark, name), stops)
+    assert tasks == [2] * 4
+
+
 @pytest.mark.parametrize("parent", ["a b", "50% é", "a%20b"])
 def test_partitions_land_in_a_folder_with_an_odd_name(spark, tmp_path, parent):
     folder = Path(fresh_folder(str(tmp_path / parent), "database_"))
