@@ -5,6 +5,7 @@ from pathlib import Path
 from threading import Barrier, Lock
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitlake.files import fresh_folder
@@ -168,3 +169,16 @@ def test_counting_published_rows_copies_only_their_teams(spark, tmp_path, monkey
     counts = publish_results_tables(spark, write_exports(tmp_path, raw_results=results))
     assert_rows(counts, [(team, *[teams.count(team)] * 4) for team in set(teams)])
     assert copied == {"constructor_id"}
+
+
+def test_only_large_partitions_get_dictionaries(spark, own_table):
+    name, folder = own_table
+    teams = [1] * 5 + [2] * 1_000
+    rows = from_records(spark, [("a", team) for team in teams], "stop string, team bigint")
+    catalog.save_managed(rows.coalesce(1), name, ["team"])
+    assert_rows(spark.table(name), [("a", team) for team in teams])
+    has_dictionary = {
+        file.parent.name: pq.read_metadata(file).row_group(0).column(0).has_dictionary_page
+        for file in data_files(folder)
+    }
+    assert has_dictionary == {"team=1": False, "team=2": True}
