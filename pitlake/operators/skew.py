@@ -21,10 +21,10 @@ def needs_shuffle(dimension: DataFrame) -> bool:
     return not fits_broadcast(dimension.sparkSession, input_bytes(dimension))
 
 
-def has_hot_key(facts: DataFrame, key: Sequence[str]) -> bool:
-    """Whether some complete key has so many facts that a join on it would be salted."""
+def has_hot_key(facts: DataFrame, key: Sequence[str], above: int | None = None) -> bool:
+    """Whether some complete key has more facts than ``above``, or else than a salt holds."""
     sizes = with_complete_key(facts, key).groupBy(*key).count()
-    return not sizes.where(F.col("count") > ROWS_PER_SALT).isEmpty()
+    return not sizes.where(F.col("count") > (above or ROWS_PER_SALT)).isEmpty()
 
 
 def salted_join(

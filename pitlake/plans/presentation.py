@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -36,6 +37,18 @@ _RECONCILIATION_SCHEMA = """
     counts_equal boolean
 """
 
+ENRICHED_COLUMNS = (
+    ("race_id", "race_year", "race_name", "race_date", "circuit_location")
+    + ("driver_name", "driver_id", "driver_number", "driver_nationality", "team")
+    + ("grid", "fastest_lap_time", "race_time", "points", "position", "file_date")
+)
+_SEAT_COLUMNS = {"driver_name", "driver_number", "driver_nationality", "team"}
+_DERIVED = {
+    "race_name": "nullif(race_name, '')",
+    "circuit_location": "nullif(circuit_location, '')",
+    "race_time": "time",
+}
+
 
 class MergeReport(NamedTuple):
     """How many rows a batch offered, what became of them, and how many the table then held."""
@@ -46,26 +59,16 @@ class MergeReport(NamedTuple):
     stored: int
 
 
-def enriched_results(star: Star) -> DataFrame:
-    """Results with their race, circuit, driver and team; a result that lacks one is left out."""
-    return star.results_with(*DIMENSIONS).selectExpr(
-        "race_id",
-        "race_year",
-        "nullif(race_name, '') AS race_name",
-        "race_date",
-        "nullif(circuit_location, '') AS circuit_location",
-        "driver_name",
-        "driver_id",
-        "driver_number",
-        "driver_nationality",
-        "team",
-        "grid",
-        "fastest_lap_time",
-        "time AS race_time",
-        "points",
-        "position",
-        "file_date",
-    )
+def enriched_results(star: Star, columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
+    """Results with their race, circuit, driver and team; a result that lacks one is left out.
+
+    If none of the ``columns`` describes the driver or the team, this takes fewer shuffles.
+    """
+    if _SEAT_COLUMNS.isdisjoint(columns):
+        results = star.results_by_race()
+    else:
+        results = star.results_with(*DIMENSIONS)
+    return results.selectExpr(*(f"{_DERIVED.get(name, name)} AS {name}" for name in columns))
 
 
 def rescored_results(star: Star) -> DataFrame:

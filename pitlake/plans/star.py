@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.lake import Lake
+from pitlake.operators.checkpoints import checkpoint
 from pitlake.operators.dedup import with_complete_key
+from pitlake.operators.frames import by_key
 from pitlake.operators.skew import has_hot_key, needs_shuffle, salted_join
 from pitlake.plans.ingest import INGESTIONS, clean_results
 from pitlake.sources.exports import Exports, newest_snapshot
@@ -37,6 +39,8 @@ DIMENSIONS = {
 }
 # A seat is one driver in one team.
 _SEAT = {"drivers", "constructors"}
+# The most results of one race that are left to a single task.
+MAX_RACE_RESULTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -124,6 +128,30 @@ class Star:
         rest.sort(key=lambda name: (name == "circuits", name not in large, name == "races"))
         return self.describe(results, *rest, sent=self.sent)
 
+    def results_by_race(self) -> DataFrame:
+        """The results that all four dimensions know, with what races and circuits say about them.
+
+        Results move once: cleaning, the join with the races and any later grouping by race or entry
+        share that shuffle. Of drivers and teams, only the unknown ids are broadcast. If those are
+        too many, or a race is too large for one task, the dimensions are joined in turn.
+        """
+        if self.clean is None or has_hot_key(self.sent, ["race_id"], above=MAX_RACE_RESULTS):
+            return self.results_with(*DIMENSIONS)
+        unknown = [checkpoint(self._unknown_ids(name)) for name in sorted(_SEAT)]
+        if not all(ids.is_small for ids in unknown):
+            for ids in unknown:
+                ids.discard()
+            return self.results_with(*DIMENSIONS)
+
+        results = self.clean(by_key(with_complete_key(self.sent, ENTRY), ["race_id"]))
+        for ids in unknown:
+            key = ids.frame.columns
+            results = with_complete_key(results, key).join(ids.join_side, key, "anti")
+        circuit = ["circuit_id", *self._batch]
+        races = self._dimension("races").join(self._dimension("circuits"), circuit)
+        raced = results.join(races.withColumnRenamed("file_date", "_day").hint("merge"), "race_id")
+        return _where_equal(raced, "file_date", "_day") if self.many_batches else raced
+
     @property
     def _batch(self) -> list[str]:
         return ["file_date"] if self.many_batches else []
@@ -131,6 +159,14 @@ class Star:
     def _dimension(self, name: str) -> DataFrame:
         return self.rows(name).selectExpr(*DIMENSIONS[name], *self._batch, f"true AS has_{name}")
 
+    def _unknown_ids(self, name: str) -> DataFrame:
+        """The ids that results were sent with and that a dimension lacks, batch by batch."""
+        dimension = self._dimension(name)
+        key, known = [dimension.columns[0], *self._batch], f"has_{name}"
+        used = with_complete_key(self.sent, key).select(*key, F.lit(False).alias(known))
+        ids = used.unionByName(dimension.select(*key, known))
+        return ids.groupBy(*key).agg(F.bool_or(known).alias(known)).where(~F.col(known)).drop(known)
+
     def _seated(self) -> DataFrame:
         """The results with driver and team. Both are looked up per seat, so results move once."""
         results = self.rows("results")
@@ -145,11 +181,14 @@ class Star:
         )
         if self.clean is None or has_hot_key(keys, driver):
             return salted_join(results, seats, seat, "inner", keys, ENTRY)
-        # Spark would make an equality part of the join key, and shuffle the results again for it.
-        same_team = F.col("constructor_id").between(F.col("_team"), F.col("_team"))
-        return (
-            self.clean(with_complete_key(keys, driver).repartition(*driver))
-            .join(seats.withColumnRenamed("constructor_id", "_team"), driver)
-            .where(same_team)
-            .drop("_team")
-        )
+        results = self.clean(with_complete_key(keys, driver).repartition(*driver))
+        seated = results.join(seats.withColumnRenamed("constructor_id", "_team"), driver)
+        return _where_equal(seated, "constructor_id", "_team")
+
+
+def _where_equal(joined: DataFrame, column: str, twin: str) -> DataFrame:
+    """The joined rows in which a column equals its ``twin`` from the other side, which is dropped.
+
+    Spark would make a plain equality part of the join key, and shuffle the results again for it.
+    """
+    return joined.where(F.col(column).between(F.col(twin), F.col(twin))).drop(twin)

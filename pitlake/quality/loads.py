@@ -22,6 +22,8 @@ from pitlake.sources.feeds import ENTRY, LAP, STOP
 
 # If the first laps were sent more often than this, finding them takes further passes.
 _READINGS_PER_LAP = 100
+# Which entry a batch wrote, and into which season.
+_WRITE = (*ENTRY, "race_year", "file_date")
 
 
 def rows_per(table: DataFrame, *columns: str) -> DataFrame:
@@ -195,11 +197,10 @@ def race_results_batch_counts(
 
     A race that appears under several batches has been completed or corrected since its first.
     """
-    written = enriched_results(Star.of_exports(Exports(spark, sf_dir)))
+    written = enriched_results(Star.of_exports(Exports(spark, sf_dir)), _WRITE)
     if races is not None:
         written = written.where(F.col("race_id").isin(list(races)))
-    stored = latest_per_key(written.select(*ENTRY, "race_year", "file_date"), ENTRY)
-    return last_writers(stored, after_year)
+    return last_writers(latest_per_key(written, ENTRY), after_year)
 
 
 def affected_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,13 +7,13 @@ import pytest
 
 from pitlake.lake import Lake
 from pitlake.plans.backfill import backfill_batch
-from pitlake.plans.presentation import RACE_RESULTS_SCHEMA
+from pitlake.plans.presentation import RACE_RESULTS_SCHEMA, enriched_results
 from pitlake.plans.star import DIMENSIONS, Star
 from pitlake.plans.weekly import land_exports
 from pitlake.quality import loads
 from pitlake.session import default_settings
 from pitlake.sources.exports import Exports
-from tests.support import add_file, assert_rows, measured, plan, write_exports
+from tests.support import add_file, assert_rows, measured, plan, rows, write_exports
 
 RACES, DRIVERS, TEAMS = 100, 30, 16
 RESULTS = RACES * DRIVERS
@@ -123,3 +123,30 @@ def test_finding_affected_seasons_moves_results_three_times(spark, exports):
     with measured(spark) as work:
         assert_rows(loads.affected_seasons(spark, exports.folder), [(DAY, 2021, RESULTS, RESULTS)])
     assert work["shuffled"] < 3.4 * RESULTS
+
+
+def test_counting_the_last_writers_shares_one_shuffle_of_the_results(spark, exports):
+    # The lowest id stands even where its team is unknown or null, and the entry is then left out.
+    strays = [(0, 0, 999), (0, 1, None), (1, 999, 0), (1, None, 0), (999, 0, 0), (None, 0, 0)]
+    add_file(exports.folder, "raw_results", [result(-n, *ids) for n, ids in enumerate(strays, 1)])
+    whole = [(DAY, 2021, race, DRIVERS) for race in range(1, RACES)]
+    with measured(spark) as work:
+        counts = loads.race_results_batch_counts(spark, exports.folder)
+        assert_rows(counts, [(DAY, 2021, 0, DRIVERS - 2), *whole])
+    assert work["shuffled"] < 1.2 * RESULTS
+
+
+def test_the_choice_of_columns_changes_no_row(spark, awkward_exports, either_plan):
+    columns = ["race_id", "driver_id", "race_year", "circuit_location", "points", "file_date"]
+    star = Star.of_exports(Exports(spark, awkward_exports))
+    for batches in (star, star.on(DAY)):
+        expected = rows(enriched_results(batches).select(*columns))
+        assert expected and rows(enriched_results(batches, columns)) == expected
+
+
+def test_a_race_too_large_for_one_task_is_still_salted(exports, monkeypatch):
+    monkeypatch.setattr("pitlake.plans.star.MAX_RACE_RESULTS", RESULTS)
+    add_file(exports.folder, "raw_results", [result(-n, 0, -n, 0) for n in range(1, RESULTS)])
+    described = Star.of_exports(exports).results_by_race()
+    assert "_salt#" in plan(described)
+    assert described.count() == RESULTS
