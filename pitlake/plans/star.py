@@ -123,6 +123,8 @@ class Star:
         large = {name for name in dimensions if needs_shuffle(self._dimension(name))}
         if large >= _SEAT:
             results, rest = self._seated(), [name for name in dimensions if name not in _SEAT]
+        elif "drivers" in large and self._can_clean_by_driver():
+            results, rest = self._cleaned_by_driver(), list(dimensions)
         else:
             results, rest = self.rows("results"), list(dimensions)
         rest.sort(key=lambda name: (name == "circuits", name not in large, name == "races"))
@@ -167,6 +169,14 @@ class Star:
         ids = used.unionByName(dimension.select(*key, known))
         return ids.groupBy(*key).agg(F.bool_or(known).alias(known)).where(~F.col(known)).drop(known)
 
+    def _can_clean_by_driver(self) -> bool:
+        return self.clean is not None and not has_hot_key(self.sent, ["driver_id", *self._batch])
+
+    def _cleaned_by_driver(self) -> DataFrame:
+        """The results that have a driver, cleaned in the shuffle of a join with the drivers."""
+        driver = ["driver_id", *self._batch]
+        return self.clean(with_complete_key(self.sent, driver).repartition(*driver))
+
     def _seated(self) -> DataFrame:
         """The results with driver and team. Both are looked up per seat, so results move once."""
         results = self.rows("results")
@@ -179,9 +189,9 @@ class Star:
             .join(self._dimension("constructors"), team)
             .join(self._dimension("drivers"), driver)
         )
-        if self.clean is None or has_hot_key(keys, driver):
+        if not self._can_clean_by_driver():
             return salted_join(results, seats, seat, "inner", keys, ENTRY)
-        results = self.clean(with_complete_key(keys, driver).repartition(*driver))
+        results = self._cleaned_by_driver()
         seated = results.join(seats.withColumnRenamed("constructor_id", "_team"), driver)
         return _where_equal(seated, "constructor_id", "_team")
 

@@ -208,7 +208,7 @@ def affected_seasons(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     One late result makes the standings jobs reread its whole season, so this is their cost.
     """
-    return reopened_seasons(enriched_results(Star.of_exports(Exports(spark, sf_dir))))
+    return reopened_seasons(enriched_results(Star.of_exports(Exports(spark, sf_dir)), _WRITE))
 
 
 def race_results_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

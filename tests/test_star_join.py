@@ -150,3 +150,17 @@ def test_a_race_too_large_for_one_task_is_still_salted(exports, monkeypatch):
     described = Star.of_exports(exports).results_by_race()
     assert "_salt#" in plan(described)
     assert described.count() == RESULTS
+
+
+def test_finding_affected_seasons_shares_one_shuffle_of_the_results(spark, exports):
+    with measured(spark) as work:
+        assert_rows(loads.affected_seasons(spark, exports.folder), [(DAY, 2021, RESULTS, RESULTS)])
+    assert work["shuffled"] < 1.2 * RESULTS
+
+
+def test_cleaning_shares_the_shuffle_of_the_drivers_without_large_teams(spark, exports):
+    add_file(exports.folder, "raw_results", [result(RESULTS, 0, 2, 7)] * 2)
+    with measured(spark) as work:
+        described = Star.of_exports(exports).results_with("drivers")
+        assert_rows(described.select("race_id", "driver_id", "constructor_id"), ENTRIES)
+    assert work["shuffled"] < 1.2 * RESULTS
